@@ -1,0 +1,69 @@
+"""Tables with one row per key, for jobs that change few of many rows at a time."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketlake.operators.joins import join_on
+from ticketlake.operators.latest import latest_per_key
+from ticketlake.sources.tables import Marks, Table
+
+MAX_CHANGE_FOLDERS = 32
+
+
+class KeyedTable:
+    """Upserts and deletes are appended to a table of changes, and the newest change of a key counts.
+
+    A write therefore costs what changed, not what is stored. Now and then the changes are folded into plain rows.
+    """
+
+    def __init__(self, changes: Table, view: str, keys: Sequence[str]):
+        self.changes = changes
+        self.view = view
+        self.keys = list(keys)
+
+    @property
+    def exists(self) -> bool:
+        return self.changes.exists
+
+    @property
+    def marks(self) -> Marks:
+        return self.changes.marks
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of `matching`, whose columns are some or all of the keys."""
+        changes = self.changes.read()
+        if matching is not None:
+            changes = join_on(changes, matching, matching.columns, "left_semi")
+        return latest_per_key(changes, self.keys, ["_revision", "_live"]).where("_live").drop("_revision", "_live")
+
+    def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, marks: Marks | None = None) -> None:
+        """Delete the keys of `deletes`, then store `upserts`, in one step."""
+        if len(self.changes.folders) >= MAX_CHANGE_FOLDERS:
+            self.changes.overwrite(self._stamped(self.read(), live=True))
+        changes = self._stamped(upserts, live=True)
+        if deletes is not None:
+            removals = self._stamped(deletes.select(*self.keys), live=False)
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self.changes.append(changes, marks=marks)
+        self.register()
+
+    def register(self) -> None:
+        """Make the present rows readable by name. The view follows the changes by itself."""
+        if self.changes.spark.catalog.tableExists(self.view):
+            return
+        self.changes.spark.sql(f"""
+            CREATE VIEW {self.view} AS
+            SELECT * EXCEPT (_revision, _live, _rank)
+            FROM (
+                SELECT *, row_number() OVER (
+                    PARTITION BY {", ".join(self.keys)} ORDER BY _revision DESC, _live DESC
+                ) AS _rank
+                FROM {self.changes.name}
+            )
+            WHERE _rank = 1 AND _live
+        """)
+
+    def _stamped(self, rows: DataFrame, live: bool) -> DataFrame:
+        return rows.withColumns({"_revision": F.lit(self.changes.version + 1), "_live": F.lit(live)})
