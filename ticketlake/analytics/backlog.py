@@ -61,7 +61,7 @@ def backlog_by_day(silver: DataFrame, first: date, last: date) -> DataFrame:
     taken = F.coalesce(F.bit_or("mask").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     snapshot_date = F.date_add(F.lit(first), F.col("offset") + F.col("bit"))
     return (
-        latest_per_key(masks, ["mask", "request_id", "offset"])
+        latest_per_key(masks, ["request_id", "offset", "mask"])
         .withColumn("mask", F.col("mask").bitwiseAND(F.bitwise_not(taken)))
         .groupBy("department", "current_status", "offset", "mask")
         .count()

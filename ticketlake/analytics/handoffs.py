@@ -13,16 +13,15 @@ def handoffs(bronze: DataFrame) -> DataFrame:
 
     Where updates of the same time name several owners, the greatest address counts.
     """
-    owners = owned_updates(bronze).groupBy("last_updated_at", "request_id").agg(F.max("owner_email").alias("owner"))
     return (
-        runs(owners, "request_id", "last_updated_at", "owner")
+        runs(owned_updates(bronze), "request_id", "last_updated_at", "owner_email", greatest_per_time=True)
         .where(F.col("previous_value").isNotNull())
         .select(
             "request_id",
             F.col("previous_value").alias("from_owner"),
-            F.col("owner").alias("to_owner"),
+            F.col("owner_email").alias("to_owner"),
             F.col("last_updated_at").alias("handoff_at"),
-            F.col("next.owner").eqNullSafe(F.col("previous_value")).alias("handed_back"),
+            F.col("next.owner_email").eqNullSafe(F.col("previous_value")).alias("handed_back"),
         )
     )
 

@@ -32,7 +32,8 @@ _SILVER_VALUES = (*CLEAN_COLUMNS[1:], "_ingested_at")
 
 def clean_column(name: str) -> Column:
     """A column in the form that silver stores. Columns without a rule pass as they are."""
-    return _STANDARD_FORMS.get(name, F.col)(name).alias(name)
+    # A needless alias can make two uses of the same rows look different, and Spark would then compute them twice.
+    return _STANDARD_FORMS[name](name).alias(name) if name in _STANDARD_FORMS else F.col(name)
 
 
 def parse_times(landed: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def owned_updates(bronze: DataFrame) -> DataFrame:
 def distinct_updates(bronze: DataFrame, clock: datetime) -> DataFrame:
     """One cleaned row per update. An update is an id as it was delivered, padding included, and a time."""
     cleaned = clean_updates(bronze.withColumn("_delivered_id", F.col("request_id")), *_SILVER_VALUES, "_delivered_id")
-    survivors = latest_per_key(cleaned, ["last_updated_at", "_delivered_id"], ["current_status"])
+    survivors = latest_per_key(cleaned, ["_delivered_id", "last_updated_at"], ["current_status"])
     return survivors.drop("_delivered_id").withColumn("_cleaned_at", time_literal(clock))
 
 

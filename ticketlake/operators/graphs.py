@@ -67,8 +67,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     flows = materialize(_score_flows(edges, nodes, damping))
     scores = flows.where(F.col("node").isNull()).select(F.col("target").alias("node"), F.col("share").alias("score"))
     for step in range(1, iterations + 1):
-        received = join_on(flows, scores, ["node"]).groupBy("target").agg(F.sum(F.col("share") * F.col("score")))
-        scores = received.toDF("node", "score")
+        # The flows are shuffled once and reused. Broadcasting them would leave the join to the few tasks of the scores.
+        passed = join_on(flows, scores.hint("shuffle_hash"), ["node"])
+        scores = passed.groupBy("target").agg(F.sum(F.col("share") * F.col("score"))).toDF("node", "score")
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return nodes.join(scores, "node")

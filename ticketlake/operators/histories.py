@@ -14,8 +14,8 @@ def event_time_history(updates: DataFrame) -> DataFrame:
 
     `updates` are cleaned rows with an id and a time. Of those that share both, the greatest status counts.
     """
-    statuses = updates.groupBy("last_updated_at", "request_id").agg(F.max("current_status").alias("current_status"))
-    return runs(statuses, "request_id", "last_updated_at", "current_status").select(
+    statuses = updates.select("request_id", *UPDATE_ORDER)
+    return runs(statuses, "request_id", "last_updated_at", "current_status", greatest_per_time=True).select(
         "request_id",
         F.col("run_no").alias("version_no"),
         "current_status",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.operators.joins import join_on
@@ -11,12 +11,20 @@ from ticketlake.operators.joins import join_on
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Keep, whole, the row of each key that is greatest by `order` and then by the other columns from left to right.
 
-    Nulls are lowest, and null keys equal each other. The order is total, so a retried task picks the same row. As an
-    aggregation, it sends at most one row per key and task into the shuffle, however hot a key is.
+    Nulls are lowest. The order is total, so a retried task picks the same row.
     """
     ranking = [*order, *(name for name in rows.columns if name not in keys and name not in order)]
-    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_row"))
-    return greatest.select(*keys, "_row.*").select(*rows.columns)
+    return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in ranking])
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
+    """Keep the first row of each key in the given ordering. Null keys equal each other.
+
+    Spark applies the limit before the shuffle as well, so each task sends one row per key, however hot a key is.
+    """
+    # Ids begin alike, so sorting them is far quicker behind their hash.
+    same_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*ordering)
+    return rows.withColumn("_rank", F.row_number().over(same_key)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def newer_than(incoming: DataFrame, known: DataFrame, key: str) -> DataFrame:

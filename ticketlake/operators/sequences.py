@@ -1,16 +1,23 @@
-"""Looking along the rows of a key in time order, without sending a whole key to one task.
+"""Looking along the rows of a key in time order, without sending a hot key to one task.
 
-A window over the key alone would sort every update of a runaway request in a single task. Here each key is cut into
-weeks. Rows meet their neighbours within the week, and only the edges of the weeks meet in a window over the key. A
-task then holds one week of a key, or a row or two for each of its weeks. Keys and times must not be null.
+A window over the key alone would sort every update of a runaway request in a single task. So keys are counted first.
+Ordinary ones get that plain window, at the cost of one shuffle. Hot ones are cut into days: rows meet their
+neighbours within the day, and only the edges of the days meet in a window over the key. Keys and times must not be
+null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import WEEK_SECONDS, period_number
+from ticketlake.functions.times import day_of
+
+HOT_KEY_SETTING = "spark.ticketlake.hotKeyRows"
+HOT_KEY_ROWS = 50_000
+MAX_LISTED_KEYS = 1000
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def with_previous(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
@@ -18,74 +25,115 @@ def with_previous(rows: DataFrame, key: str, time: str, columns: Sequence[str])
 
     A key must have one row per time.
     """
-    in_week = Window.partitionBy(key, "_week").orderBy(time)
-    across_weeks = Window.partitionBy(key, "_inner_week").orderBy(time)
-    values = F.struct(*columns)
-    local = rows.withColumn("_week", period_number(time, WEEK_SECONDS)).withColumns(
-        {"previous": F.lag(values).over(in_week), "_next_time": F.lead(time).over(in_week)}
-    )
-    is_inner = F.col("previous").isNotNull() & F.col("_next_time").isNotNull()
-    return (
-        local.withColumn("_inner_week", F.when(is_inner, F.col("_week")))
-        .withColumn("previous", F.coalesce("previous", F.lag(values).over(across_weeks)))
-        .select(*rows.columns, "previous")
-    )
+    row_before = F.lag(F.struct(*columns))
+
+    def whole(part: DataFrame) -> DataFrame:
+        return part.withColumn("previous", row_before.over(Window.partitionBy(key).orderBy(time)))
+
+    def by_day(part: DataFrame) -> DataFrame:
+        in_day = Window.partitionBy("_day", key).orderBy(time)
+        is_inner = F.col("previous").isNotNull() & F.col("_next_time").isNotNull()
+        return (
+            part.withColumn("_day", day_of(time))
+            .withColumns({"previous": row_before.over(in_day), "_next_time": F.lead(time).over(in_day)})
+            .withColumn("_day", F.when(is_inner, F.col("_day")))
+            .withColumn("previous", F.coalesce("previous", row_before.over(in_day)))
+            .select(*rows.columns, "previous")
+        )
+
+    return _split_hot_keys(rows, key, whole, by_day)
 
 
-def runs(rows: DataFrame, key: str, time: str, value: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Keep the first row of every unbroken run of equal values of a key. Null is an ordinary value.
+def runs(
+    rows: DataFrame, key: str, time: str, value: str, carry: Sequence[str] = (), greatest_per_time: bool = False
+) -> DataFrame:
+    """Keep the first row of every unbroken run of equal values of a key. Null is an ordinary value, the lowest.
 
-    Rows are ordered by time and then by value, and must be distinct in key, time and value. Three columns are added:
-    `run_no`, counting from 1 per key; `previous_value`, that of the run before; and `next`, a struct of the time,
-    value and `carry` columns of the row that starts the following run, null for the last run.
+    Rows of the same time follow each other by value or, with `greatest_per_time`, only the greatest value counts.
+    Rows that share key, time and value must be copies. Three columns are added: `run_no`, counting from 1 per key;
+    `previous_value`, that of the run before; and `next`, a struct of the time, value and `carry` columns of the row
+    that starts the following run, null for the last run.
     """
-    in_week = Window.partitionBy(key, "_week").orderBy(time, value)
     point = F.struct(time, value, *carry)
-    starts = (
-        rows.withColumn("_week", period_number(time, WEEK_SECONDS))
-        .withColumn("_before", F.lag(F.struct(value)).over(in_week))
-        .where(F.col("_before").isNull() | ~F.col("_before")[value].eqNullSafe(F.col(value)))
-        .withColumns({"_position": F.row_number().over(in_week), "_after": F.lead(point).over(in_week)})
-    )
-    weeks = starts.groupBy(key, "_week").agg(
-        F.count("*").alias("starts"),
-        F.min(point).alias("first"),
-        F.min("_after").alias("second"),
-        F.max(point).alias("last"),
-    )
-    return (
-        starts.join(_link_weeks(weeks, key, value), [key, "_week"])
-        .where(F.col("_position") > F.col("_continued"))
-        .select(
-            *rows.columns,
-            (F.col("_earlier_runs") + F.col("_position") - F.col("_continued")).alias("run_no"),
-            F.when(F.col("_position") == 1, F.col("_value_before"))
-            .otherwise(F.col("_before")[value])
-            .alias("previous_value"),
-            F.coalesce("_after", "_start_after").alias("next"),
+
+    def starts_within(part: DataFrame, partition: WindowSpec) -> DataFrame:
+        ordered = partition.orderBy(time, F.desc(value) if greatest_per_time else F.asc(value))
+        if greatest_per_time:
+            part = _where_changed(part, F.col(time), ordered)
+        return _where_changed(part, F.struct(value), ordered).select(
+            *(name for name in part.columns if name != "_before"),
+            F.row_number().over(ordered).cast("long").alias("run_no"),
+            F.col("_before")[value].alias("previous_value"),
+            F.lead(point).over(ordered).alias("next"),
+        )
+
+    def whole(part: DataFrame) -> DataFrame:
+        # Ids begin alike, so sorting them is far quicker behind their hash.
+        hashed = part.repartition(key).withColumn("_hash", F.xxhash64(key))
+        return starts_within(hashed, Window.partitionBy("_hash", key)).drop("_hash")
+
+    def by_day(part: DataFrame) -> DataFrame:
+        day = F.coalesce(F.unix_date(day_of(time)), F.lit(0))
+        starts = starts_within(part.distinct().withColumn("_day", day), Window.partitionBy("_day", key))
+        is_first = F.col("run_no") == 1
+        return (
+            starts.join(_link_days(starts, key, value, point), ["_day", key])
+            .where(~(is_first & F.col("_continues")))
+            .select(
+                *rows.columns,
+                (F.col("run_no") + F.col("_offset")).alias("run_no"),
+                F.when(is_first, F.col("_value_before")).otherwise(F.col("previous_value")).alias("previous_value"),
+                F.coalesce("next", "_start_after").alias("next"),
+            )
         )
-    )
 
+    return _split_hot_keys(rows, key, whole, by_day)
 
-def _link_weeks(weeks: DataFrame, key: str, value: str) -> DataFrame:
-    """What each week in which a run truly starts must know of the key's other weeks.
 
-    `_continued` is 1 if the week's first row only carries on the run of an earlier week, else 0.
+def _split_hot_keys(rows: DataFrame, key: str, whole: Transform, by_day: Transform) -> DataFrame:
+    """Apply `whole` to the ordinary keys and `by_day` to the hot ones, or to all if too many are hot to list."""
+    most_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    counts = rows.groupBy(key).count()
+    hot_keys = [row[key] for row in counts.where(F.col("count") > most_rows).orderBy(key).take(MAX_LISTED_KEYS + 1)]
+    if not hot_keys:
+        return whole(rows)
+    if len(hot_keys) > MAX_LISTED_KEYS:
+        return by_day(rows)
+    is_hot = F.col(key).isin(hot_keys)
+    return whole(rows.where(~is_hot)).unionByName(by_day(rows.where(is_hot)))
+
+
+def _where_changed(rows: DataFrame, value: Column, ordered: WindowSpec) -> DataFrame:
+    """The rows whose non-null value differs from that of the row before, which is kept as `_before`."""
+    return rows.withColumn("_before", F.lag(value).over(ordered)).where(~F.col("_before").eqNullSafe(value))
+
+
+def _link_days(starts: DataFrame, key: str, value: str, point: Column) -> DataFrame:
+    """What each day on which a run truly starts must know of the key's other days.
+
+    `_continues` tells that the day's first row only carries on the run of an earlier day.
     """
-    by_week = Window.partitionBy(key).orderBy("_week")
-    before = F.lag("last").over(by_week)
-    continues = before.isNotNull() & before[value].eqNullSafe(F.col("first")[value])
-    own_runs = F.col("starts") - F.col("_continued")
-    first_start = F.when(F.col("_continued") == 1, F.col("second")).otherwise(F.col("first"))
+    by_day = Window.partitionBy(key).orderBy("_day")
+    before, continues = F.col("before"), F.col("_continues")
+    own_runs = F.col("starts") - continues.cast("int")
+    first_start = F.when(continues, F.col("second")).otherwise(F.col("first"))
     return (
-        weeks.withColumns({"_continued": continues.cast("int"), "_value_before": before[value]})
+        starts.groupBy("_day", key)
+        .agg(
+            F.count("*").alias("starts"),
+            F.min(point).alias("first"),
+            F.min("next").alias("second"),
+            F.max(point).alias("last"),
+        )
+        .withColumn("before", F.lag("last").over(by_day))
+        .withColumn("_continues", before.isNotNull() & before[value].eqNullSafe(F.col("first")[value]))
         .where(own_runs > 0)
         .select(
+            "_day",
             key,
-            "_week",
-            "_continued",
-            "_value_before",
-            (F.sum(own_runs).over(by_week) - own_runs).alias("_earlier_runs"),
-            F.lead(first_start).over(by_week).alias("_start_after"),
+            "_continues",
+            before[value].alias("_value_before"),
+            (F.sum(own_runs).over(by_day) - F.col("starts")).alias("_offset"),
+            F.lead(first_start).over(by_day).alias("_start_after"),
         )
     )

@@ -1,4 +1,4 @@
-"""Upkeep of the bronze table: fewer files, and fewer rows for silver to read again."""
+"""Upkeep of stored tables: fewer files, and fewer bronze rows for silver to read again."""
 
 from collections import Counter
 from datetime import date, datetime
@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import day_of, time_literal
-from ticketlake.lakehouse import Lakehouse
+from ticketlake.lakehouse import LAYERS, Lakehouse
 from ticketlake.operators.cleaning import clean_updates
 from ticketlake.operators.joins import join_on
 from ticketlake.sources.compaction import TARGET_FILE_BYTES, compact, file_sizes
-from ticketlake.sources.scratch import materialized
-from ticketlake.sources.tables import Table
+from ticketlake.sources.tables import PART_COLUMN, Table
 
 _MONTH_LENGTH = len("yyyy-MM")
 
@@ -44,27 +43,40 @@ def bronze_archive(lake: Lakehouse) -> Table:
 def archive_superseded(lake: Lakehouse, ingested_before: datetime) -> None:
     """Move the old rows that cannot be any request's latest to the archive.
 
-    The archive is written first. Its new folder is labelled with a run number that advances only when bronze is
-    written too, so a run that stopped in between replaces its own earlier attempt and archives nothing twice.
+    One pass writes both the archived and the remaining rows, and the archive takes its folder before bronze lets go
+    of the old ones. That folder is labelled with a run number that advances only with bronze, so a run that stopped
+    in between replaces its own earlier attempt and archives nothing twice.
     """
     bronze, archive = lake.bronze(), bronze_archive(lake)
     run_no = bronze.marks.get("archive_runs", 0) + 1
-    label = f"run-{run_no}"
+    label = f"archived-{run_no}"
     folders = [folder for folder in bronze.folders if (folder.part or "") <= ingested_before.date().isoformat()]
+    rows = bronze.read(folders).withColumn(PART_COLUMN, _ingest_month())
     is_old = F.col("_ingested_at") < time_literal(ingested_before)
-    rows = bronze.read(folders)
-    old = rows.where(is_old).withColumn("_clean_id", F.trim("request_id"))
-    with materialized(_latest_times(bronze.read())) as latest:
-        superseded = join_on(old, latest, latest.columns, "left_anti").drop("_clean_id")
-        still_latest = join_on(old, latest, latest.columns, "left_semi").drop("_clean_id")
-        archive.overwrite(superseded, label, replacing=[folder for folder in archive.folders if folder.part == label])
-        kept = still_latest.unionByName(rows.where(~is_old))
-        bronze.overwrite(kept, _ingest_month(), {"archive_runs": run_no}, replacing=folders)
-
-
-def _latest_times(bronze: DataFrame) -> DataFrame:
-    requests = clean_updates(bronze, "last_updated_at").groupBy(F.col("request_id").alias("_clean_id"))
-    return requests.agg(F.max("last_updated_at").alias("last_updated_at"))
+    old = _label_superseded(rows.where(is_old), bronze.read(), label)
+    staged = bronze.stage(old.unionByName(rows.where(~is_old)), F.col(PART_COLUMN))
+    earlier_attempt = [folder for folder in archive.folders if folder.part == label]
+    archive.commit([folder for folder in staged if folder.part == label], earlier_attempt, bronze.schema)
+    bronze.commit([folder for folder in staged if folder.part != label], folders, marks={"archive_runs": run_no})
+
+
+def unused_folders(lake: Lakehouse) -> list[str]:
+    """The folders that no table of the environment reads any more, for the storage's own expiry rules to remove."""
+    tables = [table for layer in LAYERS for table in lake.tables(layer)]
+    used = {folder.path for table in tables for folder in table.folders}
+    return sorted({path for table in tables for path in table.unused_folders(used)})
+
+
+def _label_superseded(rows: DataFrame, bronze: DataFrame, label: str) -> DataFrame:
+    """Relabel the rows that lack an id or their id's latest time. Joining on the time too spreads out a hot id."""
+    latest = (
+        clean_updates(bronze, "last_updated_at")
+        .groupBy(F.col("request_id").alias("_clean_id"))
+        .agg(F.max("last_updated_at").alias("last_updated_at"), F.lit(True).alias("_is_latest"))
+    )
+    compared = join_on(rows.withColumn("_clean_id", F.trim("request_id")), latest, latest.columns[:2], "left")
+    part = F.when(F.col("_is_latest"), F.col(PART_COLUMN)).otherwise(label)
+    return compared.withColumn(PART_COLUMN, part).select(*rows.columns)
 
 
 def _ingest_month() -> Column:

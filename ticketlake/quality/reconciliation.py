@@ -18,17 +18,19 @@ def missed_updates(
     The export has passed them and will not send them again. `newest_delivered` is the request's latest update that
     did arrive. Without a watermark nothing has been passed.
     """
-    update = ["request_id", "last_updated_at"]
     passed = F.col("last_updated_at").between(time_literal(since), time_literal(watermark))
-    expected = clean_updates(parse_times(source), "last_updated_at").where(passed)
+    expected = clean_updates(parse_times(source), "last_updated_at")
     delivered = clean_updates(bronze, "last_updated_at").union(clean_updates(parse_times(landed), "last_updated_at"))
-    newest = delivered.groupBy("request_id").agg(F.max("last_updated_at").alias("newest_delivered"))
-    # The source holds each request's last state, so nearly every update is cleared by being the newest delivered.
-    suspects = join_on(expected.distinct(), newest, ["request_id"], "left").where(
-        ~F.col("last_updated_at").eqNullSafe(F.col("newest_delivered"))
+    missed = (
+        expected.withColumn("arrived", F.lit(False))
+        .union(delivered.withColumn("arrived", F.lit(True)))
+        .groupBy("request_id", "last_updated_at")
+        .agg(F.bool_and(passed & ~F.col("arrived")).alias("missed"))
+        .where("missed")
+        .drop("missed")
     )
-    arrived = join_on(delivered, suspects, update, "left_semi").distinct()
-    return join_on(suspects, arrived, update, "left_anti")
+    newest = delivered.groupBy("request_id").agg(F.max("last_updated_at").alias("newest_delivered"))
+    return join_on(missed, newest, ["request_id"], "left")
 
 
 def reconcile_statuses(source: DataFrame, silver: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ticketlake.session import in_parallel
 from ticketlake.sources.storage import StoragePath
 from ticketlake.sources.tables import Folder, Table
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def file_sizes(table: Table, folders: Sequence[Folder]) -> list[int]:

@@ -1,5 +1,6 @@
 """The landing folder, where Parquet files arrive at any depth and are picked up as a stream."""
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from ticketlake.functions.times import day_of, month_of
 from ticketlake.schemas import LANDING_SCHEMA, REQUEST_COLUMNS
-from ticketlake.sources.storage import unique_name
+from ticketlake.session import in_parallel
+from ticketlake.sources.storage import StoragePath, TemporaryPath, unique_name
 
 FILES_PER_BATCH = 1000
 
@@ -38,15 +40,22 @@ def land_exports(exports: DataFrame, folder: str) -> None:
     files.write.partitionBy("month").parquet(f"{folder}/delivery-{unique_name()}")
 
 
-def split_by_arrival(rows: DataFrame, arrival: str, deliveries: int) -> dict[date, DataFrame]:
-    """Cut rows into consecutive deliveries of about equally many days, each under the date on which it ends.
+def replay(rows: DataFrame, arrival: str, folder: str, deliveries: int) -> Iterator[date]:
+    """Land past rows as consecutive deliveries of about equally many days, yielding each one's last day once it is in.
 
-    `arrival` is a date or time that is never null.
+    `arrival` is a date or time that is never null. All deliveries are written at once, out of sight of any stream,
+    and moved into the landing folder one by one.
     """
-    day = day_of(arrival)
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return {date.min: rows}
+    spark, day = rows.sparkSession, day_of(arrival)
+    first, last = (bound or date.today() for bound in rows.agg(F.min(day), F.max(day)).first())
     ends = sorted({first + (last - first) * (n + 1) // deliveries for n in range(deliveries)})
-    starts = [first, *(end + timedelta(days=1) for end in ends[:-1])]
-    return {end: rows.where(day.between(start, end)) for start, end in zip(starts, ends)}
+    starts = dict(zip(ends, [first, *(end + timedelta(days=1) for end in ends[:-1])]))
+    landing = StoragePath(spark, folder)
+    waiting = TemporaryPath(landing.parent, "replay-")
+    try:
+        in_parallel(spark, lambda end: rows.where(day.between(starts[end], end)).write.parquet(f"{waiting}/{end}"), ends)
+        for end in ends:
+            (waiting / str(end)).move_to(landing / f"delivery-{unique_name()}")
+            yield end
+    finally:
+        waiting.remove()

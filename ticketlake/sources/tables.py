@@ -6,7 +6,7 @@ Until that file exists, readers see the earlier table. Nothing is ever rewritten
 """
 
 import os.path
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from ticketlake.sources.storage import StoragePath, unique_name
 Marks = Mapping[str, Any]
 Part = Column | str | None
 
-_PART_COLUMN = "_part"
+PART_COLUMN = "_part"
 
 
 class Folder(NamedTuple):
@@ -106,7 +106,7 @@ class Table:
         if not isinstance(part, Column):
             rows.write.parquet(str(target))
             return [Folder(str(target), part, version)]
-        rows.withColumn(_PART_COLUMN, part).write.partitionBy(_PART_COLUMN).parquet(str(target))
+        rows.withColumn(PART_COLUMN, part).write.partitionBy(PART_COLUMN).parquet(str(target))
         return [Folder(f"{target}/{name}", name.partition("=")[2], version) for name in target.names()]
 
     def commit(
@@ -135,9 +135,9 @@ class Table:
         location = _glob_of([folder.path for folder in self.folders] or [f"{self.path}/empty"])
         register_parquet(self.spark, self.name, self.schema, location)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes, for the storage's own expiry rules to remove."""
-        used = {folder.path for folder in self.folders}
+    def unused_folders(self, used_elsewhere: Collection[str] = ()) -> list[str]:
+        """Folders of earlier versions and of stopped writes, other than those of a write that may be under way."""
+        used = {*used_elsewhere, *(folder.path for folder in self.folders)}
         partly_used = {path.rpartition("/")[0] for path in used}
         candidates = []
         for write in (self.path / name for name in self.path.names()):

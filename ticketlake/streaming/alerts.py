@@ -1,12 +1,11 @@
 """Alerts on requests that came back after finishing, and on pending requests that nobody picked up."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import time_literal, utc_now
+from ticketlake.functions.times import time_literal
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import current_requests, parse_times, timed_updates
 from ticketlake.operators.joins import join_on
@@ -18,6 +17,8 @@ from ticketlake.sources.scratch import materialized
 from ticketlake.sources.tables import Table
 from ticketlake.streaming.batches import Batch, run_batches
 
+PENDING_LIMIT = timedelta(hours=72)
+
 _REOPENINGS = ("gold", "reopen_alerts")
 _TIMEOUTS = ("gold", "pending_timeouts")
 
@@ -44,13 +45,11 @@ def alert_on_reopenings(lake: Lakehouse, source: str) -> Table:
     return lake.table(*_REOPENINGS)
 
 
-def alert_on_timeouts(
-    lake: Lakehouse, source: str, clock: Callable[[], datetime] = utc_now, limit: timedelta = timedelta(hours=72)
-) -> KeyedTable:
+def alert_on_timeouts(lake: Lakehouse, source: str, clock: datetime, limit: timedelta = PENDING_LIMIT) -> KeyedTable:
     """Keep one alert per request that got no other status within `limit` of first being pending.
 
-    Alerts are checked after every batch of the landing files under `source` and once more at the end of the run, so
-    a deadline passes even when no row arrives. A late row may correct or withdraw an alert.
+    Deadlines are held against the clock after every batch of the landing files under `source`, and also in a run
+    that finds no files. A late row may correct or withdraw an alert.
     """
 
     def open_log() -> Table:
@@ -62,14 +61,14 @@ def alert_on_timeouts(
     def absorb(batch: Batch) -> None:
         log = open_log()
         batch.append_to(log, batch.rows)
-        _check_timeouts(log, open_alerts(), clock(), limit)
+        _check_timeouts(log, open_alerts(), clock, limit)
 
     updates = timed_updates(parse_times(stream_files(lake.spark, source)), "current_status").dropna()
     flagged = updates.select("request_id", "last_updated_at", (F.col("current_status") == PENDING).alias("is_pending"))
     run_batches(flagged, lake.checkpoint(*_TIMEOUTS), absorb)
     log, alerts = open_log(), open_alerts()
     if log.exists:
-        _check_timeouts(log, alerts, clock(), limit)
+        _check_timeouts(log, alerts, clock, limit)
     return alerts
 
 

@@ -5,8 +5,7 @@ from its saved progress for the next.
 """
 
 from collections.abc import Iterator
-from datetime import datetime, time, timedelta
-from functools import partial
+from datetime import date, datetime, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from ticketlake.operators.scd2 import START
 from ticketlake.plans.history import read_current
 from ticketlake.sandbox import FIRST_RUN, sandbox
 from ticketlake.sources.datasets import read_dataset
-from ticketlake.sources.landing import land_files, split_by_arrival
+from ticketlake.sources.landing import replay
 from ticketlake.streaming.alerts import alert_on_reopenings, alert_on_timeouts
 from ticketlake.streaming.history import maintain_status_history
 from ticketlake.streaming.hourly import count_hourly_updates
@@ -29,15 +28,9 @@ from ticketlake.streaming.updates import deduplicate_updates
 DELIVERIES = 3
 FINAL_TIMEOUT_CHECK = datetime(2025, 9, 30, 6)
 
-_ARRIVAL_COLUMNS = {"landed_requests": "export_date", "raw_requests": "_ingested_at"}
 
-
-def _deliveries(lake: Lakehouse, data_dir: str, dataset: str = "landed_requests") -> Iterator[datetime]:
-    """Land the dataset one delivery at a time, yielding the start of each one's last day."""
-    rows = read_dataset(lake.spark, data_dir, dataset)
-    for last_day, delivery in split_by_arrival(rows, _ARRIVAL_COLUMNS[dataset], DELIVERIES).items():
-        land_files(delivery, lake.landing)
-        yield datetime.combine(last_day, time.min)
+def _deliveries(lake: Lakehouse, data_dir: str) -> Iterator[date]:
+    return replay(read_dataset(lake.spark, data_dir, "landed_requests"), "export_date", lake.landing, DELIVERIES)
 
 
 def stream_dedup_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +86,7 @@ def stream_owner_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reopen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze updates that reopen a request which silver has as finished."""
     lake = sandbox(spark, silver_from=data_dir)
-    for _ in _deliveries(lake, data_dir, "raw_requests"):
+    for _ in replay(read_dataset(spark, data_dir, "raw_requests"), "_ingested_at", lake.landing, DELIVERIES):
         alerts = alert_on_reopenings(lake, lake.landing)
     return alerts.read()
 
@@ -101,6 +94,7 @@ def stream_reopen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending requests that nobody had moved on within 72 hours by the final check."""
     lake = sandbox(spark)
-    for delivered_at in _deliveries(lake, data_dir):
-        alert_on_timeouts(lake, lake.landing, partial(min, delivered_at, FINAL_TIMEOUT_CHECK))
-    return alert_on_timeouts(lake, lake.landing, lambda: FINAL_TIMEOUT_CHECK).read()
+    for day in _deliveries(lake, data_dir):
+        morning = datetime.combine(day, FINAL_TIMEOUT_CHECK.time())
+        alert_on_timeouts(lake, lake.landing, min(morning, FINAL_TIMEOUT_CHECK))
+    return alert_on_timeouts(lake, lake.landing, FINAL_TIMEOUT_CHECK).read()

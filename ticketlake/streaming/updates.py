@@ -10,7 +10,7 @@ from ticketlake.sources.tables import Table
 from ticketlake.streaming.batches import Batch, run_batches
 
 _TABLE = ("bronze", "distinct_updates")
-_UPDATE = ["last_updated_at", "request_id"]
+_UPDATE = ["request_id", "last_updated_at"]
 
 
 def deduplicate_updates(lake: Lakehouse, source: str) -> Table:
