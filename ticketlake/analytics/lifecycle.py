@@ -1,16 +1,12 @@
 """How requests move through their statuses and how long that takes, from every update in bronze."""
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import blank_to_null
-from ticketlake.functions.times import day_of, hours_between, month_of, seconds_between
+from ticketlake.functions.times import day_of, seconds_between
 from ticketlake.operators.calendar import fill_missing_days
 from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates, timed_updates
-from ticketlake.operators.latest import first_per_key
-from ticketlake.operators.quantiles import exact_distribution
 from ticketlake.operators.sequences import runs
 from ticketlake.schemas import COMPLETED, FAILED, FINISHED
 
@@ -69,20 +65,6 @@ def reopenings(bronze: DataFrame) -> DataFrame:
     )
 
 
-def resolution_hours(bronze: DataFrame) -> DataFrame:
-    """Exact mean, median and 90th percentile of the hours to first completion, per department and month."""
-    updated, created = F.col("last_updated_at"), F.col("request_created_at")
-    completions = timed_updates(bronze, "request_created_at", "department", "current_status").where(
-        (F.col("current_status") == COMPLETED) & (updated >= created)
-    )
-    durations = first_per_key(completions, ["request_id"], [updated, created.desc(), F.desc("department")]).select(
-        "department", month_of(updated).alias("completed_month"), hours_between(created, updated).alias("hours")
-    )
-    quantiles = {"median_hours": Fraction(1, 2), "p90_hours": Fraction(9, 10)}
-    summary = exact_distribution(durations, ["department", "completed_month"], "hours", quantiles, bucket_width=1)
-    return summary.withColumnsRenamed({"count": "requests", "mean": "mean_hours"})
-
-
 def first_finished_at() -> Column:
     """Aggregate over a request's cleaned updates: when it first completed or failed."""
     return F.min(F.when(F.col("current_status").isin(*FINISHED), F.col("last_updated_at")))

@@ -4,7 +4,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.analytics import backlog, duplicates, handoffs, lifecycle, sampling, sketches
+from ticketlake.analytics import (
+    backlog,
+    duplicates,
+    handoffs,
+    lifecycle,
+    owner_load,
+    repeats,
+    sampling,
+    service_levels,
+    sketches,
+)
 from ticketlake.sandbox import sandbox
 from ticketlake.sources.datasets import read_dataset
 
@@ -46,7 +56,22 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours from creation to first completion, per department and month."""
-    return lifecycle.resolution_hours(read_dataset(spark, data_dir, "raw_requests"))
+    return service_levels.resolution_hours(read_dataset(spark, data_dir, "raw_requests"))
+
+
+def service_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests completed within 40 working hours, time on hold excluded, per department and month."""
+    return service_levels.target_attainment(read_dataset(spark, data_dir, "raw_requests"))
+
+
+def request_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each department's requests that is still open at each age, counting unfinished ones too."""
+    return service_levels.survival_curves(read_dataset(spark, data_dir, "raw_requests"))
+
+
+def repeat_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order type and week, the requests raised within a week of a like one being completed."""
+    return repeats.repeat_rates(read_dataset(spark, data_dir, "requests_scd"))
 
 
 def reopened_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +99,11 @@ def owner_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return handoffs.rank_owners(read_dataset(spark, data_dir, "raw_requests"))
 
 
+def owner_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most requests that each owner held at once, and when."""
+    return owner_load.peak_loads(read_dataset(spark, data_dir, "raw_requests"))
+
+
 def duplicate_request_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of requests that are marked as duplicates of each other."""
     return duplicates.duplicate_groups(read_dataset(spark, data_dir, "raw_requests"))

@@ -10,6 +10,13 @@ def _valid_at(instants: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY as_of, request_id ORDER BY _cleaned_at DESC) = 1)"""
 
 
+def _working_seconds(start: str, end: str) -> str:
+    return f"""list_sum([
+        greatest(0, date_diff('second', greatest({start}, d + INTERVAL 8 HOUR), least({end}, d + INTERVAL 18 HOUR)))
+            * (isodow(d) <= 5)::INT
+        FOR d IN generate_series(date_trunc('day', {start}), {end}, INTERVAL 1 DAY)])"""
+
+
 _IN_ORDER = "WINDOW w AS (PARTITION BY request_id ORDER BY last_updated_at, current_status)"
 
 _UPDATES = f"""(
@@ -29,6 +36,13 @@ _HANDOFFS = f"""(
         WHERE request_id <> '' AND owner_email <> '' AND last_updated_at IS NOT NULL GROUP BY ALL
     ) QUALIFY from_owner <> to_owner)"""
 
+_COMPLETIONS = f"""(
+    SELECT request_id, department, request_created_at AS created_at, last_updated_at AS completed_at,
+        date_trunc('month', last_updated_at)::DATE AS completed_month
+    FROM {CLEAN_BRONZE} WHERE current_status = 'COMPLETED' AND last_updated_at >= request_created_at
+    QUALIFY row_number() OVER (
+        PARTITION BY request_id ORDER BY last_updated_at, request_created_at DESC, department DESC NULLS LAST) = 1)"""
+
 REQUESTS_AS_OF = f"""
 SELECT as_of, request_id, current_status, owner_email, department, effective_start_date
 FROM {_valid_at("[TIMESTAMP '2025-02-01', TIMESTAMP '2025-03-01', TIMESTAMP '2025-04-01']")}"""
@@ -62,17 +76,62 @@ SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT request_i
 FROM {_MOVES} GROUP BY ALL"""
 
 RESOLUTION_TIMES = f"""
-WITH completions AS (
-    SELECT department, date_trunc('month', last_updated_at)::DATE AS completed_month,
-        epoch(last_updated_at - request_created_at) / 3600 AS duration
-    FROM {CLEAN_BRONZE} WHERE current_status = 'COMPLETED' AND last_updated_at >= request_created_at
-    QUALIFY row_number() OVER (
-        PARTITION BY request_id ORDER BY last_updated_at, request_created_at DESC, department DESC NULLS LAST) = 1
-)
 SELECT department, completed_month, count(*) AS requests, avg(duration) AS mean_hours,
     list_sort(list(duration))[(count(*) + 1) // 2] AS median_hours,
     list_sort(list(duration))[(9 * count(*) + 9) // 10] AS p90_hours
-FROM completions GROUP BY department, completed_month"""
+FROM (SELECT *, epoch(completed_at - created_at) / 3600 AS duration FROM {_COMPLETIONS})
+GROUP BY department, completed_month"""
+
+SERVICE_TARGET_ATTAINMENT = f"""
+WITH holds AS (
+    SELECT request_id, last_updated_at AS since, lead(last_updated_at) OVER w AS ended
+    FROM {_UPDATES} {_IN_ORDER} QUALIFY current_status = 'ON HOLD'
+), held AS (
+    SELECT request_id, sum({_working_seconds("greatest(since, created_at)", "least(ended, completed_at)")}) AS held
+    FROM holds JOIN {_COMPLETIONS} USING (request_id) GROUP BY request_id
+), timed AS (
+    SELECT *, {_working_seconds("created_at", "completed_at")} - coalesce(held, 0) AS worked
+    FROM {_COMPLETIONS} LEFT JOIN held USING (request_id)
+)
+SELECT department, completed_month, count(*) AS requests, count(*) FILTER (worked <= 40 * 3600) AS within_target,
+    avg(worked) / 3600 AS mean_working_hours, avg(coalesce(held, 0)) / 3600 AS mean_hold_hours
+FROM timed GROUP BY department, completed_month"""
+
+REQUEST_SURVIVAL_CURVES = f"""
+WITH requests AS (
+    SELECT min(nullif(department, '')) AS department, min(request_created_at)::DATE AS created_on,
+        (min(last_updated_at) FILTER (current_status IN ('COMPLETED', 'FAILED')))::DATE AS finished_on
+    FROM {CLEAN_BRONZE} GROUP BY request_id
+), observed AS (
+    SELECT *, greatest((SELECT min(_ingested_at)::DATE FROM raw_requests) - created_on, 0) AS first_age,
+        coalesce(finished_on, (SELECT max(_ingested_at)::DATE FROM raw_requests)) - created_on AS last_age
+    FROM requests WHERE first_age <= last_age
+), ages AS (
+    SELECT department, last_age::INT AS age_days, count(*) AS finished
+    FROM observed WHERE finished_on IS NOT NULL GROUP BY ALL
+), risks AS (
+    SELECT department, age_days, (
+        SELECT count(*) FROM observed o
+        WHERE (o.department IS NOT DISTINCT FROM ages.department) AND age_days BETWEEN first_age AND last_age
+    ) AS at_risk, finished FROM ages
+)
+SELECT *, product(1 - finished / at_risk) OVER (PARTITION BY department ORDER BY age_days) AS open_share FROM risks"""
+
+REPEAT_REQUEST_RATES = f"""
+WITH requests AS (
+    SELECT * REPLACE (trim(requested_by_name, ' ') AS requested_by_name, trim(order_type, ' ') AS order_type)
+    FROM {CURRENT_SILVER} WHERE request_created_at IS NOT NULL
+), judged AS (
+    SELECT *, EXISTS (
+        FROM requests e
+        WHERE e.requested_by_name = r.requested_by_name AND e.order_type = r.order_type
+            AND e.current_status = 'COMPLETED' AND e.effective_start_date >= e.request_created_at
+            AND r.request_created_at::DATE - e.effective_start_date::DATE BETWEEN 1 AND 7
+    ) AS repeats FROM requests r WHERE requested_by_name <> '' AND order_type <> ''
+)
+SELECT order_type, date_trunc('week', request_created_at)::DATE AS week_start, count(*) AS requests,
+    count(*) FILTER (repeats) AS repeat_requests
+FROM judged GROUP BY ALL"""
 
 REOPENED_REQUESTS = f"""
 SELECT request_id, count(*) FILTER (reopens) AS reopenings,
@@ -148,6 +207,25 @@ WITH RECURSIVE handoffs AS MATERIALIZED {_HANDOFFS}, owners AS MATERIALIZED (
 )
 SELECT owner_email, handoffs_in, handoffs_out, score FROM scores WHERE iteration = 20"""
 
+OWNER_PEAK_LOAD = f"""
+WITH holders AS (
+    SELECT request_id, last_updated_at AS since,
+        max(owner_email) FILTER (current_status NOT IN ('COMPLETED', 'FAILED', 'CANCELLED')) AS owner_email,
+        lead(last_updated_at) OVER (PARTITION BY request_id ORDER BY last_updated_at) AS ended
+    FROM {CLEAN_BRONZE} b
+    WHERE request_id <> '' AND b.owner_email <> '' AND last_updated_at IS NOT NULL AND current_status IS NOT NULL
+    GROUP BY request_id, last_updated_at
+), changes AS (
+    SELECT owner_email, unnest([since, ended]) AS moment, unnest([1, -1]) AS change FROM holders
+), loads AS (
+    SELECT owner_email, moment, (sum(sum(change)) OVER (PARTITION BY owner_email ORDER BY moment))::BIGINT AS held
+    FROM changes WHERE owner_email IS NOT NULL AND moment IS NOT NULL
+    GROUP BY owner_email, moment HAVING sum(change) <> 0
+)
+SELECT owner_email, max(held) AS peak_requests, last(moment ORDER BY held, moment) AS peak_at,
+    last(held ORDER BY moment) AS open_requests
+FROM loads GROUP BY owner_email"""
+
 DUPLICATE_REQUEST_GROUPS = f"""
 WITH RECURSIVE mentions AS (
     SELECT request_id AS here, unnest(regexp_extract_all(latest_comment, '(?i:duplicate of )(REQ[0-9]+)', 1)) AS there

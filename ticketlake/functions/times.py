@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 # The only accepted form of a time in text: yyyy-MM-dd HH:mm:ss, in the years 1 to 9999.
 TIME_SHAPE = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
+# Other forms that state a UTC time to the second: padded, unpadded, ISO 8601 or with fractions; and Unix seconds.
+LOOSE_TIME_SHAPE = r"\A *(\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d?:\d\d?)(?:\.\d+)?Z? *\z"
+UNIX_TIME_SHAPE = r"\A *(\d{10}) *\z"
+
 HOUR_SECONDS = 3600
-WEEK_SECONDS = 7 * 24 * HOUR_SECONDS
+DAY_SECONDS = 24 * HOUR_SECONDS
+WORKING_DAYS = 5
 
 
 def _column(value: Column | str) -> Column:
@@ -38,6 +43,14 @@ def parse_time(text: Column | str) -> Column:
     return F.when(text.rlike(TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
+def respell_time(text: Column | str) -> Column:
+    """The text in the form that `parse_time` accepts if it states a time to the second in another; else as it is."""
+    loose = F.regexp_extract(text, LOOSE_TIME_SHAPE, 1).try_cast("timestamp_ntz")
+    unix_seconds = F.regexp_extract(text, UNIX_TIME_SHAPE, 1).try_cast("long")
+    unix = time_literal(datetime(1970, 1, 1)) + F.make_dt_interval(secs=unix_seconds)
+    return F.coalesce(F.coalesce(loose, unix).cast("string"), text)
+
+
 def readable_time(text: str | None) -> datetime | None:
     """`parse_time` for a single value, such as a saved watermark."""
     try:
@@ -62,11 +75,6 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
-def hour_of(time: Column | str) -> Column:
-    """The start of the hour of a time."""
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
-
-
 def whole_seconds(time: Column | str) -> Column:
     """Seconds since the start of year 1, without fractions."""
     return (_column(time) - time_literal(datetime.min)).cast("long")
@@ -85,3 +93,18 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Hours from `start` to `end`, with fractions."""
     return seconds_between(start, end) / HOUR_SECONDS
+
+
+def working_seconds_between(start: Column | str, end: Column | str, opens: int, closes: int) -> Column:
+    """Whole seconds from `start` to `end` that lie between the hours `opens` and `closes` of a Monday to Friday."""
+    day_length = (closes - opens) * HOUR_SECONDS
+
+    def worked_until(time: Column | str) -> Column:
+        # Year 1 began on a Monday.
+        day = period_number(time, DAY_SECONDS)
+        full_days = F.floor(day / 7) * WORKING_DAYS + F.least(day % 7, F.lit(WORKING_DAYS))
+        since_opening = F.greatest(whole_seconds(time) % DAY_SECONDS - opens * HOUR_SECONDS, F.lit(0))
+        today = F.when(day % 7 < WORKING_DAYS, F.least(since_opening, F.lit(day_length))).otherwise(0)
+        return full_days * day_length + today
+
+    return worked_until(end) - worked_until(start)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.text import standard_email, standard_status
 from ticketlake.functions.times import parse_time, time_literal
 from ticketlake.operators.latest import latest_per_key
-from ticketlake.schemas import CLEAN_COLUMNS, TIME_COLUMNS
+from ticketlake.schemas import CLEAN_COLUMNS, REQUEST_COLUMNS, TIME_COLUMNS
 
 # What silver stores in place of a null comment.
 NO_COMMENT = "No comment"
@@ -41,6 +41,12 @@ def parse_times(landed: DataFrame) -> DataFrame:
     return landed.withColumns({name: parse_time(name) for name in TIME_COLUMNS})
 
 
+def to_bronze(landed: DataFrame, env: str, clock: datetime) -> DataFrame:
+    """Bronze rows from landed rows with their `_source_file`. Only the times change, and no row is dropped."""
+    provenance = [time_literal(clock).alias("_ingested_at"), "_source_file", F.lit(env).alias("_env")]
+    return parse_times(landed).select(*REQUEST_COLUMNS, *provenance)
+
+
 def clean_updates(bronze: DataFrame, *columns: str) -> DataFrame:
     """The cleaned `request_id` and given columns of every row that has an id. A blank id is an id."""
     return bronze.where(F.col("request_id").isNotNull()).select(*map(clean_column, ("request_id", *columns)))
@@ -51,9 +57,10 @@ def timed_updates(bronze: DataFrame, *columns: str) -> DataFrame:
     return clean_updates(bronze, "last_updated_at", *columns).where(F.col("last_updated_at").isNotNull())
 
 
-def owned_updates(bronze: DataFrame) -> DataFrame:
-    """Cleaned id, time and `owner_email` of the rows in which none of the three is null or blank."""
-    return timed_updates(bronze, "owner_email").where((F.col("request_id") != "") & (F.col("owner_email") != ""))
+def owned_updates(bronze: DataFrame, *columns: str) -> DataFrame:
+    """Cleaned id, time, `owner_email` and given columns of the rows in which none of the three is null or blank."""
+    updates = timed_updates(bronze, "owner_email", *columns)
+    return updates.where((F.col("request_id") != "") & (F.col("owner_email") != ""))
 
 
 def distinct_updates(bronze: DataFrame, clock: datetime) -> DataFrame:

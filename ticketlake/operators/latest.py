@@ -13,8 +13,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
 
     Nulls are lowest. The order is total, so a retried task picks the same row.
     """
-    ranking = [*order, *(name for name in rows.columns if name not in keys and name not in order)]
-    return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in ranking])
+    return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in _ranking(rows, keys, order)])
+
+
+def running_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """`latest_per_key` as an aggregation, which a stream can carry from batch to batch. In a batch it is slower."""
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*_ranking(rows, keys, order))).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
@@ -27,6 +32,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[Colum
     return rows.withColumn("_rank", F.row_number().over(same_key)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def one_per_new_key(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Keep one row of each key that is not among the `known` ones, whose columns are the key.
+
+    Known keys compete as rows that always win, so one shuffle removes both the repeats and what is known.
+    """
+    candidates = rows.unionByName(known.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    return latest_per_key(candidates, known.columns, ["_known"]).where(F.col("_known").isNull()).drop("_known")
+
+
 def newer_than(incoming: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The incoming rows that are greater than the known row of their key, by its other columns from left to right.
 
@@ -35,3 +49,7 @@ def newer_than(incoming: DataFrame, known: DataFrame, key: str) -> DataFrame:
     order = [name for name in known.columns if name != key]
     compared = join_on(incoming, known.select(key, F.struct(*order).alias("previous")), [key], "left")
     return compared.where(F.col("previous").isNull() | (F.struct(*order) > F.col("previous")))
+
+
+def _ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    return [*order, *(name for name in rows.columns if name not in keys and name not in order)]

@@ -3,34 +3,19 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import Row
 
-from ticketlake.functions.times import time_literal
 from ticketlake.lakehouse import Lakehouse
-from ticketlake.operators.cleaning import parse_times
+from ticketlake.operators.cleaning import to_bronze
+from ticketlake.plans.quarantine import append_screened
 from ticketlake.quality.bronze import audit_bronze
-from ticketlake.quality.landing import broken_rules
-from ticketlake.schemas import BRONZE_SCHEMA, REQUEST_COLUMNS
-from ticketlake.session import in_parallel
-from ticketlake.sources.landing import FILES_PER_BATCH, stream_files
-from ticketlake.sources.tables import Marks, Table
+from ticketlake.schemas import BRONZE_SCHEMA
+from ticketlake.sources.landing import FILES_PER_BATCH, stream_files, with_source_file
 from ticketlake.streaming.batches import Batch, run_batches
 
 log = logging.getLogger(__name__)
 
 
-def with_source_file(landed: DataFrame) -> DataFrame:
-    """Add `_source_file` to rows that are read from files, in a batch or a stream."""
-    return landed.withColumn("_source_file", F.col("_metadata.file_path"))
-
-
-def to_bronze(landed: DataFrame, env: str, clock: datetime) -> DataFrame:
-    """Bronze rows from landed rows with their `_source_file`. Only the times change, and no row is dropped."""
-    provenance = [time_literal(clock).alias("_ingested_at"), "_source_file", F.lit(env).alias("_env")]
-    return parse_times(landed).select(*REQUEST_COLUMNS, *provenance)
-
-
 def run_bronze(lake: Lakehouse, clock: datetime, screen: bool = False, files_per_batch: int = FILES_PER_BATCH) -> Row:
     """Append every landing file that this environment has not ingested yet, and return the table's audit.
 
@@ -54,31 +39,3 @@ def run_bronze(lake: Lakehouse, clock: datetime, screen: bool = False, files_per
     audit = audit_bronze(bronze.read()).first()
     log.info("%s: %s", bronze.name, audit.asDict())
     return audit
-
-
-def quarantine(lake: Lakehouse) -> Table:
-    """Open the table of landed rows that broke a rule, kept as they were delivered, with their `reasons`."""
-    return lake.table("bronze", "quarantined_requests")
-
-
-def append_screened(lake: Lakehouse, landed: DataFrame, clock: datetime, marks: Marks | None = None) -> None:
-    """Append the sound rows to bronze and the others to the quarantine, provided that together they are all rows.
-
-    `marks` identify the delivery, so that a retry after a stop between the two tables quarantines nothing twice.
-    """
-    bronze, held = lake.bronze(), quarantine(lake)
-    checked = landed.withColumn("reasons", broken_rules())
-    accepted = to_bronze(checked.where(F.col("reasons") == ""), lake.env, clock)
-    rejected = checked.where(F.col("reasons") != "")
-    day = clock.date().isoformat()
-    for_bronze, for_quarantine = in_parallel(
-        lake.spark, lambda write: write(), [lambda: bronze.stage(accepted, day), lambda: held.stage(rejected, day)]
-    )
-    staged = [lake.spark.read.parquet(folder.path) for folder in (*for_bronze, *for_quarantine)]
-    total, good, bad = in_parallel(lake.spark, DataFrame.count, [landed, *staged])
-    if good + bad != total:
-        raise RuntimeError(f"{good} accepted and {bad} quarantined rows are not the {total} rows that landed")
-    if not marks or not marks.items() <= held.marks.items():
-        held.commit(for_quarantine, [], held.schema_with(rejected.schema), marks)
-    bronze.commit(for_bronze, [], bronze.schema_with(accepted.schema), marks)
-    log.info("Accepted %d and quarantined %d landed rows", good, bad)

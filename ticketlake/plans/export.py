@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.times import parse_time, readable_time, time_literal
 from ticketlake.lakehouse import Lakehouse
+from ticketlake.operators.joins import join_on
 from ticketlake.schemas import LANDING_SCHEMA, REQUEST_COLUMNS
+from ticketlake.sources.landing import land_files
 from ticketlake.sources.locks import exclusive_run
 from ticketlake.sources.storage import StoragePath, TemporaryPath
 from ticketlake.sources.tables import register_parquet, sql_text
@@ -69,6 +71,15 @@ def run_export(lake: Lakehouse, source: DataFrame) -> ExportState:
         return advance_watermark(lake, deliver_changes(lake, source))
 
 
+def resend(lake: Lakehouse, source: DataFrame, updates: DataFrame) -> None:
+    """Land the source rows of the given updates, each a cleaned id and a time, whatever the watermark says."""
+    identified = source.withColumns({"_id": F.trim("request_id"), "_time": parse_time("last_updated_at")})
+    wanted = updates.select(F.col("request_id").alias("_id"), F.col("last_updated_at").alias("_time"))
+    with export_lock(lake):
+        land_files(changed_since(join_on(identified, wanted, wanted.columns, "left_semi"), None), lake.landing)
+        _register_landing(lake)
+
+
 def export_lock(lake: Lakehouse) -> AbstractContextManager[None]:
     """The lock that allows one export per environment at a time."""
     return exclusive_run(_work_folder(lake) / "locks", LONGEST_RUN)

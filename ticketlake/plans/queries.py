@@ -12,24 +12,27 @@ from ticketlake.operators.cleaning import distinct_updates, latest_updates
 from ticketlake.operators.latest import latest_per_key
 from ticketlake.operators.scd2 import END, IS_CURRENT, START, HistoryRule, change_set
 from ticketlake.plans import silver
-from ticketlake.plans.bronze import append_screened, quarantine, run_bronze, with_source_file
-from ticketlake.plans.export import landing_table, run_export, set_watermark
+from ticketlake.plans.bronze import run_bronze
+from ticketlake.plans.export import landing_table, resend, run_export, set_watermark
 from ticketlake.plans.gold import GOLD_TABLES, publish_cube, read_gold, run_gold
 from ticketlake.plans.gold_changes import rebuild_locations, update_locations
 from ticketlake.plans.history import merge_into
 from ticketlake.plans.latest_state import update_latest_state
 from ticketlake.plans.maintenance import archive_superseded, compact_bronze, files_per_month
 from ticketlake.plans.medallion import run_medallion
+from ticketlake.plans.quarantine import append_screened, quarantine, release_mended
 from ticketlake.plans.setup import describe_environment, set_up
 from ticketlake.plans.text_intake import set_aside_files
 from ticketlake.quality.bronze import monthly_contents
 from ticketlake.quality.gold import audit_gold
+from ticketlake.quality.queries import export_missed_updates
 from ticketlake.sandbox import FIRST_RUN, SECOND_RUN, THIRD_RUN, empty_storage, sandbox
 from ticketlake.sources.datasets import read_dataset, saved_watermark
-from ticketlake.sources.landing import land_exports
+from ticketlake.sources.landing import land_exports, with_source_file
 from ticketlake.sources.text_files import csv_requests, json_requests, unreadable_files, unsupported_files
 
 SQL_NULL_RULE = replace(silver.STATUS_HISTORY, null_safe=False)
+ADJOINING_RULE = replace(silver.STATUS_HISTORY, end_from="event")
 ASSIGNMENT_RULE = replace(silver.STATUS_HISTORY, tracked=("current_status", "owner_email", "department", "location"))
 EVENT_TYPE_RULE = HistoryRule(key="user_id", tracked=("event_type",), start="ts")
 
@@ -70,6 +73,13 @@ def export_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(landing_table(lake))
 
 
+def export_resend_missed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that are landed again because their updates lie behind the watermark but never arrived."""
+    lake = empty_storage(spark, "prod")
+    resend(lake, read_dataset(spark, data_dir, "request_tracking"), export_missed_updates(spark, data_dir))
+    return spark.table(landing_table(lake))
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after streaming all landed rows from nested folders."""
     lake = sandbox(spark)
@@ -85,6 +95,14 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(lake).read().drop("_source_file")
 
 
+def landing_quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined rows that reach bronze after all, since only the form of their times was wrong."""
+    lake = sandbox(spark)
+    append_screened(lake, with_source_file(read_dataset(spark, data_dir, "landed_requests")), FIRST_RUN)
+    release_mended(lake, SECOND_RUN)
+    return lake.bronze().read().where(F.col("_ingested_at") == time_literal(SECOND_RUN)).drop("_source_file")
+
+
 def load_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests in the JSON files. Malformed and unsupported files are listed in a table."""
     files = read_dataset(spark, data_dir, "request_files")
@@ -150,6 +168,11 @@ def silver_scd2_merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame
     return _merged_silver(spark, data_dir, silver.STATUS_HISTORY, runs=2)
 
 
+def silver_scd2_merge_adjoining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after a merge that ends each version when its successor starts, rather than at the clock."""
+    return _merged_silver(spark, data_dir, ADJOINING_RULE)
+
+
 def silver_scd2_multi_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after a merge in which a new owner, department or location opens a version too."""
     return _merged_silver(spark, data_dir, ASSIGNMENT_RULE)

@@ -12,6 +12,7 @@ from ticketlake.operators.cleaning_sql import (
     parsed,
     readable,
 )
+from ticketlake.quality.queries_sql import EXPORT_MISSED_UPDATES
 from ticketlake.schemas import CLEAN_COLUMNS, REQUEST_COLUMNS
 
 FIRST_CLOCK = "TIMESTAMP '2030-01-01'"
@@ -26,23 +27,35 @@ def opened(incoming: str, clock: str) -> str:
         NULL::TIMESTAMP AS effective_end_date, true AS is_current FROM {incoming})"""
 
 
-def merged(history: str, incoming: str, clock: str, equals: str, tracked: tuple[str, ...] = ("current_status",)) -> str:
-    """A history after two steps in sequence: closing the changed versions, then adding what is not current."""
+def merged(
+    history: str,
+    incoming: str,
+    clock: str,
+    equals: str = "IS NOT DISTINCT FROM",
+    tracked: tuple[str, ...] = ("current_status",),
+    end: str = "n._cleaned_at",
+) -> str:
+    """A history after two steps in sequence: closing the changed versions `s`, then adding the new ones `n`."""
     agrees = " AND ".join(f"(s.{name} {equals} n.{name})" for name in tracked)
     return f"""(
-    WITH offered AS {opened(incoming, clock)}, compared AS (
-        SELECT *, s.is_current AND EXISTS (FROM offered n WHERE n.request_id = s.request_id AND NOT ({agrees})) AS ends
-        FROM {history} s
-    ), closed AS (
-        SELECT * EXCLUDE (ends) REPLACE (
-            CASE WHEN ends THEN {clock} ELSE effective_end_date END AS effective_end_date,
-            is_current AND NOT ends AS is_current
-        ) FROM compared
+    WITH offered AS {opened(incoming, clock)}, closed AS (
+        SELECT s.* REPLACE (
+            coalesce({end}, s.effective_end_date) AS effective_end_date,
+            s.is_current AND n.request_id IS NULL AS is_current
+        ) FROM {history} s LEFT JOIN offered n ON n.request_id = s.request_id AND s.is_current AND NOT ({agrees})
     )
     FROM closed UNION ALL
     FROM offered n WHERE NOT EXISTS (FROM closed s WHERE s.request_id = n.request_id AND s.is_current AND {agrees}))"""
 
 
+def _stated(text: str) -> str:
+    bare = rf"replace(regexp_replace(trim({text}, ' '), '(\.[0-9]+)?Z?$', ''), 'T', ' ')"
+    return f"""CASE
+        WHEN regexp_full_match({text}, ' *[0-9]{{10}} *') THEN make_timestamp(try_cast({text} AS BIGINT) * 1000000)
+        WHEN regexp_full_match({bare}, '[0-9]{{4}}[-0-9]+ [0-9:]+') THEN try_strptime({bare}, '%Y-%m-%d %H:%M:%S')
+    END"""
+
+
 def _by_department(current: str) -> str:
     return f"""SELECT department, current_status, count(*) AS total_requests,
         count(DISTINCT order_type) AS order_types_count, {FIRST_CLOCK} AS _updated_at
@@ -74,6 +87,11 @@ FROM (SELECT env, unnest(['bronze', 'silver', 'gold']) AS layer FROM (VALUES ('d
 EXPORT_INCREMENTAL = f"""
 FROM request_tracking WHERE {PROD_WATERMARK} IS NULL OR {readable("last_updated_at")} > {PROD_WATERMARK}"""
 
+EXPORT_RESEND_MISSED = f"""
+FROM request_tracking t WHERE EXISTS (
+    FROM ({EXPORT_MISSED_UPDATES}) m
+    WHERE m.request_id = trim(t.request_id, ' ') AND m.last_updated_at = {readable("t.last_updated_at")})"""
+
 BRONZE_INGEST = f"SELECT * EXCLUDE (export_date), {FIRST_CLOCK} AS _ingested_at, 'dev' AS _env FROM {PARSED_LANDED}"
 
 LANDING_QUARANTINE = f"""
@@ -86,6 +104,13 @@ SELECT *, concat_ws(',',
 ) AS reasons
 FROM landed_requests WHERE reasons <> ''"""
 
+LANDING_QUARANTINE_RELEASE = f"""
+SELECT * EXCLUDE (export_date, reasons), {SECOND_CLOCK} AS _ingested_at, 'dev' AS _env FROM (
+    SELECT * REPLACE (
+        {_stated("request_created_at")} AS request_created_at, {_stated("last_updated_at")} AS last_updated_at
+    ) FROM ({LANDING_QUARANTINE})
+) WHERE reasons NOT LIKE '%missing%' AND last_updated_at >= request_created_at"""
+
 LOAD_JSON_FILES = f"""
 WITH files AS (
     SELECT file_name, json_extract(try_cast(file_text AS JSON), '$[*]') AS entries
@@ -114,23 +139,22 @@ QUALIFY row_number() OVER (PARTITION BY delivered_id, last_updated_at ORDER BY {
 
 SILVER_INITIAL_LOAD = "FROM " + opened(LATEST_BRONZE, FIRST_CLOCK)
 
-SILVER_SCD2_MERGE = "FROM " + merged("requests_scd", LATEST_BRONZE, FIRST_CLOCK, "=")
+SILVER_SCD2_MERGE = "FROM " + merged("requests_scd", LATEST_BRONZE, FIRST_CLOCK, equals="=")
 
-SILVER_SCD2_MERGE_NULL_SAFE = "FROM " + merged("requests_scd", LATEST_BRONZE, FIRST_CLOCK, "IS NOT DISTINCT FROM")
+SILVER_SCD2_MERGE_NULL_SAFE = "FROM " + merged("requests_scd", LATEST_BRONZE, FIRST_CLOCK)
+
+SILVER_SCD2_MERGE_ADJOINING = "FROM " + merged(
+    "requests_scd", LATEST_BRONZE, FIRST_CLOCK, end="coalesce(n.effective_start_date, n._cleaned_at)"
+)
 
 SILVER_SCD2_MULTI_COLUMN = "FROM " + merged(
-    "requests_scd",
-    LATEST_BRONZE,
-    FIRST_CLOCK,
-    "IS NOT DISTINCT FROM",
-    tracked=("current_status", "owner_email", "department", "location"),
+    "requests_scd", LATEST_BRONZE, FIRST_CLOCK, tracked=("current_status", "owner_email", "department", "location")
 )
 
 _EARLY_BRONZE = latest("(FROM raw_requests WHERE _ingested_at < TIMESTAMP '2025-06-01')", "_ingested_at")
-_AFTER_FIRST_RUN = merged("requests_scd", _EARLY_BRONZE, FIRST_CLOCK, "IS NOT DISTINCT FROM")
 SILVER_INCREMENTAL_MERGE = f"""
 SELECT request_id, _cleaned_at, current_status, effective_start_date, effective_end_date, is_current
-FROM {merged(_AFTER_FIRST_RUN, LATEST_BRONZE, SECOND_CLOCK, "IS NOT DISTINCT FROM")}"""
+FROM {merged(merged("requests_scd", _EARLY_BRONZE, FIRST_CLOCK), LATEST_BRONZE, SECOND_CLOCK)}"""
 
 SCD2_CHANGE_SET = f"""
 SELECT coalesce(n.request_id, s.request_id) AS request_id, n.request_id IS NOT NULL AS in_bronze,
@@ -248,6 +272,7 @@ FROM ({GOLD_REQUESTS_BY_LOCATION}) g"""
 MEDALLION_FIRST_RUN = _by_department(latest(PARSED_LANDED))
 
 _ALL_BRONZE = latest(f"(FROM raw_requests UNION ALL BY NAME {BRONZE_INGEST})", "_ingested_at")
-MEDALLION_DAILY_RUN = _owner_workload(f"(FROM {merged('requests_scd', _ALL_BRONZE, FIRST_CLOCK, '=')} WHERE is_current)")
+_DAILY_SILVER = merged("requests_scd", _ALL_BRONZE, FIRST_CLOCK, equals="=")
+MEDALLION_DAILY_RUN = _owner_workload(f"(FROM {_DAILY_SILVER} WHERE is_current)")
 
 SOURCE_TO_GOLD_RUN = _by_location(latest(parsed("request_tracking")))

@@ -14,9 +14,8 @@ from ticketlake.operators.latest import newer_than
 from ticketlake.operators.scd2 import IS_CURRENT, HistoryRule, close_missing
 from ticketlake.plans.history import change_current, merge_into, version_part
 from ticketlake.quality.silver import audit_silver
-from ticketlake.sources.keyed import KeyedTable
 from ticketlake.sources.scratch import materialized
-from ticketlake.sources.tables import Marks, Table
+from ticketlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -41,35 +40,25 @@ def run_silver(lake: Lakehouse, clock: datetime, rule: HistoryRule = STATUS_HIST
 
 
 def run_silver_incrementally(lake: Lakehouse, clock: datetime) -> SilverReport:
-    """Reach the result of `run_silver` under its default rule, reading only the bronze files that are new."""
-    bronze = lake.bronze()
-    unread = bronze.folders_after(newest_merged(lake).marks.get("bronze_version", 0))
-    if unread or not lake.silver().exists:
-        merge_new_rows(lake, bronze.read(unread), clock, {"bronze_version": bronze.version})
-    return report_silver(lake.silver())
-
-
-def newest_merged(lake: Lakehouse) -> KeyedTable:
-    """Open the table with the time and status of the latest update merged for each request.
-
-    Silver itself cannot tell this: it keeps a version's first time for as long as the status stays the same.
-    """
-    return lake.keyed_table("silver", "newest_merged", ["request_id"])
-
-
-def merge_new_rows(lake: Lakehouse, bronze_rows: DataFrame, clock: datetime, marks: Marks) -> None:
-    """Merge those of the rows that are later than all merged before, then save `marks` with `newest_merged`.
+    """Reach the result of `run_silver` under its default rule, reading only the bronze files that are new.
 
+    A side table holds the time and status of the latest update merged for each request, so that a late older row is
+    passed over. Silver cannot tell this itself: it keeps a version's first time for as long as the status stays.
     Silver is written first. If the job stops after that, merging the same rows again changes nothing.
     """
-    merged = newest_merged(lake)
-    latest = latest_requests(bronze_rows, clock)
-    if merged.exists:
-        known = merged.read(matching=clean_updates(bronze_rows).distinct())
-        latest = newer_than(latest, known, "request_id").drop("previous")
-    with materialized(latest) as incoming:
-        merge_into(lake.silver(), incoming, STATUS_HISTORY, clock)
-        merged.apply(incoming.select("request_id", *UPDATE_ORDER), marks=marks)
+    bronze, silver = lake.bronze(), lake.silver()
+    merged = lake.keyed_table("silver", "newest_merged", ["request_id"])
+    unread = bronze.folders_after(merged.marks.get("bronze_version", 0))
+    if unread or not silver.exists:
+        arrived = bronze.read(unread)
+        latest = latest_requests(arrived, clock)
+        if merged.exists:
+            known = merged.read(matching=clean_updates(arrived).distinct())
+            latest = newer_than(latest, known, "request_id").drop("previous")
+        with materialized(latest) as incoming:
+            merge_into(silver, incoming, STATUS_HISTORY, clock)
+            merged.apply(incoming.select("request_id", *UPDATE_ORDER), marks={"bronze_version": bronze.version})
+    return report_silver(silver)
 
 
 def report_silver(silver: Table) -> SilverReport:

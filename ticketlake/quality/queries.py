@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.functions.times import readable_time
-from ticketlake.quality import bronze, landing, reconciliation, silver
+from ticketlake.quality import bronze, landing, reconciliation, silver, spelling
 from ticketlake.sources.datasets import read_dataset, saved_watermark
 
 # Bronze rows from before this time were purged, so older updates cannot be looked for.
@@ -69,6 +69,11 @@ def silver_stale_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that differ from a more frequent one only in case or white space, and so split gold's groups."""
+    return spelling.spelling_variants(read_dataset(spark, data_dir, "requests_scd"))
+
+
 def export_missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source updates behind prod's watermark that never arrived."""
     return reconciliation.missed_updates(

@@ -112,6 +112,16 @@ FROM (
     FROM {CURRENT_SILVER} s JOIN {LATEST_BRONZE} n USING (request_id, current_status)
 ) WHERE silver_value IS DISTINCT FROM bronze_value"""
 
+SILVER_SPELLING_VARIANTS = r"""
+SELECT column_name, spelling, count(*) AS current_rows, first(spelling) OVER w AS usual_spelling,
+    first(count(*)) OVER w AS usual_rows
+FROM requests_scd UNPIVOT (spelling FOR column_name IN (order_type, current_status, owner_name, location, department))
+WHERE is_current GROUP BY column_name, spelling
+WINDOW w AS (
+    PARTITION BY column_name, lower(trim(regexp_replace(spelling, '[\t\n\r\p{Z}]+', ' ', 'g'), ' '))
+    ORDER BY count(*) DESC, spelling DESC
+) QUALIFY spelling <> usual_spelling"""
+
 EXPORT_MISSED_UPDATES = f"""
 WITH arrived AS (
     SELECT request_id, last_updated_at FROM {CLEAN_BRONZE} UNION SELECT request_id, last_updated_at FROM {CLEAN_LANDED}

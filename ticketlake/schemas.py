@@ -21,8 +21,10 @@ CLEAN_COLUMNS = tuple("order_type" if name == "orderType" else name for name in
 
 # Statuses as they read after cleaning.
 PENDING = "PENDING"
+ON_HOLD = "ON HOLD"
 COMPLETED = "COMPLETED"
 FAILED = "FAILED"
+CANCELLED = "CANCELLED"
 FINISHED = (COMPLETED, FAILED)
 
 TEXT = StringType()

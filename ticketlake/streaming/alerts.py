@@ -38,7 +38,7 @@ def alert_on_reopenings(lake: Lakehouse, source: str) -> Table:
 
         def check(batch: Batch) -> None:
             matched = join_on(batch.rows, finished, ["request_id"])
-            alerts = matched.where(F.col("last_updated_at") > F.col("finished_at")).distinct()
+            alerts = matched.where(F.col("last_updated_at") > F.col("finished_at"))
             batch.append_unseen(lake.table(*_REOPENINGS), alerts, alert_key)
 
         run_batches(active.toDF(*alert_key), lake.checkpoint(*_REOPENINGS), check)

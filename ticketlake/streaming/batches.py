@@ -1,17 +1,21 @@
 """Running a stream batch by batch, so that each batch takes effect exactly once in each table that it writes.
 
-No job here treats a row as too late to matter, so no watermark could ever clear Spark's state store. State lives in
-stored tables instead, where a batch is aggregated before it is shuffled and old files can be left unread.
+No job here lets a late row go unseen, so no watermark could clear its state. What an aggregation can express is kept
+in Spark's state store. Other state is kept in tables, because Spark's other stateful operators send all rows of a key
+to one task, whereas a batch job combines them before the shuffle.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from ticketlake.functions.times import time_literal
-from ticketlake.operators.joins import join_on
+from ticketlake.operators.latest import one_per_new_key
+from ticketlake.session import unless_configured
 from ticketlake.sources.compaction import compact
 from ticketlake.sources.keyed import KeyedTable
 from ticketlake.sources.storage import StoragePath
@@ -19,6 +23,14 @@ from ticketlake.sources.tables import Marks, Table
 
 BATCHES_PER_FOLDER = 32
 
+# State that grows with the requests must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -34,6 +46,7 @@ class Batch:
         return {self.stream_id: self.number}
 
     def is_stored_in(self, table: Table | KeyedTable) -> bool:
+        """Whether the table took this batch before the stream was stopped."""
         return table.marks.get(self.stream_id, -1) >= self.number
 
     def append_to(self, table: Table, rows: DataFrame) -> None:
@@ -46,13 +59,12 @@ class Batch:
         table.append(rows, f"batches-{group}", self.marks)
 
     def append_unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append those of the rows whose keys the table lacks.
+        """Append one of the rows for each key that the table lacks.
 
         `last_updated_at` must be among the keys. Only stored rows in the batch's range of it are compared.
         """
-        if table.exists and not self.is_stored_in(table):
-            rows = join_on(rows, table.read().where(self._time_range()).select(*keys), keys, "left_anti")
-        self.append_to(table, rows)
+        stored = table.read().where(self._time_range()) if table.exists else rows.limit(0)
+        self.append_to(table, one_per_new_key(rows, stored.select(*keys)))
 
     def _time_range(self) -> Column:
         time = F.col("last_updated_at")
@@ -60,16 +72,28 @@ class Batch:
         return time.isNull() | time.between(time_literal(first), time_literal(last))
 
 
-def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None]) -> None:
-    """Hand every batch that is waiting to `handle`, then stop. The next run resumes from `checkpoint`."""
+def batch_writer(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None]) -> DataStreamWriter:
+    """A writer that hands each batch to `handle` and saves its progress in `checkpoint`."""
     metadata = StoragePath(stream.sparkSession, checkpoint) / "metadata"
 
     def on_batch(rows: DataFrame, number: int) -> None:
         handle(Batch(rows, metadata.read_json()["id"], number))
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+
+
+def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
+    """Run the streams side by side until they have taken all that was waiting. The next run resumes from there."""
+    with ExitStack() as running:
+        queries = []
+        with unless_configured(spark, STATE_ON_DISK):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
+                running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
+
+
+def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None], mode: str = "append") -> None:
+    """Drain a single stream into `handle`, in the given output mode."""
+    drain(stream.sparkSession, batch_writer(stream, checkpoint, handle).outputMode(mode))

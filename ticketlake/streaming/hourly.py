@@ -4,54 +4,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import standard_status
-from ticketlake.functions.times import day_of, hour_of, parse_time
+from ticketlake.functions.times import day_of, parse_time
 from ticketlake.lakehouse import Lakehouse
-from ticketlake.operators.cleaning import clean_column
+from ticketlake.operators.cleaning import clean_column, parse_times
 from ticketlake.schemas import DATED_LANDING_SCHEMA, FAILED
 from ticketlake.sources.landing import stream_files
 from ticketlake.sources.tables import Table
-from ticketlake.streaming.batches import Batch, run_batches
+from ticketlake.streaming.batches import Batch, batch_writer, drain
 
-_TABLE = ("gold", "hourly_updates")
+_COUNTS = ("gold", "hourly_updates")
+_SET_ASIDE = ("bronze", "set_aside_updates")
 
 
 def set_aside_updates(lake: Lakehouse) -> Table:
     """Open the table of rows that the hourly counts leave out, as they were delivered."""
-    return lake.table("bronze", "set_aside_updates")
+    return lake.table(*_SET_ASIDE)
+
+
+def hourly_counts(landed: DataFrame) -> DataFrame:
+    """All updates and the failed ones per department and hour, of landed rows in a batch or a stream."""
+    return (
+        parse_times(landed)
+        .groupBy(F.window("last_updated_at", "1 hour"), clean_column("department"))
+        .agg(
+            F.count("*").alias("updates"),
+            F.count_if(standard_status("current_status") == FAILED).alias("failed_updates"),
+        )
+        .select(F.col("window.start").alias("hour_start"), "department", "updates", "failed_updates")
+    )
 
 
 def count_hourly_updates(lake: Lakehouse, source: str, days_late: int = 3) -> Table:
-    """Add each batch of the files under `source`, which carry their `export_date`, to the hourly counts.
+    """Keep the hourly counts of the files under `source`, which carry their `export_date`.
 
     A row is set aside if its time is unreadable, or dated after its export or more than `days_late` days before it.
-    Since that depends on the row alone, the counts are the same however the stream is cut. They take one row per hour
-    and department, whatever the volume, and are replaced whole.
+    Unlike a watermark, that depends on the row alone, so the counts are the same however the stream is cut. They take
+    one row per hour and department, whatever the volume, and are replaced whole.
     """
-    on_time = _is_on_time(days_late)
 
-    def absorb(batch: Batch) -> None:
-        batch.append_to(set_aside_updates(lake), batch.rows.where(~on_time))
-        table = lake.table(*_TABLE)
-        if batch.is_stored_in(table):
-            return
-        counts = _as_counts(batch.rows.where(on_time))
-        groups = (counts.unionByName(table.read()) if table.exists else counts).groupBy("hour_start", "department")
-        summed = groups.agg(F.sum("updates").alias("updates"), F.sum("failed_updates").alias("failed_updates"))
-        table.overwrite(summed, marks=batch.marks)
+    def publish(batch: Batch) -> None:
+        lake.table(*_COUNTS).overwrite(batch.rows)
 
-    run_batches(stream_files(lake.spark, source, DATED_LANDING_SCHEMA), lake.checkpoint(*_TABLE), absorb)
-    return lake.table(*_TABLE)
+    def set_aside(batch: Batch) -> None:
+        batch.append_to(set_aside_updates(lake), batch.rows)
+
+    landed = stream_files(lake.spark, source, DATED_LANDING_SCHEMA)
+    on_time = _is_on_time(days_late)
+    drain(
+        lake.spark,
+        batch_writer(hourly_counts(landed.where(on_time)), lake.checkpoint(*_COUNTS), publish).outputMode("complete"),
+        batch_writer(landed.where(~on_time), lake.checkpoint(*_SET_ASIDE), set_aside),
+    )
+    return lake.table(*_COUNTS)
 
 
 def _is_on_time(days_late: int) -> Column:
     delay = F.datediff("export_date", day_of(parse_time("last_updated_at")))
     return F.coalesce(delay.between(0, days_late), F.lit(False))
-
-
-def _as_counts(landed: DataFrame) -> DataFrame:
-    return landed.select(
-        hour_of(parse_time("last_updated_at")).alias("hour_start"),
-        clean_column("department"),
-        F.lit(1).alias("updates"),
-        F.when(standard_status("current_status") == FAILED, 1).otherwise(0).alias("failed_updates"),
-    )

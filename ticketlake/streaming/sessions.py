@@ -27,7 +27,7 @@ def maintain_owner_sessions(lake: Lakehouse, source: str, idle: timedelta = time
 
     def absorb(batch: Batch) -> None:
         log, sessions = lake.table("silver", "owner_update_log"), open_sessions()
-        batch.append_unseen(log, batch.rows.distinct(), batch.rows.columns)
+        batch.append_unseen(log, batch.rows, batch.rows.columns)
         if batch.is_stored_in(sessions):
             return
         arrived = log.read(log.folders_after(log.version - 1))

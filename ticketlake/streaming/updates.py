@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import parse_times
-from ticketlake.operators.latest import latest_per_key
 from ticketlake.sources.landing import stream_files
 from ticketlake.sources.tables import Table
 from ticketlake.streaming.batches import Batch, run_batches
@@ -17,7 +16,7 @@ def deduplicate_updates(lake: Lakehouse, source: str) -> Table:
     """Append one row for each id, as delivered, and update time in the landing files under `source`."""
 
     def absorb(batch: Batch) -> None:
-        batch.append_unseen(lake.table(*_TABLE), latest_per_key(batch.rows, _UPDATE), _UPDATE)
+        batch.append_unseen(lake.table(*_TABLE), batch.rows, _UPDATE)
 
     landed = parse_times(stream_files(lake.spark, source)).where(F.col("request_id").isNotNull())
     run_batches(landed, lake.checkpoint(*_TABLE), absorb)
