@@ -25,16 +25,19 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The moment in UTC, without a zone. One that has no zone is taken to be in UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
-    """The present UTC time without a zone, as jobs take it for their clock."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    """The present time, as jobs take it for their clock."""
+    return as_utc(datetime.now(UTC))
 
 
 def time_literal(moment: datetime | None) -> Column:
-    """A constant time, or a typed null. A moment that has a zone is converted to UTC."""
-    if moment is not None and moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    """A constant time, or a typed null."""
+    return F.lit(moment and as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def parse_time(text: Column | str) -> Column:

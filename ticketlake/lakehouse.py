@@ -7,7 +7,7 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from ticketlake.sources.keyed import KeyedTable
+from ticketlake.sources.keyed import CHANGES_SUFFIX, KeyedTable
 from ticketlake.sources.storage import StoragePath
 from ticketlake.sources.tables import Table
 
@@ -61,7 +61,7 @@ class Lakehouse:
 
     def keyed_table(self, layer: Layer, name: str, keys: Sequence[str]) -> KeyedTable:
         """Open a table that takes upserts, whether or not it exists yet."""
-        return KeyedTable(self.table(layer, f"{name}_changes"), f"{self.database(layer)}.{name}", keys)
+        return KeyedTable(self.table(layer, name + CHANGES_SUFFIX), keys)
 
     def tables(self, layer: Layer) -> list[Table]:
         """The tables of a layer that storage holds, whatever the catalog knows of them."""

@@ -37,7 +37,8 @@ def workload_profiles(silver: DataFrame, profiles: int = 4) -> Profiles:
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=profiles, seed=seed, tol=1e-3, predictionCol="profile").fit(points)
+        # The default solver fails when there are fewer distinct points than profiles.
+        return KMeans(k=profiles, seed=seed, tol=1e-3, solver="row", predictionCol="profile").fit(points)
 
     if shares.isEmpty():
         owners = shares.withColumn("profile", F.lit(0))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ticketlake.functions.times import parse_time, readable_time, time_literal
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.joins import join_on
+from ticketlake.quality.reconciliation import missed_updates
 from ticketlake.schemas import LANDING_SCHEMA, REQUEST_COLUMNS
-from ticketlake.sources.landing import land_files
+from ticketlake.sources.landing import land_files, read_files
 from ticketlake.sources.locks import exclusive_run
 from ticketlake.sources.storage import StoragePath, TemporaryPath
 from ticketlake.sources.tables import register_parquet, sql_text
@@ -71,6 +72,12 @@ def run_export(lake: Lakehouse, source: DataFrame) -> ExportState:
         return advance_watermark(lake, deliver_changes(lake, source))
 
 
+def resend_missed(lake: Lakehouse, source: DataFrame, since: datetime) -> None:
+    """Land the source updates from `since` on that lie behind the watermark but never arrived."""
+    landed, watermark = read_files(lake.spark, lake.landing), export_state(lake).watermark
+    resend(lake, source, missed_updates(source, landed, lake.bronze().read(), since, watermark))
+
+
 def resend(lake: Lakehouse, source: DataFrame, updates: DataFrame) -> None:
     """Land the source rows of the given updates, each a cleaned id and a time, whatever the watermark says."""
     identified = source.withColumns({"_id": F.trim("request_id"), "_time": parse_time("last_updated_at")})

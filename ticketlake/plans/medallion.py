@@ -10,7 +10,7 @@ from ticketlake.operators.scd2 import HistoryRule
 from ticketlake.plans.bronze import run_bronze
 from ticketlake.plans.gold import run_gold
 from ticketlake.plans.setup import set_up
-from ticketlake.plans.silver import STATUS_HISTORY, SilverReport, run_silver, run_silver_incrementally
+from ticketlake.plans.silver import STATUS_HISTORY, SilverReport, run_silver
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,10 @@ def run_medallion(
     """Carry new landing files through to the gold tables.
 
     Stages share nothing but stored tables. A stage that fails stops the later ones, and running again resumes from
-    what is stored. With `incremental`, silver reads only the new bronze files, which needs the default rule.
+    what is stored. `rule` and `incremental` are those of `run_silver`.
     """
-    if incremental and rule != STATUS_HISTORY:
-        raise ValueError("Only the default rule can be merged incrementally")
     set_up(lake)
     bronze = run_bronze(lake, clock)
-    silver = run_silver_incrementally(lake, clock) if incremental else run_silver(lake, clock, rule)
+    silver = run_silver(lake, clock, rule, incremental)
     run_gold(lake, clock)
     return RunReport(bronze, silver)

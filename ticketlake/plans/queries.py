@@ -209,7 +209,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.col("_ingested_at") < time_literal(SECOND_INGEST_FROM)
     for ingested, clock in ((is_early, FIRST_RUN), (~is_early, SECOND_RUN)):
         lake.bronze().append(rows.where(ingested))
-        silver.run_silver_incrementally(lake, clock)
+        silver.merge_new_files(lake, clock)
     return lake.silver().read().select("request_id", "_cleaned_at", "current_status", START, END, IS_CURRENT)
 
 

@@ -32,15 +32,25 @@ class SilverReport:
     current_by_status: dict[str | None, int]
 
 
-def run_silver(lake: Lakehouse, clock: datetime, rule: HistoryRule = STATUS_HISTORY) -> SilverReport:
-    """Merge the latest state of every request in all of bronze into silver, creating the table if it is missing."""
-    silver = lake.silver()
-    merge_into(silver, latest_requests(lake.bronze().read(), clock), rule, clock)
-    return report_silver(silver)
+def run_silver(
+    lake: Lakehouse, clock: datetime, rule: HistoryRule = STATUS_HISTORY, incremental: bool = False
+) -> SilverReport:
+    """Merge the latest state of every request in bronze into silver, creating the table if it is missing.
+
+    With `incremental`, only the bronze files that are new are read. The result is the same, but it needs the default
+    rule.
+    """
+    if not incremental:
+        merge_into(lake.silver(), latest_requests(lake.bronze().read(), clock), rule, clock)
+    elif rule == STATUS_HISTORY:
+        merge_new_files(lake, clock)
+    else:
+        raise ValueError("Only the default rule can be merged incrementally")
+    return report_silver(lake.silver())
 
 
-def run_silver_incrementally(lake: Lakehouse, clock: datetime) -> SilverReport:
-    """Reach the result of `run_silver` under its default rule, reading only the bronze files that are new.
+def merge_new_files(lake: Lakehouse, clock: datetime) -> None:
+    """Merge the bronze files that have not been merged yet.
 
     A side table holds the time and status of the latest update merged for each request, so that a late older row is
     passed over. Silver cannot tell this itself: it keeps a version's first time for as long as the status stays.
@@ -58,7 +68,6 @@ def run_silver_incrementally(lake: Lakehouse, clock: datetime) -> SilverReport:
         with materialized(latest) as incoming:
             merge_into(silver, incoming, STATUS_HISTORY, clock)
             merged.apply(incoming.select("request_id", *UPDATE_ORDER), marks={"bronze_version": bronze.version})
-    return report_silver(silver)
 
 
 def report_silver(silver: Table) -> SilverReport:

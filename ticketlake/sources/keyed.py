@@ -10,6 +10,8 @@ from ticketlake.operators.latest import latest_per_key
 from ticketlake.sources.tables import Marks, Table
 
 MAX_CHANGE_FOLDERS = 32
+CHANGES_SUFFIX = "_changes"
+KEYS_MARK = "keys"
 
 
 class KeyedTable:
@@ -18,9 +20,9 @@ class KeyedTable:
     A write therefore costs what changed, not what is stored. Now and then the changes are folded into plain rows.
     """
 
-    def __init__(self, changes: Table, view: str, keys: Sequence[str]):
+    def __init__(self, changes: Table, keys: Sequence[str]):
         self.changes = changes
-        self.view = view
+        self.view = changes.name.removesuffix(CHANGES_SUFFIX)
         self.keys = list(keys)
 
     @property
@@ -46,7 +48,7 @@ class KeyedTable:
         if deletes is not None:
             removals = self._stamped(deletes.select(*self.keys), live=False)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.changes.append(changes, marks=marks)
+        self.changes.append(changes, marks={**(marks or {}), KEYS_MARK: self.keys})
         self.register()
 
     def register(self) -> None:

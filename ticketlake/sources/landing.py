@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketlake.functions.times import day_of, month_of
-from ticketlake.schemas import LANDING_SCHEMA, REQUEST_COLUMNS
+from ticketlake.functions.times import DAY_SECONDS, day_of, month_of
+from ticketlake.schemas import DATED_LANDING_SCHEMA, LANDING_SCHEMA, REQUEST_COLUMNS
 from ticketlake.session import in_parallel
 from ticketlake.sources.storage import StoragePath, TemporaryPath, unique_name
 
@@ -29,6 +29,17 @@ def stream_files(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows that lie under `folder` now, ingested or not, with their `export_date`."""
+    return with_export_date(spark.read.schema(DATED_LANDING_SCHEMA).parquet(folder, recursiveFileLookup=True))
+
+
+def with_export_date(landed: DataFrame) -> DataFrame:
+    """Where a file states no `export_date`, take the UTC date on which it was written."""
+    days = F.floor(F.unix_seconds("_metadata.file_modification_time") / DAY_SECONDS)
+    return landed.withColumn("export_date", F.coalesce("export_date", F.date_from_unix_date(days)))
+
+
 def with_source_file(landed: DataFrame) -> DataFrame:
     """Add `_source_file` to rows that are read from files, in a batch or a stream."""
     return landed.withColumn("_source_file", F.col("_metadata.file_path"))

@@ -8,7 +8,7 @@ from ticketlake.functions.times import day_of, parse_time
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import clean_column, parse_times
 from ticketlake.schemas import DATED_LANDING_SCHEMA, FAILED
-from ticketlake.sources.landing import stream_files
+from ticketlake.sources.landing import stream_files, with_export_date
 from ticketlake.sources.tables import Table
 from ticketlake.streaming.batches import Batch, batch_writer, drain
 
@@ -35,7 +35,7 @@ def hourly_counts(landed: DataFrame) -> DataFrame:
 
 
 def count_hourly_updates(lake: Lakehouse, source: str, days_late: int = 3) -> Table:
-    """Keep the hourly counts of the files under `source`, which carry their `export_date`.
+    """Keep the hourly counts of the landing files under `source`.
 
     A row is set aside if its time is unreadable, or dated after its export or more than `days_late` days before it.
     Unlike a watermark, that depends on the row alone, so the counts are the same however the stream is cut. They take
@@ -48,7 +48,7 @@ def count_hourly_updates(lake: Lakehouse, source: str, days_late: int = 3) -> Ta
     def set_aside(batch: Batch) -> None:
         batch.append_to(set_aside_updates(lake), batch.rows)
 
-    landed = stream_files(lake.spark, source, DATED_LANDING_SCHEMA)
+    landed = with_export_date(stream_files(lake.spark, source, DATED_LANDING_SCHEMA))
     on_time = _is_on_time(days_late)
     drain(
         lake.spark,
