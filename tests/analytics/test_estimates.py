@@ -11,7 +11,7 @@ from tests.comparison import tuples
 from tests.rows import day, silver, update
 from ticketlake.analytics import queries
 from ticketlake.analytics.sampling import sample_requests
-from ticketlake.analytics.sketches import active_requests, daily_activity, heavy_hitters
+from ticketlake.analytics.sketches import FLOODING_COLUMNS, active_requests, daily_activity, heavy_hitters
 from ticketlake.functions.times import time_literal
 from ticketlake.sources.datasets import read_dataset
 
@@ -78,7 +78,7 @@ def test_lag_quantiles_hold_nearly_the_right_positions(spark, folder, rows):
 def test_every_heavy_hitter_is_found_and_no_light_one(spark, folder, rows):
     counts = Counter()
     for row in rows:
-        values = {name: trimmed(row[name]) for name in ("request_id", "requested_by_name", "owner_email")}
+        values = {name: trimmed(row[name]) for name in FLOODING_COLUMNS}
         values["owner_email"] = values["owner_email"] and values["owner_email"].lower()
         counts.update(pair for pair in values.items() if pair[1] is not None)
     found = queries.approx_heavy_hitters(spark, folder).collect()
@@ -92,7 +92,7 @@ def test_a_hitter_on_the_threshold_is_found_among_more_values_than_the_sketch_ho
     number = F.col("id")
     value = F.when(number % 200 == 0, "heavy").when(number % 400 == 1, "light").otherwise(number.cast("string"))
     nothing = F.lit(None).cast("string")
-    updates = spark.range(400_000).select(value, nothing, nothing).toDF("request_id", "requested_by_name", "owner_email")
+    updates = spark.range(400_000).select(value, nothing, nothing).toDF(*FLOODING_COLUMNS)
     (found,) = heavy_hitters(updates).collect()
     assert tuple(found) == ("request_id", "heavy", pytest.approx(2000, abs=400), 400_000)
 
@@ -105,15 +105,14 @@ def test_a_sample_has_five_different_current_requests_of_each_group(spark, folde
     expected = [(*group, place + 1, size) for group, size in populations.items() for place in range(min(size, 5))]
     assert Counter(row[:4] for row in sample) == Counter(expected)
     assert len({row.request_id for row in sample}) == len(sample)
-    for row in sample:
-        assert all(row[name] == current[row.request_id][name] for name in ("department", "current_status", "latest_comment"))
+    for name in ("department", "current_status", "latest_comment"):
+        assert all(row[name] == current[row.request_id][name] for row in sample)
 
 
 def test_a_sample_depends_on_the_seed_alone_and_favours_no_position(spark):
     groups, members = 500, 10
-    requests = silver(
-        spark, *(update(f"{group}-{n}", "X", None, department=str(group)) for group in range(groups) for n in range(members))
-    )
+    rows = (update(f"{group}-{n}", "X", None, department=str(group)) for group in range(groups) for n in range(members))
+    requests = silver(spark, *rows)
     drawn = tuples(sample_requests(requests, 5, seed=1))
     assert drawn == tuples(sample_requests(requests.repartition(5), 5, seed=1))
     assert drawn != tuples(sample_requests(requests, 5, seed=2))

@@ -49,6 +49,11 @@ def test_weeks_begin_on_monday_and_months_on_the_first(spark):
 
 
 def test_working_time_skips_nights_and_weekends(spark):
-    spans = [(day(4, 9), day(4, 11), 2), (day(8, 17), day(11, 9), 2), (day(9, 9), day(10, 9), 0), (day(4), day(18), 100)]
+    spans = [
+        (day(4, 9), day(4, 11), 2),
+        (day(8, 17), day(11, 9), 2),
+        (day(9, 9), day(10, 9), 0),
+        (day(4), day(18), 100),
+    ]
     rows = spark.createDataFrame(spans, "start timestamp_ntz, end timestamp_ntz, hours int")
     assert rows.where(times.working_seconds_between("start", "end", 8, 18) != F.col("hours") * 3600).isEmpty()

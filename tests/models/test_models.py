@@ -59,18 +59,21 @@ def test_what_happens_to_later_requests_does_not_change_their_predictions(spark,
     def request(number: int) -> dict:
         kind, created = "ab"[number % 2], day(1 + number % 20)
         status = "failed" if number % 4 == 1 else "completed"
-        return update(str(number), status, created + timedelta(hours=number % 6), orderType=kind, request_created_at=created)
+        finished = created + timedelta(hours=number % 6)
+        return update(str(number), status, finished, orderType=kind, request_created_at=created)
 
     rows = bronze(spark, *map(request, range(120)))
     is_later = F.col("request_created_at") >= time_literal(day(15))
     blanked = rows.withColumns({name: F.when(~is_later, F.col(name)) for name in ("current_status", "last_updated_at")})
-    before, after = ({row[0]: row[2] for row in predict(each, day(15)).predictions.collect()} for each in (rows, blanked))
+    before = {row[0]: row[2] for row in predict(rows, day(15)).predictions.collect()}
+    after = {row[0]: row[2] for row in predict(blanked, day(15)).predictions.collect()}
     assert len(before) == 36 and after == pytest.approx(before)
 
 
 def test_most_later_requests_are_routed_to_their_department(spark, data_dir):
     scored = predict_departments(read_dataset(spark, data_dir, "request_tracking"), queries.ROUTING_HELD_OUT_FROM)
-    accuracy = fmean(row.department == row.predicted_department for row in scored.predictions.collect() if row.department)
+    judged = scored.predictions.dropna(subset=["department"]).collect()
+    accuracy = fmean(row.department == row.predicted_department for row in judged)
     assert accuracy >= 0.72
     assert scored.quality["accuracy"] == pytest.approx(accuracy)
 
@@ -101,8 +104,8 @@ def test_the_forecast_continues_the_weekly_pattern_without_looking_ahead(spark):
     first_day = date(2025, 8, 4)
     days = [day(4) + timedelta(days=offset) for offset in range(-56, 7)]
     volumes = {time: 0 if time.weekday() > 4 else 10 if time.date() < first_day else 3 for time in days}
-    source = landed(spark, *(update(f"{n}", None, None, request_created_at=at) for at in days for n in range(volumes[at])))
-    week = forecast_intake(source.fillna("IT", ["department"]), first_day, days=7).predictions.orderBy("forecast_date")
+    rows = (update(f"{n}", "x", at, request_created_at=at, department="IT") for at in days for n in range(volumes[at]))
+    week = forecast_intake(landed(spark, *rows), first_day, days=7).predictions.orderBy("forecast_date")
     assert [row[2:] for row in week.collect()] == [(3, 10)] * 5 + [(0, 0)] * 2
 
 

@@ -25,7 +25,8 @@ def test_only_a_null_comment_gets_the_default_and_only_a_null_id_is_dropped(spar
 
 def test_copies_are_recognized_before_ids_are_trimmed(spark):
     rows = bronze(spark, update("7", "a", day(1)), update("7", "b", day(1)), update(" 7 ", "a", day(1)))
-    assert tuples(distinct_updates(rows, FIRST_RUN), "request_id", "current_status") == Counter([("7", "B"), ("7", "A")])
+    survivors = tuples(distinct_updates(rows, FIRST_RUN), "request_id", "current_status")
+    assert survivors == Counter([("7", "B"), ("7", "A")])
 
 
 def test_the_latest_row_is_chosen_whole_and_whatever_the_row_order(spark):

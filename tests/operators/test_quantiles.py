@@ -21,7 +21,7 @@ def test_quantiles_do_not_depend_on_the_buckets(spark, bucket_width):
         "pair": [1.0, 2.0],
         None: [7.0],
     }
-    rows = spark.createDataFrame([(name, x) for name, values in groups.items() for x in values], "name string, x double")
+    rows = spark.createDataFrame([(name, x) for name in groups for x in groups[name]], "name string, x double")
     found = {row.name: row for row in exact_distribution(rows, ["name"], "x", QUANTILES, bucket_width).collect()}
     assert found.keys() == groups.keys()
     for name, values in groups.items():

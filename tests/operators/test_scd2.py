@@ -85,9 +85,10 @@ def two_steps(history: list[dict], incoming: dict[str, dict], rule: HistoryRule,
 def test_random_loads_leave_what_two_sequential_steps_would(lake, null_safe, tracked):
     random, rule = Random(7), replace(RULE, tracked=tracked, null_safe=null_safe)
     table, expected = lake.table("silver", "states"), []
+    states, owners = ["x", "y", None], ["kim", None]
     for load in range(1, 5):
         incoming = {
-            key: {"id": key, "state": random.choice(["x", "y", None]), "owner": random.choice(["kim", None]), "at": day(load)}
+            key: {"id": key, "state": random.choice(states), "owner": random.choice(owners), "at": day(load)}
             for key in map(str, random.sample(range(60), 45))
         }
         rows = lake.spark.createDataFrame([tuple(row.values()) for row in incoming.values()], INCOMING)

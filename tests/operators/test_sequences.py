@@ -24,11 +24,12 @@ def route(request, spark, monkeypatch):
 
 @pytest.fixture(scope="module")
 def points() -> list[tuple]:
-    """One key that changes often, one that stays the same for days on end, and many small ones."""
+    """One key that changes often, one that stays the same for hours on end, and many small ones."""
     random = Random(3)
     states = {"busy": ["a", "b", None], "steady": ["a"] * 12 + [None], **dict.fromkeys("cdefghijk", ["a", "b", None])}
     keys = ["busy"] * 150 + ["steady"] * 60 + random.choices("cdefghijk", k=60)
-    return [(key, day(random.randint(1, 20), random.choice([0, 9, 23])), random.choice(states[key])) for key in keys]
+    times = [day(number, hour, minute) for number in range(1, 8) for hour in (0, 1, 23) for minute in (0, 30, 59)]
+    return [(key, random.choice(times), random.choice(states[key])) for key in keys]
 
 
 def in_order(points: list[tuple]) -> list[tuple]:
@@ -57,3 +58,13 @@ def test_each_row_meets_the_one_before_it(spark, route, points):
     expected = [(*point, before[1:] if before[0] == point[0] else None) for before, point in pairs]
     found = sequences.with_previous(spark.createDataFrame(unique, SCHEMA), "id", "at", ["at", "state"])
     assert tuples(found) == Counter(expected)
+
+
+def test_each_row_finds_the_state_that_held_at_its_time(spark, route, points):
+    states, asked = points[::2], [*(point[:2] for point in points[1::2]), ("unknown", day(9))]
+    expected = []
+    for key, time in asked:
+        so_far = [state[1:] for state in in_order(states) if state[0] == key and state[1] <= time]
+        expected.append((key, time, so_far[-1] if so_far else None))
+    rows = spark.createDataFrame(asked, "id string, at timestamp_ntz")
+    assert tuples(sequences.as_of_join(rows, spark.createDataFrame(states, SCHEMA), "id", "at")) == Counter(expected)

@@ -70,7 +70,8 @@ def test_the_preview_has_five_rows(lake):
 
 def test_screening_splits_a_delivery_once_and_releases_what_can_be_mended_once(lake):
     times = {"sound": day(2), "mendable": "2025-08-02T00:00:00Z", "early": "2025-07-31 23:59:59"}
-    land(lake, update(" ", None, "n/a"), *(update(name, "x", at, request_created_at=day(1)) for name, at in times.items()))
+    complete = (update(name, "x", time, request_created_at=day(1)) for name, time in times.items())
+    land(lake, update(" ", None, "n/a"), *complete)
     with stopped_at("raw_requests"):
         run_bronze(lake, FIRST_RUN, screen=True)
     assert run_bronze(lake, FIRST_RUN, screen=True).total_records == 1

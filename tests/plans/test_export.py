@@ -13,7 +13,8 @@ from ticketlake.plans.bronze import run_bronze
 from ticketlake.sandbox import FIRST_RUN
 from ticketlake.sources.locks import AlreadyRunningError
 
-REQUESTS = [update("old", "x", day(1)), update("edge", "x", day(2)), update("new", "x", day(3)), update("n/a", "x", "n/a")]
+TIMES = {"old": day(1), "edge": day(2), "new": day(3), "unreadable": "n/a"}
+REQUESTS = [update(name, "x", time) for name, time in TIMES.items()]
 
 
 @pytest.fixture

@@ -23,7 +23,8 @@ def test_a_second_run_leaves_nothing_of_the_first(lake):
 
 def test_groups_are_shown_in_descending_order_with_null_last(lake):
     groups = [(None, "X"), ("HR", "X"), ("IT", "X"), ("IT", "Y"), ("IT", "Y")]
-    lake.silver().overwrite(silver(lake.spark, *(update("a", status, None, department=team) for team, status in groups)))
+    versions = (update("a", status, None, department=team) for team, status in groups)
+    lake.silver().overwrite(silver(lake.spark, *versions))
     run_gold(lake, FIRST_RUN)
     shown = [row[:3] for row in read_gold(lake, "requests_by_department").collect()]
     assert shown == [("IT", "Y", 2), ("IT", "X", 1), ("HR", "X", 1), (None, "X", 1)]

@@ -10,7 +10,14 @@ from tests.rows import bronze, day, landed, stopped_at, update
 from ticketlake.plans.history import read_current
 from ticketlake.plans.latest_state import update_latest_state
 from ticketlake.plans.maintenance import compact_bronze
-from ticketlake.plans.silver import STATUS_HISTORY, SilverReport, close_deleted, repair_silver, run_silver
+from ticketlake.plans.silver import (
+    STATUS_HISTORY,
+    SilverReport,
+    close_deleted,
+    repair_silver,
+    roll_back_silver,
+    run_silver,
+)
 from ticketlake.quality.silver import check_integrity
 from ticketlake.sandbox import FIRST_RUN, SECOND_RUN, THIRD_RUN, sandbox
 from ticketlake.schemas import SILVER_SCHEMA
@@ -77,6 +84,18 @@ def test_incremental_runs_survive_a_stop_and_a_compaction_of_bronze(lake):
     assert versions(lake) == Counter([("a", "PENDING", False), ("a", "DONE", True)])
 
 
+def test_a_rollback_restores_the_earlier_table_and_lets_the_run_be_made_again(lake):
+    tables = []
+    for number, clock in enumerate((FIRST_RUN, SECOND_RUN, THIRD_RUN), start=1):
+        ingest(lake, update("a", f"status {number}", day(number)), update(f"new {number}", None, day(number)))
+        run_silver(lake, clock, incremental=True)
+        tables.append(tuples(lake.silver().read()))
+    roll_back_silver(lake, THIRD_RUN)
+    assert tuples(lake.silver().read()) == tables[1]
+    run_silver(lake, THIRD_RUN, incremental=True)
+    assert tuples(lake.silver().read()) == tables[2]
+
+
 def test_sql_null_rules_cannot_be_merged_incrementally(lake):
     with pytest.raises(ValueError):
         run_silver(lake, FIRST_RUN, replace(STATUS_HISTORY, null_safe=False), incremental=True)

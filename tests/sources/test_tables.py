@@ -91,6 +91,14 @@ def test_the_newest_change_of_a_key_counts_also_after_folding(lake, monkeypatch)
     assert len(table.changes.folders) == 2
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(lake):
+    table = lake.table("gold", "taken")
+    lake.spark.range(3).write.saveAsTable(table.name)
+    with pytest.raises(ValueError, match="is taken"):
+        table.overwrite(lake.spark.range(1).select(F.lit("text").alias("word")))
+    assert ids(lake.spark.table(table.name)) == [0, 1, 2]
+
+
 def test_setup_restores_a_lost_catalog(lake, numbers):
     words = lake.keyed_table("gold", "words", ["id"])
     words.apply(lake.spark.range(2))

@@ -71,7 +71,8 @@ def test_a_very_long_comment_survives_both_formats(spark):
 
 def test_json_values_stay_text_and_names_match_exactly(spark):
     text = ' [{"request_id": 12, "orderType": false, "location": " \\u00e9 ", "Department": "x"}, {}]\n'
-    found = tuples(json_requests(files_of(spark, {"a.Json": text})), "request_id", "orderType", "location", "department")
+    requests = json_requests(files_of(spark, {"a.Json": text}))
+    found = tuples(requests, "request_id", "orderType", "location", "department")
     assert found == Counter([("12", "false", " é ", None), (None, None, None, None)])
 
 

@@ -3,12 +3,12 @@
 from collections import Counter
 from datetime import timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import tuples
 from tests.rows import bronze, day, land, landed, silver, stopped_at, update
 from ticketlake.operators.cleaning import clean_updates, parse_times
+from ticketlake.operators.scd2 import END, START
 from ticketlake.sandbox import FIRST_RUN, SECOND_RUN
 from ticketlake.sources.datasets import read_dataset
 from ticketlake.sources.landing import land_files
@@ -66,7 +66,7 @@ def test_silver_follows_the_latest_row_so_far(lake):
     land(lake, update("a", "late and older", day(1)), update("b", None, day(6)))
     stored = run_with_stops(lambda: merge_into_silver(lake, lake.landing, lambda: SECOND_RUN), "requests_scd")
     expected = [("a", "PENDING", day(5), None), ("b", "PENDING", day(5), SECOND_RUN), ("b", None, day(6), None)]
-    assert tuples(stored, "request_id", "current_status", "effective_start_date", "effective_end_date") == Counter(expected)
+    assert tuples(stored, "request_id", "current_status", START, END) == Counter(expected)
 
 
 def test_streamed_versions_start_at_a_delivered_time_and_are_no_more_than_the_rows(spark, odd_dir):
@@ -106,7 +106,8 @@ def test_a_request_moves_between_status_groups_and_an_emptied_group_vanishes(lak
     land(lake, update("a", "pending", day(5), department="IT"), update("b", "done", day(5), department="IT"))
     assert tuples(job().read()) == Counter([("PENDING", 1, 1), ("DONE", 1, 1)])
     land(lake, update("a", "done", day(6), department="HR"), update("b", "pending", day(1)))
-    assert tuples(run_with_stops(job, "live_requests_by_status")) == Counter([("DONE", 2, 2)])
+    counts = run_with_stops(job, "live_request_states_changes", "live_status_cells", "live_requests_by_status")
+    assert tuples(counts) == Counter([("DONE", 2, 2)])
 
 
 def test_counted_and_set_aside_rows_add_up(lake):
@@ -157,5 +158,7 @@ def test_a_timeout_is_raised_by_the_clock_alone_and_withdrawn_by_a_late_answer(l
     assert alert_on_timeouts(lake, lake.landing, day(4) - timedelta(seconds=1)).read().isEmpty()
     assert alert_on_timeouts(lake, lake.landing, day(4)).read().count() == 3
     land(lake, update("answered", "approved", day(4)), update("slow", "approved", day(5)))
-    stored = run_with_stops(lambda: alert_on_timeouts(lake, lake.landing, day(9)), "pending_log", "pending_timeouts_changes")
+    stored = run_with_stops(
+        lambda: alert_on_timeouts(lake, lake.landing, day(9)), "pending_log", "pending_timeouts_changes"
+    )
     assert tuples(stored) == Counter([("forgotten", day(1), day(4), None), ("slow", day(1), day(4), day(5))])

@@ -26,7 +26,7 @@ def source(odd_dir) -> str:
 def loaded(spark, source) -> Lakehouse:
     """An environment after its first export and run."""
     lake = empty_storage(spark, "prod")
-    run(lake, "export", "--source", source)
+    run(lake, "export", source)
     run(lake, "run")
     return lake
 
@@ -50,8 +50,7 @@ def test_each_report_is_published_under_its_name(loaded, source, name):
         *(f"stream {name}" for name in STREAMS),
         *("gold", "latest-state", "backfill", "event-history", "cube", "update-locations", "repair", "compact"),
         "silver --track current_status owner_email --end-from event",
-        "close-deleted --source {source}",
-        "archive --before 2025-10-02",
+        *("close-deleted {source}", "archive 2025-10-02", "rollback 2025-10-02"),
     ],
 )
 def test_each_job_writes_a_table(loaded, source, command):
@@ -60,6 +59,12 @@ def test_each_job_writes_a_table(loaded, source, command):
     assert table_versions(loaded) != before
 
 
+def test_a_dry_run_counts_without_writing(loaded, capsys):
+    before = table_versions(loaded)
+    run(loaded, "dry-run", "--sql-nulls")
+    assert "rows_to_add" in capsys.readouterr().out and table_versions(loaded) == before
+
+
 def test_a_report_on_the_source_store_asks_for_it(loaded):
     with pytest.raises(ValueError, match="source store"):
         run(loaded, "report", "reconciliation")

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.operators.cleaning import timed_updates
 from ticketlake.operators.graphs import connected_components
 from ticketlake.operators.joins import join_on
+from ticketlake.operators.sequences import as_of_join
+from ticketlake.sources.scratch import materialize
 
 # How a comment names the request that this one repeats.
 ID_PREFIX = "REQ"
@@ -12,11 +15,11 @@ DUPLICATE_MENTION = rf"(?i:duplicate of )({ID_PREFIX}[0-9]+)"
 
 
 def duplicate_links(bronze: DataFrame) -> DataFrame:
-    """One row per mention: the commented request as `source` and the named one as `target`."""
+    """One row per mention: the commented request as `source`, the named one as `target`, and the update's time."""
     named = F.regexp_extract_all("latest_comment", F.lit(DUPLICATE_MENTION))
     return (
         bronze.where(F.col("latest_comment").contains(ID_PREFIX))
-        .select(F.trim("request_id").alias("source"), F.explode(named).alias("target"))
+        .select(F.trim("request_id").alias("source"), F.explode(named).alias("target"), "last_updated_at")
         .where(F.col("source") != "")
     )
 
@@ -25,3 +28,25 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     """Each linked request with its group: the least id and the number of ids that chains of mentions connect."""
     members = connected_components(duplicate_links(bronze)).toDF("request_id", "group_id")
     return join_on(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
+
+
+def original_statuses(bronze: DataFrame) -> DataFrame:
+    """For each request and the original that it was marked a duplicate of, the original's status at that moment.
+
+    If the original had already finished, nobody is working on what the duplicate asked for. The status is null if
+    bronze has none up to that moment.
+    """
+    marks = (
+        duplicate_links(bronze)
+        .where((F.col("source") != F.col("target")) & F.col("last_updated_at").isNotNull())
+        .groupBy("source", F.col("target").alias("request_id"))
+        .agg(F.min("last_updated_at").alias("last_updated_at"))
+    )
+    statuses = timed_updates(bronze, "current_status").dropna()
+    return as_of_join(materialize(marks), statuses, "request_id", "last_updated_at").select(
+        F.col("source").alias("request_id"),
+        F.col("request_id").alias("original_id"),
+        F.col("last_updated_at").alias("marked_at"),
+        F.col("state.current_status").alias("original_status"),
+        F.col("state.last_updated_at").alias("original_updated_at"),
+    )

@@ -8,6 +8,7 @@ from ticketlake.analytics import (
     backlog,
     duplicates,
     handoffs,
+    journeys,
     lifecycle,
     owner_load,
     repeats,
@@ -54,6 +55,16 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.transitions(read_dataset(spark, data_dir, "raw_requests"))
 
 
+def request_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per request with the times of its milestones and the hours that it waited."""
+    return journeys.milestones(read_dataset(spark, data_dir, "raw_requests"))
+
+
+def status_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths that requests take through the workflow, and how many take each."""
+    return journeys.status_paths(read_dataset(spark, data_dir, "raw_requests"))
+
+
 def resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours from creation to first completion, per department and month."""
     return service_levels.resolution_hours(read_dataset(spark, data_dir, "raw_requests"))
@@ -109,6 +120,11 @@ def duplicate_request_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_groups(read_dataset(spark, data_dir, "raw_requests"))
 
 
+def duplicate_original_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status that each original had when a request was marked as its duplicate."""
+    return duplicates.original_statuses(read_dataset(spark, data_dir, "raw_requests"))
+
+
 def approx_active_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct updated requests per day, week and month, estimated from a stored table of daily sketches."""
     activity = sandbox(spark).table("gold", "daily_activity")

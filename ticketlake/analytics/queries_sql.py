@@ -1,6 +1,7 @@
 """What the exact reports return, stated in DuckDB SQL."""
 
 from ticketlake.operators.cleaning_sql import CLEAN_BRONZE, CURRENT_SILVER
+from ticketlake.schemas import WORKFLOW_STATUSES
 
 
 def _valid_at(instants: str) -> str:
@@ -43,6 +44,11 @@ _COMPLETIONS = f"""(
     QUALIFY row_number() OVER (
         PARTITION BY request_id ORDER BY last_updated_at, request_created_at DESC, department DESC NULLS LAST) = 1)"""
 
+_MENTIONS = f"""(
+    SELECT request_id AS here, last_updated_at,
+        unnest(regexp_extract_all(latest_comment, '(?i:duplicate of )(REQ[0-9]+)', 1)) AS there
+    FROM {CLEAN_BRONZE} WHERE request_id <> '')"""
+
 REQUESTS_AS_OF = f"""
 SELECT as_of, request_id, current_status, owner_email, department, effective_start_date
 FROM {_valid_at("[TIMESTAMP '2025-02-01', TIMESTAMP '2025-03-01', TIMESTAMP '2025-04-01']")}"""
@@ -75,6 +81,30 @@ SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT request_i
     avg(stay_seconds) AS mean_seconds, max(stay_seconds) AS max_seconds
 FROM {_MOVES} GROUP BY ALL"""
 
+REQUEST_MILESTONES = f"""
+WITH waits AS (
+    SELECT request_id, count(*) AS moves, sum(stay_seconds) FILTER (from_status = 'PENDING') AS pending,
+        sum(stay_seconds) FILTER (from_status = 'ON HOLD') AS held
+    FROM {_MOVES} GROUP BY request_id
+)
+SELECT request_id, min(last_updated_at) AS first_seen_at,
+    min(last_updated_at) FILTER (current_status <> 'PENDING') AS first_response_at,
+    min(last_updated_at) FILTER (current_status IN ('COMPLETED', 'FAILED')) AS first_finished_at,
+    coalesce(moves, 0) AS status_changes, coalesce(pending, 0) / 3600 AS hours_pending,
+    coalesce(held, 0) / 3600 AS hours_on_hold
+FROM {_UPDATES} LEFT JOIN waits USING (request_id) GROUP BY request_id, moves, pending, held"""
+
+STATUS_PATH_VARIANTS = f"""
+WITH visits AS (
+    SELECT request_id, current_status, min(last_updated_at) AS since FROM {_UPDATES}
+    WHERE current_status IN {WORKFLOW_STATUSES} GROUP BY ALL
+), paths AS (
+    SELECT string_agg(current_status, ' > ' ORDER BY since, current_status) AS path,
+        epoch(max(since) - min(since)) / 3600 AS duration
+    FROM visits GROUP BY request_id
+)
+SELECT path, count(*) AS requests, avg(duration) AS mean_hours FROM paths GROUP BY path"""
+
 RESOLUTION_TIMES = f"""
 SELECT department, completed_month, count(*) AS requests, avg(duration) AS mean_hours,
     list_sort(list(duration))[(count(*) + 1) // 2] AS median_hours,
@@ -171,7 +201,8 @@ WITH RECURSIVE kinds AS (
     FROM {_MOVES} JOIN kinds USING (request_id) WHERE from_status NOT IN ('COMPLETED', 'FAILED')
     GROUP BY order_type, from_status, to_status
 ), walks AS (
-    SELECT order_type, from_status AS origin, moves, to_status AS reached, taken / moves AS chance, 1 AS steps FROM exits
+    SELECT order_type, from_status AS origin, moves, to_status AS reached, taken / moves AS chance, 1 AS steps
+    FROM exits
     UNION ALL
     SELECT w.order_type, origin, w.moves, e.to_status, sum(chance * taken / e.moves), steps + 1
     FROM walks w JOIN exits e ON (e.order_type IS NOT DISTINCT FROM w.order_type) AND e.from_status = reached
@@ -192,13 +223,15 @@ OWNER_HANDOFF_RANK = f"""
 WITH RECURSIVE handoffs AS MATERIALIZED {_HANDOFFS}, owners AS MATERIALIZED (
     SELECT owner_email, count(*) FILTER (received) AS handoffs_in, count(*) FILTER (NOT received) AS handoffs_out,
         count(*) OVER () AS n
-    FROM (SELECT to_owner AS owner_email, true AS received FROM handoffs UNION ALL SELECT from_owner, false FROM handoffs)
-    GROUP BY owner_email
+    FROM (
+        SELECT to_owner AS owner_email, true AS received FROM handoffs UNION ALL SELECT from_owner, false FROM handoffs
+    ) GROUP BY owner_email
 ), scores AS (
     SELECT *, 1 / n AS score, 0 AS iteration FROM owners
     UNION ALL
     SELECT s.owner_email, handoffs_in, handoffs_out, n, 0.15 / n
-        + 0.85 * (coalesce(passed, 0) + sum(CASE WHEN handoffs_out = 0 THEN score ELSE 0 END) OVER () / n), iteration + 1
+        + 0.85 * (coalesce(passed, 0) + sum(CASE WHEN handoffs_out = 0 THEN score ELSE 0 END) OVER () / n),
+        iteration + 1
     FROM scores s LEFT JOIN (
         SELECT to_owner, sum(score / handoffs_out) AS passed FROM handoffs JOIN scores ON owner_email = from_owner
         GROUP BY to_owner
@@ -226,12 +259,19 @@ SELECT owner_email, max(held) AS peak_requests, last(moment ORDER BY held, momen
     last(held ORDER BY moment) AS open_requests
 FROM loads GROUP BY owner_email"""
 
+DUPLICATE_ORIGINAL_STATUSES = f"""
+WITH marks AS (
+    SELECT here, there, min(last_updated_at) AS marked_at FROM {_MENTIONS}
+    WHERE here <> there AND last_updated_at IS NOT NULL GROUP BY ALL
+)
+SELECT here AS request_id, there AS original_id, marked_at, u.current_status AS original_status,
+    u.last_updated_at AS original_updated_at
+FROM marks LEFT JOIN {_UPDATES} u ON u.request_id = there AND u.last_updated_at <= marked_at
+QUALIFY row_number() OVER (PARTITION BY here, there ORDER BY u.last_updated_at DESC, u.current_status DESC) = 1"""
+
 DUPLICATE_REQUEST_GROUPS = f"""
-WITH RECURSIVE mentions AS (
-    SELECT request_id AS here, unnest(regexp_extract_all(latest_comment, '(?i:duplicate of )(REQ[0-9]+)', 1)) AS there
-    FROM {CLEAN_BRONZE} WHERE request_id <> ''
-), links AS MATERIALIZED (
-    FROM mentions WHERE here <> there UNION SELECT there, here FROM mentions WHERE here <> there
+WITH RECURSIVE mentions AS {_MENTIONS}, links AS MATERIALIZED (
+    SELECT here, there FROM mentions WHERE here <> there UNION SELECT there, here FROM mentions WHERE here <> there
 ), reached AS (
     SELECT here AS request_id, here AS origin FROM links GROUP BY here HAVING here < min(there)
     UNION

@@ -1,20 +1,19 @@
 """The command line: one command per job, each run against one environment."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from ticketlake.functions.times import as_utc, utc_now
 from ticketlake.lakehouse import LAYERS, Lakehouse
 from ticketlake.operators.scd2 import HistoryRule
-from ticketlake.plans import maintenance, silver
+from ticketlake.plans import export, gold, maintenance, silver
 from ticketlake.plans.bronze import run_bronze
-from ticketlake.plans.export import resend_missed, run_export
-from ticketlake.plans.gold import GOLD_TABLES, publish_cube, read_gold, run_gold
 from ticketlake.plans.gold_changes import update_locations
 from ticketlake.plans.latest_state import update_latest_state
 from ticketlake.plans.medallion import run_medallion
@@ -32,8 +31,42 @@ from ticketlake.streaming.silver import merge_into_silver
 from ticketlake.streaming.status_counts import maintain_status_counts
 from ticketlake.streaming.updates import deduplicate_updates
 
-Job = Callable[[Lakehouse, argparse.Namespace], object]
-AddCommand = Callable[[str, str, Job], argparse.ArgumentParser]
+Job = Callable[[Lakehouse, Namespace], object]
+
+
+class Command(NamedTuple):
+    """What a command is for, what it runs, and which of the `OPTIONS` it takes."""
+
+    purpose: str
+    job: Job
+    options: tuple[str, ...] = ()
+
+
+def utc_time(text: str) -> datetime:
+    """A time in ISO 8601, taken as UTC unless it names a zone."""
+    return as_utc(datetime.fromisoformat(text))
+
+
+def _source(lake: Lakehouse, name: str) -> DataFrame:
+    return lake.spark.read.parquet(name) if "/" in name else lake.spark.table(name)
+
+
+def _rule(given: Namespace) -> HistoryRule:
+    choices = {"tracked": tuple(given.track), "null_safe": not given.sql_nulls, "end_from": given.end_from}
+    return replace(silver.STATUS_HISTORY, **choices)
+
+
+def _report(lake: Lakehouse, given: Namespace) -> None:
+    snapshot = _source(lake, given.source) if given.source else None
+    publish_report(given.report, Inputs(lake, given.clock, given.days, snapshot)).read().show(given.rows)
+
+
+def _show(lake: Lakehouse, given: Namespace) -> None:
+    if given.layer == "gold" and given.table in gold.GOLD_TABLES:
+        gold.read_gold(lake, given.table).show(given.rows)
+    else:
+        lake.spark.table(f"{lake.database(given.layer)}.{given.table}").show(given.rows)
+
 
 STREAMS: dict[str, Job] = {
     "distinct-updates": lambda lake, _: deduplicate_updates(lake, lake.landing),
@@ -46,139 +79,125 @@ STREAMS: dict[str, Job] = {
     "pending-timeouts": lambda lake, given: alert_on_timeouts(lake, lake.landing, given.clock),
 }
 
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Every command first sets the environment up, which also restores its names in the catalog."""
-    given = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    schemas = (given.bronze_schema, given.silver_schema, given.gold_schema)
-    lake = Lakehouse(build_session(), given.root, given.env, *schemas, catalog=given.catalog)
-    set_up(lake)
-    given.job(lake, given)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The options that choose an environment, followed by a command with options of its own."""
-    parser = argparse.ArgumentParser("ticketlake", description="Keep and analyse the history of service desk requests.")
-    parser.add_argument("--root", required=True, help="storage root that the whole cluster can reach")
-    parser.add_argument("--env", default="dev", help="environment under the root (default: %(default)s)")
-    parser.add_argument("--catalog", default="requests", help="prefix of the schema names (default: %(default)s)")
-    for layer in LAYERS:
-        parser.add_argument(f"--{layer}-schema", default=layer, metavar="NAME", help=f"name of the {layer} schema")
-    parser.add_argument("--clock", type=_time, default=utc_now(), help="time of the run, ISO 8601 (default: now)")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, purpose: str, job: Job) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        command.set_defaults(job=job)
-        return command
-
-    for add_group in (_add_daily_jobs, _add_derived_tables, _add_upkeep, _add_reading):
-        add_group(add)
-    return parser
-
-
-def _add_daily_jobs(add: AddCommand) -> None:
-    add("setup", "create and list the environment", lambda lake, _: describe_environment(lake).show(truncate=False))
-    export = add("export", "land what changed at the source", lambda lake, given: run_export(lake, _source(lake, given)))
-    _add_source_option(export)
-    add(
-        "land-files",
+OPTIONS = {
+    "source": {"help": "the source store, as a path of Parquet files or a table name"},
+    "folder": {"help": "a folder of JSON and CSV files"},
+    "since": {"type": utc_time, "help": "the time from which bronze is complete"},
+    "before": {"type": utc_time, "help": "a time in ISO 8601"},
+    "stream": {"choices": STREAMS},
+    "report": {"choices": REPORTS, "metavar": "REPORT", "help": ", ".join(REPORTS)},
+    "layer": {"choices": LAYERS},
+    "table": {"help": "the table's name within its layer"},
+    "--screen": {"action": "store_true", "help": "quarantine the rows that break a rule"},
+    "--track": {"nargs": "+", "default": silver.STATUS_HISTORY.tracked, "help": "columns whose change opens a version"},
+    "--sql-nulls": {"action": "store_true", "help": "let a null close and match nothing, as in a SQL MERGE"},
+    "--end-from": {"choices": ("clock", "event"), "default": "clock", "help": "when a replaced version ends"},
+    "--incremental": {"action": "store_true", "help": "merge only the bronze files that are new"},
+    "--source": {"help": "the source store, for the reports that read it"},
+    "--days": {"type": int, "default": Inputs.days, "help": "length of trends, forecasts and held-out periods"},
+    "--rows": {"type": int, "default": 5, "help": "how many rows to print"},
+}
+_RULE_OPTIONS = ("--track", "--sql-nulls", "--end-from")
+
+COMMANDS = {
+    "setup": Command("create and list the schemas", lambda lake, _: describe_environment(lake).show(truncate=False)),
+    "export": Command(
+        "land what changed in the source store since the watermark",
+        lambda lake, given: export.run_export(lake, _source(lake, given.source)),
+        ("source",),
+    ),
+    "land-files": Command(
         "land the requests in a folder of JSON and CSV files",
         lambda lake, given: land_text_files(lake, read_text_files(lake.spark, given.folder)),
-    ).add_argument("folder")
-    add(
-        "bronze", "ingest the new landing files", lambda lake, given: run_bronze(lake, given.clock, given.screen)
-    ).add_argument("--screen", action="store_true", help="quarantine the rows that break a rule")
-    merge = add(
-        "silver",
+        ("folder",),
+    ),
+    "bronze": Command(
+        "ingest the new landing files", lambda lake, given: run_bronze(lake, given.clock, given.screen), ("--screen",)
+    ),
+    "silver": Command(
         "merge bronze into the history of requests",
         lambda lake, given: silver.run_silver(lake, given.clock, _rule(given), given.incremental),
-    )
-    add("gold", "replace the four summary tables", lambda lake, given: run_gold(lake, given.clock))
-    whole = add(
-        "run",
+        (*_RULE_OPTIONS, "--incremental"),
+    ),
+    "dry-run": Command(
+        "count the versions that a silver run would close and add",
+        lambda lake, given: silver.pending_changes(lake, _rule(given)).show(),
+        _RULE_OPTIONS,
+    ),
+    "gold": Command("replace the four summary tables", lambda lake, given: gold.run_gold(lake, given.clock)),
+    "run": Command(
         "setup, bronze, silver and gold in order",
         lambda lake, given: run_medallion(lake, given.clock, _rule(given), given.incremental),
-    )
-    for command in (merge, whole):
-        tracked = silver.STATUS_HISTORY.tracked
-        command.add_argument("--track", nargs="+", default=tracked, help="columns whose change opens a version")
-        command.add_argument("--sql-nulls", action="store_true", help="let a null close and match nothing, as in SQL")
-        command.add_argument("--end-from", choices=("clock", "event"), default="clock", help="when a version ends")
-        command.add_argument("--incremental", action="store_true", help="read only the new bronze files")
-
-
-def _add_derived_tables(add: AddCommand) -> None:
-    add("latest-state", "upsert the table of one row per request", lambda lake, _: update_latest_state(lake))
-    add("backfill", "write the history that daily merges would have left", lambda lake, _: silver.backfill_history(lake))
-    add("event-history", "write the history in event time", lambda lake, _: silver.build_event_time_history(lake))
-    add("cube", "replace the dashboard table", lambda lake, _: publish_cube(lake))
-    add("update-locations", "update the changed location groups", lambda lake, given: update_locations(lake, given.clock))
-    add(
-        "stream", "let a streaming job take all waiting files", lambda lake, given: STREAMS[given.name](lake, given)
-    ).add_argument("name", choices=STREAMS)
-
-
-def _add_upkeep(add: AddCommand) -> None:
-    resend = add(
-        "resend",
+        (*_RULE_OPTIONS, "--incremental"),
+    ),
+    "stream": Command(
+        "let a stream take all waiting files", lambda lake, given: STREAMS[given.stream](lake, given), ("stream",)
+    ),
+    "latest-state": Command("upsert the table of one row per request", lambda lake, _: update_latest_state(lake)),
+    "backfill": Command("write the history of daily merges anew", lambda lake, _: silver.backfill_history(lake)),
+    "event-history": Command("write the history in event time", lambda lake, _: silver.build_event_time_history(lake)),
+    "cube": Command("replace the dashboard table", lambda lake, _: gold.publish_cube(lake)),
+    "update-locations": Command(
+        "update the changed groups of the location table", lambda lake, given: update_locations(lake, given.clock)
+    ),
+    "resend": Command(
         "land the updates behind the watermark that never arrived",
-        lambda lake, given: resend_missed(lake, _source(lake, given), given.since),
-    )
-    resend.add_argument("--since", type=_time, required=True, help="time from which bronze is complete")
-    close_deleted = add(
-        "close-deleted",
-        "close the requests that the source no longer has",
-        lambda lake, given: silver.close_deleted(lake, _source(lake, given), given.clock),
-    )
-    for command in (resend, close_deleted):
-        _add_source_option(command)
-    add("release", "ingest quarantined rows that can be mended", lambda lake, given: release_mended(lake, given.clock))
-    add("repair", "repair the history of requests", lambda lake, given: silver.repair_silver(lake, given.clock))
-    add("compact", "combine the daily files of bronze by month", lambda lake, _: maintenance.compact_bronze(lake))
-    add(
-        "archive", "archive superseded bronze rows", lambda lake, given: maintenance.archive_superseded(lake, given.before)
-    ).add_argument("--before", type=_time, required=True, help="only rows ingested before this time are moved")
-    add("unused", "list the folders that no table reads", lambda lake, _: print(*maintenance.unused_folders(lake), sep="\n"))
-
-
-def _add_reading(add: AddCommand) -> None:
-    report = add("report", "publish a check, report or model as a gold table", _report)
-    report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
-    report.add_argument("--days", type=int, default=Inputs.days, help="length of trends, forecasts and held-out periods")
-    _add_source_option(report, required=False)
-    show = add("show", "print some rows of a table", _show)
-    show.add_argument("layer", choices=LAYERS)
-    show.add_argument("table")
-    show.add_argument("--rows", type=int, default=5)
-
-
-def _add_source_option(command: argparse.ArgumentParser, required: bool = True) -> None:
-    command.add_argument("--source", required=required, help="the source store: a path of Parquet files or a table name")
-
-
-def _source(lake: Lakehouse, given: argparse.Namespace) -> DataFrame:
-    return lake.spark.read.parquet(given.source) if "/" in given.source else lake.spark.table(given.source)
-
-
-def _rule(given: argparse.Namespace) -> HistoryRule:
-    choices = {"tracked": tuple(given.track), "null_safe": not given.sql_nulls, "end_from": given.end_from}
-    return replace(silver.STATUS_HISTORY, **choices)
-
-
-def _time(text: str) -> datetime:
-    return as_utc(datetime.fromisoformat(text))
+        lambda lake, given: export.resend_missed(lake, _source(lake, given.source), given.since),
+        ("source", "since"),
+    ),
+    "release": Command(
+        "ingest the quarantined rows that can be mended", lambda lake, given: release_mended(lake, given.clock)
+    ),
+    "close-deleted": Command(
+        "close the requests that the source store no longer has",
+        lambda lake, given: silver.close_deleted(lake, _source(lake, given.source), given.clock),
+        ("source",),
+    ),
+    "repair": Command("repair the history of requests", lambda lake, given: silver.repair_silver(lake, given.clock)),
+    "rollback": Command(
+        "put silver back as it was before a time",
+        lambda lake, given: silver.roll_back_silver(lake, given.before),
+        ("before",),
+    ),
+    "compact": Command("combine the daily files of bronze by month", lambda lake, _: maintenance.compact_bronze(lake)),
+    "archive": Command(
+        "archive the superseded bronze rows that were ingested before a time",
+        lambda lake, given: maintenance.archive_superseded(lake, given.before),
+        ("before",),
+    ),
+    "unused": Command(
+        "list the folders that no table reads", lambda lake, _: print(*maintenance.unused_folders(lake), sep="\n")
+    ),
+    "report": Command(
+        "publish a check, report or model as a gold table", _report, ("report", "--source", "--days", "--rows")
+    ),
+    "show": Command("print some rows of a table", _show, ("layer", "table", "--rows")),
+}
 
 
-def _report(lake: Lakehouse, given: argparse.Namespace) -> None:
-    snapshot = _source(lake, given) if given.source else None
-    publish_report(given.name, Inputs(lake, given.clock, given.days, snapshot)).read().show()
+def build_parser() -> ArgumentParser:
+    """The options that choose an environment, followed by a command with options of its own."""
+    parser = ArgumentParser("ticketlake", description="Keep and analyse the history of service desk requests.")
+    parser.add_argument("--root", required=True, help="storage root that the whole cluster can reach")
+    parser.add_argument("--env", default="dev", help="environment under the root (default: %(default)s)")
+    parser.add_argument("--catalog", default="requests", help="prefix of the schema names (default: %(default)s)")
+    for layer in LAYERS:
+        parser.add_argument(f"--{layer}-schema", default=layer, metavar="NAME", help=f"name of the {layer} schema")
+    parser.add_argument("--clock", type=utc_time, default=utc_now(), help="time of the run, ISO 8601 (default: now)")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, command in COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.purpose, description=command.purpose)
+        for option in command.options:
+            subparser.add_argument(option, **OPTIONS[option])
+    return parser
 
 
-def _show(lake: Lakehouse, given: argparse.Namespace) -> None:
-    if given.layer == "gold" and given.table in GOLD_TABLES:
-        read_gold(lake, given.table).show(given.rows)
-    else:
-        lake.spark.table(f"{lake.database(given.layer)}.{given.table}").show(given.rows)
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Every command first sets the environment up, which also restores its names in the catalog."""
+    given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    schemas = (given.bronze_schema, given.silver_schema, given.gold_schema)
+    lake = Lakehouse(build_session(), given.root, given.env, *schemas, catalog=given.catalog)
+    set_up(lake)
+    COMMANDS[given.command].job(lake, given)

@@ -1,9 +1,14 @@
-"""Aggregates over rows that each stand for several."""
+"""Sums that are 0 rather than null when there is nothing to add."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sum_of(values: Column | str) -> Column:
+    """The sum of the values that are not null."""
+    return F.coalesce(F.sum(values), F.lit(0))
+
+
 def sum_where(condition: Column, count: str) -> Column:
-    """`count_if` for counted rows: the sum of the `count` column where the condition holds, else 0."""
-    return F.coalesce(F.sum(F.when(condition, F.col(count))), F.lit(0))
+    """`count_if` for counted rows: the sum of the `count` column where the condition holds."""
+    return sum_of(F.when(condition, F.col(count)))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.analytics.lifecycle import first_finished_at
-from ticketlake.functions.text import blank_to_null
+from ticketlake.functions.text import is_blank
 from ticketlake.functions.times import day_of, hours_between, time_literal
 from ticketlake.models.scored import Scored, reported
 from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates
@@ -35,8 +35,8 @@ DURATION_PENALTY = 10.0
 def request_facts(bronze: DataFrame) -> DataFrame:
     """One row per request with a creation time: its attributes, whether it `failed`, and its `actual_hours`.
 
-    An attribute is the least of the request's values, not the first or last, so that neither statuses nor update
-    times can leak into a prediction.
+    An attribute is the least hash of the request's values, not that of the first or last, so that neither statuses
+    nor update times can leak into a prediction. Unlike text, hashes are aggregated without a sort.
     """
     status = F.col("current_status")
     hours = hours_between("created_at", "finished_at")
@@ -47,7 +47,7 @@ def request_facts(bronze: DataFrame) -> DataFrame:
             F.min("request_created_at").alias("created_at"),
             first_finished_at().alias("finished_at"),
             F.max(F.when(status == FAILED, True).when(status == COMPLETED, False)).alias("failed"),
-            *(F.lower(F.min(blank_to_null(name))).alias(name) for name in ATTRIBUTES),
+            *(F.min(F.when(~is_blank(name), F.hash(F.lower(F.trim(name))))).alias(name) for name in ATTRIBUTES),
         )
         .where(F.col("created_at").isNotNull())
         .withColumn("actual_hours", F.when(hours >= 0, hours))
@@ -100,12 +100,8 @@ def predict_durations(bronze: DataFrame, train_before: datetime) -> Scored:
 def _split(bronze: DataFrame, train_before: datetime) -> tuple[DataFrame, DataFrame]:
     """The facts and `features` of the requests created before the given time, and of the others."""
     calendar = {"weekday": F.weekday(day_of("created_at")), "quarter_of_day": F.floor(F.hour("created_at") / 6)}
-    hasher = FeatureHasher(
-        inputCols=[*ATTRIBUTES, *calendar],
-        categoricalCols=list(calendar),
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
-    )
+    inputs = [*ATTRIBUTES, *calendar]
+    hasher = FeatureHasher(inputCols=inputs, categoricalCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
     facts = hasher.transform(materialize(request_facts(bronze)).withColumns(calendar))
     is_earlier = F.col("created_at") < time_literal(train_before)
     return facts.where(is_earlier), facts.where(~is_earlier)

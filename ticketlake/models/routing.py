@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.text import blank_to_null, words
 from ticketlake.functions.times import parse_time, time_literal
 from ticketlake.models.scored import Scored, reported
+from ticketlake.sources.scratch import materialize
 
 HASHED_TERMS = 2**14
 SMOOTHING = 0.1
@@ -41,6 +42,6 @@ def predict_departments(source: DataFrame, train_before: datetime) -> Scored:
         model = Pipeline(stages=stages).fit(labels.transform(training))
         names = IndexToString(inputCol="prediction", outputCol="predicted_department", labels=labels.labels)
         routed = names.transform(model.transform(others))
-    predictions = routed.select("request_id", "department", "predicted_department")
+    predictions = materialize(routed.select("request_id", "department", "predicted_department"))
     is_right = (F.col("department") == F.col("predicted_department")).cast("double")
     return reported("Routing model", predictions, predictions.agg(F.avg(is_right).alias("accuracy")).first().asDict())

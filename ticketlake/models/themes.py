@@ -76,4 +76,5 @@ def _closing_comments(bronze: DataFrame) -> DataFrame:
 def _phrases() -> Column:
     """The distinct runs of consecutive `words` that are as long as a phrase."""
     starts = F.slice("words", 1, F.greatest(F.size("words") - PHRASE_WORDS + 1, F.lit(0)))
-    return F.array_distinct(F.transform(starts, lambda _, at: F.array_join(F.slice("words", at + 1, PHRASE_WORDS), " ")))
+    phrases = F.transform(starts, lambda _, at: F.array_join(F.slice("words", at + 1, PHRASE_WORDS), " "))
+    return F.array_distinct(phrases)

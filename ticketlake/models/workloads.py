@@ -26,7 +26,8 @@ class Profiles(NamedTuple):
 
 def status_shares(silver: DataFrame) -> DataFrame:
     """Each owner's current rows, and the shares of them that are pending, completed and failed."""
-    shares = ((F.count_if(F.col("current_status") == status) / F.count("*")).alias(name) for name, status in SHARES.items())
+    status = F.col("current_status")
+    shares = ((F.count_if(status == counted) / F.count("*")).alias(name) for name, counted in SHARES.items())
     owned = silver.where(F.col("is_current") & (F.col("owner_email") != ""))
     return owned.groupBy("owner_email").agg(F.count("*").alias("total_requests"), *shares)
 

@@ -1,9 +1,9 @@
 """Looking along the rows of a key in time order, without sending a hot key to one task.
 
 A window over the key alone would sort every update of a runaway request in a single task. So keys are counted first.
-Ordinary ones get that plain window, at the cost of one shuffle. Hot ones are cut into days: rows meet their
-neighbours within the day, and only the edges of the days meet in a window over the key. Keys and times must not be
-null.
+Ordinary ones get that plain window, at the cost of one shuffle. Hot ones are cut into hours: rows meet their
+neighbours within the hour, and only the edges of the hours meet in a window over the key. Both routes give the same
+rows. Keys and times must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import day_of
+from ticketlake.functions.times import HOUR_SECONDS, period_number
+from ticketlake.operators.joins import join_on
+from ticketlake.operators.latest import latest_per_key
 
 HOT_KEY_SETTING = "spark.ticketlake.hotKeyRows"
 HOT_KEY_ROWS = 50_000
@@ -28,20 +30,47 @@ def with_previous(rows: DataFrame, key: str, time: str, columns: Sequence[str])
     row_before = F.lag(F.struct(*columns))
 
     def whole(part: DataFrame) -> DataFrame:
-        return part.withColumn("previous", row_before.over(Window.partitionBy(key).orderBy(time)))
+        hashed, same_key = _by_hashed_key(part, key)
+        return hashed.select(*rows.columns, row_before.over(same_key.orderBy(time)).alias("previous"))
 
-    def by_day(part: DataFrame) -> DataFrame:
-        in_day = Window.partitionBy("_day", key).orderBy(time)
+    def by_hour(part: DataFrame) -> DataFrame:
+        in_hour = Window.partitionBy("_hour", key).orderBy(time)
         is_inner = F.col("previous").isNotNull() & F.col("_next_time").isNotNull()
+        # The first and last row of each hour lose their hour, so that they meet in the second window.
         return (
-            part.withColumn("_day", day_of(time))
-            .withColumns({"previous": row_before.over(in_day), "_next_time": F.lead(time).over(in_day)})
-            .withColumn("_day", F.when(is_inner, F.col("_day")))
-            .withColumn("previous", F.coalesce("previous", row_before.over(in_day)))
-            .select(*rows.columns, "previous")
+            part.withColumn("_hour", _hour_of(time))
+            .withColumns({"previous": row_before.over(in_hour), "_next_time": F.lead(time).over(in_hour)})
+            .withColumn("_hour", F.when(is_inner, F.col("_hour")))
+            .select(*rows.columns, F.coalesce("previous", row_before.over(in_hour)).alias("previous"))
         )
 
-    return _split_hot_keys(rows, key, whole, by_day)
+    return _split_hot_keys(rows, key, whole, by_hour)
+
+
+def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:
+    """Add `state`, a struct of the key's latest row of `states` at or before the row's time; null if there is none.
+
+    Of states at the same time, the greatest by their other columns counts. Rows and states are never paired: the
+    times that are asked for are placed among the states, and each takes the last one before it.
+    """
+    state = F.struct(time, *(name for name in states.columns if name not in (key, time)))
+    asked = rows.select(key, time).distinct()
+    relevant = join_on(states, asked.select(key).distinct(), [key], "left_semi").distinct()
+    points = relevant.select(key, time, state.alias("_own")).unionByName(asked, allowMissingColumns=True)
+    latest = F.max("_own")
+
+    def whole(part: DataFrame) -> DataFrame:
+        return part.withColumn("state", latest.over(Window.partitionBy(key).orderBy(time)))
+
+    def by_hour(part: DataFrame) -> DataFrame:
+        hours = part.withColumn("_hour", _hour_of(time))
+        earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+        carried = hours.groupBy("_hour", key).agg(F.max(latest).over(earlier_hours).alias("_carried"))
+        in_hour = latest.over(Window.partitionBy("_hour", key).orderBy(time))
+        return hours.join(carried, ["_hour", key]).select(*part.columns, F.coalesce(in_hour, "_carried").alias("state"))
+
+    answers = _split_hot_keys(points, key, whole, by_hour).where(F.col("_own").isNull()).drop("_own")
+    return join_on(rows, answers, [key, time], "left")
 
 
 def runs(
@@ -56,28 +85,29 @@ def runs(
     """
     point = F.struct(time, value, *carry)
 
-    def starts_within(part: DataFrame, partition: WindowSpec) -> DataFrame:
-        ordered = partition.orderBy(time, F.desc(value) if greatest_per_time else F.asc(value))
-        if greatest_per_time:
-            part = _where_changed(part, F.col(time), ordered)
+    def starts_within(part: DataFrame, ordered: WindowSpec, *kept: str) -> DataFrame:
         return _where_changed(part, F.struct(value), ordered).select(
-            *(name for name in part.columns if name != "_before"),
+            *rows.columns,
+            *kept,
             F.row_number().over(ordered).cast("long").alias("run_no"),
             F.col("_before")[value].alias("previous_value"),
             F.lead(point).over(ordered).alias("next"),
         )
 
     def whole(part: DataFrame) -> DataFrame:
-        # Ids begin alike, so sorting them is far quicker behind their hash.
-        hashed = part.repartition(key).withColumn("_hash", F.xxhash64(key))
-        return starts_within(hashed, Window.partitionBy("_hash", key)).drop("_hash")
-
-    def by_day(part: DataFrame) -> DataFrame:
-        day = F.coalesce(F.unix_date(day_of(time)), F.lit(0))
-        starts = starts_within(part.distinct().withColumn("_day", day), Window.partitionBy("_day", key))
+        hashed, same_key = _by_hashed_key(part, key)
+        if not greatest_per_time:
+            return starts_within(hashed, same_key.orderBy(time, value))
+        ordered = same_key.orderBy(time, F.desc(value))
+        return starts_within(_where_changed(hashed, F.col(time), ordered), ordered)
+
+    def by_hour(part: DataFrame) -> DataFrame:
+        unique = latest_per_key(part, [key, time], [value]) if greatest_per_time else part.distinct()
+        in_hour = Window.partitionBy("_hour", key).orderBy(time, value)
+        starts = starts_within(unique.withColumn("_hour", _hour_of(time)), in_hour, "_hour")
         is_first = F.col("run_no") == 1
         return (
-            starts.join(_link_days(starts, key, value, point), ["_day", key])
+            starts.join(_link_hours(starts, key, value, point), ["_hour", key])
             .where(~(is_first & F.col("_continues")))
             .select(
                 *rows.columns,
@@ -87,20 +117,30 @@ def runs(
             )
         )
 
-    return _split_hot_keys(rows, key, whole, by_day)
+    return _split_hot_keys(rows, key, whole, by_hour)
 
 
-def _split_hot_keys(rows: DataFrame, key: str, whole: Transform, by_day: Transform) -> DataFrame:
-    """Apply `whole` to the ordinary keys and `by_day` to the hot ones, or to all if too many are hot to list."""
+def _split_hot_keys(rows: DataFrame, key: str, whole: Transform, by_hour: Transform) -> DataFrame:
+    """Apply `whole` to the ordinary keys and `by_hour` to the hot ones, or to all if too many are hot to list."""
     most_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     counts = rows.groupBy(key).count()
     hot_keys = [row[key] for row in counts.where(F.col("count") > most_rows).orderBy(key).take(MAX_LISTED_KEYS + 1)]
     if not hot_keys:
         return whole(rows)
     if len(hot_keys) > MAX_LISTED_KEYS:
-        return by_day(rows)
+        return by_hour(rows)
     is_hot = F.col(key).isin(hot_keys)
-    return whole(rows.where(~is_hot)).unionByName(by_day(rows.where(is_hot)))
+    return whole(rows.where(~is_hot)).unionByName(by_hour(rows.where(is_hot)))
+
+
+def _by_hashed_key(rows: DataFrame, key: str) -> tuple[DataFrame, WindowSpec]:
+    """The rows and a window over their key. Ids begin alike, so sorting them is far quicker behind their hash."""
+    return rows.repartition(key).withColumn("_hash", F.xxhash64(key)), Window.partitionBy("_hash", key)
+
+
+def _hour_of(time: str) -> Column:
+    # Were the hour nullable, a join on it would add a filter to one side, and Spark would shuffle the rows twice.
+    return F.coalesce(period_number(time, HOUR_SECONDS), F.lit(0))
 
 
 def _where_changed(rows: DataFrame, value: Column, ordered: WindowSpec) -> DataFrame:
@@ -108,32 +148,33 @@ def _where_changed(rows: DataFrame, value: Column, ordered: WindowSpec) -> DataF
     return rows.withColumn("_before", F.lag(value).over(ordered)).where(~F.col("_before").eqNullSafe(value))
 
 
-def _link_days(starts: DataFrame, key: str, value: str, point: Column) -> DataFrame:
-    """What each day on which a run truly starts must know of the key's other days.
+def _link_hours(starts: DataFrame, key: str, value: str, point: Column) -> DataFrame:
+    """What each hour in which a run truly starts must know of the key's other hours.
 
-    `_continues` tells that the day's first row only carries on the run of an earlier day.
+    `_continues` tells that the hour's first row only carries on the run of an earlier hour.
     """
-    by_day = Window.partitionBy(key).orderBy("_day")
+    by_hour = Window.partitionBy(key).orderBy("_hour")
     before, continues = F.col("before"), F.col("_continues")
     own_runs = F.col("starts") - continues.cast("int")
     first_start = F.when(continues, F.col("second")).otherwise(F.col("first"))
     return (
-        starts.groupBy("_day", key)
+        starts.where((F.col("run_no") == 1) | F.col("next").isNull())
+        .groupBy("_hour", key)
         .agg(
-            F.count("*").alias("starts"),
+            F.max("run_no").alias("starts"),
             F.min(point).alias("first"),
             F.min("next").alias("second"),
             F.max(point).alias("last"),
         )
-        .withColumn("before", F.lag("last").over(by_day))
+        .withColumn("before", F.lag("last").over(by_hour))
         .withColumn("_continues", before.isNotNull() & before[value].eqNullSafe(F.col("first")[value]))
         .where(own_runs > 0)
         .select(
-            "_day",
+            "_hour",
             key,
             "_continues",
             before[value].alias("_value_before"),
-            (F.sum(own_runs).over(by_day) - F.col("starts")).alias("_offset"),
-            F.lead(first_start).over(by_day).alias("_start_after"),
+            (F.sum(own_runs).over(by_hour) - F.col("starts")).alias("_offset"),
+            F.lead(first_start).over(by_hour).alias("_start_after"),
         )
     )

@@ -1,8 +1,4 @@
-"""The business summaries of the gold layer. Each takes the current silver rows and counts exactly.
-
-Several distinct counts in one aggregation make Spark copy every input row once per count. The summaries therefore
-first count rows per combination of the columns involved, and take the distinct counts from that far smaller result.
-"""
+"""The business summaries of the gold layer. Each takes the current silver rows and counts exactly."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,41 +7,32 @@ from ticketlake.operators.joins import join_on
 from ticketlake.schemas import COMPLETED, FAILED, PENDING
 
 LOCATION_GROUP = ("location", "current_status")
-LOCATION_CELL = (*LOCATION_GROUP, "department", "order_type")
 CUBE_DIMENSIONS = ("department", "location", "current_status")
 
 
 def requests_by_status(current: DataFrame) -> DataFrame:
     """Rows, distinct requests and distinct departments per status."""
-    requests = current.groupBy("current_status").agg(
-        F.count("*").alias("total_requests"), F.count_distinct("request_id").alias("unique_requests")
+    return current.groupBy("current_status").agg(
+        F.count("*").alias("total_requests"),
+        F.count_distinct("request_id").alias("unique_requests"),
+        F.count_distinct("department").alias("departments_affected"),
     )
-    departments = current.groupBy("current_status").agg(F.count_distinct("department").alias("departments_affected"))
-    return join_on(requests, departments, ["current_status"])
 
 
 def requests_by_department(current: DataFrame) -> DataFrame:
     """Rows and distinct order types per department and status."""
-    cells = current.groupBy("department", "current_status", "order_type").count()
-    return cells.groupBy("department", "current_status").agg(
-        F.sum("count").alias("total_requests"), F.count("order_type").alias("order_types_count")
+    return current.groupBy("department", "current_status").agg(
+        F.count("*").alias("total_requests"), F.count_distinct("order_type").alias("order_types_count")
     )
 
 
-def requests_by_location(current: DataFrame) -> DataFrame:
-    """Rows, distinct departments and distinct order types per location and status."""
-    return sum_location_cells(location_cells(current))
-
-
-def location_cells(current: DataFrame) -> DataFrame:
-    """The `count` of rows per location, status, department and order type. Unlike distinct counts, these add up."""
-    return current.groupBy(*LOCATION_CELL).count()
+def requests_by_location(current: DataFrame, weight: str | None = None) -> DataFrame:
+    """Rows, distinct departments and distinct order types per location and status.
 
-
-def sum_location_cells(cells: DataFrame) -> DataFrame:
-    """The location summary of `location_cells`."""
-    return cells.groupBy(*LOCATION_GROUP).agg(
-        F.sum("count").alias("total_requests"),
+    If the rows have been counted already, `weight` names the column that says how many each stands for.
+    """
+    return current.groupBy(*LOCATION_GROUP).agg(
+        (F.sum(weight) if weight else F.count("*")).alias("total_requests"),
         F.count_distinct("department").alias("departments_count"),
         F.count_distinct("order_type").alias("order_types_count"),
     )

@@ -2,30 +2,33 @@
 
 Distinct counts cannot be updated by differences, so a side table keeps row counts per location, status, department
 and order type, which can. Changes are found by `_cleaned_at` and `effective_end_date`, so silver must end its versions
-at the clock of the merge. After a repair of silver, run the full gold job; the next update then starts afresh.
+at the clock of the merge. After a repair or rollback of silver, run the full gold job; the next update then starts
+afresh.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import time_literal
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.joins import join_on
+from ticketlake.operators.recorded import was_current
 from ticketlake.operators.scd2 import END, IS_CURRENT
-from ticketlake.operators.summaries import LOCATION_CELL, LOCATION_GROUP, location_cells, sum_location_cells
+from ticketlake.operators.summaries import LOCATION_GROUP, requests_by_location
 from ticketlake.sources.scratch import materialized
 from ticketlake.sources.tables import Table
 
+_CELL = (*LOCATION_GROUP, "department", "order_type")
+
 
 def rebuild_locations(lake: Lakehouse, as_of: datetime) -> None:
     """Write the location table as silver stood just before `as_of`, ready to be updated from there."""
     gold, cells = _tables(lake)
-    cut = time_literal(as_of)
-    was_current = (F.col("_cleaned_at") < cut) & (F.col(IS_CURRENT) | (F.col(END) >= cut))
-    cells.overwrite(location_cells(lake.silver().read().where(was_current)), marks=_progress(gold, as_of))
-    gold.overwrite(sum_location_cells(cells.read()).withColumn("_updated_at", cut), marks={"cells": cells.version})
+    counted = lake.silver().read().where(was_current(as_of)).groupBy(*_CELL).count()
+    cells.overwrite(counted, marks=_progress(gold, as_of))
+    gold.overwrite(_summary(cells.read(), as_of), marks={"cells": cells.version})
 
 
 def update_locations(lake: Lakehouse, clock: datetime) -> None:
@@ -37,28 +40,29 @@ def update_locations(lake: Lakehouse, clock: datetime) -> None:
     if (cells.marks.get("gold"), gold.marks.get("cells")) != (gold.version, cells.version):
         rebuild_locations(lake, clock)
         gold, cells = _tables(lake)
-    since = time_literal(datetime.fromisoformat(cells.marks["counted_before"]))
+    since = datetime.fromisoformat(cells.marks["counted_before"])
     with materialized(_cell_changes(lake.silver().read(), since)) as changes:
         last_change = changes.agg(F.max("changed_at")).first()[0]
         if last_change is None:
             return
-        summed = cells.read().unionByName(changes.drop("changed_at")).groupBy(*LOCATION_CELL)
+        summed = cells.read().unionByName(changes.drop("changed_at")).groupBy(*_CELL)
         remaining = summed.agg(F.sum("count").alias("count")).where(F.col("count") > 0)
         cells.overwrite(remaining, marks=_progress(gold, last_change + datetime.resolution))
         groups = changes.select(*LOCATION_GROUP)
-        changed = sum_location_cells(join_on(cells.read(), groups, LOCATION_GROUP, "left_semi"))
+        changed = _summary(join_on(cells.read(), groups, LOCATION_GROUP, "left_semi"), clock)
         untouched = join_on(gold.read(), groups, LOCATION_GROUP, "left_anti")
-        updated = untouched.unionByName(changed.withColumn("_updated_at", time_literal(clock)))
-        gold.overwrite(updated, marks={"cells": cells.version})
+        gold.overwrite(untouched.unionByName(changed), marks={"cells": cells.version})
+
+
+def _summary(cells: DataFrame, clock: datetime) -> DataFrame:
+    return requests_by_location(cells, weight="count").withColumn("_updated_at", time_literal(clock))
 
 
-def _cell_changes(silver: DataFrame, since: Column) -> DataFrame:
-    is_current = F.col(IS_CURRENT)
-    added = is_current & (F.col("_cleaned_at") >= since)
-    closed = ~is_current & (F.col("_cleaned_at") < since) & (F.col(END) >= since)
+def _cell_changes(silver: DataFrame, since: datetime) -> DataFrame:
+    is_current, was_counted = F.col(IS_CURRENT), was_current(since)
     return (
-        silver.where(added | closed)
-        .groupBy(*LOCATION_CELL)
+        silver.where((is_current & ~was_counted) | (was_counted & ~is_current))
+        .groupBy(*_CELL)
         .agg(
             F.sum(F.when(is_current, 1).otherwise(-1)).alias("count"),
             F.max(F.when(is_current, F.col("_cleaned_at")).otherwise(F.col(END))).alias("changed_at"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.times import day_of, time_literal
 from ticketlake.operators.cleaning import distinct_updates, latest_updates
 from ticketlake.operators.latest import latest_per_key
+from ticketlake.operators.recorded import net_changes
 from ticketlake.operators.scd2 import END, IS_CURRENT, START, HistoryRule, change_set
 from ticketlake.plans import silver
 from ticketlake.plans.bronze import run_bronze
@@ -41,6 +42,8 @@ SECOND_DELIVERY_FROM = date(2025, 9, 1)
 SECOND_INGEST_FROM = datetime(2025, 6, 1)
 EARLIER_GOLD_RUN = datetime(2025, 2, 15)
 LAST_LOCATION_REFRESH = datetime(2025, 3, 25)
+ROLLBACK_POINT = datetime(2025, 3, 15)
+FEED_PERIOD = (datetime(2025, 3, 1), datetime(2025, 4, 1))
 RETENTION_START = datetime(2025, 7, 1)
 EVENT_LOADS = ((datetime(2024, 1, 11), FIRST_RUN), (datetime(2024, 1, 21), SECOND_RUN), (None, THIRD_RUN))
 
@@ -203,13 +206,14 @@ def scd2_generic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver's versions after two runs that each read only the bronze rows ingested since the run before."""
+    """Silver's versions after two runs that each read only the newly ingested rows, and a third that finds none."""
     lake = sandbox(spark, silver_from=data_dir)
     rows = read_dataset(spark, data_dir, "raw_requests")
     is_early = F.col("_ingested_at") < time_literal(SECOND_INGEST_FROM)
     for ingested, clock in ((is_early, FIRST_RUN), (~is_early, SECOND_RUN)):
         lake.bronze().append(rows.where(ingested))
         silver.merge_new_files(lake, clock)
+    silver.merge_new_files(lake, THIRD_RUN)
     return lake.silver().read().select("request_id", "_cleaned_at", "current_status", START, END, IS_CURRENT)
 
 
@@ -237,6 +241,18 @@ def silver_close_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver().read()
 
 
+def silver_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after undoing its runs from the middle of March on."""
+    lake = sandbox(spark, silver_from=data_dir)
+    silver.roll_back_silver(lake, ROLLBACK_POINT)
+    return lake.silver().read()
+
+
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net change that the runs of March made to each request."""
+    return net_changes(read_dataset(spark, data_dir, "requests_scd"), *FEED_PERIOD)
+
+
 def latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request, taken from silver and overwritten by later bronze updates."""
     return update_latest_state(sandbox(spark, bronze_from=data_dir, silver_from=data_dir)).read()

@@ -56,6 +56,11 @@ def _stated(text: str) -> str:
     END"""
 
 
+def _current_before(day: str) -> str:
+    cut = f"TIMESTAMP '{day}'"
+    return f"FROM requests_scd WHERE _cleaned_at < {cut} AND (is_current OR effective_end_date >= {cut})"
+
+
 def _by_department(current: str) -> str:
     return f"""SELECT department, current_status, count(*) AS total_requests,
         count(DISTINCT order_type) AS order_types_count, {FIRST_CLOCK} AS _updated_at
@@ -220,6 +225,25 @@ SELECT * EXCLUDE (ends) REPLACE (
     FROM requests_scd s
 )"""
 
+SILVER_ROLLBACK = """
+SELECT * EXCLUDE (was_open) REPLACE (
+    CASE WHEN NOT was_open THEN effective_end_date END AS effective_end_date, was_open AS is_current
+) FROM (
+    SELECT *, is_current OR coalesce(effective_end_date >= TIMESTAMP '2025-03-15', false) AS was_open
+    FROM requests_scd WHERE _cleaned_at < TIMESTAMP '2025-03-15'
+)"""
+
+SILVER_CHANGE_FEED = f"""
+WITH earlier AS ({_current_before("2025-03-01")}), later AS ({_current_before("2025-04-01")}),
+    gone AS (SELECT DISTINCT ON (request_id) * FROM (FROM earlier EXCEPT FROM later) ORDER BY _cleaned_at DESC),
+    come AS (SELECT DISTINCT ON (request_id) * FROM (FROM later EXCEPT FROM earlier) ORDER BY _cleaned_at DESC)
+SELECT request_id,
+    CASE WHEN gone._cleaned_at IS NULL THEN 'insert' WHEN come._cleaned_at IS NULL THEN 'delete' ELSE 'update' END
+        AS change_type,
+    greatest(come._cleaned_at, gone.effective_end_date) AS changed_at, gone.current_status AS previous_status,
+    come.current_status, come.owner_email, come.department
+FROM gone FULL JOIN come USING (request_id)"""
+
 LATEST_STATE_UPSERT = f"""
 WITH stored AS (
     SELECT {", ".join(CLEAN_COLUMNS)} FROM requests_scd
@@ -249,7 +273,8 @@ FROM {_CURRENT} GROUP BY CUBE (department, location, current_status) HAVING coun
 
 GOLD_REFRESH_ALL = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, count(*) AS group_rows, coalesce(sum(g.total_requests), 0)::BIGINT
-        AS total_requests, coalesce(max(g.total_requests), 0) AS largest_group, 0::BIGINT AS stale_rows FROM ({sql}) g"""
+        AS total_requests, coalesce(max(g.total_requests), 0) AS largest_group, 0::BIGINT AS stale_rows
+    FROM ({sql}) g"""
     for name, sql in {
         "requests_by_status": GOLD_REQUESTS_BY_STATUS,
         "requests_by_department": GOLD_REQUESTS_BY_DEPARTMENT,

@@ -10,6 +10,7 @@ from ticketlake.analytics import (
     backlog,
     duplicates,
     handoffs,
+    journeys,
     lifecycle,
     owner_load,
     repeats,
@@ -19,7 +20,8 @@ from ticketlake.analytics import (
 )
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.models import intake, outcomes, routing, themes, workloads
-from ticketlake.quality import bronze, landing, reconciliation, silver, spelling
+from ticketlake.operators.recorded import net_changes
+from ticketlake.quality import bronze, drift, landing, reconciliation, silver, spelling
 from ticketlake.sources.landing import read_files
 from ticketlake.sources.tables import Table
 
@@ -63,12 +65,14 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "conflicting_updates": lambda of: bronze.conflicting_updates(of.bronze),
     "late_arrivals": lambda of: bronze.late_arrivals(of.bronze),
     "volume_anomalies": lambda of: bronze.volume_anomalies(of.bronze),
+    "value_drift": lambda of: drift.weekly_drift(of.bronze),
     "stage_counts": lambda of: silver.stage_counts(of.bronze),
     "silver_audit": lambda of: silver.audit_silver(of.silver),
     "integrity": lambda of: silver.check_integrity(of.silver),
     "stale_attributes": lambda of: silver.stale_attributes(of.bronze, of.silver),
     "spelling_variants": lambda of: spelling.spelling_variants(of.silver),
     "reconciliation": lambda of: reconciliation.reconcile_statuses(of.source, of.silver),
+    "change_feed": lambda of: net_changes(of.silver, of.since, of.clock),
     "states_as_of": lambda of: backlog.states_as_of(of.silver, [of.clock]),
     "daily_backlog": lambda of: backlog.backlog_by_day(of.silver, of.since.date(), of.clock.date()),
     "pending_ages": lambda of: backlog.pending_ages(of.silver, of.clock.date()),
@@ -76,6 +80,8 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "review_sample": lambda of: sampling.sample_requests(of.silver, size=5, seed=of.clock.toordinal()),
     "repeat_rates": lambda of: repeats.repeat_rates(of.silver),
     "status_transitions": lambda of: lifecycle.transitions(of.bronze),
+    "milestones": lambda of: journeys.milestones(of.bronze),
+    "status_paths": lambda of: journeys.status_paths(of.bronze),
     "reopenings": lambda of: lifecycle.reopenings(of.bronze),
     "intake_and_closure": lambda of: lifecycle.intake_and_closure(of.bronze),
     "outcome_probabilities": lambda of: lifecycle.outcome_probabilities(of.bronze),
@@ -86,6 +92,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "handoff_rank": lambda of: handoffs.rank_owners(of.bronze),
     "peak_loads": lambda of: owner_load.peak_loads(of.bronze),
     "duplicate_groups": lambda of: duplicates.duplicate_groups(of.bronze),
+    "original_statuses": lambda of: duplicates.original_statuses(of.bronze),
     "active_requests": lambda of: sketches.active_requests(sketches.daily_activity(of.bronze)),
     "lag_quantiles": lambda of: sketches.weekly_lag_quantiles(of.bronze),
     "heavy_hitters": lambda of: sketches.heavy_hitters(of.bronze),

@@ -1,19 +1,23 @@
 """The silver jobs: one version of a request for each status that it was seen in."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.functions.times import utc_now
+from ticketlake.functions.totals import sum_of
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates, latest_requests, timed_updates
 from ticketlake.operators.histories import daily_run_history, event_time_history, repaired_history
 from ticketlake.operators.latest import newer_than
-from ticketlake.operators.scd2 import IS_CURRENT, HistoryRule, close_missing
+from ticketlake.operators.recorded import history_before
+from ticketlake.operators.scd2 import IS_CURRENT, HistoryRule, change_set, close_missing
 from ticketlake.plans.history import change_current, merge_into, version_part
-from ticketlake.quality.silver import audit_silver
+from ticketlake.sources.keyed import KeyedTable
 from ticketlake.sources.scratch import materialized
 from ticketlake.sources.tables import Table
 
@@ -56,13 +60,13 @@ def merge_new_files(lake: Lakehouse, clock: datetime) -> None:
     passed over. Silver cannot tell this itself: it keeps a version's first time for as long as the status stays.
     Silver is written first. If the job stops after that, merging the same rows again changes nothing.
     """
-    bronze, silver = lake.bronze(), lake.silver()
-    merged = lake.keyed_table("silver", "newest_merged", ["request_id"])
-    unread = bronze.folders_after(merged.marks.get("bronze_version", 0))
+    bronze, silver, merged = lake.bronze(), lake.silver(), _newest_merged(lake)
+    merged_version = merged.marks.get("bronze_version", 0)
+    unread = bronze.folders_after(merged_version)
     if unread or not silver.exists:
         arrived = bronze.read(unread)
         latest = latest_requests(arrived, clock)
-        if merged.exists:
+        if merged_version:
             known = merged.read(matching=clean_updates(arrived).distinct())
             latest = newer_than(latest, known, "request_id").drop("previous")
         with materialized(latest) as incoming:
@@ -70,13 +74,18 @@ def merge_new_files(lake: Lakehouse, clock: datetime) -> None:
             merged.apply(incoming.select("request_id", *UPDATE_ORDER), marks={"bronze_version": bronze.version})
 
 
+def pending_changes(lake: Lakehouse, rule: HistoryRule = STATUS_HISTORY) -> DataFrame:
+    """One row with the number of versions that `run_silver` would close and add now. Nothing is written."""
+    changes = change_set(read_current(lake.silver()), latest_requests(lake.bronze().read(), utc_now()), rule)
+    return changes.agg(sum_of("rows_to_close").alias("rows_to_close"), F.count_if("adds_row").alias("rows_to_add"))
+
+
 def report_silver(silver: Table) -> SilverReport:
     """Count and log the total, current and history rows, and the current rows per status, most frequent first."""
-    overall, *statuses = sorted(
-        audit_silver(silver.read()).collect(), key=lambda row: (row.is_total, row.current_records), reverse=True
-    )
-    by_status = {row.current_status: row.current_records for row in statuses if row.current_records}
-    report = SilverReport(overall.total_records, overall.current_records, overall.history_records, by_status)
+    counts = silver.read().groupBy(IS_CURRENT, "current_status").count().collect()
+    current = Counter({status: rows for is_current, status, rows in counts if is_current})
+    history = sum(rows for is_current, _, rows in counts if not is_current)
+    report = SilverReport(current.total() + history, current.total(), history, dict(current.most_common()))
     log.info("%s: %s", silver.name, report)
     return report
 
@@ -97,6 +106,14 @@ def repair_silver(lake: Lakehouse, clock: datetime) -> None:
     silver.commit(staged, replacing=silver.folders)
 
 
+def roll_back_silver(lake: Lakehouse, before: datetime) -> None:
+    """Undo the runs from `before` on, such as after a bad delivery. The next run reads all of bronze again."""
+    silver, merged = lake.silver(), _newest_merged(lake)
+    if merged.exists:
+        merged.changes.commit([], replacing=merged.changes.folders, marks={"bronze_version": 0})
+    silver.overwrite(history_before(silver.read(), before), version_part(before))
+
+
 def backfill_history(lake: Lakehouse) -> Table:
     """Write the history that daily merges would have left, next to silver."""
     table = lake.table("silver", "requests_by_run")
@@ -109,3 +126,7 @@ def build_event_time_history(lake: Lakehouse) -> Table:
     table = lake.table("silver", "status_history")
     table.overwrite(event_time_history(timed_updates(lake.bronze().read(), "current_status")))
     return table
+
+
+def _newest_merged(lake: Lakehouse) -> KeyedTable:
+    return lake.keyed_table("silver", "newest_merged", ["request_id"])

@@ -72,22 +72,27 @@ def file_lineage(bronze: DataFrame) -> DataFrame:
 
 
 def conflicting_updates(bronze: DataFrame) -> DataFrame:
-    """Updates with the same id and time whose cleaned values disagree, so that deduplication must discard some."""
+    """Updates with the same id and time whose cleaned values disagree, so that deduplication must discard some.
+
+    Copies are counted first. Only the few updates that then still have several rows are compared column by column.
+    """
     updates = timed_updates(bronze, *CONFLICT_COLUMNS)
-    variants = updates.groupBy(*updates.columns).count()
+    same_update = Window.partitionBy("last_updated_at", "request_id")
 
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     return (
-        variants.groupBy("last_updated_at", "request_id")
+        updates.groupBy(*updates.columns)
+        .count()
+        .withColumn("disagrees", F.count("*").over(same_update) > 1)
+        .where("disagrees")
+        .groupBy("request_id", "last_updated_at")
         .agg(
             F.sum("count").alias("copies"),
             F.count("*").alias("variants"),
             names_where({name: varies(name) for name in CONFLICT_COLUMNS}).alias("differing_columns"),
         )
-        .where(F.col("variants") > 1)
-        .select("request_id", "last_updated_at", "copies", "variants", "differing_columns")
     )
 
 

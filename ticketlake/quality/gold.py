@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import time_literal
+from ticketlake.functions.totals import sum_of
 
 
 def audit_gold(tables: Mapping[str, DataFrame], refreshed_at: datetime) -> DataFrame:
@@ -16,7 +17,7 @@ def audit_gold(tables: Mapping[str, DataFrame], refreshed_at: datetime) -> DataF
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("group_rows"),
-            F.coalesce(F.sum("total_requests"), F.lit(0)).alias("total_requests"),
+            sum_of("total_requests").alias("total_requests"),
             F.coalesce(F.max("total_requests"), F.lit(0)).alias("largest_group"),
             F.count_if(~F.col("_updated_at").eqNullSafe(time_literal(refreshed_at))).alias("stale_rows"),
         )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.functions.times import readable_time
-from ticketlake.quality import bronze, landing, reconciliation, silver, spelling
+from ticketlake.quality import bronze, drift, landing, reconciliation, silver, spelling
 from ticketlake.sources.datasets import read_dataset, saved_watermark
 
 # Bronze rows from before this time were purged, so older updates cannot be looked for.
@@ -18,8 +18,10 @@ def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze's rows, unreadable update times and unusable ids."""
-    return bronze.audit_bronze(read_dataset(spark, data_dir, "raw_requests"))
+    """Bronze's rows, unreadable update times and unusable ids. The view `bronze_preview` offers five of its rows."""
+    rows = read_dataset(spark, data_dir, "raw_requests")
+    bronze.preview(rows).createOrReplaceTempView("bronze_preview")
+    return bronze.audit_bronze(rows)
 
 
 def bronze_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,11 @@ def ingest_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.volume_anomalies(read_dataset(spark, data_dir, "raw_requests"))
 
 
+def bronze_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the mix of order types, statuses, locations and departments shifts from week to week."""
+    return drift.weekly_drift(read_dataset(spark, data_dir, "raw_requests"))
+
+
 def silver_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows left after each step of the silver job."""
     return silver.stage_counts(read_dataset(spark, data_dir, "raw_requests"))

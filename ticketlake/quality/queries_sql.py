@@ -58,8 +58,8 @@ FROM arrivals GROUP BY ingest_date"""
 
 INGEST_VOLUME_ANOMALIES = """
 WITH calendar AS (
-    SELECT unnest(generate_series(min(_ingested_at::DATE), max(_ingested_at::DATE), INTERVAL 1 DAY))::DATE AS ingest_date
-    FROM raw_requests
+    SELECT unnest(generate_series(min(_ingested_at::DATE), max(_ingested_at::DATE), INTERVAL 1 DAY))::DATE
+        AS ingest_date FROM raw_requests
 ), days AS (
     SELECT ingest_date, count(_ingested_at) AS total_rows
     FROM calendar LEFT JOIN raw_requests ON _ingested_at::DATE = ingest_date GROUP BY ingest_date
@@ -70,9 +70,27 @@ WITH calendar AS (
     )::DOUBLE AS usual_rows FROM days d
 )
 SELECT *, CASE WHEN total_rows = 0 THEN 'missing' WHEN usual_rows IS NULL THEN 'no_baseline'
-    WHEN total_rows > 2 * usual_rows THEN 'spike' WHEN 2 * total_rows < usual_rows THEN 'drop' ELSE 'normal' END AS finding
+    WHEN total_rows > 2 * usual_rows THEN 'spike' WHEN 2 * total_rows < usual_rows THEN 'drop'
+    ELSE 'normal' END AS finding
 FROM compared"""
 
+BRONZE_VALUE_DRIFT = """
+WITH mixes AS (
+    SELECT date_trunc('week', _ingested_at)::DATE AS monday, column_name, content, count(*) AS n,
+        count(*) / sum(count(*)) OVER (PARTITION BY monday, column_name) AS part
+    FROM (
+        SELECT _ingested_at, unnest(['order_type', 'current_status', 'location', 'department']) AS column_name,
+            unnest([orderType, upper(trim(current_status, ' ')), trim(location, ' '), trim(department, ' ')]) AS content
+        FROM raw_requests
+    ) GROUP BY 1, 2, 3
+)
+SELECT coalesce(a.monday, b.monday + 7) AS week_start, coalesce(a.column_name, b.column_name) AS column_name,
+    sum(a.n)::BIGINT AS total_rows, sum(abs(coalesce(a.part, 0) - coalesce(b.part, 0))) / 2 AS distance,
+    count(*) - count(b.n) AS new_values, count(*) - count(a.n) AS vanished_values
+FROM mixes a FULL JOIN mixes b
+    ON a.monday = b.monday + 7 AND a.column_name = b.column_name AND (a.content IS NOT DISTINCT FROM b.content)
+GROUP BY 1, 2 HAVING count(a.n) > 0 AND count(b.n) > 0"""
+
 SILVER_STAGE_COUNTS = """
 WITH pairs AS (SELECT DISTINCT request_id, last_updated_at FROM raw_requests), ids AS (
     SELECT max(last_updated_at) AS newest FROM raw_requests WHERE request_id IS NOT NULL GROUP BY trim(request_id, ' ')

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.totals import sum_where
+from ticketlake.functions.totals import sum_of, sum_where
 from ticketlake.operators.cleaning import UPDATE_ORDER, clean_column, clean_updates, current_requests
 from ticketlake.operators.latest import latest_per_key
 from ticketlake.operators.scd2 import END, IS_CURRENT, START
@@ -17,7 +17,7 @@ def audit_silver(silver: DataFrame) -> DataFrame:
     """Total, current and history rows per status, and one overall row marked `is_total`, even for an empty table."""
     counted = silver.groupBy("current_status", IS_CURRENT).count()
     counts = [
-        sum_where(F.lit(True), "count").alias("total_records"),
+        sum_of("count").alias("total_records"),
         sum_where(F.col(IS_CURRENT), "count").alias("current_records"),
         sum_where(~F.col(IS_CURRENT), "count").alias("history_records"),
     ]
@@ -38,8 +38,8 @@ def stage_counts(bronze: DataFrame) -> DataFrame:
     )
     has_id = F.col("request_id").isNotNull()
     return requests.agg(
-        sum_where(F.lit(True), "rows").alias("bronze_rows"),
-        sum_where(F.lit(True), "updates").alias("deduplicated_rows"),
+        sum_of("rows").alias("bronze_rows"),
+        sum_of("updates").alias("deduplicated_rows"),
         sum_where(has_id, "updates").alias("cleaned_rows"),
         F.count_if(has_id).alias("latest_rows"),
         F.count_if(has_id & (F.col("timed") == 0)).alias("latest_without_time"),

@@ -68,8 +68,12 @@ def replay(rows: DataFrame, arrival: str, folder: str, deliveries: int) -> Itera
     starts = dict(zip(ends, [first, *(end + timedelta(days=1) for end in ends[:-1])]))
     landing = StoragePath(spark, folder)
     waiting = TemporaryPath(landing.parent, "replay-")
+
+    def write(end: date) -> None:
+        rows.where(day.between(starts[end], end)).write.parquet(f"{waiting}/{end}")
+
     try:
-        in_parallel(spark, lambda end: rows.where(day.between(starts[end], end)).write.parquet(f"{waiting}/{end}"), ends)
+        in_parallel(spark, write, ends)
         for end in ends:
             (waiting / str(end)).move_to(landing / f"delivery-{unique_name()}")
             yield end

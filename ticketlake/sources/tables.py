@@ -70,6 +70,10 @@ class Table:
         paths = [folder.path for folder in (self.folders if folders is None else folders)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_newest(self) -> DataFrame:
+        """The rows that the last write added."""
+        return self.read(self.folders_after(self.version - 1))
+
     def append(self, rows: DataFrame, part: Part = None, marks: Marks | None = None) -> None:
         """Add rows, creating the table if need be. Columns that the table lacks are added after its own."""
         self.overwrite(rows, part, marks, replacing=[])
@@ -104,8 +108,9 @@ class Table:
         version = self.version + 1
         target = self.path / f"v{version}-{unique_name()}"
         if not isinstance(part, Column):
-            rows.write.parquet(str(target))
-            return [Folder(str(target), part, version)]
+            path = f"{target}-{part}" if part else str(target)
+            rows.write.parquet(path)
+            return [Folder(path, part, version)]
         rows.withColumn(PART_COLUMN, part).write.partitionBy(PART_COLUMN).parquet(str(target))
         return [Folder(f"{target}/{name}", name.partition("=")[2], version) for name in target.names()]
 
@@ -156,6 +161,8 @@ class Table:
 def register_parquet(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     """Create an external table over the Parquet files under `location`, or move an existing one there."""
     if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is taken by a view or by a table whose files belong to the catalog")
         described = [(row.col_name, row.data_type) for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
         if described == [(field.name, field.dataType.simpleString()) for field in schema]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")

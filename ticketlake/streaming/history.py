@@ -32,13 +32,16 @@ def maintain_status_history(lake: Lakehouse, source: str) -> KeyedTable:
         batch.append_to(log, batch.rows)
         if batch.is_stored_in(history):
             return
-        arrived = log.read(log.folders_after(log.version - 1))
+        arrived = log.read_newest()
         if not history.exists:
             history.apply(event_time_history(arrived), marks=batch.marks)
             return
-        earliest = arrived.groupBy("request_id").agg(F.min("last_updated_at").alias("since"))
-        with materialized(earliest) as since, materialized(_versions_in_force(history, since)) as outdated:
-            history.apply(_rebuilt(outdated, log.read(), since), deletes=outdated, marks=batch.marks)
+        with (
+            materialized(arrived.groupBy("request_id").agg(F.min("last_updated_at").alias("since"))) as since,
+            materialized(_versions_in_force(history, since)) as outdated,
+            materialized(_updates_to_replay(log.read(), outdated, since)) as replayed,
+        ):
+            history.apply(_renumbered(event_time_history(replayed), outdated), deletes=outdated, marks=batch.marks)
 
     updates = timed_updates(parse_times(stream_files(lake.spark, source)), "current_status")
     run_batches(updates, lake.checkpoint(*_TABLE), absorb)
@@ -51,16 +54,24 @@ def _versions_in_force(history: KeyedTable, since: DataFrame) -> DataFrame:
     return versions.where(F.col(END).isNull() | (F.col(END) >= F.col("since")))
 
 
-def _rebuilt(outdated: DataFrame, log: DataFrame, since: DataFrame) -> DataFrame:
-    """The versions that replace the outdated ones. One that began before `since` stands in for all earlier updates."""
+def _updates_to_replay(log: DataFrame, outdated: DataFrame, since: DataFrame) -> DataFrame:
+    """The logged updates from a request's `since` on. A version that began before stands in for all earlier ones."""
     time = F.col("last_updated_at")
     recent = log.where(time >= time_literal(since.agg(F.min("since")).first()[0]))
-    later = join_on(recent, since, ["request_id"]).where(time >= F.col("since")).select(*log.columns)
-    before = outdated.where(F.col(START) < F.col("since")).withColumnRenamed(START, "last_updated_at")
-    versions = event_time_history(later.unionByName(before.select(*log.columns)))
-    offsets = before.select("request_id", (F.col("version_no") - 1).alias("offset"))
+    later = join_on(recent, since, ["request_id"]).where(time >= F.col("since"))
+    earlier = _begun_earlier(outdated).withColumnRenamed(START, "last_updated_at")
+    return later.select(*log.columns).unionByName(earlier.select(*log.columns))
+
+
+def _renumbered(rebuilt: DataFrame, outdated: DataFrame) -> DataFrame:
+    """The rebuilt versions, numbered on from the stored ones that stay."""
+    offsets = _begun_earlier(outdated).select("request_id", (F.col("version_no") - 1).alias("offset"))
     return (
-        join_on(versions, offsets, ["request_id"], "left")
+        join_on(rebuilt, offsets, ["request_id"], "left")
         .withColumn("version_no", F.col("version_no") + F.coalesce("offset", F.lit(0)))
         .drop("offset")
     )
+
+
+def _begun_earlier(outdated: DataFrame) -> DataFrame:
+    return outdated.where(F.col(START) < F.col("since"))

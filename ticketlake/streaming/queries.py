@@ -1,10 +1,10 @@
 """Each streaming job run in a sandbox on the extracts of a data folder, returning its final table.
 
-The rows are replayed in the order of their arrival, as a few deliveries. The job stops after each one and resumes
-from its saved progress for the next.
+All rows are replayed in the order of their arrival, as a few deliveries of the columns that the job reads. The job
+stops after each delivery and resumes from its saved progress for the next.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -15,6 +15,7 @@ from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.scd2 import START
 from ticketlake.plans.history import read_current
 from ticketlake.sandbox import FIRST_RUN, sandbox
+from ticketlake.schemas import REQUEST_COLUMNS
 from ticketlake.sources.datasets import read_dataset
 from ticketlake.sources.landing import replay
 from ticketlake.streaming.alerts import alert_on_reopenings, alert_on_timeouts
@@ -26,11 +27,13 @@ from ticketlake.streaming.status_counts import maintain_status_counts
 from ticketlake.streaming.updates import deduplicate_updates
 
 DELIVERIES = 3
+STATUS_COLUMNS = ("request_id", "last_updated_at", "current_status")
 FINAL_TIMEOUT_CHECK = datetime(2025, 9, 30, 6)
 
 
-def _deliveries(lake: Lakehouse, data_dir: str) -> Iterator[date]:
-    return replay(read_dataset(lake.spark, data_dir, "landed_requests"), "export_date", lake.landing, DELIVERIES)
+def _deliveries(lake: Lakehouse, data_dir: str, columns: Sequence[str] = REQUEST_COLUMNS) -> Iterator[date]:
+    landed = read_dataset(lake.spark, data_dir, "landed_requests")
+    return replay(landed.select(*columns, "export_date"), "export_date", lake.landing, DELIVERIES)
 
 
 def stream_dedup_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status history in event time, as late updates have corrected it."""
     lake = sandbox(spark)
-    for _ in _deliveries(lake, data_dir):
+    for _ in _deliveries(lake, data_dir, STATUS_COLUMNS):
         history = maintain_status_history(lake, lake.landing)
     return history.read()
 
@@ -62,7 +65,7 @@ def stream_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live counts of requests and departments per status."""
     lake = sandbox(spark)
-    for _ in _deliveries(lake, data_dir):
+    for _ in _deliveries(lake, data_dir, [*STATUS_COLUMNS, "department"]):
         counts = maintain_status_counts(lake, lake.landing)
     return counts.read()
 
@@ -78,7 +81,7 @@ def stream_hourly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_owner_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's work sessions, separated by more than 30 idle minutes."""
     lake = sandbox(spark)
-    for _ in _deliveries(lake, data_dir):
+    for _ in _deliveries(lake, data_dir, ["request_id", "last_updated_at", "owner_email"]):
         sessions = maintain_owner_sessions(lake, lake.landing)
     return sessions.read()
 
@@ -86,7 +89,8 @@ def stream_owner_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reopen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze updates that reopen a request which silver has as finished."""
     lake = sandbox(spark, silver_from=data_dir)
-    for _ in replay(read_dataset(spark, data_dir, "raw_requests"), "_ingested_at", lake.landing, DELIVERIES):
+    updates = read_dataset(spark, data_dir, "raw_requests").select(*STATUS_COLUMNS, "_ingested_at")
+    for _ in replay(updates, "_ingested_at", lake.landing, DELIVERIES):
         alerts = alert_on_reopenings(lake, lake.landing)
     return alerts.read()
 
@@ -94,7 +98,7 @@ def stream_reopen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending requests that nobody had moved on within 72 hours by the final check."""
     lake = sandbox(spark)
-    for day in _deliveries(lake, data_dir):
+    for day in _deliveries(lake, data_dir, STATUS_COLUMNS):
         morning = datetime.combine(day, FINAL_TIMEOUT_CHECK.time())
         alert_on_timeouts(lake, lake.landing, min(morning, FINAL_TIMEOUT_CHECK))
     return alert_on_timeouts(lake, lake.landing, FINAL_TIMEOUT_CHECK).read()

@@ -30,7 +30,7 @@ def maintain_owner_sessions(lake: Lakehouse, source: str, idle: timedelta = time
         batch.append_unseen(log, batch.rows, batch.rows.columns)
         if batch.is_stored_in(sessions):
             return
-        arrived = log.read(log.folders_after(log.version - 1))
+        arrived = log.read_newest()
         spans = _spans(arrived, idle).withColumn("is_new", F.lit(True))
         if sessions.exists:
             reach = time_literal(arrived.agg(F.min("last_updated_at")).first()[0]) - F.lit(idle)

@@ -7,7 +7,6 @@ from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates, parse_times
 from ticketlake.operators.latest import latest_per_key, newer_than
 from ticketlake.sources.landing import stream_files
-from ticketlake.sources.scratch import materialized
 from ticketlake.sources.tables import Table
 from ticketlake.streaming.batches import Batch, run_batches
 
@@ -18,24 +17,24 @@ _CELL = ("current_status", "department")
 def maintain_status_counts(lake: Lakehouse, source: str) -> Table:
     """Keep the requests and distinct departments per latest status of the landing files under `source`.
 
-    A side table counts requests per status and department, and each batch adds its differences to it. The states of
-    the requests are written last, so a batch that is offered again finds the same differences.
+    Each request's state is stored with the one that it replaced. A side table counts requests per status and
+    department, and takes the differences from the states that a batch has stored.
     """
 
     def absorb(batch: Batch) -> None:
         states = lake.keyed_table("silver", "live_request_states", ["request_id"])
-        if batch.is_stored_in(states):
-            return
         cells = lake.table("gold", "live_status_cells")
-        latest = latest_per_key(batch.rows, ["request_id"])
-        known = states.read(matching=batch.rows.select("request_id").distinct()) if states.exists else latest.limit(0)
-        with materialized(newer_than(latest, known, "request_id")) as moves:
-            if not batch.is_stored_in(cells):
-                counts = _differences(moves).unionByName(cells.read()) if cells.exists else _differences(moves)
-                summed = counts.groupBy(*_CELL).agg(F.sum("requests").alias("requests"))
-                cells.overwrite(summed.where(F.col("requests") > 0), marks=batch.marks)
-            lake.table(*_TABLE).overwrite(_by_status(cells.read()))
-            states.apply(moves.drop("previous"), marks=batch.marks)
+        if not batch.is_stored_in(states):
+            latest = latest_per_key(batch.rows, ["request_id"])
+            ids = batch.rows.select("request_id").distinct()
+            known = states.read(matching=ids).drop("previous") if states.exists else latest.limit(0)
+            states.apply(newer_than(latest, known, "request_id"), marks=batch.marks)
+        if not batch.is_stored_in(cells):
+            differences = _differences(states.changes.read_newest())
+            counts = differences.unionByName(cells.read()) if cells.exists else differences
+            summed = counts.groupBy(*_CELL).agg(F.sum("requests").alias("requests"))
+            cells.overwrite(summed.where(F.col("requests") > 0), marks=batch.marks)
+        lake.table(*_TABLE).overwrite(_by_status(cells.read()))
 
     updates = clean_updates(parse_times(stream_files(lake.spark, source)), *UPDATE_ORDER, "department")
     run_batches(updates, lake.checkpoint(*_TABLE), absorb)
