@@ -1,26 +1,29 @@
 """Routing a request to a department by its order type, location and the words of its comment."""
 
+import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import blank_to_null, words
 from ticketlake.functions.times import parse_time, time_literal
 from ticketlake.models.scored import Scored, reported
+from ticketlake.operators.joins import join_on
 from ticketlake.sources.scratch import materialize
 
-HASHED_TERMS = 2**14
-SMOOTHING = 0.1
+# Bounds on the model's vocabulary. The lower one leaves a small desk something to go by.
+MIN_TERMS = 50
+MAX_TERMS = 2**14
+SMOOTHING = 0.3
 
 
 def predict_departments(source: DataFrame, train_before: datetime) -> Scored:
     """The `predicted_department` of the source rows created from `train_before` on, and of earlier ones without any.
 
-    A naive Bayes model over hashed terms is trained in a single pass, and its size depends only on the departments.
+    The model is naive Bayes over the terms that tell departments apart. Other terms would only add noise.
     """
     tags = [F.concat_ws(":", F.lit(name), F.lower(F.trim(name))) for name in ("orderType", "location")]
     requests = source.select(
@@ -30,18 +33,31 @@ def predict_departments(source: DataFrame, train_before: datetime) -> Scored:
         F.array_union(F.array(*tags), words("latest_comment")).alias("terms"),
     ).where(F.col("created_at").isNotNull())
     is_training = (F.col("created_at") < time_literal(train_before)) & F.col("department").isNotNull()
-    training, others = requests.where(is_training), requests.where(~is_training)
-    if training.isEmpty():
-        routed = others.withColumn("predicted_department", F.lit(None).cast("string"))
-    else:
-        stages = [
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS),
-            NaiveBayes(smoothing=SMOOTHING),
-        ]
-        labels = StringIndexer(inputCol="department", outputCol="label").fit(training)
-        model = Pipeline(stages=stages).fit(labels.transform(training))
-        names = IndexToString(inputCol="prediction", outputCol="predicted_department", labels=labels.labels)
-        routed = names.transform(model.transform(others))
+    routed = _route(requests.where(~is_training), training=requests.where(is_training))
     predictions = materialize(routed.select("request_id", "department", "predicted_department"))
     is_right = (F.col("department") == F.col("predicted_department")).cast("double")
     return reported("Routing model", predictions, predictions.agg(F.avg(is_right).alias("accuracy")).first().asDict())
+
+
+def _route(requests: DataFrame, training: DataFrame) -> DataFrame:
+    sizes = materialize(training.groupBy("department").agg(F.count("*").alias("size")))
+    if sizes.isEmpty():
+        return requests.withColumn("predicted_department", F.lit(None).cast("string"))
+    labels = StringIndexer(inputCol="department", outputCol="label").fit(sizes)
+    counter = CountVectorizerModel.from_vocabulary(_telling_terms(training, sizes), "terms", "features")
+    model = NaiveBayes(smoothing=SMOOTHING).fit(counter.transform(labels.transform(training)))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_department", labels=labels.labels)
+    return names.transform(model.transform(counter.transform(requests)))
+
+
+def _telling_terms(training: DataFrame, sizes: DataFrame) -> list[str]:
+    """The terms whose spread over the departments differs from that of all requests, by a G-test."""
+    departments, requests = sizes.agg(F.count("*"), F.sum("size")).first()
+    uses = training.select("department", F.explode("terms").alias("term")).groupBy("department", "term").count()
+    count = F.col("count")
+    evidence = 2 * (F.sum(count * F.log(count / F.col("size"))) - F.sum(count) * F.log(F.sum(count) / requests))
+    terms = join_on(uses, sizes, ["department"]).groupBy("term").agg(evidence.alias("evidence"))
+    strongest = terms.orderBy(F.desc("evidence"), "term").take(MAX_TERMS)
+    # Three standard deviations above what chance alone gives.
+    beyond_chance = departments + 3 * math.sqrt(2 * departments)
+    return [row.term for rank, row in enumerate(strongest) if rank < MIN_TERMS or row.evidence > beyond_chance]
