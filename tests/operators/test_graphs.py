@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from ticketlake.operators import graphs
 from ticketlake.operators.graphs import connected_components, page_rank
 
 
@@ -22,7 +23,9 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     assert sorted(map(tuple, found)) == sorted((node, min(group)) for node, group in groups.items())
 
 
-def test_page_rank_is_the_power_iteration_even_with_nodes_that_give_or_get_nothing(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, graphs.MAX_BROADCAST_BYTES])
+def test_page_rank_is_the_power_iteration_even_with_nodes_that_give_or_get_nothing(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_BYTES", broadcast_bytes)
     random, nodes = Random(5), 12
     weights = np.zeros((nodes, nodes))
     for source in range(nodes - 2):

@@ -9,7 +9,7 @@ from tests.comparison import tuples
 from tests.rows import bronze, day, landed, stopped_at, update
 from ticketlake.plans.history import read_current
 from ticketlake.plans.latest_state import update_latest_state
-from ticketlake.plans.maintenance import compact_bronze
+from ticketlake.plans.maintenance import archive_superseded, compact_bronze, compact_layers
 from ticketlake.plans.silver import (
     STATUS_HISTORY,
     SilverReport,
@@ -43,13 +43,16 @@ def test_the_first_run_creates_the_table_and_later_ones_keep_its_history(lake, i
     assert lake.spark.table(lake.silver().name).schema == SILVER_SCHEMA
 
 
-def test_a_merge_neither_reads_nor_rewrites_closed_versions(lake):
+def test_closed_versions_are_left_alone_by_merges_and_combined_by_compaction(lake):
     files_of_closed = []
     for number, clock in enumerate((FIRST_RUN, SECOND_RUN, THIRD_RUN), start=1):
         ingest(lake, update("a", f"status {number}", day(number)))
         run_silver(lake, clock)
         files_of_closed.append(set(lake.silver().read().inputFiles()) - set(read_current(lake.silver()).inputFiles()))
     assert files_of_closed[0] < files_of_closed[1] < files_of_closed[2]
+    before = versions(lake)
+    compact_layers(lake)
+    assert (len(lake.silver().folders), versions(lake)) == (2, before)
 
 
 def test_closing_and_adding_become_visible_together(lake):
@@ -70,7 +73,7 @@ def test_a_late_row_loses_to_an_update_that_silver_itself_never_stored(lake):
     assert versions(lake) == Counter([("a", "PENDING", True)])
 
 
-def test_incremental_runs_survive_a_stop_and_a_compaction_of_bronze(lake):
+def test_incremental_runs_survive_a_stop_and_the_upkeep_of_bronze(lake):
     ingest(lake, update("a", "pending", day(1)))
     run_silver(lake, FIRST_RUN, incremental=True)
     ingest(lake, update("a", "done", day(2)))
@@ -79,6 +82,7 @@ def test_incremental_runs_survive_a_stop_and_a_compaction_of_bronze(lake):
         run_silver(lake, SECOND_RUN, incremental=True)
     run_silver(lake, SECOND_RUN, incremental=True)
     version = lake.silver().version
+    archive_superseded(lake, SECOND_RUN)
     run_silver(lake, THIRD_RUN, incremental=True)
     assert lake.silver().version == version
     assert versions(lake) == Counter([("a", "PENDING", False), ("a", "DONE", True)])

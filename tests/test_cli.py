@@ -2,8 +2,10 @@
 
 import pytest
 
+from tests.comparison import assert_matches_sql
 from ticketlake.cli import STREAMS, main
 from ticketlake.lakehouse import LAYERS, Lakehouse
+from ticketlake.plans.queries_sql import SILVER_SCD2_MERGE
 from ticketlake.plans.reports import REPORTS
 from ticketlake.sandbox import empty_storage
 from ticketlake.sources.datasets import dataset_path, read_dataset
@@ -59,6 +61,16 @@ def test_each_job_writes_a_table(loaded, source, command):
     assert table_versions(loaded) != before
 
 
+def test_existing_tables_are_adopted_once_and_carried_on(spark, odd_dir):
+    lake = empty_storage(spark)
+    bronze, silver = (dataset_path(odd_dir, name) for name in ("raw_requests", "requests_scd"))
+    run(lake, "adopt", "--raw-requests", bronze, "--requests-scd", silver)
+    run(lake, "silver", "--sql-nulls", clock="2030-01-01")
+    assert_matches_sql(lake.silver().read(), odd_dir, SILVER_SCD2_MERGE)
+    with pytest.raises(FileExistsError):
+        run(lake, "adopt", "--requests-scd", silver)
+
+
 def test_a_dry_run_counts_without_writing(loaded, capsys):
     before = table_versions(loaded)
     run(loaded, "dry-run", "--sql-nulls")

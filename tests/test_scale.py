@@ -37,7 +37,7 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("query", REPORTS)
-def test_no_report_pairs_all_rows_forces_a_broadcast_or_runs_python(spark, odd_dir, plan_of, query):
+def test_no_result_is_planned_with_all_pairs_a_forced_broadcast_or_python(spark, odd_dir, plan_of, query):
     with settings(spark, NOTHING_IS_SMALL):
         assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", plan_of(query(spark, odd_dir)))
 

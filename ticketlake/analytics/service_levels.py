@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from ticketlake.analytics.lifecycle import first_finished_at, stays
 from ticketlake.functions.text import blank_to_null
-from ticketlake.functions.times import HOUR_SECONDS, day_of, hours_between, month_of, working_seconds_between
+from ticketlake.functions.times import (
+    HOUR_SECONDS,
+    day_of,
+    hours_between,
+    month_of,
+    time_literal,
+    working_seconds_between,
+)
 from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates, timed_updates
 from ticketlake.operators.joins import join_on
 from ticketlake.operators.latest import first_per_key
@@ -78,15 +85,16 @@ def survival_curves(bronze: DataFrame) -> DataFrame:
     them. Here every request is `at_risk` for as long as bronze could see it: from its creation or the first ingest
     date until it finished or the last ingest date. Each window holds one row per day of age.
     """
-    first_ingest, last_ingest = bronze.agg(day_of(F.min("_ingested_at")), day_of(F.max("_ingested_at"))).first()
+    ingest_span = bronze.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
+    first_ingest, last_ingest = (day_of(time_literal(time)) for time in ingest_span)
     created_on, finished_on = day_of(F.min("request_created_at")), day_of(first_finished_at())
     observed = (
         clean_updates(bronze, "request_created_at", "department", *UPDATE_ORDER)
         .groupBy("request_id")
         .agg(
             F.min(blank_to_null("department")).alias("department"),
-            F.greatest(F.datediff(F.lit(first_ingest), created_on), F.lit(0)).alias("first_age"),
-            F.datediff(F.coalesce(finished_on, F.lit(last_ingest)), created_on).alias("last_age"),
+            F.greatest(F.datediff(first_ingest, created_on), F.lit(0)).alias("first_age"),
+            F.datediff(F.coalesce(finished_on, last_ingest), created_on).alias("last_age"),
             finished_on.isNotNull().alias("has_finished"),
         )
         .where(F.col("first_age") <= F.col("last_age"))

@@ -19,7 +19,7 @@ from ticketlake.plans.latest_state import update_latest_state
 from ticketlake.plans.medallion import run_medallion
 from ticketlake.plans.quarantine import release_mended
 from ticketlake.plans.reports import REPORTS, Inputs, publish_report
-from ticketlake.plans.setup import describe_environment, set_up
+from ticketlake.plans.setup import adopt_tables, describe_environment, set_up
 from ticketlake.plans.text_intake import land_text_files
 from ticketlake.session import build_session
 from ticketlake.sources.text_files import read_text_files
@@ -88,6 +88,8 @@ OPTIONS = {
     "report": {"choices": REPORTS, "metavar": "REPORT", "help": ", ".join(REPORTS)},
     "layer": {"choices": LAYERS},
     "table": {"help": "the table's name within its layer"},
+    "--raw-requests": {"metavar": "PATH", "help": "the files of an existing bronze table"},
+    "--requests-scd": {"metavar": "PATH", "help": "the files of an existing silver table"},
     "--screen": {"action": "store_true", "help": "quarantine the rows that break a rule"},
     "--track": {"nargs": "+", "default": silver.STATUS_HISTORY.tracked, "help": "columns whose change opens a version"},
     "--sql-nulls": {"action": "store_true", "help": "let a null close and match nothing, as in a SQL MERGE"},
@@ -101,6 +103,11 @@ _RULE_OPTIONS = ("--track", "--sql-nulls", "--end-from")
 
 COMMANDS = {
     "setup": Command("create and list the schemas", lambda lake, _: describe_environment(lake).show(truncate=False)),
+    "adopt": Command(
+        "start bronze or silver from existing Parquet files",
+        lambda lake, given: adopt_tables(lake, given.raw_requests, given.requests_scd),
+        ("--raw-requests", "--requests-scd"),
+    ),
     "export": Command(
         "land what changed in the source store since the watermark",
         lambda lake, given: export.run_export(lake, _source(lake, given.source)),
@@ -159,7 +166,7 @@ COMMANDS = {
         lambda lake, given: silver.roll_back_silver(lake, given.before),
         ("before",),
     ),
-    "compact": Command("combine the daily files of bronze by month", lambda lake, _: maintenance.compact_bronze(lake)),
+    "compact": Command("combine bronze and silver files by month", lambda lake, _: maintenance.compact_layers(lake)),
     "archive": Command(
         "archive the superseded bronze rows that were ingested before a time",
         lambda lake, given: maintenance.archive_superseded(lake, given.before),

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.functions.totals import sum_of
 from ticketlake.operators.joins import join_on
 from ticketlake.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 7
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_BYTES_PER_SCORE = 32
+_STEPS_PER_CHECKPOINT = 10
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -64,18 +68,24 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         .groupBy("node")
         .agg(F.sum("inward").alias("weight_in"), F.sum("outward").alias("weight_out"))
     )
-    flows = materialize(_score_flows(edges, nodes, damping))
+    score_bytes = F.octet_length(F.col("node").cast("string")) + _BYTES_PER_SCORE
+    node_count, all_score_bytes = nodes.agg(F.count("*"), sum_of(score_bytes)).first()
+    flows = materialize(_score_flows(edges, nodes, node_count, damping))
     scores = flows.where(F.col("node").isNull()).select(F.col("target").alias("node"), F.col("share").alias("score"))
+    # Either way the flows are shuffled once and reused. Scores that can be broadcast need no further shuffle at all.
+    if all_score_bytes <= MAX_BROADCAST_BYTES:
+        flows, strategy = flows.repartition("target"), "broadcast"
+    else:
+        strategy = "shuffle_hash"
     for step in range(1, iterations + 1):
-        # The flows are shuffled once and reused. Broadcasting them would leave the join to the few tasks of the scores.
-        passed = join_on(flows, scores.hint("shuffle_hash"), ["node"])
+        passed = join_on(flows, scores.hint(strategy), ["node"])
         scores = passed.groupBy("target").agg(F.sum(F.col("share") * F.col("score"))).toDF("node", "score")
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return nodes.join(scores, "node")
 
 
-def _score_flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+def _score_flows(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
     """The `share` of its score that each `node` passes to each `target` in one iteration.
 
     What is spread evenly over all nodes passes through a pool, the null node. Whatever flows into a node also adds
@@ -88,7 +98,7 @@ def _score_flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFram
     targets = nodes.select(
         F.col("node").alias("target"), F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0).alias("given_up")
     )
-    from_pool = targets.select("target", F.lit(1 / max(nodes.count(), 1)).alias("share"))
+    from_pool = targets.select("target", F.lit(1 / max(node_count, 1)).alias("share"))
     to_nodes = along_edges.unionByName(from_pool, allowMissingColumns=True)
     to_pool = (
         join_on(to_nodes, targets, ["target"])

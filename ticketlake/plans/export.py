@@ -160,6 +160,7 @@ def _register_landing(lake: Lakehouse) -> None:
     landing = StoragePath(lake.spark, lake.landing)
     landing.make_folder()
     register_parquet(lake.spark, landing_table(lake), LANDING_SCHEMA, str(landing))
+    lake.spark.catalog.refreshTable(landing_table(lake))
 
 
 def _save(lake: Lakehouse, state: ExportState) -> ExportState:

@@ -11,7 +11,7 @@ from ticketlake.lakehouse import LAYERS, Lakehouse
 from ticketlake.operators.cleaning import clean_updates
 from ticketlake.operators.joins import join_on
 from ticketlake.sources.compaction import TARGET_FILE_BYTES, compact, file_sizes
-from ticketlake.sources.tables import PART_COLUMN, Table
+from ticketlake.sources.tables import PART_COLUMN, Table, rewritten_from
 
 _MONTH_LENGTH = len("yyyy-MM")
 
@@ -26,6 +26,12 @@ def compact_bronze(lake: Lakehouse, file_bytes: int = TARGET_FILE_BYTES) -> None
     compact(lake.bronze(), month_label, _ingest_month(), file_bytes)
 
 
+def compact_layers(lake: Lakehouse) -> None:
+    """Compact bronze, and combine the closed versions that each month's merges have added to silver."""
+    compact_bronze(lake)
+    compact(lake.silver())
+
+
 def files_per_month(bronze: Table) -> Counter[date]:
     """The number of data files in the folders of each ingest month."""
     files: Counter[date] = Counter()
@@ -57,7 +63,8 @@ def archive_superseded(lake: Lakehouse, ingested_before: datetime) -> None:
     staged = bronze.stage(old.unionByName(rows.where(~is_old)), F.col(PART_COLUMN))
     earlier_attempt = [folder for folder in archive.folders if folder.part == label]
     archive.commit([folder for folder in staged if folder.part == label], earlier_attempt, bronze.schema)
-    bronze.commit([folder for folder in staged if folder.part != label], folders, marks={"archive_runs": run_no})
+    remaining = rewritten_from(folders, [folder for folder in staged if folder.part != label])
+    bronze.commit(remaining, folders, marks={"archive_runs": run_no})
 
 
 def unused_folders(lake: Lakehouse) -> list[str]:

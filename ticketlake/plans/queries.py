@@ -28,7 +28,8 @@ from ticketlake.quality.bronze import monthly_contents
 from ticketlake.quality.gold import audit_gold
 from ticketlake.quality.queries import export_missed_updates
 from ticketlake.sandbox import FIRST_RUN, SECOND_RUN, THIRD_RUN, empty_storage, sandbox
-from ticketlake.sources.datasets import read_dataset, saved_watermark
+from ticketlake.session import in_parallel
+from ticketlake.sources.datasets import dataset_path, read_dataset, saved_watermark
 from ticketlake.sources.landing import land_exports, with_source_file
 from ticketlake.sources.text_files import csv_requests, json_requests, unreadable_files, unsupported_files
 
@@ -63,8 +64,7 @@ def setup_environments(spark: SparkSession, data_dir: str) -> DataFrame:
         land_exports(delivery, dev.landing)
         set_up(dev)
         set_up(prod)
-        for lake in ingesting:
-            run_bronze(lake, FIRST_RUN)
+        in_parallel(spark, lambda lake: run_bronze(lake, FIRST_RUN), ingesting)
     return describe_environment(dev).unionByName(describe_environment(prod))
 
 
@@ -293,10 +293,10 @@ def gold_refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of all four gold tables after a run on the early silver rows and another on all of them."""
     lake = sandbox(spark)
     versions = read_dataset(spark, data_dir, "requests_scd")
-    is_early = F.col("_cleaned_at") < time_literal(EARLIER_GOLD_RUN)
-    for added, clock in ((is_early, FIRST_RUN), (~is_early, SECOND_RUN)):
-        lake.silver().append(versions.where(added))
-        run_gold(lake, clock)
+    lake.silver().overwrite(versions.where(F.col("_cleaned_at") < time_literal(EARLIER_GOLD_RUN)))
+    run_gold(lake, FIRST_RUN)
+    lake.silver().adopt(dataset_path(data_dir, "requests_scd"), versions.schema)
+    run_gold(lake, SECOND_RUN)
     return audit_gold({name: spark.table(lake.table("gold", name).name) for name in GOLD_TABLES}, SECOND_RUN)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.lakehouse import LAYERS, Lakehouse, Layer
+from ticketlake.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from ticketlake.sources.keyed import KEYS_MARK, KeyedTable
 from ticketlake.sources.storage import StoragePath
 from ticketlake.sources.tables import sql_text
@@ -39,6 +40,16 @@ def set_up(lake: Lakehouse) -> list[str]:
     return listed
 
 
+def adopt_tables(lake: Lakehouse, bronze_path: str | None = None, silver_path: str | None = None) -> None:
+    """Start bronze, silver or both from Parquet files that were written elsewhere. Existing tables are not replaced."""
+    layers = ((bronze_path, lake.bronze(), BRONZE_SCHEMA), (silver_path, lake.silver(), SILVER_SCHEMA))
+    for path, table, schema in layers:
+        if path and table.exists:
+            raise FileExistsError(f"Table {table.name} exists already")
+        if path:
+            table.adopt(path, schema)
+
+
 def describe_environment(lake: Lakehouse) -> DataFrame:
     """One row per layer with its schema's comment, its number of tables and their total rows."""
     return reduce(DataFrame.unionByName, (_describe_layer(lake, layer) for layer in LAYERS))

@@ -16,7 +16,7 @@ from ticketlake.operators.histories import daily_run_history, event_time_history
 from ticketlake.operators.latest import newer_than
 from ticketlake.operators.recorded import history_before
 from ticketlake.operators.scd2 import IS_CURRENT, HistoryRule, change_set, close_missing
-from ticketlake.plans.history import change_current, merge_into, version_part
+from ticketlake.plans.history import change_current, merge_into, read_current, version_part
 from ticketlake.sources.keyed import KeyedTable
 from ticketlake.sources.scratch import materialized
 from ticketlake.sources.tables import Table

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from ticketlake.lakehouse import Lakehouse
-from ticketlake.plans.setup import set_up
-from ticketlake.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from ticketlake.plans.setup import adopt_tables, set_up
 from ticketlake.sources.datasets import dataset_path
 from ticketlake.sources.scratch import scratch_folder
 
@@ -26,8 +25,9 @@ def sandbox(spark: SparkSession, bronze_from: str | None = None, silver_from: st
     """A ready environment whose bronze and silver tables start as the extracts in the given data folders, if any."""
     lake = empty_storage(spark)
     set_up(lake)
-    if bronze_from:
-        lake.bronze().adopt(dataset_path(bronze_from, "raw_requests"), BRONZE_SCHEMA)
-    if silver_from:
-        lake.silver().adopt(dataset_path(silver_from, "requests_scd"), SILVER_SCHEMA)
+    adopt_tables(
+        lake,
+        bronze_path=bronze_from and dataset_path(bronze_from, "raw_requests"),
+        silver_path=silver_from and dataset_path(silver_from, "requests_scd"),
+    )
     return lake

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.session import in_parallel
 from ticketlake.sources.storage import StoragePath
-from ticketlake.sources.tables import Folder, Table
+from ticketlake.sources.tables import Folder, Table, rewritten_from
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -46,7 +46,7 @@ def compact(
         rows = table.read(old)
         new = table.stage(rows.coalesce(files), label or split_unlabelled)
         _require_same_rows(rows, table.read(new))
-        return [folder._replace(version=max(source.version for source in old)) for folder in new]
+        return rewritten_from(old, new)
 
     if due := [label for label in groups if needs_rewrite(label)]:
         added = [folder for folders in in_parallel(table.spark, rewrite, due) for folder in folders]

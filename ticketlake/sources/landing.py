@@ -1,13 +1,13 @@
 """The landing folder, where Parquet files arrive at any depth and are picked up as a stream."""
 
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketlake.functions.times import DAY_SECONDS, day_of, month_of
+from ticketlake.functions.times import DAY_SECONDS, day_of, month_of, time_literal, utc_now
 from ticketlake.schemas import DATED_LANDING_SCHEMA, LANDING_SCHEMA, REQUEST_COLUMNS
 from ticketlake.session import in_parallel
 from ticketlake.sources.storage import StoragePath, TemporaryPath, unique_name
@@ -56,26 +56,27 @@ def land_exports(exports: DataFrame, folder: str) -> None:
     files.write.partitionBy("month").parquet(f"{folder}/delivery-{unique_name()}")
 
 
-def replay(rows: DataFrame, arrival: str, folder: str, deliveries: int) -> Iterator[date]:
+def replay(rows: DataFrame, arrival: str, folder: str, deliveries: int) -> Iterator[datetime]:
     """Land past rows as consecutive deliveries of about equally many days, yielding each one's last day once it is in.
 
     `arrival` is a date or time that is never null. All deliveries are written at once, out of sight of any stream,
-    and moved into the landing folder one by one.
+    and moved into the landing folder one by one. Without rows there is one empty delivery.
     """
     spark, day = rows.sparkSession, day_of(arrival)
-    first, last = (bound or date.today() for bound in rows.agg(F.min(day), F.max(day)).first())
-    ends = sorted({first + (last - first) * (n + 1) // deliveries for n in range(deliveries)})
-    starts = dict(zip(ends, [first, *(end + timedelta(days=1) for end in ends[:-1])]))
+    days = rows.select(day.cast("timestamp_ntz").alias("day")).distinct()
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = sorted(set(days.agg(F.percentile_approx("day", shares)).first()[0] or [utc_now()]))
     landing = StoragePath(spark, folder)
     waiting = TemporaryPath(landing.parent, "replay-")
 
-    def write(end: date) -> None:
-        rows.where(day.between(starts[end], end)).write.parquet(f"{waiting}/{end}")
+    def write(number: int) -> None:
+        has_begun = day > day_of(time_literal(ends[number - 1])) if number else F.lit(True)
+        rows.where(has_begun & (day <= day_of(time_literal(ends[number])))).write.parquet(f"{waiting}/{number}")
 
     try:
-        in_parallel(spark, write, ends)
-        for end in ends:
-            (waiting / str(end)).move_to(landing / f"delivery-{unique_name()}")
+        in_parallel(spark, write, range(len(ends)))
+        for number, end in enumerate(ends):
+            (waiting / str(number)).move_to(landing / f"delivery-{unique_name()}")
             yield end
     finally:
         waiting.remove()

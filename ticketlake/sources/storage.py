@@ -66,6 +66,11 @@ class StoragePath:
         """The sorted names of the visible entries of this folder; none if it is missing."""
         return sorted(self.sizes())
 
+    def last_match(self, pattern: str) -> StoragePath | None:
+        """The entry with the greatest name among those that match a glob. The others never reach Python."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def move_to(self, target: StoragePath) -> None:
         """Rename this file or folder. The target must not exist."""
         if target.exists():

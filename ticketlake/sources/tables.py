@@ -32,6 +32,11 @@ class Folder(NamedTuple):
     version: int
 
 
+def rewritten_from(old: Sequence[Folder], new: Sequence[Folder]) -> list[Folder]:
+    """The new folders under the version of the old, so that jobs which have read their rows do not take them as new."""
+    return [folder._replace(version=max(source.version for source in old)) for folder in new]
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one opened it."""
 
@@ -52,8 +57,8 @@ class Table:
         self.folders: list[Folder] = []
         self.marks: dict[str, Any] = {}
         self._versions = self.path / "_versions"
-        if saved := self._versions.names():
-            self._take((self._versions / saved[-1]).read_json())
+        if newest := self._versions.last_match("*.json"):
+            self._take(newest.read_json())
 
     @property
     def exists(self) -> bool:
@@ -86,14 +91,14 @@ class Table:
         self.commit(self.stage(rows, part), self.folders if replacing is None else replacing, schema, marks)
 
     def adopt(self, path: str, schema: StructType) -> None:
-        """Add existing Parquet files, which are only ever read. They are copied only from another file system."""
+        """Make existing Parquet files the whole table. They are only read, and copied only from another file system."""
         source = StoragePath(self.spark, path)
         if not source.exists():
             raise FileNotFoundError(path)
         if source.file_system == self.path.file_system:
-            self.commit([Folder(str(source), None, self.version + 1)], [], self.schema_with(schema))
+            self.commit([Folder(str(source), None, self.version + 1)], self.folders, schema)
         else:
-            self.append(self.spark.read.schema(schema).parquet(path))
+            self.overwrite(self.spark.read.schema(schema).parquet(path))
 
     def schema_with(self, incoming: StructType) -> StructType:
         """The table's schema followed by the incoming columns that it lacks. Shared columns must agree in type."""
@@ -161,11 +166,13 @@ class Table:
 def register_parquet(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     """Create an external table over the Parquet files under `location`, or move an existing one there."""
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        described = [(row.col_name, row.data_type) for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()]
+        columns, details = described[: described.index(("", ""))], dict(described)
+        if details["Type"] != "EXTERNAL":
             raise ValueError(f"{name} is taken by a view or by a table whose files belong to the catalog")
-        described = [(row.col_name, row.data_type) for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
-        if described == [(field.name, field.dataType.simpleString()) for field in schema]:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+        if columns == [(field.name, field.dataType.simpleString()) for field in schema]:
+            if details["Location"] != location:
+                spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
             return
         spark.sql(f"DROP TABLE {name}")
     spark.sql(

@@ -5,7 +5,7 @@ stops after each delivery and resumes from its saved progress for the next.
 """
 
 from collections.abc import Iterator, Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ STATUS_COLUMNS = ("request_id", "last_updated_at", "current_status")
 FINAL_TIMEOUT_CHECK = datetime(2025, 9, 30, 6)
 
 
-def _deliveries(lake: Lakehouse, data_dir: str, columns: Sequence[str] = REQUEST_COLUMNS) -> Iterator[date]:
+def _deliveries(lake: Lakehouse, data_dir: str, columns: Sequence[str] = REQUEST_COLUMNS) -> Iterator[datetime]:
     landed = read_dataset(lake.spark, data_dir, "landed_requests")
     return replay(landed.select(*columns, "export_date"), "export_date", lake.landing, DELIVERIES)
 
@@ -99,6 +99,6 @@ def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending requests that nobody had moved on within 72 hours by the final check."""
     lake = sandbox(spark)
     for day in _deliveries(lake, data_dir, STATUS_COLUMNS):
-        morning = datetime.combine(day, FINAL_TIMEOUT_CHECK.time())
+        morning = day.replace(hour=FINAL_TIMEOUT_CHECK.hour)
         alert_on_timeouts(lake, lake.landing, min(morning, FINAL_TIMEOUT_CHECK))
     return alert_on_timeouts(lake, lake.landing, FINAL_TIMEOUT_CHECK).read()
