@@ -25,7 +25,7 @@ def tuples(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns or rows.columns).collect()))
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple], where: str) -> None:
     """Require equal multisets of rows, in which floats may differ in their last digits."""
 
     def exact_values_first(row: tuple) -> tuple:
@@ -35,13 +35,13 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         both_floats = isinstance(mine, float) and isinstance(theirs, float)
         return math.isclose(mine, theirs, rel_tol=1e-9, abs_tol=1e-12) if both_floats else mine == theirs
 
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{where}: {len(actual)} rows should be {len(expected)}"
     for mine, theirs in zip(sorted(actual, key=exact_values_first), sorted(expected, key=exact_values_first)):
-        assert len(mine) == len(theirs) and all(map(agree, mine, theirs)), f"{mine} should be {theirs}"
+        assert len(mine) == len(theirs) and all(map(agree, mine, theirs)), f"{where}: {mine} should be {theirs}"
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, unstated: tuple[str, ...] = ()) -> None:
     """Require the columns and rows of a statement, which must cover all of the result's columns but `unstated`."""
     columns, expected = run_sql(data_dir, sql)
     assert [name for name in result.columns if name not in unstated] == columns
-    assert_same_rows([tuple(row) for row in result.select(*columns).collect()], expected)
+    assert_same_rows([tuple(row) for row in result.select(*columns).collect()], expected, data_dir)

@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -47,6 +49,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("empty"), rows=0)
 
 
+@pytest.fixture(scope="session")
+def all_dirs(data_dir: str, odd_dir: str, empty_dir: str) -> list[str]:
+    """The realistic, the odd and the empty data folder."""
+    return [data_dir, odd_dir, empty_dir]
+
+
 @pytest.fixture
 def lake(spark: SparkSession) -> Lakehouse:
     """An environment that is set up and has no tables."""

@@ -9,6 +9,7 @@ from ticketlake.plans import queries as plans
 from ticketlake.plans import queries_sql as plans_sql
 from ticketlake.quality import queries as quality
 from ticketlake.quality import queries_sql as quality_sql
+from ticketlake.session import in_parallel
 from ticketlake.streaming import queries as streaming
 from ticketlake.streaming import queries_sql as streaming_sql
 
@@ -32,8 +33,7 @@ UNSTATED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), folder, sql, UNSTATED.get(query.__name__, ()))
+def test_query_matches_its_sql(spark, all_dirs, query, sql):
+    unstated = UNSTATED.get(query.__name__, ())
+    in_parallel(spark, lambda folder: assert_matches_sql(query(spark, folder), folder, sql, unstated), all_dirs)

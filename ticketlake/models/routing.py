@@ -40,20 +40,23 @@ def predict_departments(source: DataFrame, train_before: datetime) -> Scored:
 
 
 def _route(requests: DataFrame, training: DataFrame) -> DataFrame:
+    """Naive Bayes needs only how often each department uses each term, so it is fitted on those counts."""
     sizes = materialize(training.groupBy("department").agg(F.count("*").alias("size")))
     if sizes.isEmpty():
         return requests.withColumn("predicted_department", F.lit(None).cast("string"))
+    terms = training.select("department", F.explode("terms").alias("term"))
+    uses = materialize(terms.groupBy("department", "term").count())
     labels = StringIndexer(inputCol="department", outputCol="label").fit(sizes)
-    counter = CountVectorizerModel.from_vocabulary(_telling_terms(training, sizes), "terms", "features")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(counter.transform(labels.transform(training)))
+    counter = CountVectorizerModel.from_vocabulary(_telling_terms(uses, sizes), "terms", "features")
+    examples = counter.transform(labels.transform(uses.withColumn("terms", F.array("term"))))
+    model = NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(examples)
     names = IndexToString(inputCol="prediction", outputCol="predicted_department", labels=labels.labels)
     return names.transform(model.transform(counter.transform(requests)))
 
 
-def _telling_terms(training: DataFrame, sizes: DataFrame) -> list[str]:
+def _telling_terms(uses: DataFrame, sizes: DataFrame) -> list[str]:
     """The terms whose spread over the departments differs from that of all requests, by a G-test."""
     departments, requests = sizes.agg(F.count("*"), F.sum("size")).first()
-    uses = training.select("department", F.explode("terms").alias("term")).groupBy("department", "term").count()
     count = F.col("count")
     evidence = 2 * (F.sum(count * F.log(count / F.col("size"))) - F.sum(count) * F.log(F.sum(count) / requests))
     terms = join_on(uses, sizes, ["department"]).groupBy("term").agg(evidence.alias("evidence"))

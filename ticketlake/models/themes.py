@@ -3,7 +3,7 @@
 A phrase gives a reason if many failed requests use it and requests that completed hardly do. That rules out greetings,
 pasted logs and the names of the things requested, which both kinds of comment share. Each failed request is filed
 under its most widespread such phrase, so differently worded comments with a common core form one theme. Of
-equally widespread phrases the longest is taken, as it tends to say the most.
+equally widespread phrases, one without short words is preferred, as it tends to say the most.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,10 +35,10 @@ def failure_themes(bronze: DataFrame, min_share: float = 0.01, min_requests: int
         .agg(F.count_if("failed").alias("support"), F.count_if(~F.col("failed")).alias("elsewhere"))
         .where(F.col("support") >= max(min_requests, min_share * failed))
         .where(F.col("support") / max(failed, 1) >= min_lift * F.col("elsewhere") / max(completed, 1))
-        .withColumn("letters", F.length("phrase"))
+        .withColumn("word_lengths", F.sort_array(F.transform(F.split("phrase", " "), F.length)))
     )
     candidates = comments.where("failed").select("request_id", F.explode(_phrases()).alias("phrase"))
-    matches = join_on(candidates, reasons, ["phrase"]).select("request_id", "support", "letters", "phrase")
+    matches = join_on(candidates, reasons, ["phrase"]).select("request_id", "support", "word_lengths", "phrase")
     fallback = F.when(F.size("words") == 0, NO_COMMENT_THEME).otherwise(OTHER_THEME)
     themes = (
         comments.where("failed")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.times import HOUR_SECONDS, period_number
 from ticketlake.operators.joins import join_on
 from ticketlake.operators.latest import latest_per_key
+from ticketlake.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.ticketlake.hotKeyRows"
 HOT_KEY_ROWS = 50_000
@@ -56,7 +57,7 @@ def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str) -> DataF
     state = F.struct(time, *(name for name in states.columns if name not in (key, time)))
     asked = rows.select(key, time).distinct()
     relevant = join_on(states, asked.select(key).distinct(), [key], "left_semi").distinct()
-    points = relevant.select(key, time, state.alias("_own")).unionByName(asked, allowMissingColumns=True)
+    points = materialize(relevant.select(key, time, state.alias("_own")).unionByName(asked, allowMissingColumns=True))
     latest = F.max("_own")
 
     def whole(part: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from ticketlake.functions.times import week_of
 from ticketlake.functions.totals import sum_where
 from ticketlake.operators.cleaning import clean_column
 from ticketlake.operators.joins import join_on
+from ticketlake.sources.scratch import materialize
 
 WATCHED_COLUMNS = ("order_type", "current_status", "location", "department")
 
@@ -20,7 +21,7 @@ def weekly_drift(bronze: DataFrame) -> DataFrame:
     to have the same mix. Null is a value. Weeks that do not follow one with rows are left out.
     """
     is_this_week = F.col("days_later") == 0
-    compared = (
+    compared = materialize(
         bronze.select(week_of("_ingested_at").alias("week"), *map(clean_column, WATCHED_COLUMNS))
         .unpivot("week", list(WATCHED_COLUMNS), "column_name", "value")
         .groupBy("week", "column_name", "value")

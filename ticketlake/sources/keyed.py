@@ -12,6 +12,7 @@ from ticketlake.sources.tables import Marks, Table
 MAX_CHANGE_FOLDERS = 32
 CHANGES_SUFFIX = "_changes"
 KEYS_MARK = "keys"
+LIVE = "_live"
 
 
 class KeyedTable:
@@ -38,17 +39,21 @@ class KeyedTable:
         changes = self.changes.read()
         if matching is not None:
             changes = join_on(changes, matching, matching.columns, "left_semi")
-        return latest_per_key(changes, self.keys, ["_revision", "_live"]).where("_live").drop("_revision", "_live")
+        return latest_per_key(changes, self.keys, ["_revision", LIVE]).where(LIVE).drop("_revision", LIVE)
 
     def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, marks: Marks | None = None) -> None:
         """Delete the keys of `deletes`, then store `upserts`, in one step."""
-        if len(self.changes.folders) >= MAX_CHANGE_FOLDERS:
-            self.changes.overwrite(self._stamped(self.read(), live=True))
-        changes = self._stamped(upserts, live=True)
+        changes = upserts.withColumn(LIVE, F.lit(True))
         if deletes is not None:
-            removals = self._stamped(deletes.select(*self.keys), live=False)
+            removals = deletes.select(*self.keys, F.lit(False).alias(LIVE))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.changes.append(changes, marks={**(marks or {}), KEYS_MARK: self.keys})
+        self.write_changes(changes, marks)
+
+    def write_changes(self, changes: DataFrame, marks: Marks | None = None) -> None:
+        """`apply` for upserts and deletes in one frame, whose `LIVE` column is false for the deletes."""
+        if len(self.changes.folders) >= MAX_CHANGE_FOLDERS:
+            self.changes.overwrite(self._stamped(self.read().withColumn(LIVE, F.lit(True))))
+        self.changes.append(self._stamped(changes), marks={**(marks or {}), KEYS_MARK: self.keys})
         self.register()
 
     def register(self) -> None:
@@ -57,15 +62,15 @@ class KeyedTable:
             return
         self.changes.spark.sql(f"""
             CREATE VIEW {self.view} AS
-            SELECT * EXCEPT (_revision, _live, _rank)
+            SELECT * EXCEPT (_revision, {LIVE}, _rank)
             FROM (
                 SELECT *, row_number() OVER (
-                    PARTITION BY {", ".join(self.keys)} ORDER BY _revision DESC, _live DESC
+                    PARTITION BY {", ".join(self.keys)} ORDER BY _revision DESC, {LIVE} DESC
                 ) AS _rank
                 FROM {self.changes.name}
             )
-            WHERE _rank = 1 AND _live
+            WHERE _rank = 1 AND {LIVE}
         """)
 
-    def _stamped(self, rows: DataFrame, live: bool) -> DataFrame:
-        return rows.withColumns({"_revision": F.lit(self.changes.version + 1), "_live": F.lit(live)})
+    def _stamped(self, changes: DataFrame) -> DataFrame:
+        return changes.withColumn("_revision", F.lit(self.changes.version + 1))

@@ -176,7 +176,7 @@ def register_parquet(spark: SparkSession, name: str, schema: StructType, locatio
             return
         spark.sql(f"DROP TABLE {name}")
     spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
         f"LOCATION {sql_text(location)}"
     )
 

@@ -8,8 +8,10 @@ to one task, whereas a batch job combines them before the shuffle.
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -45,6 +47,11 @@ class Batch:
         """What to save with a write so that `is_stored_in` recognizes it."""
         return {self.stream_id: self.number}
 
+    @cached_property
+    def time_span(self) -> tuple[datetime | None, datetime | None]:
+        """The least and the greatest `last_updated_at` of the rows."""
+        return tuple(self.rows.agg(F.min("last_updated_at"), F.max("last_updated_at")).first())
+
     def is_stored_in(self, table: Table | KeyedTable) -> bool:
         """Whether the table took this batch before the stream was stopped."""
         return table.marks.get(self.stream_id, -1) >= self.number
@@ -63,13 +70,11 @@ class Batch:
 
         `last_updated_at` must be among the keys. Only stored rows in the batch's range of it are compared.
         """
-        stored = table.read().where(self._time_range()) if table.exists else rows.limit(0)
-        self.append_to(table, one_per_new_key(rows, stored.select(*keys)))
-
-    def _time_range(self) -> Column:
         time = F.col("last_updated_at")
-        first, last = self.rows.agg(F.min(time), F.max(time)).first()
-        return time.isNull() | time.between(time_literal(first), time_literal(last))
+        stored = rows.limit(0)
+        if table.exists:
+            stored = table.read().where(time.isNull() | time.between(*map(time_literal, self.time_span)))
+        self.append_to(table, one_per_new_key(rows, stored.select(*keys)))
 
 
 def batch_writer(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None]) -> DataStreamWriter:

@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import period_number, time_literal
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import owned_updates, parse_times
-from ticketlake.sources.keyed import KeyedTable
+from ticketlake.sources.keyed import LIVE, KeyedTable
 from ticketlake.sources.landing import stream_files
 from ticketlake.streaming.batches import Batch, run_batches
 
@@ -30,17 +30,11 @@ def maintain_owner_sessions(lake: Lakehouse, source: str, idle: timedelta = time
         batch.append_unseen(log, batch.rows, batch.rows.columns)
         if batch.is_stored_in(sessions):
             return
-        arrived = log.read_newest()
-        spans = _spans(arrived, idle).withColumn("is_new", F.lit(True))
+        spans = _spans(log.read_newest(), idle)
+        stored = spans.limit(0)
         if sessions.exists:
-            reach = time_literal(arrived.agg(F.min("last_updated_at")).first()[0]) - F.lit(idle)
-            stored = sessions.read().where(F.col("session_end") >= reach)
-            spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
-        numbered = _with_session_number(spans, idle)
-        same_session = Window.partitionBy("owner_email", "session_no")
-        changed = numbered.withColumn("changed", F.bool_or("is_new").over(same_session)).where("changed")
-        united = _summed(changed, "session_no")
-        sessions.apply(united, deletes=changed.where(~F.col("is_new")), marks=batch.marks)
+            stored = sessions.read().where(F.col("session_end") >= time_literal(batch.time_span[0]) - F.lit(idle))
+        sessions.write_changes(_session_changes(spans, stored, idle), batch.marks)
 
     run_batches(owned_updates(parse_times(stream_files(lake.spark, source))), lake.checkpoint(*_TABLE), absorb)
     return open_sessions()
@@ -49,33 +43,35 @@ def maintain_owner_sessions(lake: Lakehouse, source: str, idle: timedelta = time
 def _spans(updates: DataFrame, idle: timedelta) -> DataFrame:
     """Sum up each owner's updates per period as long as `idle`, within which they must share a session.
 
-    Even a shared queue then has no more rows than the calendar has periods, which bounds the windows over an owner.
+    Even a shared queue then has no more rows than the calendar has periods, which bounds all later work on an owner.
     """
     time = F.col("last_updated_at")
-    points = updates.select(
-        "owner_email",
-        period_number(time, int(idle.total_seconds())).alias("period"),
-        time.alias("session_start"),
-        time.alias("session_end"),
-        F.lit(1).alias("updates"),
+    return (
+        updates.groupBy("owner_email", period_number(time, int(idle.total_seconds())).alias("period"))
+        .agg(F.min(time).alias("session_start"), F.max(time).alias("session_end"), F.count("*").alias("updates"))
+        .drop("period")
     )
-    return _summed(points, "period")
-
-
-def _with_session_number(spans: DataFrame, idle: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("owner_email").orderBy("session_start", "is_new")
-    busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("after_pause", F.col("session_start") > busy_until + F.lit(idle))
-    return marked.withColumn("session_no", F.count_if("after_pause").over(in_order))
 
 
-def _summed(spans: DataFrame, group: str) -> DataFrame:
+def _session_changes(spans: DataFrame, stored: DataFrame, idle: timedelta) -> DataFrame:
+    """The sessions that the new spans are part of, and a deletion for each stored session that these swallow."""
+    start, end, is_stored = F.col("session_start"), F.col("session_end"), F.col("is_stored")
     return (
-        spans.groupBy("owner_email", group)
+        spans.withColumn("is_stored", F.lit(False))
+        .unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .groupBy("owner_email", F.session_window(start, _as_gap(end - start + F.lit(idle))))
         .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
+            F.min(start).alias("session_start"),
+            F.max(end).alias("new_end"),
             F.sum("updates").alias("updates"),
+            F.bool_and(is_stored).alias("is_unchanged"),
+            F.collect_list(F.when(is_stored, end)).alias("old_ends"),
         )
-        .drop(group)
+        .where(~F.col("is_unchanged"))
+        .withColumn("session_end", F.explode(F.array_union("old_ends", F.array("new_end"))))
+        .select(*spans.columns, (end == F.col("new_end")).alias(LIVE))
     )
+
+
+def _as_gap(duration: Column) -> Column:
+    return F.make_interval(secs=duration.cast("decimal(18,6)"))
