@@ -8,8 +8,9 @@ from random import Random
 import pytest
 
 from tests.comparison import tuples
-from tests.rows import day, settings
+from tests.rows import day
 from ticketlake.operators import sequences
+from ticketlake.session import changed_settings
 
 SCHEMA = "id string, at timestamp_ntz, state string"
 
@@ -18,7 +19,7 @@ SCHEMA = "id string, at timestamp_ntz, state string"
 def route(request, spark, monkeypatch):
     if request.param == "too many hot keys to list":
         monkeypatch.setattr(sequences, "MAX_LISTED_KEYS", 1)
-    with settings(spark, {sequences.HOT_KEY_SETTING: "1000000" if request.param == "no hot key" else "25"}):
+    with changed_settings(spark, {sequences.HOT_KEY_SETTING: "1000000" if request.param == "no hot key" else "25"}):
         yield
 
 

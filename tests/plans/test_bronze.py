@@ -11,8 +11,9 @@ import pytest
 from tests.comparison import tuples
 from tests.rows import day, land, stopped_at, update
 from ticketlake.plans.bronze import run_bronze
+from ticketlake.plans.maintenance import archive_superseded
 from ticketlake.plans.quarantine import quarantine, release_mended
-from ticketlake.quality.bronze import preview
+from ticketlake.quality.bronze import audit_bronze, preview
 from ticketlake.sandbox import FIRST_RUN, SECOND_RUN, THIRD_RUN
 from ticketlake.schemas import BRONZE_SCHEMA
 
@@ -62,6 +63,14 @@ def test_a_run_without_files_creates_an_empty_table(lake):
     assert lake.spark.table(lake.bronze().name).count() == 0
 
 
+def test_the_audit_is_taken_afresh_once_rows_have_left_bronze(lake):
+    land(lake, update("a", "x", "n/a"), update("a", "x", day(1)), update(None, "x", day(1)), update(" ", "x", day(1)))
+    assert tuple(run_bronze(lake, FIRST_RUN)) == (4, 1, 1, 1)
+    archive_superseded(lake, SECOND_RUN)
+    land(lake, update("b", "x", day(2)))
+    assert run_bronze(lake, SECOND_RUN) == audit_bronze(lake.bronze().read()).first() == (3, 0, 0, 1)
+
+
 def test_the_preview_has_five_rows(lake):
     write_file(lake, "many.parquet", request_id=list("abcdefgh"))
     run_bronze(lake, FIRST_RUN)

@@ -4,8 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticketlake.lakehouse import Lakehouse
@@ -26,8 +28,8 @@ def update(request_id: str | None, status: str | None, time: datetime | str | No
 
 def frame(spark: SparkSession, schema: StructType, rows: list[dict], **defaults: object) -> DataFrame:
     """Rows of the schema from dictionaries of some of their values."""
-    values = [tuple((defaults | row).get(name) for name in schema.names) for row in rows]
-    return spark.createDataFrame(values, schema).coalesce(1)
+    table = pa.Table.from_pylist([defaults | row for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def landed(spark: SparkSession, *rows: dict) -> DataFrame:
@@ -65,19 +67,3 @@ def stopped_at(table_name: str, after_commit: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(Table, "commit", stopping_commit)
         yield
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change settings of the shared session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.rows import day, settings
+from tests.rows import day
 from ticketlake.analytics import queries as analytics
 from ticketlake.operators import summaries
 from ticketlake.operators.cleaning import latest_requests
@@ -16,6 +16,7 @@ from ticketlake.plans.export import changed_since
 from ticketlake.plans.silver import STATUS_HISTORY
 from ticketlake.quality import queries as quality
 from ticketlake.sandbox import FIRST_RUN
+from ticketlake.session import changed_settings
 from ticketlake.sources.datasets import read_dataset
 
 REPORTS = [
@@ -38,13 +39,13 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("query", REPORTS)
 def test_no_result_is_planned_with_all_pairs_a_forced_broadcast_or_python(spark, odd_dir, plan_of, query):
-    with settings(spark, NOTHING_IS_SMALL):
+    with changed_settings(spark, NOTHING_IS_SMALL):
         assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", plan_of(query(spark, odd_dir)))
 
 
 def test_a_merge_scans_bronze_once_and_thins_it_out_before_the_shuffle(spark, odd_dir, plan_of):
     latest = latest_requests(read_dataset(spark, odd_dir, "raw_requests"), FIRST_RUN)
-    with settings(spark, NOTHING_IS_SMALL):
+    with changed_settings(spark, NOTHING_IS_SMALL):
         merged = merge(read_dataset(spark, odd_dir, "requests_scd"), latest, STATUS_HISTORY, FIRST_RUN)
         merged.collect()
     plan = plan_of(merged)
@@ -72,7 +73,7 @@ def test_a_hot_key_is_split_even_when_it_is_joined_to_its_own_aggregate(spark, p
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": "32",
     }
-    with settings(spark, NOTHING_IS_SMALL | small_limits):
+    with changed_settings(spark, NOTHING_IS_SMALL | small_limits):
         joined = join_on(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum(number * F.col("count")))
         joined.collect()
     assert "skew=true" in plan_of(joined)

@@ -93,9 +93,11 @@ EXPORT_INCREMENTAL = f"""
 FROM request_tracking WHERE {PROD_WATERMARK} IS NULL OR {readable("last_updated_at")} > {PROD_WATERMARK}"""
 
 EXPORT_RESEND_MISSED = f"""
-FROM request_tracking t WHERE EXISTS (
-    FROM ({EXPORT_MISSED_UPDATES}) m
-    WHERE m.request_id = trim(t.request_id, ' ') AND m.last_updated_at = {readable("t.last_updated_at")})"""
+WITH missed AS MATERIALIZED (SELECT request_id AS id, last_updated_at AS updated FROM ({EXPORT_MISSED_UPDATES})),
+    source AS MATERIALIZED (
+        SELECT *, trim(request_id, ' ') AS id, {readable("last_updated_at")} AS updated FROM request_tracking
+    )
+SELECT * EXCLUDE (id, updated) FROM source JOIN missed USING (id, updated)"""
 
 BRONZE_INGEST = f"SELECT * EXCLUDE (export_date), {FIRST_CLOCK} AS _ingested_at, 'dev' AS _env FROM {PARSED_LANDED}"
 

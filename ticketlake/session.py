@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,8 +13,6 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 8
 
-_SETTINGS_LOCK = RLock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC with adaptive execution, which the jobs rely on to size shuffles and split skewed joins."""
@@ -30,17 +27,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside a `with` block, those of the settings that the session leaves unset. Threads take turns."""
-    with _SETTINGS_LOCK:
-        applied = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in applied:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in applied:
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
                 spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -5,11 +5,12 @@ in Spark's state store. Other state is kept in tables, because Spark's other sta
 to one task, whereas a batch job combines them before the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ticketlake.functions.times import time_literal
 from ticketlake.operators.latest import one_per_new_key
-from ticketlake.session import unless_configured
+from ticketlake.session import changed_settings
 from ticketlake.sources.compaction import compact
 from ticketlake.sources.keyed import KeyedTable
 from ticketlake.sources.storage import StoragePath
@@ -26,12 +27,16 @@ from ticketlake.sources.tables import Marks, Table
 BATCHES_PER_FOLDER = 32
 
 # State that grows with the requests must not live on the heap.
-STATE_ON_DISK = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# State that grows only with the calendar needs few partitions, however large the cluster is.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -87,11 +92,14 @@ def batch_writer(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], N
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
 
 
-def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run the streams side by side until they have taken all that was waiting. The next run resumes from there."""
+def drain(spark: SparkSession, *writers: DataStreamWriter, settings: Mapping[str, str] = LARGE_STATE) -> None:
+    """Run the streams side by side until they have taken all that was waiting. The next run resumes from there.
+
+    A stream copies the session's settings when it starts, so `settings` are in force only for that moment.
+    """
     with ExitStack() as running:
         queries = []
-        with unless_configured(spark, STATE_ON_DISK):
+        with _STARTING, changed_settings(spark, settings):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
                 running.callback(queries[-1].stop)

@@ -10,7 +10,7 @@ from ticketlake.operators.cleaning import clean_column, parse_times
 from ticketlake.schemas import DATED_LANDING_SCHEMA, FAILED
 from ticketlake.sources.landing import stream_files, with_export_date
 from ticketlake.sources.tables import Table
-from ticketlake.streaming.batches import Batch, batch_writer, drain
+from ticketlake.streaming.batches import SMALL_STATE, Batch, batch_writer, drain
 
 _COUNTS = ("gold", "hourly_updates")
 _SET_ASIDE = ("bronze", "set_aside_updates")
@@ -54,6 +54,7 @@ def count_hourly_updates(lake: Lakehouse, source: str, days_late: int = 3) -> Ta
         lake.spark,
         batch_writer(hourly_counts(landed.where(on_time)), lake.checkpoint(*_COUNTS), publish).outputMode("complete"),
         batch_writer(landed.where(~on_time), lake.checkpoint(*_SET_ASIDE), set_aside),
+        settings=SMALL_STATE,
     )
     return lake.table(*_COUNTS)
 
