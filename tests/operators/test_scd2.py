@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import tuples
 from tests.rows import day
 from ticketlake.operators.scd2 import END, IS_CURRENT, START, HistoryRule, change_set, close_missing, merge
-from ticketlake.plans.history import merge_into
+from ticketlake.plans.history import merge_into, merge_latest
 
 RULE = HistoryRule(key="id", tracked=("state",), start="at")
 INCOMING = "id string, state string, owner string, at timestamp_ntz"
@@ -65,6 +65,19 @@ def test_keys_that_are_gone_are_closed(cases):
     assert tuples(closed, "id", END) == Counter([("not offered", day(3))])
 
 
+def test_a_row_that_is_neither_current_nor_closed_is_kept(spark, cases):
+    undecided = spark.createDataFrame([("same state", "z", "kim", day(1), day(1), None, None)], HISTORY)
+    assert tuples(undecided) < tuples(merge(undecided, cases[1], RULE, day(3)))
+
+
+def test_of_several_rows_of_a_key_only_the_latest_is_merged(lake):
+    table = lake.table("silver", "states")
+    rows = [("a", "z", "kim", day(1)), ("a", "x", "lee", day(2)), ("a", "y", "kim", day(2))]
+    for _ in range(2):
+        merge_latest(table, lake.spark.createDataFrame(rows * 2, INCOMING), RULE, day(3))
+    assert tuples(table.read(), "state", IS_CURRENT) == Counter([("y", True)])
+
+
 def two_steps(history: list[dict], incoming: dict[str, dict], rule: HistoryRule, clock) -> None:
     """Close what differs, then add what no current version matches."""
 

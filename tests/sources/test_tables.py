@@ -62,6 +62,7 @@ def test_compaction_keeps_every_copy_in_fewer_files(lake, numbers):
     compact(numbers)
     assert ids(lake.spark.table(numbers.name)) == [0, 1, 2, 2, 3, 3, 4, 5]
     assert len(file_sizes(numbers, numbers.folders)) == 1
+    (numbers.path / "notes").make_folder()
     assert unused_folders(lake) == sorted(old_folders)
     version = numbers.version
     compact(numbers)

@@ -8,11 +8,14 @@ from ticketlake.lakehouse import LAYERS, Lakehouse
 from ticketlake.plans.queries_sql import SILVER_SCD2_MERGE
 from ticketlake.plans.reports import REPORTS
 from ticketlake.sandbox import empty_storage
+from ticketlake.session import changed_settings
 from ticketlake.sources.datasets import dataset_path, read_dataset
 
 
 def run(lake: Lakehouse, *command: str, clock: str = "2025-10-01T08:00+02:00") -> None:
-    main(["--root", lake.root, "--env", lake.env, "--catalog", lake.catalog, "--clock", clock, *command])
+    """Run a command, and give the shared session its own time zone back afterwards."""
+    with changed_settings(lake.spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["--root", lake.root, "--env", lake.env, "--catalog", lake.catalog, "--clock", clock, *command])
 
 
 def table_versions(lake: Lakehouse) -> dict[str, int]:

@@ -80,7 +80,7 @@ def merge(history: DataFrame, incoming: DataFrame, rule: HistoryRule, clock: dat
     return (
         close_changed(current, incoming, rule, clock)
         .unionByName(new_versions(current, incoming, rule))
-        .unionByName(history.where(~F.col(IS_CURRENT)))
+        .unionByName(_not_current(history))
     )
 
 
@@ -89,7 +89,7 @@ def close_missing(history: DataFrame, present: DataFrame, key: str, clock: datet
     found = present.select(key, F.lit(True).alias("_found")).distinct()
     compared = join_on(history.where(F.col(IS_CURRENT)), found, [key], "left")
     checked = _close(compared, F.col("_found").isNull(), time_literal(clock)).drop("_found")
-    return checked.unionByName(history.where(~F.col(IS_CURRENT)))
+    return checked.unionByName(_not_current(history))
 
 
 def change_set(history: DataFrame, incoming: DataFrame, rule: HistoryRule) -> DataFrame:
@@ -114,6 +114,10 @@ def change_set(history: DataFrame, incoming: DataFrame, rule: HistoryRule) -> Da
     )
 
 
+def _not_current(history: DataFrame) -> DataFrame:
+    return history.where(~F.col(IS_CURRENT).eqNullSafe(True))
+
+
 def _close(versions: DataFrame, closes: Column, end: Column) -> DataFrame:
     return versions.withColumns(
         {END: F.when(closes, end).otherwise(F.col(END)), IS_CURRENT: F.when(closes, False).otherwise(F.col(IS_CURRENT))}

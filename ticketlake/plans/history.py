@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.operators.latest import latest_per_key
 from ticketlake.operators.scd2 import IS_CURRENT, HistoryRule, merge, open_versions
 from ticketlake.sources.tables import Folder, Table
 
@@ -26,6 +27,11 @@ def read_current(table: Table) -> DataFrame:
     return table.read(_folders_with_current(table)).where(F.col(IS_CURRENT))
 
 
+def merge_latest(table: Table, rows: DataFrame, rule: HistoryRule, clock: datetime) -> None:
+    """Merge the latest of each key's rows: that with the greatest start, then tracked values, then other columns."""
+    merge_into(table, latest_per_key(rows, [rule.key], [rule.start, *rule.tracked]), rule, clock)
+
+
 def merge_into(table: Table, incoming: DataFrame, rule: HistoryRule, clock: datetime) -> None:
     """Merge at most one incoming row per key into a history table, creating the table on the first load."""
     if table.exists:

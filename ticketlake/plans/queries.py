@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.times import day_of, time_literal
 from ticketlake.operators.cleaning import distinct_updates, latest_updates
-from ticketlake.operators.latest import latest_per_key
 from ticketlake.operators.recorded import net_changes
 from ticketlake.operators.scd2 import END, IS_CURRENT, START, HistoryRule, change_set
 from ticketlake.plans import silver
@@ -17,7 +16,7 @@ from ticketlake.plans.bronze import run_bronze
 from ticketlake.plans.export import landing_table, resend, run_export, set_watermark
 from ticketlake.plans.gold import GOLD_TABLES, publish_cube, read_gold, run_gold
 from ticketlake.plans.gold_changes import rebuild_locations, update_locations
-from ticketlake.plans.history import merge_into
+from ticketlake.plans.history import merge_latest
 from ticketlake.plans.latest_state import update_latest_state
 from ticketlake.plans.maintenance import archive_superseded, compact_bronze, files_per_month
 from ticketlake.plans.medallion import run_medallion
@@ -200,8 +199,7 @@ def scd2_generic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_dataset(spark, data_dir, "events").dropna(subset=["user_id", "ts"])
     for load_no, (before, clock) in enumerate(EVENT_LOADS, start=1):
         seen = events.where(F.col("ts") < time_literal(before)) if before else events
-        latest = latest_per_key(seen, ["user_id"], ["ts", "event_type", "event_id"])
-        merge_into(table, latest.withColumn("load_no", F.lit(load_no)), EVENT_TYPE_RULE, clock)
+        merge_latest(table, seen.withColumn("load_no", F.lit(load_no)), EVENT_TYPE_RULE, clock)
     return table.read().select("user_id", "load_no", "event_type", "event_id", START, END, IS_CURRENT)
 
 

@@ -21,6 +21,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # A run builds many similar plans. These two save call-site capture and repeated compilation.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName("ticketlake").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -6,6 +6,7 @@ Until that file exists, readers see the earlier table. Nothing is ever rewritten
 """
 
 import os.path
+import re
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -150,10 +151,12 @@ class Table:
         used = {*used_elsewhere, *(folder.path for folder in self.folders)}
         partly_used = {path.rpartition("/")[0] for path in used}
         candidates = []
-        for write in (self.path / name for name in self.path.names()):
-            if int(write.name[1:].partition("-")[0]) <= self.version:
+        for name in self.path.names():
+            written_for = re.match(r"v(\d+)-", name)
+            if written_for and int(written_for[1]) <= self.version:
+                write = self.path / name
                 is_split = str(write) in partly_used
-                candidates += [f"{write}/{name}" for name in write.names()] if is_split else [str(write)]
+                candidates += [f"{write}/{part}" for part in write.names()] if is_split else [str(write)]
         return [path for path in candidates if path not in used]
 
     def _take(self, state: Mapping[str, Any]) -> None:
