@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import tuples
 from tests.rows import day, land, stopped_at, update
-from ticketlake.plans.gold import GOLD_TABLES, read_gold
+from ticketlake.plans.consistency import require_consistent
 from ticketlake.plans.medallion import run_medallion
 from ticketlake.plans.setup import describe_environment, set_up
 from ticketlake.sandbox import FIRST_RUN, SECOND_RUN, empty_storage
@@ -41,7 +41,8 @@ def test_a_stage_that_stops_holds_back_the_later_ones_until_the_job_is_run_again
         assert lake.silver().version == lake.table("gold", "owner_workload").version == 1
     with stopped_at("requests_by_location"):
         run_medallion(lake, SECOND_RUN)
+    with pytest.raises(RuntimeError, match="disagree: {'outdated_requests_by_location': 3}"):
+        require_consistent(lake)
     report = run_medallion(lake, SECOND_RUN)
     assert (report.bronze.total_records, report.silver.total_records, report.silver.current_records) == (3, 3, 2)
-    for name in GOLD_TABLES:
-        assert sum(row.total_requests for row in read_gold(lake, name).collect()) == 2
+    require_consistent(lake)

@@ -38,6 +38,7 @@ def loaded(spark, source) -> Lakehouse:
 
 def test_export_and_run_carry_the_source_through_to_gold(spark, odd_dir, loaded, capsys):
     assert loaded.bronze().read().count() == read_dataset(spark, odd_dir, "request_tracking").count()
+    run(loaded, "verify")
     run(loaded, "show", "gold", "requests_by_status", "--rows", "50")
     shown = capsys.readouterr().out
     assert "PENDING" in shown and "2025-10-01 06:00:00" in shown

@@ -14,6 +14,7 @@ from ticketlake.lakehouse import LAYERS, Lakehouse
 from ticketlake.operators.scd2 import HistoryRule
 from ticketlake.plans import export, gold, maintenance, silver
 from ticketlake.plans.bronze import run_bronze
+from ticketlake.plans.consistency import require_consistent
 from ticketlake.plans.gold_changes import update_locations
 from ticketlake.plans.latest_state import update_latest_state
 from ticketlake.plans.medallion import run_medallion
@@ -33,6 +34,8 @@ from ticketlake.streaming.updates import deduplicate_updates
 
 Job = Callable[[Lakehouse, Namespace], object]
 
+COLUMN_WIDTH = 60
+
 
 class Command(NamedTuple):
     """What a command is for, what it runs, and which of the `OPTIONS` it takes."""
@@ -58,14 +61,14 @@ def _rule(given: Namespace) -> HistoryRule:
 
 def _report(lake: Lakehouse, given: Namespace) -> None:
     snapshot = _source(lake, given.source) if given.source else None
-    publish_report(given.report, Inputs(lake, given.clock, given.days, snapshot)).read().show(given.rows)
+    publish_report(given.report, Inputs(lake, given.clock, given.days, snapshot)).read().show(given.rows, COLUMN_WIDTH)
 
 
 def _show(lake: Lakehouse, given: Namespace) -> None:
     if given.layer == "gold" and given.table in gold.GOLD_TABLES:
-        gold.read_gold(lake, given.table).show(given.rows)
+        gold.read_gold(lake, given.table).show(given.rows, COLUMN_WIDTH)
     else:
-        lake.spark.table(f"{lake.database(given.layer)}.{given.table}").show(given.rows)
+        lake.spark.table(f"{lake.database(given.layer)}.{given.table}").show(given.rows, COLUMN_WIDTH)
 
 
 STREAMS: dict[str, Job] = {
@@ -134,9 +137,10 @@ COMMANDS = {
     "gold": Command("replace the four summary tables", lambda lake, given: gold.run_gold(lake, given.clock)),
     "run": Command(
         "setup, bronze, silver and gold in order",
-        lambda lake, given: run_medallion(lake, given.clock, _rule(given), given.incremental),
-        (*_RULE_OPTIONS, "--incremental"),
+        lambda lake, given: run_medallion(lake, given.clock, _rule(given), given.incremental, given.screen),
+        (*_RULE_OPTIONS, "--incremental", "--screen"),
     ),
+    "verify": Command("fail unless bronze, silver and gold agree", lambda lake, _: require_consistent(lake)),
     "stream": Command(
         "let a stream take all waiting files", lambda lake, given: STREAMS[given.stream](lake, given), ("stream",)
     ),

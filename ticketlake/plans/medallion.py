@@ -22,15 +22,19 @@ class RunReport:
 
 
 def run_medallion(
-    lake: Lakehouse, clock: datetime, rule: HistoryRule = STATUS_HISTORY, incremental: bool = False
+    lake: Lakehouse,
+    clock: datetime,
+    rule: HistoryRule = STATUS_HISTORY,
+    incremental: bool = False,
+    screen: bool = False,
 ) -> RunReport:
     """Carry new landing files through to the gold tables.
 
     Stages share nothing but stored tables. A stage that fails stops the later ones, and running again resumes from
-    what is stored. `rule` and `incremental` are those of `run_silver`.
+    what is stored. `rule` and `incremental` go to `run_silver`, and `screen` to `run_bronze`.
     """
     set_up(lake)
-    bronze = run_bronze(lake, clock)
+    bronze = run_bronze(lake, clock, screen)
     silver = run_silver(lake, clock, rule, incremental)
     run_gold(lake, clock)
     return RunReport(bronze, silver)

@@ -13,6 +13,7 @@ from ticketlake.operators.recorded import net_changes
 from ticketlake.operators.scd2 import END, IS_CURRENT, START, HistoryRule, change_set
 from ticketlake.plans import silver
 from ticketlake.plans.bronze import run_bronze
+from ticketlake.plans.consistency import check_layers
 from ticketlake.plans.export import landing_table, resend, run_export, set_watermark
 from ticketlake.plans.gold import GOLD_TABLES, publish_cube, read_gold, run_gold
 from ticketlake.plans.gold_changes import rebuild_locations, update_locations
@@ -322,6 +323,13 @@ def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gold(lake, "owner_workload")
 
 
+def medallion_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where bronze, silver and freshly published gold tables disagree with each other."""
+    lake = sandbox(spark, bronze_from=data_dir, silver_from=data_dir)
+    run_gold(lake, FIRST_RUN)
+    return check_layers(lake)
+
+
 def source_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location table of a new prod environment, after a full export and the whole job."""
     lake = empty_storage(spark, "prod")

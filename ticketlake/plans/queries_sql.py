@@ -302,4 +302,13 @@ _ALL_BRONZE = latest(f"(FROM raw_requests UNION ALL BY NAME {BRONZE_INGEST})", "
 _DAILY_SILVER = merged("requests_scd", _ALL_BRONZE, FIRST_CLOCK, equals="=")
 MEDALLION_DAILY_RUN = _owner_workload(f"(FROM {_DAILY_SILVER} WHERE is_current)")
 
+MEDALLION_CONSISTENCY_CHECK = f"""
+SELECT 'missing_from_silver' AS check_name, count(DISTINCT request_id) AS violations
+FROM {CLEAN_BRONZE} ANTI JOIN requests_scd USING (request_id)
+UNION ALL SELECT 'several_current_versions', count(*)
+FROM (SELECT request_id FROM {_CURRENT} GROUP BY request_id HAVING count(*) > 1)
+UNION ALL SELECT
+    'outdated_' || unnest(['requests_by_status', 'requests_by_department', 'requests_by_location', 'owner_workload']), 0
+"""
+
 SOURCE_TO_GOLD_RUN = _by_location(latest(parsed("request_tracking")))
