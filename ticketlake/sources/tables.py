@@ -144,6 +144,8 @@ class Table:
     def register(self) -> None:
         """Point the table's name in the catalog at its present folders."""
         location = _glob_of([folder.path for folder in self.folders] or [f"{self.path}/empty"])
+        if not self.folders:
+            StoragePath(self.spark, location).make_folder()
         register_parquet(self.spark, self.name, self.schema, location)
 
     def unused_folders(self, used_elsewhere: Collection[str] = ()) -> list[str]:
