@@ -50,3 +50,37 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive values, by the position of the first."""
     count = max(len(hashes) - width + 1, 0)
     return combined_hash([hashes[shift : shift + count] for shift in range(width)])
+
+
+def sort_order(columns: list[np.ndarray]) -> np.ndarray:
+    """The stable order of rows by their columns, the first deciding first.
+
+    Values are not negative, and each fits in 63 bits together with a row number. As many columns as fit are sorted
+    in one go with the row number below them, which is several times faster than `np.lexsort`.
+    """
+    rows = np.arange(len(columns[0]))
+    row_bits = len(rows).bit_length()
+    digits, used = [], 63
+    for column in reversed(columns):
+        bits = int(column.max(initial=1)).bit_length()
+        if used + bits > 63:
+            digits.append(np.zeros(len(rows), np.int64))
+            used = row_bits
+        digits[-1] |= column.astype(np.int64, copy=False) << used
+        used += bits
+    order = np.sort(digits[0] | rows) & ((1 << row_bits) - 1)
+    for digit in digits[1:]:
+        order = order[np.sort(digit[order] | rows) & ((1 << row_bits) - 1)]
+    return order
+
+
+def distinct_rows(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows in the order of `sort_order`, and the place of every row among them."""
+    order = sort_order(columns)
+    ordered = [column[order] for column in columns]
+    starts = run_starts(*ordered)
+    is_start = np.zeros(len(order), np.int32)
+    is_start[starts[1:]] = 1
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(is_start, dtype=np.int32)
+    return [column[starts] for column in ordered], places

@@ -3,10 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.functions.times import utc_now
 from ticketlake.llm.chat import format_conversations, parsed_turns, text_under_mask
+from ticketlake.llm.decontamination import find_leaks, items_from_texts
 from ticketlake.llm.exact_dedup import deduplicate_files
+from ticketlake.llm.katz import score_documents, train_katz_model
 from ticketlake.llm.language import identify_languages, train_language_model
+from ticketlake.llm.near_dedup import Similarity, near_duplicate_components
+from ticketlake.llm.packing import pack_pieces
 from ticketlake.llm.personal_data import find_personal_data
+from ticketlake.llm.staging import stored
+from ticketlake.llm.substrings import remove_repeated_windows
+from ticketlake.llm.tokenizing import token_pieces
+from ticketlake.llm.warc import read_archives, write_archives
 from ticketlake.sources.datasets import dataset_path
 from ticketlake.sources.scratch import scratch_folder
 
@@ -24,6 +33,21 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a trigram model that has counted six sevenths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_katz_model(documents.where(~held_out(7)))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Format the conversations of a log, and digest the turns and the trained text that can be read back from each.
 
@@ -46,6 +70,42 @@ def conversation_digests(events: DataFrame) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document whether it leaks benchmark items, how many, and the strongest evidence."""
+    documents = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(documents, items_from_texts(read_table(spark, data_dir, "benchmark")))
+    evidence = ["bm25", "question_overlap", "answer_overlap"]
+    leaking = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max(F.struct(*evidence)).alias("best"))
+    report = documents.select("doc_id").join(leaking, "doc_id", "left").fillna(0, "n_items")
+    return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "best.*")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")), carried="ids_crc32")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and report what is read back, with each revisit resolved to its response."""
+    folder = f"{scratch_folder(spark)}/archives"
+    write_archives(read_table(spark, data_dir, "pages"), folder, utc_now())
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    source = F.coalesce("refers_to", "record_id").alias("source")
+    records = stored(read_archives(spark, folder).select("page_id", "record_type", source, size, "payload_digest"))
+    responses = records.where("record_type = 'response'").drop("record_type").withColumnRenamed("page_id", "original")
+    resolved = records.select("page_id", "record_type", "source").join(responses.distinct(), "source", "left")
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("original"))
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 50 words that an earlier one has too."""
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    left = remove_repeated_windows(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those that equal it apart from white space."""
     groups = deduplicate_files(spark, dataset_path(data_dir, "documents"), str(scratch_folder(spark)))
@@ -59,6 +119,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies: those that share 80% of their pairs of consecutive words."""
+    return near_duplicate_components(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data of every document: counts and a digest of the base kinds, and a list of all spans."""
 

@@ -11,6 +11,8 @@ from ticketlake.sources.storage import StoragePath, TemporaryPath
 
 MAX_BROADCAST_ROWS = 500_000
 
+_MAX_BUCKETS = 100_000
+
 # Rows may hold megabytes. Small row groups, whose size is checked often, bound the memory of writers and readers.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -42,6 +44,19 @@ def stored(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession) / "rows")
 
 
+def stored_in_buckets(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Like `stored`, but partitioned by the hash of a column, so that a join on it shuffles only the other side."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    writer = rows.write.format("parquet").options(**_PARQUET_OPTIONS).bucketBy(min(buckets, _MAX_BUCKETS), column)
+    with changed_settings(spark, _FREE_SHUFFLES):
+        writer.option("path", f"{folder}/rows").saveAsTable(folder.name)
+    # Only the catalog can declare buckets. The DataFrame remembers them, so the name can go at once.
+    table = spark.table(folder.name)
+    spark.sql(f"DROP TABLE {folder.name}")
+    return table
+
+
 class Workspace:
     """Tables on shared storage that are needed only inside a `with` block. They outlive any executor."""
 
