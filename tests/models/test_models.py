@@ -7,6 +7,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from tests.comparison import tuples
@@ -93,6 +94,34 @@ def test_routing_reads_the_whole_comment_and_proposes_only_departments_it_has_le
     assert found == Counter([("unrouted", None, "HR"), (None, "Legal", "IT")])
 
 
+def routed(spark, known: list[tuple[str, str | None]], comments: list[str | None]) -> list[str]:
+    """The departments proposed for the comments, after learning from pairs of department and comment."""
+    rows = [update("", None, None, request_created_at=day(1), department=to, latest_comment=text) for to, text in known]
+    rows += [update(str(n), None, None, request_created_at=day(9), latest_comment=text) for n, text in enumerate(comments)]
+    predictions = predict_departments(landed(spark, *rows), day(5)).predictions.collect()
+    return [row.predicted_department for row in sorted(predictions, key=lambda row: int(row.request_id))]
+
+
+def test_every_telling_term_counts_however_many_there_are(spark):
+    terms = ["".join(chr(ord("a") + int(digit)) for digit in str(number)) for number in range(20_000)]
+    known = [("HR", " ".join(terms[::2])), ("IT", " ".join(terms[1::2]))] * 4
+    assert routed(spark, known, terms) == ["HR", "IT"] * 10_000
+
+
+def test_a_request_without_inputs_goes_to_the_department_with_most_requests_not_most_words(spark):
+    wordy = " ".join("z" * length for length in range(1, 200))
+    assert routed(spark, [("HR", None)] * 90 + [("IT", wordy)] * 10, [None]) == ["HR"]
+
+
+@pytest.mark.parametrize("predict", [predict_failures, predict_durations])
+def test_a_fit_goes_on_until_its_loss_has_settled(spark, data_dir, monkeypatch, predict):
+    models, fit = [], Estimator.fit
+    monkeypatch.setattr(Estimator, "fit", lambda *arguments: models.append(fit(*arguments)) or models[-1])
+    predict(read_dataset(spark, data_dir, "raw_requests"), queries.OUTCOMES_HELD_OUT_FROM)
+    losses = models[0].summary.objectiveHistory
+    assert losses[-5] == pytest.approx(losses[-1], rel=1e-6)
+
+
 def test_the_forecast_beats_the_flat_mean(spark, data_dir):
     scored = forecast_intake(read_dataset(spark, data_dir, "request_tracking"), queries.INTAKE_HELD_OUT_FROM)
     error = sum(abs(row.actual_requests - row.forecast_requests) for row in scored.predictions.collect())

@@ -25,7 +25,9 @@ from ticketlake.sources.scratch import materialize
 
 ATTRIBUTES = ("order_type", "requested_by_name", "location", "department")
 HASHED_FEATURES = 2**16
-ITERATIONS = 15
+
+# A fit ends when its loss has converged, never after a number of steps.
+_UNTIL_CONVERGED = {"maxIter": 2**31 - 1, "tol": 1e-6}
 
 # The weight of the ridge penalty against the loss of one training request.
 FAILURE_PENALTY = 4.0
@@ -62,7 +64,7 @@ def predict_failures(bronze: DataFrame, train_before: datetime) -> Scored:
     training = earlier.select("features", label.alias("label")).where(F.col("label").isNotNull())
     requests, failure_rate = training.agg(F.count("*"), F.avg("label")).first()
     if requests and 0 < failure_rate < 1:
-        learner = LogisticRegression(maxIter=ITERATIONS, regParam=FAILURE_PENALTY / requests, standardization=False)
+        learner = LogisticRegression(regParam=FAILURE_PENALTY / requests, standardization=False, **_UNTIL_CONVERGED)
         later, probability = learner.fit(training).transform(later), vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit(failure_rate if requests else 0.5)
@@ -84,7 +86,7 @@ def predict_durations(bronze: DataFrame, train_before: datetime) -> Scored:
     requests, median = training.agg(F.count("*"), F.percentile_approx("label", 0.5)).first()
     if requests:
         learner = LinearRegression(
-            maxIter=ITERATIONS, regParam=DURATION_PENALTY / requests, standardization=False, solver="l-bfgs"
+            regParam=DURATION_PENALTY / requests, standardization=False, solver="l-bfgs", **_UNTIL_CONVERGED
         )
         later, hours = learner.fit(training).transform(later), F.greatest(F.expm1("prediction"), F.lit(0.0))
     else:

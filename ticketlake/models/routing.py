@@ -2,22 +2,21 @@
 
 import math
 from datetime import datetime
+from statistics import NormalDist
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import blank_to_null, words
 from ticketlake.functions.times import parse_time, time_literal
+from ticketlake.functions.totals import sum_of
 from ticketlake.models.scored import Scored, reported
 from ticketlake.operators.joins import join_on
 from ticketlake.sources.scratch import materialize
 
-# Bounds on the model's vocabulary. The lower one leaves a small desk something to go by.
-MIN_TERMS = 50
-MAX_TERMS = 2**14
 SMOOTHING = 0.3
+# How sure the test must be that a term tells departments apart.
+CONFIDENCE = 0.95
 
 
 def predict_departments(source: DataFrame, train_before: datetime) -> Scored:
@@ -40,27 +39,38 @@ def predict_departments(source: DataFrame, train_before: datetime) -> Scored:
 
 
 def _route(requests: DataFrame, training: DataFrame) -> DataFrame:
-    """Naive Bayes needs only how often each department uses each term, so it is fitted on those counts."""
-    sizes = materialize(training.groupBy("department").agg(F.count("*").alias("size")))
-    if sizes.isEmpty():
-        return requests.withColumn("predicted_department", F.lit(None).cast("string"))
-    terms = training.select("department", F.explode("terms").alias("term"))
-    uses = materialize(terms.groupBy("department", "term").count())
-    labels = StringIndexer(inputCol="department", outputCol="label").fit(sizes)
-    counter = CountVectorizerModel.from_vocabulary(_telling_terms(uses, sizes), "terms", "features")
-    examples = counter.transform(labels.transform(uses.withColumn("terms", F.array("term"))))
-    model = NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(examples)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_department", labels=labels.labels)
-    return names.transform(model.transform(counter.transform(requests)))
+    """Add up each department's prior and the weights of a request's terms. The vocabulary stays a table throughout."""
+    sizes = dict(sorted(training.groupBy("department").count().collect()))
+    if len(sizes) < 2:
+        return requests.withColumn("predicted_department", F.lit(next(iter(sizes), None)).cast("string"))
+    numbered = materialize(requests.withColumn("row", F.monotonically_increasing_id()))
+    weighted = join_on(numbered.select("row", F.explode("terms").alias("term")), _weights(training, sizes), ["term"])
+    sums = F.array(*(F.sum(F.col("weights")[place]) for place in range(len(sizes))))
+    scores = (
+        F.struct((math.log(size) + F.coalesce(F.col("sums")[place], F.lit(0))).alias("score"), F.lit(name).alias("name"))
+        for place, (name, size) in enumerate(sizes.items())
+    )
+    scored = numbered.join(weighted.groupBy("row").agg(sums.alias("sums")), "row", "left")
+    return scored.withColumn("predicted_department", F.array_max(F.array(*scores))["name"])
 
 
-def _telling_terms(uses: DataFrame, sizes: DataFrame) -> list[str]:
-    """The terms whose spread over the departments differs from that of all requests, by a G-test."""
-    departments, requests = sizes.agg(F.count("*"), F.sum("size")).first()
-    count = F.col("count")
-    evidence = 2 * (F.sum(count * F.log(count / F.col("size"))) - F.sum(count) * F.log(F.sum(count) / requests))
-    terms = join_on(uses, sizes, ["department"]).groupBy("term").agg(evidence.alias("evidence"))
-    strongest = terms.orderBy(F.desc("evidence"), "term").take(MAX_TERMS)
-    # Three standard deviations above what chance alone gives.
-    beyond_chance = departments + 3 * math.sqrt(2 * departments)
-    return [row.term for rank, row in enumerate(strongest) if rank < MIN_TERMS or row.evidence > beyond_chance]
+def _weights(training: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Every telling `term` with its `weights`: the log of its smoothed share of each department's telling terms."""
+    uses = training.select("department", F.explode("terms").alias("term")).groupBy("term")
+    counts = F.array(*(F.count_if(F.col("department") == name) for name in sizes))
+    telling = materialize(uses.agg(counts.alias("counts")).where(_tells_apart(F.col("counts"), list(sizes.values()))))
+    *totals, terms = telling.agg(*(sum_of(F.col("counts")[place]) for place in range(len(sizes))), F.count("*")).first()
+    smoothed_totals = F.lit([total + SMOOTHING * terms for total in totals])
+    weights = F.zip_with("counts", smoothed_totals, lambda count, total: F.log((count + SMOOTHING) / total))
+    return telling.select("term", weights.alias("weights"))
+
+
+def _tells_apart(counts: Column, sizes: list[int]) -> Column:
+    """Whether a term's spread over the departments differs from that of all requests, by a G-test."""
+    rate = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count) / sum(sizes)
+    parts = F.zip_with(counts, F.lit(sizes), lambda count, size: count * F.log(F.greatest(count, F.lit(1)) / size))
+    evidence = 2 * (F.aggregate(parts, F.lit(0.0), lambda total, part: total + part) - sum(sizes) * rate * F.log(rate))
+    # The Wilson-Hilferty approximation of a chi-squared quantile.
+    freedom = len(sizes) - 1
+    cube_root = NormalDist(1 - 2 / (9 * freedom), math.sqrt(2 / (9 * freedom))).inv_cdf(CONFIDENCE)
+    return evidence > freedom * cube_root**3
