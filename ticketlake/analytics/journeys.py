@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ticketlake.analytics.lifecycle import first_finished_at, stays
 from ticketlake.functions.times import hours_between
 from ticketlake.functions.totals import sum_of
-from ticketlake.operators.cleaning import timed_updates
-from ticketlake.schemas import ON_HOLD, PENDING, WORKFLOW_STATUSES
+from ticketlake.operators.joins import join_on
+from ticketlake.schemas import ON_HOLD, PENDING
+from ticketlake.sources.scratch import materialize
 
 
 def milestones(bronze: DataFrame) -> DataFrame:
@@ -32,25 +33,25 @@ def milestones(bronze: DataFrame) -> DataFrame:
 
 
 def status_paths(bronze: DataFrame) -> DataFrame:
-    """The `requests` that took each `path`, and their `mean_hours` from its first step to its last.
+    """Every step of every path, with the `requests` that took the path and their `mean_hours` from first step to last.
 
-    A path lists the workflow's statuses in the order in which a request first had them. Leaving out returns keeps it
-    short, however often a request goes back and forth, and lets a plain aggregation find it.
+    A path is all the statuses of a request in order, returns and unusual ones included, and `path_id` is the least id
+    that took it. Paths are compared by a hash to which each step adds on its own, so even a runaway request's steps
+    are never gathered.
     """
-    status = F.col("current_status")
-    first_visits = (
-        F.struct(F.min(F.when(status == name, F.col("last_updated_at"))).alias("time"), F.lit(name).alias("status"))
-        for name in WORKFLOW_STATUSES
-    )
-    steps = F.sort_array(F.filter(F.array(*first_visits), lambda visit: visit["time"].isNotNull()))
-    return (
-        timed_updates(bronze, "current_status")
-        .where(status.isin(*WORKFLOW_STATUSES))
-        .groupBy("request_id")
-        .agg(steps.alias("steps"))
-        .groupBy(F.array_join("steps.status", " > ").alias("path"))
+    time = F.col("last_updated_at")
+    steps = materialize(stays(bronze).select("request_id", F.col("run_no").alias("step_no"), "current_status", time))
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "step_no", "current_status")) for seed in range(2)]
+    paths = (
+        steps.groupBy("request_id")
         .agg(
-            F.count("*").alias("requests"),
-            F.avg(hours_between(F.array_min("steps.time"), F.array_max("steps.time"))).alias("mean_hours"),
+            F.array(*hashes).alias("path"),
+            F.count("*").alias("steps"),
+            hours_between(F.min(time), F.max(time)).alias("hours"),
         )
+        .groupBy("path", "steps")
+        .agg(F.min("request_id").alias("request_id"), F.count("*").alias("requests"), F.avg("hours").alias("mean_hours"))
+    )
+    return join_on(steps, paths, ["request_id"]).select(
+        F.col("request_id").alias("path_id"), "step_no", "current_status", "steps", "requests", "mean_hours"
     )

@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import day_of
-from ticketlake.operators.cleaning import owned_updates
+from ticketlake.operators.cleaning import timed_updates
 from ticketlake.operators.sequences import runs
-from ticketlake.schemas import CANCELLED, FINISHED
+from ticketlake.schemas import CLOSING
 
 
 def load_changes(bronze: DataFrame) -> DataFrame:
     """A `change` of 1 whenever an owner takes up a request, and of -1 when it is handed on, finished or cancelled.
 
-    Updates without a status are passed over. Of those at the same time, one that keeps the request open counts.
+    An update that closes a request counts whatever its owner. Others that name no owner, and all without a status,
+    are passed over. Of updates at the same time, one that keeps the request open counts.
     """
-    holder = F.when(~F.col("current_status").isin(*FINISHED, CANCELLED), F.col("owner_email"))
+    closes = F.col("current_status").isin(*CLOSING)
     updates = (
-        owned_updates(bronze, "current_status")
-        .where(F.col("current_status").isNotNull())
-        .select("request_id", "last_updated_at", holder.alias("holder"))
+        timed_updates(bronze, "owner_email", "current_status")
+        .where((F.col("request_id") != "") & closes.isNotNull() & (closes | (F.col("owner_email") != "")))
+        .select("request_id", "last_updated_at", F.when(~closes, F.col("owner_email")).alias("holder"))
     )
     sides = F.create_map(F.lit(1), F.col("holder"), F.lit(-1), F.col("previous_value"))
     return (

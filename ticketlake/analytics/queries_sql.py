@@ -1,7 +1,6 @@
 """What the exact reports return, stated in DuckDB SQL."""
 
 from ticketlake.operators.cleaning_sql import CLEAN_BRONZE, CURRENT_SILVER
-from ticketlake.schemas import WORKFLOW_STATUSES
 
 
 def _valid_at(instants: str) -> str:
@@ -95,15 +94,16 @@ SELECT request_id, min(last_updated_at) AS first_seen_at,
 FROM {_UPDATES} LEFT JOIN waits USING (request_id) GROUP BY request_id, moves, pending, held"""
 
 STATUS_PATH_VARIANTS = f"""
-WITH visits AS (
-    SELECT request_id, current_status, min(last_updated_at) AS since FROM {_UPDATES}
-    WHERE current_status IN {WORKFLOW_STATUSES} GROUP BY ALL
+WITH taken AS (
+    SELECT request_id, list(current_status ORDER BY last_updated_at, current_status) AS path,
+        epoch(max(last_updated_at) - min(last_updated_at)) / 3600 AS duration
+    FROM {_UPDATES} WHERE status_before IS DISTINCT FROM current_status GROUP BY request_id
 ), paths AS (
-    SELECT string_agg(current_status, ' > ' ORDER BY since, current_status) AS path,
-        epoch(max(since) - min(since)) / 3600 AS duration
-    FROM visits GROUP BY request_id
+    SELECT path, min(request_id) AS path_id, count(*) AS requests, avg(duration) AS mean_hours FROM taken GROUP BY path
 )
-SELECT path, count(*) AS requests, avg(duration) AS mean_hours FROM paths GROUP BY path"""
+SELECT path_id, generate_subscripts(path, 1) AS step_no, unnest(path) AS current_status, len(path) AS steps,
+    requests, mean_hours
+FROM paths"""
 
 RESOLUTION_TIMES = f"""
 SELECT department, completed_month, count(*) AS requests, avg(duration) AS mean_hours,
@@ -130,22 +130,22 @@ FROM timed GROUP BY department, completed_month"""
 REQUEST_SURVIVAL_CURVES = f"""
 WITH requests AS (
     SELECT min(nullif(department, '')) AS department, min(request_created_at)::DATE AS created_on,
-        (min(last_updated_at) FILTER (current_status IN ('COMPLETED', 'FAILED')))::DATE AS finished_on
+        (min(last_updated_at) FILTER (current_status IN ('COMPLETED', 'FAILED', 'CANCELLED')))::DATE AS closed_on
     FROM {CLEAN_BRONZE} GROUP BY request_id
 ), observed AS (
     SELECT *, greatest((SELECT min(_ingested_at)::DATE FROM raw_requests) - created_on, 0) AS first_age,
-        coalesce(finished_on, (SELECT max(_ingested_at)::DATE FROM raw_requests)) - created_on AS last_age
+        coalesce(closed_on, (SELECT max(_ingested_at)::DATE FROM raw_requests)) - created_on AS last_age
     FROM requests WHERE first_age <= last_age
 ), ages AS (
-    SELECT department, last_age::INT AS age_days, count(*) AS finished
-    FROM observed WHERE finished_on IS NOT NULL GROUP BY ALL
+    SELECT department, last_age::INT AS age_days, count(*) AS closed
+    FROM observed WHERE closed_on IS NOT NULL GROUP BY ALL
 ), risks AS (
     SELECT department, age_days, (
         SELECT count(*) FROM observed o
         WHERE (o.department IS NOT DISTINCT FROM ages.department) AND age_days BETWEEN first_age AND last_age
-    ) AS at_risk, finished FROM ages
+    ) AS at_risk, closed FROM ages
 )
-SELECT *, product(1 - finished / at_risk) OVER (PARTITION BY department ORDER BY age_days) AS open_share FROM risks"""
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY department ORDER BY age_days) AS open_share FROM risks"""
 
 REPEAT_REQUEST_RATES = f"""
 WITH requests AS (
@@ -156,7 +156,8 @@ WITH requests AS (
         FROM requests e
         WHERE e.requested_by_name = r.requested_by_name AND e.order_type = r.order_type
             AND e.current_status = 'COMPLETED' AND e.effective_start_date >= e.request_created_at
-            AND r.request_created_at::DATE - e.effective_start_date::DATE BETWEEN 1 AND 7
+            AND e.effective_start_date < r.request_created_at
+            AND r.request_created_at <= e.effective_start_date + INTERVAL 7 DAY
     ) AS repeats FROM requests r WHERE requested_by_name <> '' AND order_type <> ''
 )
 SELECT order_type, date_trunc('week', request_created_at)::DATE AS week_start, count(*) AS requests,
@@ -246,7 +247,8 @@ WITH holders AS (
         max(owner_email) FILTER (current_status NOT IN ('COMPLETED', 'FAILED', 'CANCELLED')) AS owner_email,
         lead(last_updated_at) OVER (PARTITION BY request_id ORDER BY last_updated_at) AS ended
     FROM {CLEAN_BRONZE} b
-    WHERE request_id <> '' AND b.owner_email <> '' AND last_updated_at IS NOT NULL AND current_status IS NOT NULL
+    WHERE request_id <> '' AND last_updated_at IS NOT NULL AND current_status IS NOT NULL
+        AND (b.owner_email <> '' OR current_status IN ('COMPLETED', 'FAILED', 'CANCELLED'))
     GROUP BY request_id, last_updated_at
 ), changes AS (
     SELECT owner_email, unnest([since, ended]) AS moment, unnest([1, -1]) AS change FROM holders

@@ -1,43 +1,39 @@
 """Requests that follow soon after a like one was completed, a sign that the first fix did not hold."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import blank_to_null
-from ticketlake.functions.times import day_of, week_of
-from ticketlake.functions.totals import sum_where
+from ticketlake.functions.times import week_of
 from ticketlake.operators.cleaning import current_requests
 from ticketlake.operators.scd2 import START
+from ticketlake.operators.sequences import as_of_join
 from ticketlake.schemas import COMPLETED
+from ticketlake.sources.scratch import materialize
 
 
-def repeat_rates(silver: DataFrame, days: int = 7) -> DataFrame:
+def repeat_rates(silver: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame:
     """Per order type and week, the requests raised and those among them that repeat an earlier one.
 
-    A request is a repeat if its requester had one of the same order type completed on one of the `days` dates before.
-    Requests are never paired: they are counted per date, so a window holds one row per calendar day at most.
+    A request is a repeat if its requester had one of the same order type completed before it was raised, by at most
+    `within`. Requests are never paired: each looks up only the last such completion.
     """
-    is_completed = (F.col("current_status") == COMPLETED) & (F.col(START) >= F.col("request_created_at"))
-    milestones = (
+    raised = F.col("request_created_at")
+    requests = materialize(
         current_requests(silver, "requested_by_name", "order_type", "request_created_at", "current_status", START)
-        .select(
-            blank_to_null("requested_by_name").alias("requester"),
-            blank_to_null("order_type").alias("order_type"),
-            day_of("request_created_at").alias("raised"),
-            F.when(is_completed, day_of(START)).alias("completed"),
-        )
-        .unpivot(["requester", "order_type"], ["raised", "completed"], "milestone", "day")
-        .dropna()
+        .withColumns({name: blank_to_null(name) for name in ("requested_by_name", "order_type")})
+        .dropna(subset=["requested_by_name", "order_type", "request_created_at"])
+        .withColumn("need", F.to_json(F.array("requested_by_name", "order_type")))
     )
-    days_before = Window.partitionBy("requester", "order_type").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    completed = requests.where((F.col("current_status") == COMPLETED) & (F.col(START) >= raised))
+    asking = requests.withColumn("moment", raised - F.lit(timedelta.resolution))
     return (
-        milestones.groupBy("requester", "order_type", "day")
-        .agg(*(F.count_if(F.col("milestone") == name).alias(name) for name in ("raised", "completed")))
-        .withColumn("follows_completion", F.sum("completed").over(days_before) > 0)
-        .where(F.col("raised") > 0)
-        .groupBy("order_type", week_of("day").alias("week_start"))
+        as_of_join(asking, completed.select("need", F.col(START).alias("moment")), "need", "moment")
+        .groupBy("order_type", week_of(raised).alias("week_start"))
         .agg(
-            F.sum("raised").alias("requests"),
-            sum_where(F.col("follows_completion"), "raised").alias("repeat_requests"),
+            F.count("*").alias("requests"),
+            F.count_if(raised - F.col("state.moment") <= F.lit(within)).alias("repeat_requests"),
         )
     )

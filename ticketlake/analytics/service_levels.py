@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.analytics.lifecycle import first_finished_at, stays
+from ticketlake.analytics.lifecycle import stays
 from ticketlake.functions.text import blank_to_null
 from ticketlake.functions.times import (
     HOUR_SECONDS,
@@ -19,7 +19,7 @@ from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates, timed_upd
 from ticketlake.operators.joins import join_on
 from ticketlake.operators.latest import first_per_key
 from ticketlake.operators.quantiles import exact_distribution
-from ticketlake.schemas import COMPLETED, ON_HOLD
+from ticketlake.schemas import CLOSING, COMPLETED, ON_HOLD
 
 _GROUP = ("department", "completed_month")
 
@@ -79,26 +79,28 @@ def target_attainment(bronze: DataFrame, target_hours: int = 40, opens: int = 8,
 
 
 def survival_curves(bronze: DataFrame) -> DataFrame:
-    """Per department and age in days at which requests finished, the `open_share` left after that day.
+    """Per department and age in days at which requests `closed`, the `open_share` left after that day.
 
     This is the Kaplan-Meier estimate. Averages of finished requests flatter a desk, since the slowest are missing from
     them. Here every request is `at_risk` for as long as bronze could see it: from its creation or the first ingest
-    date until it finished or the last ingest date. Each window holds one row per day of age.
+    date until it first completed, failed or was cancelled, or else until the last ingest date. Each window holds one
+    row per day of age.
     """
     ingest_span = bronze.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
     first_ingest, last_ingest = (day_of(time_literal(time)) for time in ingest_span)
-    created_on, finished_on = day_of(F.min("request_created_at")), day_of(first_finished_at())
+    created_on = day_of(F.min("request_created_at"))
+    closed_on = day_of(F.min(F.when(F.col("current_status").isin(*CLOSING), F.col("last_updated_at"))))
     observed = (
         clean_updates(bronze, "request_created_at", "department", *UPDATE_ORDER)
         .groupBy("request_id")
         .agg(
             F.min(blank_to_null("department")).alias("department"),
             F.greatest(F.datediff(first_ingest, created_on), F.lit(0)).alias("first_age"),
-            F.datediff(F.coalesce(finished_on, last_ingest), created_on).alias("last_age"),
-            finished_on.isNotNull().alias("has_finished"),
+            F.datediff(F.coalesce(closed_on, last_ingest), created_on).alias("last_age"),
+            closed_on.isNotNull().alias("has_closed"),
         )
         .where(F.col("first_age") <= F.col("last_age"))
-        .unpivot(["department", "has_finished"], ["first_age", "last_age"], "edge", "age_days")
+        .unpivot(["department", "has_closed"], ["first_age", "last_age"], "edge", "age_days")
     )
     leaves = F.col("edge") == "last_age"
     by_age = Window.partitionBy("department").orderBy("age_days")
@@ -107,10 +109,10 @@ def survival_curves(bronze: DataFrame) -> DataFrame:
         .agg(
             F.count_if(~leaves).alias("entered"),
             F.count_if(leaves).alias("left"),
-            F.count_if(leaves & F.col("has_finished")).alias("finished"),
+            F.count_if(leaves & F.col("has_closed")).alias("closed"),
         )
         .withColumn("at_risk", F.sum(F.col("entered") - F.col("left")).over(by_age) + F.col("left"))
-        .where(F.col("finished") > 0)
-        .withColumn("open_share", F.product(1 - F.col("finished") / F.col("at_risk")).over(by_age))
-        .select("department", "age_days", "at_risk", "finished", "open_share")
+        .where(F.col("closed") > 0)
+        .withColumn("open_share", F.product(1 - F.col("closed") / F.col("at_risk")).over(by_age))
+        .select("department", "age_days", "at_risk", "closed", "open_share")
     )

@@ -29,20 +29,26 @@ def history_before(silver: DataFrame, moment: datetime) -> DataFrame:
 def net_changes(silver: DataFrame, since: datetime, until: datetime) -> DataFrame:
     """One row per request that the runs from `since` until just before `until` changed, for systems that follow silver.
 
-    `change_type` is 'insert' if a version only became current, 'delete' if one only ceased to be, and otherwise
-    'update'. Versions that came and went within the period are left out, and unchanged ones are never shuffled.
+    `change_type` is 'insert' if the request had no current version before, 'delete' if it has none afterwards, and
+    otherwise 'update'. Of several current versions the newest gives the values. Versions that came and went within
+    the period are left out.
     """
     was_before, is_after = was_current(since), was_current(until)
-    version = F.struct("_cleaned_at", END, "current_status", "owner_email", "department")
+    version = F.struct("_cleaned_at", "current_status", "owner_email", "department")
     old, new = F.col("old"), F.col("new")
     return (
-        silver.where((was_before & ~is_after) | (is_after & ~was_before))
+        silver.where(was_before | is_after)
         .groupBy("request_id")
-        .agg(F.max(F.when(was_before, version)).alias("old"), F.max(F.when(is_after, version)).alias("new"))
+        .agg(
+            F.max(F.when(was_before, version)).alias("old"),
+            F.max(F.when(is_after, version)).alias("new"),
+            F.max(F.when(~was_before, F.col("_cleaned_at")).when(~is_after, F.col(END))).alias("changed_at"),
+        )
+        .where(F.col("changed_at").isNotNull())
         .select(
             "request_id",
             F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update").alias("change_type"),
-            F.greatest(new["_cleaned_at"], old[END]).alias("changed_at"),
+            "changed_at",
             old["current_status"].alias("previous_status"),
             "new.current_status",
             "new.owner_email",

@@ -237,14 +237,19 @@ SELECT * EXCLUDE (was_open) REPLACE (
 
 SILVER_CHANGE_FEED = f"""
 WITH earlier AS ({_current_before("2025-03-01")}), later AS ({_current_before("2025-04-01")}),
-    gone AS (SELECT DISTINCT ON (request_id) * FROM (FROM earlier EXCEPT FROM later) ORDER BY _cleaned_at DESC),
-    come AS (SELECT DISTINCT ON (request_id) * FROM (FROM later EXCEPT FROM earlier) ORDER BY _cleaned_at DESC)
+    changes AS (
+        SELECT request_id, max(moment) AS changed_at FROM (
+            SELECT request_id, effective_end_date AS moment FROM (FROM earlier EXCEPT FROM later)
+            UNION ALL SELECT request_id, _cleaned_at FROM (FROM later EXCEPT FROM earlier)
+        ) GROUP BY request_id
+    )
 SELECT request_id,
-    CASE WHEN gone._cleaned_at IS NULL THEN 'insert' WHEN come._cleaned_at IS NULL THEN 'delete' ELSE 'update' END
+    CASE WHEN old._cleaned_at IS NULL THEN 'insert' WHEN new._cleaned_at IS NULL THEN 'delete' ELSE 'update' END
         AS change_type,
-    greatest(come._cleaned_at, gone.effective_end_date) AS changed_at, gone.current_status AS previous_status,
-    come.current_status, come.owner_email, come.department
-FROM gone FULL JOIN come USING (request_id)"""
+    changed_at, old.current_status AS previous_status, new.current_status, new.owner_email, new.department
+FROM changes
+LEFT JOIN (SELECT DISTINCT ON (request_id) * FROM earlier ORDER BY _cleaned_at DESC) old USING (request_id)
+LEFT JOIN (SELECT DISTINCT ON (request_id) * FROM later ORDER BY _cleaned_at DESC) new USING (request_id)"""
 
 LATEST_STATE_UPSERT = f"""
 WITH stored AS (

@@ -26,7 +26,7 @@ COMPLETED = "COMPLETED"
 FAILED = "FAILED"
 CANCELLED = "CANCELLED"
 FINISHED = (COMPLETED, FAILED)
-WORKFLOW_STATUSES = (PENDING, "IN REVIEW", "APPROVED", "IN PROGRESS", ON_HOLD, COMPLETED, FAILED, CANCELLED)
+CLOSING = (*FINISHED, CANCELLED)
 
 TEXT = StringType()
 TIME = TimestampNTZType()
