@@ -14,6 +14,7 @@ from ticketlake.analytics.service_levels import survival_curves, target_attainme
 from ticketlake.operators.recorded import net_changes
 from ticketlake.quality.drift import weekly_drift
 from ticketlake.quality.spelling import spelling_variants
+from ticketlake.sources.datasets import SCHEMAS
 
 KIM, LEE = "kim@example.org", "lee@example.org"
 
@@ -68,17 +69,24 @@ def test_a_cancelled_request_is_no_longer_open(spark):
     assert tuples(survival_curves(rows)) == Counter([("IT", 1, 4, 1, 3 / 4), ("IT", 2, 2, 1, 3 / 8)])
 
 
-def test_the_target_clock_stops_at_night_at_weekends_and_on_hold(spark):
-    friday, monday = ({"request_created_at": time, "department": "IT"} for time in (day(1, 16), day(4, 8)))
+def test_the_target_clock_stops_at_night_at_weekends_on_holidays_and_on_hold(spark):
+    def request(name, status, time, created=day(4, 8), kind="Laptop", site="Rome"):
+        return update(name, status, time, request_created_at=created, orderType=kind, location=site)
+
     rows = bronze(
         spark,
-        update("over the weekend", "completed", day(4, 9), **friday),
-        update("held", "on hold", day(5, 17), **monday),
-        update("held", "approved", day(6, 9), **monday),
-        update("held", "completed", day(8, 10), **monday),
-        update("late", "completed", day(8, 9), **monday),
+        request("3 hours over the weekend", "completed", day(4, 9), day(1, 16), " Desk"),
+        request("40 hours and 2 on hold", "on hold", day(5, 17)),
+        request("40 hours and 2 on hold", "approved", day(6, 9)),
+        request("40 hours and 2 on hold", "completed", day(8, 10)),
+        request("41 hours", "completed", day(8, 9)),
+        request("30 hours around holidays", "completed", day(8, 9), site="Oslo"),
+        request("1 hour without a target", "completed", day(4, 9), kind="Other"),
     )
-    assert target_attainment(rows).first()[2:] == pytest.approx((3, 2, (3 + 40 + 41) / 3, 2 / 3))
+    targets = spark.createDataFrame([("Laptop", 40), ("Desk", 2), ("Other", None)], SCHEMAS["service_targets"])
+    days_off = [("Oslo", day(number).date(), None) for number in (6, 6, 8, 9)]
+    report = target_attainment(rows, targets, spark.createDataFrame(days_off, SCHEMAS["location_holidays"]))
+    assert report.first()[2:] == pytest.approx((5, 4, 2, (3 + 40 + 41 + 30 + 1) / 5, 2 / 5))
 
 
 def test_a_request_leaves_its_owner_even_if_its_closing_update_names_none(spark):

@@ -57,6 +57,11 @@ def write_odd_tables(folder: Path, rows: int = 600, seed: int = 1) -> str:
         "requests_scd": _unique_versions([_version(random) for _ in range(rows)]),
         "request_files": [{"file_name": name, "file_text": text} for name, text in FILES.items()][:rows],
         "events": _with_copies(random, [_event(random) for _ in range(rows // 5)]),
+        "service_targets": [
+            {"order_type": kind, "target_hours": hours}
+            for kind, hours in zip(filter(None, VALUES["orderType"]), [120, None, 4][:rows])
+        ],
+        "location_holidays": [_holiday(random) for _ in range(rows // 10)],
     }
     for name, content in tables.items():
         pq.write_table(pa.Table.from_pylist(content, to_arrow_schema(SCHEMAS[name])), dataset_path(str(folder), name))
@@ -124,6 +129,11 @@ def _version(random: Random) -> dict:
     }
 
 
+def _holiday(random: Random) -> dict:
+    day = _sometimes_null(random, _moment(random, 3, 7).date())
+    return {"location": random.choice(VALUES["location"]), "holiday_date": day}
+
+
 def _event(random: Random) -> dict:
     return {
         "event_id": random.randrange(50),

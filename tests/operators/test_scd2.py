@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import tuples
 from tests.rows import day
 from ticketlake.operators.scd2 import END, IS_CURRENT, START, HistoryRule, change_set, close_missing, merge
-from ticketlake.plans.history import merge_into, merge_latest
+from ticketlake.plans.history import merge_by_name, merge_latest
 
 RULE = HistoryRule(key="id", tracked=("state",), start="at")
 INCOMING = "id string, state string, owner string, at timestamp_ntz"
@@ -60,6 +60,16 @@ def test_a_version_ends_at_the_clock_or_when_its_successor_starts(cases, end_fro
     assert tuples(merged, START, END) == Counter([(day(1), end), (day(2), None)])
 
 
+def test_in_event_time_an_older_or_untimed_successor_still_adjoins(spark):
+    starts = {"older": (day(5), day(2)), "untimed": (day(5), None), "first timed": (None, day(2)), "none": (None, None)}
+    stored = spark.createDataFrame([(key, "x", "kim", at, at, None, True) for key, (at, _) in starts.items()], HISTORY)
+    offered = spark.createDataFrame([(key, "y", "kim", at) for key, (_, at) in starts.items()], INCOMING)
+    merged = merge(stored, offered, replace(RULE, end_from="event"), day(9))
+    handovers = Counter([("older", day(5)), ("untimed", day(5)), ("first timed", day(2)), ("none", day(9))])
+    assert tuples(merged.where("state = 'x'"), "id", END) == handovers
+    assert tuples(merged.where("state = 'y'"), "id", START) == handovers
+
+
 def test_keys_that_are_gone_are_closed(cases):
     closed = close_missing(*cases, "id", day(3)).where(f"NOT {IS_CURRENT}")
     assert tuples(closed, "id", END) == Counter([("not offered", day(3))])
@@ -78,6 +88,19 @@ def test_of_several_rows_of_a_key_only_the_latest_is_merged(lake):
     assert tuples(table.read(), "state", IS_CURRENT) == Counter([("y", True)])
 
 
+@pytest.mark.parametrize("layout", [None, "USING orc", f"USING parquet PARTITIONED BY (state, {IS_CURRENT})"])
+def test_any_catalog_table_is_merged_into_by_its_name(lake, layout):
+    spark, name = lake.spark, f"{lake.database('gold')}.made_elsewhere"
+    if layout:
+        spark.sql(f"CREATE TABLE {name} ({HISTORY.replace('owner string', 'note string')}) {layout}")
+    for number, state in enumerate(["x/1", None, "y", "y"], start=1):
+        rows = spark.createDataFrame([("a", state, "kim", day(number)), (None, "z", "kim", day(number))], INCOMING)
+        merge_by_name(name, rows, RULE, day(number, 6))
+    expected = [("a", "x/1", day(2, 6)), ("a", None, day(3, 6)), ("a", "y", None), (None, "z", None)]
+    assert tuples(spark.table(name), "id", "state", END) == Counter(expected)
+    assert ("note" if layout else "owner") in spark.table(name).columns and len(spark.table(name).columns) == 7
+
+
 def two_steps(history: list[dict], incoming: dict[str, dict], rule: HistoryRule, clock) -> None:
     """Close what differs, then add what no current version matches."""
 
@@ -105,7 +128,7 @@ def test_random_loads_leave_what_two_sequential_steps_would(lake, null_safe, tra
             for key in map(str, random.sample(range(60), 45))
         }
         rows = lake.spark.createDataFrame([tuple(row.values()) for row in incoming.values()], INCOMING)
-        merge_into(table, rows, rule, day(load, 6))
+        merge_latest(table, rows, rule, day(load, 6))
         two_steps(expected, incoming, rule, day(load, 6))
     assert tuples(table.read()) == Counter(tuple(version.values()) for version in expected)
 

@@ -6,10 +6,12 @@ from dataclasses import replace
 import pytest
 
 from tests.comparison import tuples
-from tests.rows import day, land, stopped_at, update
+from tests.rows import bronze, day, land, landed, silver, stopped_at, update
 from ticketlake.plans.consistency import require_consistent
+from ticketlake.plans.gold import run_gold
 from ticketlake.plans.medallion import run_medallion
 from ticketlake.plans.setup import describe_environment, set_up
+from ticketlake.plans.silver import close_deleted
 from ticketlake.sandbox import FIRST_RUN, SECOND_RUN, empty_storage
 
 
@@ -46,3 +48,40 @@ def test_a_stage_that_stops_holds_back_the_later_ones_until_the_job_is_run_again
     report = run_medallion(lake, SECOND_RUN)
     assert (report.bronze.total_records, report.silver.total_records, report.silver.current_records) == (3, 3, 2)
     require_consistent(lake)
+
+
+@pytest.mark.parametrize(("is_current", "fault"), [(True, "outdated_status"), (False, "no_current_version")])
+def test_a_merge_that_was_missed_or_left_half_done_is_found_until_it_is_made_up_for(lake, is_current, fault):
+    lake.bronze().append(bronze(lake.spark, update("a", "pending", day(1)), update("a", "failed", day(2))))
+    lake.silver().overwrite(silver(lake.spark, update("a", "PENDING", day(1), is_current=is_current)))
+    run_gold(lake, FIRST_RUN)
+    with pytest.raises(RuntimeError, match=f"disagree: {{'{fault}': 1}}"):
+        require_consistent(lake)
+    run_medallion(lake, SECOND_RUN)
+    require_consistent(lake)
+
+
+def test_a_request_that_was_closed_as_deleted_needs_no_current_version(lake):
+    land(lake, update("kept", "pending", day(1)), update("gone", "pending", day(1)))
+    run_medallion(lake, FIRST_RUN)
+    close_deleted(lake, landed(lake.spark, update("kept", "pending", day(1))), SECOND_RUN)
+    assert run_gold(lake, SECOND_RUN) == 1
+    require_consistent(lake)
+
+
+@pytest.mark.parametrize(("incremental", "cleaned", "latest"), [(False, 5, 2), (True, 1, 1)])
+def test_every_stage_reports_its_rows(lake, incremental, cleaned, latest):
+    first = [update("a", "new", day(1)), update(" a", "new", day(1)), update("a", "new", None), update("b", "new", None)]
+    land(lake, *first, *first, update(None, "new", day(1)))
+    run_medallion(lake, FIRST_RUN, incremental=incremental)
+    land(lake, update("a", "done", day(2)))
+    assert run_medallion(lake, SECOND_RUN, incremental=incremental).row_counts() == {
+        "bronze_rows": 10,
+        "null_last_updated_at": 4,
+        "cleaned_rows": cleaned,
+        "latest_rows": latest,
+        "silver_rows": 3,
+        "current_rows": 2,
+        "history_rows": 1,
+        "gold_input_rows": 2,
+    }

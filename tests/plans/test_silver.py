@@ -6,8 +6,8 @@ from dataclasses import replace
 import pytest
 
 from tests.comparison import tuples
-from tests.rows import bronze, day, landed, stopped_at, update
-from ticketlake.plans.history import read_current
+from tests.rows import NEW_ID, OLD_ID, bronze, day, folders_read, landed, stopped_at, update
+from ticketlake.plans.history import closed_folders, open_folders, read_current
 from ticketlake.plans.latest_state import update_latest_state
 from ticketlake.plans.maintenance import archive_superseded, compact_bronze, compact_layers
 from ticketlake.plans.silver import (
@@ -55,6 +55,22 @@ def test_closed_versions_are_left_alone_by_merges_and_combined_by_compaction(lak
     assert (len(lake.silver().folders), versions(lake)) == (2, before)
 
 
+def test_a_merge_rewrites_only_the_id_ranges_that_change_and_counts_closed_versions_once(lake):
+    ingest(lake, update(OLD_ID, "pending", day(1)), update(NEW_ID, "pending", day(1)))
+    run_silver(lake, FIRST_RUN)
+    quiet = open_folders(lake.silver(), ["ids0"])
+    ingest(lake, update(OLD_ID, "pending", day(2)), update(NEW_ID, "done", day(2)))
+    run_silver(lake, SECOND_RUN)
+    merged = lake.silver()
+    assert open_folders(merged, ["ids0"]) == quiet and len(merged.folders) == 3
+
+    written = merged.path.names()
+    with folders_read() as read:
+        assert run_silver(lake, THIRD_RUN).history_records == 1
+    assert (lake.silver().version, merged.path.names()) == (merged.version, written)
+    assert read.isdisjoint(closed_folders(merged))
+
+
 def test_closing_and_adding_become_visible_together(lake):
     ingest(lake, update("a", "pending", day(1)))
     run_silver(lake, FIRST_RUN)

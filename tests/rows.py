@@ -1,6 +1,6 @@
 """Building a few rows by hand. Names and addresses are made up for the tests."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -13,7 +13,10 @@ from pyspark.sql.types import StructType
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.schemas import BRONZE_SCHEMA, LANDING_SCHEMA, SILVER_SCHEMA
 from ticketlake.sources.landing import land_files
-from ticketlake.sources.tables import Table
+from ticketlake.sources.tables import Folder, Table
+
+# Ids that lie in different id ranges.
+OLD_ID, NEW_ID = "REQ0000000001", "REQ0007000001"
 
 
 def day(number: int, hour: int = 0, minute: int = 0) -> datetime:
@@ -67,3 +70,17 @@ def stopped_at(table_name: str, after_commit: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(Table, "commit", stopping_commit)
         yield
+
+
+@contextmanager
+def folders_read() -> Iterator[set[Folder]]:
+    """Gather the folders of all tables that are read within the block."""
+    found, read = set(), Table.read
+
+    def recording_read(table: Table, folders: Sequence[Folder] | None = None) -> DataFrame:
+        found.update(table.folders if folders is None else folders)
+        return read(table, folders)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "read", recording_read)
+        yield found

@@ -9,8 +9,8 @@ from tests.comparison import tuples
 from tests.rows import stopped_at
 from ticketlake.plans.maintenance import unused_folders
 from ticketlake.plans.setup import set_up
-from ticketlake.sources import keyed
 from ticketlake.sources.compaction import compact, file_sizes
+from ticketlake.sources.partitions import IDS_PER_RANGE, id_range, labels_of, replace_ranges
 from ticketlake.sources.tables import ConcurrentWriteError, Table
 
 
@@ -78,18 +78,15 @@ def test_a_compaction_that_stops_or_changes_rows_leaves_the_table_as_it_was(lake
     assert lake.table("gold", "numbers").folders == numbers.folders
 
 
-def test_the_newest_change_of_a_key_counts_also_after_folding(lake, monkeypatch):
-    def rows(*pairs):
-        return lake.spark.createDataFrame(list(pairs), "id int, word string")
+def test_only_the_given_id_ranges_are_replaced_even_by_nothing(lake):
+    def rows(*ids):
+        return lake.spark.createDataFrame([(name,) for name in ids], "request_id string")
 
-    monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
-    table = lake.keyed_table("gold", "words", ["id"])
-    table.apply(rows((1, "z"), (2, "z"), (3, "z"), (None, "z")))
-    table.apply(rows((1, "a")), deletes=rows((1, None), (2, None)))
-    table.apply(rows((None, "b")))
-    assert tuples(table.read()) == tuples(lake.spark.table(table.view)) == Counter([(1, "a"), (3, "z"), (None, "b")])
-    assert tuples(table.read(matching=rows((2, None), (3, None)).select("id"))) == Counter([(3, "z")])
-    assert len(table.changes.folders) == 2
+    table, second, third = lake.table("gold", "requests"), f"REQ{IDS_PER_RANGE:010d}", f"req{2 * IDS_PER_RANGE}\t"
+    everything = rows("REQ0000000001", "", None, second, third)
+    replace_ranges(table, everything, labels_of(everything, id_range()))
+    replace_ranges(table, rows("a"), labels_of(rows("a", third), id_range()))
+    assert tuples(lake.spark.table(table.name)) == Counter([("a",), (second,)])
 
 
 def test_a_managed_table_of_the_same_name_is_never_dropped(lake):
@@ -101,10 +98,6 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(lake):
 
 
 def test_setup_restores_a_lost_catalog(lake, numbers):
-    words = lake.keyed_table("gold", "words", ["id"])
-    words.apply(lake.spark.range(2))
-    lake.spark.sql(f"DROP VIEW {words.view}")
-    for name in (numbers.name, words.changes.name):
-        lake.spark.sql(f"DROP TABLE {name}")
+    lake.spark.sql(f"DROP TABLE {numbers.name}")
     set_up(lake)
-    assert (lake.spark.table(numbers.name).count(), lake.spark.table(words.view).count()) == (8, 2)
+    assert lake.spark.table(numbers.name).count() == 8

@@ -1,12 +1,15 @@
 """Late rows correct what the streams have stored, and a stop at any write changes nothing."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import tuples
-from tests.rows import bronze, day, land, landed, silver, stopped_at, update
+from tests.rows import NEW_ID, OLD_ID, bronze, day, folders_read, land, landed, silver, stopped_at, update
+from ticketlake.lakehouse import LAYERS
 from ticketlake.operators.cleaning import clean_updates, parse_times
 from ticketlake.operators.scd2 import END, START
 from ticketlake.sandbox import FIRST_RUN, SECOND_RUN
@@ -64,7 +67,8 @@ def test_silver_follows_the_latest_row_so_far(lake):
     land(lake, update("a", "pending", day(5)), update("b", "pending", day(5)))
     merge_into_silver(lake, lake.landing, lambda: FIRST_RUN)
     land(lake, update("a", "late and older", day(1)), update("b", None, day(6)))
-    stored = run_with_stops(lambda: merge_into_silver(lake, lake.landing, lambda: SECOND_RUN), "requests_scd")
+    tables = ("requests_scd", "newest_merged")
+    stored = run_with_stops(lambda: merge_into_silver(lake, lake.landing, lambda: SECOND_RUN), *tables)
     expected = [("a", "PENDING", day(5), None), ("b", "PENDING", day(5), SECOND_RUN), ("b", None, day(6), None)]
     assert tuples(stored, "request_id", "current_status", START, END) == Counter(expected)
 
@@ -85,7 +89,7 @@ def test_a_late_update_splits_moves_or_removes_versions(lake):
     land(lake, *(update(name, status, day(2 * n + 2)) for name in first for n, status in enumerate(first[name])))
     job()
     land(lake, update("split", "c", day(3)), update("moved", "b", day(5)), update("removed", "b", day(4)))
-    stored = run_with_stops(job, "status_log", "live_status_history_changes")
+    stored = run_with_stops(job, "status_log", "live_status_history")
     assert tuples(stored) == Counter(
         [
             ("split", 1, "A", day(2), day(3), False),
@@ -106,7 +110,7 @@ def test_a_request_moves_between_status_groups_and_an_emptied_group_vanishes(lak
     land(lake, update("a", "pending", day(5), department="IT"), update("b", "done", day(5), department="IT"))
     assert tuples(job().read()) == Counter([("PENDING", 1, 1), ("DONE", 1, 1)])
     land(lake, update("a", "done", day(6), department="HR"), update("b", "pending", day(1)))
-    counts = run_with_stops(job, "live_request_states_changes", "live_status_cells", "live_requests_by_status")
+    counts = run_with_stops(job, "live_request_states", "live_status_cells", "live_requests_by_status")
     assert tuples(counts) == Counter([("DONE", 2, 2)])
 
 
@@ -136,7 +140,7 @@ def test_a_late_update_unites_two_sessions_and_a_copy_counts_once(lake):
     deliver(day(1, 9), day(1, 10), day(1, 10, 31))
     assert job().read().count() == 3
     deliver(day(1, 9, 30), day(1, 10))
-    stored = run_with_stops(job, "owner_update_log", "owner_sessions_changes")
+    stored = run_with_stops(job, "owner_update_log", "owner_sessions")
     assert tuples(stored) == Counter([(OWNER, day(1, 9), day(1, 10), 3), (OWNER, day(1, 10, 31), day(1, 10, 31), 1)])
 
 
@@ -159,6 +163,52 @@ def test_a_timeout_is_raised_by_the_clock_alone_and_withdrawn_by_a_late_answer(l
     assert alert_on_timeouts(lake, lake.landing, day(4)).read().count() == 3
     land(lake, update("answered", "approved", day(4)), update("slow", "approved", day(5)))
     stored = run_with_stops(
-        lambda: alert_on_timeouts(lake, lake.landing, day(9)), "pending_log", "pending_timeouts_changes"
+        lambda: alert_on_timeouts(lake, lake.landing, day(9)), "pending_log", "pending_waits", "pending_timeouts"
     )
     assert tuples(stored) == Counter([("forgotten", day(1), day(4), None), ("slow", day(1), day(4), day(5))])
+
+
+def test_a_late_pending_row_finds_its_answer_in_an_earlier_month(lake):
+    january, march = datetime(2025, 1, 10), datetime(2025, 3, 10)
+    land(lake, update("a", "approved", march), update("a", "pending", day(1)), update("a", "approved", day(2)))
+    assert alert_on_timeouts(lake, lake.landing, day(9)).read().isEmpty()
+    land(lake, update("a", "pending", january))
+    alerts = alert_on_timeouts(lake, lake.landing, day(9)).read()
+    assert tuples(alerts, "pending_at", "answered_at") == Counter([(january, march)])
+
+
+def all_folders(lake) -> set:
+    return {folder for layer in LAYERS for table in lake.tables(layer) for folder in table.folders}
+
+
+@pytest.mark.parametrize(
+    "job", [merge_into_silver, maintain_status_history, maintain_status_counts, partial(alert_on_timeouts, clock=day(9))]
+)
+def test_a_small_batch_neither_reads_nor_rewrites_other_id_ranges(lake, job):
+    land(lake, update(OLD_ID, "pending", day(1)), update(NEW_ID, "pending", day(1)))
+    job(lake, lake.landing)
+    quiet = {folder for folder in all_folders(lake) if "ids0" in (folder.part or "")}
+    land(lake, update(NEW_ID, "completed", day(2)))
+    with folders_read() as read:
+        job(lake, lake.landing)
+    assert quiet and read and quiet.isdisjoint(read) and quiet < all_folders(lake)
+
+
+@pytest.mark.parametrize("job", [deduplicate_updates, maintain_owner_sessions])
+def test_one_old_row_in_a_batch_adds_only_its_own_date_to_what_is_read(lake, job):
+    def deliver(name, *months):
+        land(lake, *(update(name, "x", datetime(2025, month, 15, 12), owner_email=OWNER) for month in months))
+
+    deliver("a", 1, 2, 5, 8, 9)
+    job(lake, lake.landing)
+    deliver("b", 1, 9)
+    with folders_read() as read:
+        job(lake, lake.landing)
+    assert {folder.part[:10] for folder in read} == {"2025-01-15", "2025-09-15"}
+
+
+def test_sessions_are_united_across_midnight(lake):
+    for times in ([day(1, 23, 40)], [day(2, 0, 35)], [day(2, 0, 5)], [day(1, 23, 15)]):
+        land(lake, *(update("a", "x", time, owner_email=OWNER) for time in times))
+        sessions = maintain_owner_sessions(lake, lake.landing)
+    assert tuples(sessions.read()) == Counter([(OWNER, day(1, 23, 15), day(2, 0, 35), 4)])

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, tuples
+from tests.rows import bronze, day, land, silver, update
 from ticketlake.cli import STREAMS, main
 from ticketlake.lakehouse import LAYERS, Lakehouse
 from ticketlake.plans.queries_sql import SILVER_SCD2_MERGE
@@ -10,6 +11,7 @@ from ticketlake.plans.reports import REPORTS
 from ticketlake.sandbox import empty_storage
 from ticketlake.session import changed_settings
 from ticketlake.sources.datasets import dataset_path, read_dataset
+from ticketlake.streaming.queries_sql import STREAM_REOPEN_ALERTS
 
 
 def run(lake: Lakehouse, *command: str, clock: str = "2025-10-01T08:00+02:00") -> None:
@@ -18,6 +20,11 @@ def run(lake: Lakehouse, *command: str, clock: str = "2025-10-01T08:00+02:00") -
         main(["--root", lake.root, "--env", lake.env, "--catalog", lake.catalog, "--clock", clock, *command])
 
 
+def adopt(lake: Lakehouse, data_dir: str) -> None:
+    paths = [dataset_path(data_dir, name) for name in ("raw_requests", "requests_scd")]
+    run(lake, "adopt", "--raw-requests", paths[0], "--requests-scd", paths[1])
+
+
 def table_versions(lake: Lakehouse) -> dict[str, int]:
     return {table.name: table.version for layer in LAYERS for table in lake.tables(layer)}
 
@@ -45,8 +52,9 @@ def test_export_and_run_carry_the_source_through_to_gold(spark, odd_dir, loaded,
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_each_report_is_published_under_its_name(loaded, source, name):
-    run(loaded, "report", name, "--source", source, "--days", "60")
+def test_each_report_is_published_under_its_name(loaded, source, odd_dir, name):
+    targets, holidays = (dataset_path(odd_dir, table) for table in ("service_targets", "location_holidays"))
+    run(loaded, "report", name, "--source", source, "--targets", targets, "--holidays", holidays, "--days", "60")
     assert loaded.spark.catalog.tableExists(f"{loaded.database('gold')}.{name}")
 
 
@@ -54,7 +62,7 @@ def test_each_report_is_published_under_its_name(loaded, source, name):
     "command",
     [
         *(f"stream {name}" for name in STREAMS),
-        *("gold", "latest-state", "backfill", "event-history", "cube", "update-locations", "repair", "compact"),
+        *("gold", "latest-state", "backfill", "event-history", "cube", "star", "update-locations", "repair", "compact"),
         "silver --track current_status owner_email --end-from event",
         *("close-deleted {source}", "archive 2025-10-02", "rollback 2025-10-02"),
     ],
@@ -67,12 +75,51 @@ def test_each_job_writes_a_table(loaded, source, command):
 
 def test_existing_tables_are_adopted_once_and_carried_on(spark, odd_dir):
     lake = empty_storage(spark)
-    bronze, silver = (dataset_path(odd_dir, name) for name in ("raw_requests", "requests_scd"))
-    run(lake, "adopt", "--raw-requests", bronze, "--requests-scd", silver)
+    adopt(lake, odd_dir)
     run(lake, "silver", "--sql-nulls", clock="2030-01-01")
     assert_matches_sql(lake.silver().read(), odd_dir, SILVER_SCD2_MERGE)
     with pytest.raises(FileExistsError):
-        run(lake, "adopt", "--requests-scd", silver)
+        run(lake, "adopt", "--requests-scd", dataset_path(odd_dir, "requests_scd"))
+
+
+def test_reopenings_are_found_once_in_adopted_and_compacted_bronze_and_never_in_unfinished_writes(spark, odd_dir):
+    lake = empty_storage(spark)
+    adopt(lake, odd_dir)
+    run(lake, "stream", "reopen-alerts")
+    alerts = lake.table("gold", "reopen_alerts").read()
+    assert_matches_sql(alerts, odd_dir, STREAM_REOPEN_ALERTS)
+
+    lake.bronze().stage(bronze(spark, update(alerts.first().request_id, "never committed", day(1))))
+    lake.bronze().append(lake.bronze().read())
+    run(lake, "compact")
+    run(lake, "stream", "reopen-alerts")
+    assert_matches_sql(lake.table("gold", "reopen_alerts").read(), odd_dir, STREAM_REOPEN_ALERTS)
+
+
+@pytest.mark.parametrize("origin", ["adopt", "silver", "silver compact"])
+def test_the_silver_stream_never_rolls_back_a_table_that_it_did_not_write(spark, lake, tmp_path, origin):
+    if origin == "adopt":
+        silver(spark, update("a", "COMPLETED", day(9)), update("b", "PENDING", day(1))).write.parquet(f"{tmp_path}/old")
+        run(lake, "adopt", "--requests-scd", f"{tmp_path}/old")
+    else:
+        # Silver keeps the first of the two times, so only bronze knows the second.
+        for number in (2, 9):
+            lake.bronze().append(bronze(spark, update("a", "completed", day(number)), update("b", "pending", day(1))))
+            for command in origin.split():
+                run(lake, command)
+    land(lake, update("a", "pending", day(5)), update("b", "failed", day(5)))
+    run(lake, "stream", "silver")
+    versions = tuples(lake.silver().read(), "request_id", "current_status", "is_current")
+    assert sorted(versions.elements()) == [("a", "COMPLETED", True), ("b", "FAILED", True), ("b", "PENDING", False)]
+
+
+def test_rows_are_merged_into_a_table_by_its_name(spark, tmp_path):
+    lake = empty_storage(spark)
+    name = f"{lake.database('gold')}.site_teams"
+    for number, team in enumerate(("IT", "HR"), start=1):
+        bronze(spark, update(None, None, day(number), location="Oslo", department=team)).write.parquet(f"{tmp_path}/{team}")
+        run(lake, "merge", name, f"{tmp_path}/{team}", "--key", "location", "--track", "department")
+    assert sorted(tuples(spark.table(name), "department", "is_current").elements()) == [("HR", True), ("IT", False)]
 
 
 def test_a_dry_run_counts_without_writing(loaded, capsys):

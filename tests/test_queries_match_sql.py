@@ -25,6 +25,7 @@ STATED = [
 UNSTATED = {
     "bronze_ingest": ("_source_file",),
     "bronze_compaction": ("files_before", "files_after"),
+    "gold_star_schema": ("owner_key", "requester_key", "department_key", "location_key"),
     "stream_silver_merge": ("effective_start_date", "versions"),
     "stream_dedup_updates": (
         *("orderType", "requested_by_name", "request_created_at", "current_status", "latest_comment"),

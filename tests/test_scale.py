@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from tests.rows import day
 from ticketlake.analytics import queries as analytics
+from ticketlake.functions.times import time_literal
 from ticketlake.operators import summaries
-from ticketlake.operators.cleaning import latest_requests
+from ticketlake.operators.cleaning import silver_rows
 from ticketlake.operators.joins import join_on
-from ticketlake.operators.scd2 import merge
+from ticketlake.operators.latest import latest_by_sort_key
+from ticketlake.operators.scd2 import apply_changes, find_changes, open_versions
 from ticketlake.plans.export import changed_since
 from ticketlake.plans.silver import STATUS_HISTORY
 from ticketlake.quality import queries as quality
 from ticketlake.sandbox import FIRST_RUN
 from ticketlake.session import changed_settings
 from ticketlake.sources.datasets import read_dataset
+from ticketlake.sources.scratch import materialize
 
 REPORTS = [
     query
@@ -26,6 +29,11 @@ REPORTS = [
     if getattr(query, "__module__", None) == module.__name__
 ]
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 @pytest.fixture
@@ -43,14 +51,32 @@ def test_no_result_is_planned_with_all_pairs_a_forced_broadcast_or_python(spark,
         assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python", plan_of(query(spark, odd_dir)))
 
 
-def test_a_merge_scans_bronze_once_and_thins_it_out_before_the_shuffle(spark, odd_dir, plan_of):
-    latest = latest_requests(read_dataset(spark, odd_dir, "raw_requests"), FIRST_RUN)
+def test_a_merge_finds_its_changes_with_two_shuffles_and_applies_them_with_two(spark, odd_dir, plan_of):
+    bronze, history = (read_dataset(spark, odd_dir, name) for name in ("raw_requests", "requests_scd"))
+    latest = latest_by_sort_key(silver_rows(bronze, FIRST_RUN), "request_id")
     with changed_settings(spark, NOTHING_IS_SMALL):
-        merged = merge(read_dataset(spark, odd_dir, "requests_scd"), latest, STATUS_HISTORY, FIRST_RUN)
-        merged.collect()
-    plan = plan_of(merged)
-    assert len(re.findall(r"FileScan parquet \[request_id#\d+,orderType", plan)) == 1
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+        changes = find_changes(history.where("is_current"), latest, STATUS_HISTORY, FIRST_RUN)
+        finding, applying = plan_of(changes), plan_of(apply_changes(history, materialize(changes), STATUS_HISTORY))
+    assert (finding.count("Exchange"), applying.count("Exchange")) == (2, 2)
+    assert len(re.findall(r"FileScan parquet \[request_id#\d+,orderType", finding)) == 1
+    assert re.search(r"FileScan parquet \[request_id#\d+,current_status#\d+,is_current#\d+\]", finding)
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", finding)
+
+
+def test_a_merge_splits_an_id_with_very_many_current_versions(spark, plan_of):
+    number = F.col("id")
+    rows = spark.range(200_000, numPartitions=8).select(
+        F.when(number % 2 == 0, 0).otherwise(number).alias("request_id"),
+        F.lit("old").alias("current_status"),
+        time_literal(day(1)).alias("last_updated_at"),
+        F.xxhash64(number).alias("payload"),
+    )
+    history, incoming = open_versions(rows, STATUS_HISTORY), rows.limit(2).withColumn("current_status", F.lit("new"))
+    changes = materialize(find_changes(history, incoming, STATUS_HISTORY, FIRST_RUN))
+    with changed_settings(spark, NOTHING_IS_SMALL | SMALL_SKEW_LIMITS):
+        merged = apply_changes(history, changes, STATUS_HISTORY).agg(F.count_if("is_current"), F.max("payload"))
+        assert merged.collect()[0][0] == 100_001
+    assert "skew=true" in plan_of(merged)
 
 
 def test_gold_reads_only_current_rows_and_its_own_columns(spark, odd_dir, plan_of):
@@ -68,12 +94,7 @@ def test_the_watermark_reaches_the_scan_of_the_source(spark, odd_dir, plan_of):
 def test_a_hot_key_is_split_even_when_it_is_joined_to_its_own_aggregate(spark, plan_of):
     number = F.col("id")
     rows = spark.range(200_000, numPartitions=8).withColumn("key", F.when(number % 2 == 0, 0).otherwise(number))
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with changed_settings(spark, NOTHING_IS_SMALL | small_limits):
+    with changed_settings(spark, NOTHING_IS_SMALL | SMALL_SKEW_LIMITS):
         joined = join_on(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum(number * F.col("count")))
         joined.collect()
     assert "skew=true" in plan_of(joined)

@@ -71,8 +71,9 @@ def resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests completed within 40 working hours, time on hold excluded, per department and month."""
-    return service_levels.target_attainment(read_dataset(spark, data_dir, "raw_requests"))
+    """The requests completed within the working hours agreed for their order type, per department and month."""
+    tables = (read_dataset(spark, data_dir, name) for name in ("raw_requests", "service_targets", "location_holidays"))
+    return service_levels.target_attainment(*tables)
 
 
 def request_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:

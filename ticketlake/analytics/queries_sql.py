@@ -1,6 +1,6 @@
 """What the exact reports return, stated in DuckDB SQL."""
 
-from ticketlake.operators.cleaning_sql import CLEAN_BRONZE, CURRENT_SILVER
+from ticketlake.operators.cleaning_sql import CLEAN_BRONZE, CURRENT_SILVER, descending
 
 
 def _valid_at(instants: str) -> str:
@@ -13,7 +13,7 @@ def _valid_at(instants: str) -> str:
 def _working_seconds(start: str, end: str) -> str:
     return f"""list_sum([
         greatest(0, date_diff('second', greatest({start}, d + INTERVAL 8 HOUR), least({end}, d + INTERVAL 18 HOUR)))
-            * (isodow(d) <= 5)::INT
+            * (isodow(d) <= 5 AND NOT list_contains(days_off, d::DATE))::INT
         FOR d IN generate_series(date_trunc('day', {start}), {end}, INTERVAL 1 DAY)])"""
 
 
@@ -38,10 +38,12 @@ _HANDOFFS = f"""(
 
 _COMPLETIONS = f"""(
     SELECT request_id, department, request_created_at AS created_at, last_updated_at AS completed_at,
-        date_trunc('month', last_updated_at)::DATE AS completed_month
-    FROM {CLEAN_BRONZE} WHERE current_status = 'COMPLETED' AND last_updated_at >= request_created_at
-    QUALIFY row_number() OVER (
-        PARTITION BY request_id ORDER BY last_updated_at, request_created_at DESC, department DESC NULLS LAST) = 1)"""
+        date_trunc('month', last_updated_at)::DATE AS completed_month, trim(order_type, ' ') AS kind,
+        ARRAY(SELECT holiday_date FROM location_holidays h WHERE h.location = b.location AND holiday_date IS NOT NULL)
+            AS days_off
+    FROM {CLEAN_BRONZE} b WHERE current_status = 'COMPLETED' AND last_updated_at >= request_created_at
+    QUALIFY row_number() OVER (PARTITION BY request_id
+        ORDER BY last_updated_at, {descending("request_created_at", "department", "order_type", "location")}) = 1)"""
 
 _MENTIONS = f"""(
     SELECT request_id AS here, last_updated_at,
@@ -121,9 +123,10 @@ WITH holds AS (
     FROM holds JOIN {_COMPLETIONS} USING (request_id) GROUP BY request_id
 ), timed AS (
     SELECT *, {_working_seconds("created_at", "completed_at")} - coalesce(held, 0) AS worked
-    FROM {_COMPLETIONS} LEFT JOIN held USING (request_id)
+    FROM {_COMPLETIONS} LEFT JOIN held USING (request_id) LEFT JOIN service_targets ON order_type = kind
 )
-SELECT department, completed_month, count(*) AS requests, count(*) FILTER (worked <= 40 * 3600) AS within_target,
+SELECT department, completed_month, count(*) AS requests, count(target_hours) AS with_target,
+    count(*) FILTER (worked <= target_hours * 3600) AS within_target,
     avg(worked) / 3600 AS mean_working_hours, avg(coalesce(held, 0)) / 3600 AS mean_hold_hours
 FROM timed GROUP BY department, completed_month"""
 

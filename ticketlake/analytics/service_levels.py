@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.analytics.lifecycle import stays
@@ -24,18 +24,18 @@ from ticketlake.schemas import CLOSING, COMPLETED, ON_HOLD
 _GROUP = ("department", "completed_month")
 
 
-def first_completions(bronze: DataFrame) -> DataFrame:
-    """Each request's `department`, `created_at`, `completed_at` and `completed_month` as of its first completion.
+def first_completions(bronze: DataFrame, *attributes: str) -> DataFrame:
+    """Each request's `department`, other attributes, `created_at` and `completed_at` as of its first completion.
 
-    A completion that is dated before the creation does not count.
+    `completed_month` is added. A completion that is dated before the creation does not count.
     """
-    updated, created = F.col("last_updated_at"), F.col("request_created_at")
-    completions = timed_updates(bronze, "request_created_at", "department", "current_status").where(
+    updated, created, kept = F.col("last_updated_at"), F.col("request_created_at"), ["department", *attributes]
+    completions = timed_updates(bronze, "request_created_at", *kept, "current_status").where(
         (F.col("current_status") == COMPLETED) & (updated >= created)
     )
-    return first_per_key(completions, ["request_id"], [updated, created.desc(), F.desc("department")]).select(
+    return first_per_key(completions, ["request_id"], [updated, created.desc(), *map(F.desc, kept)]).select(
         "request_id",
-        "department",
+        *kept,
         created.alias("created_at"),
         updated.alias("completed_at"),
         month_of(updated).alias("completed_month"),
@@ -50,29 +50,47 @@ def resolution_hours(bronze: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed({"count": "requests", "mean": "mean_hours"})
 
 
-def target_attainment(bronze: DataFrame, target_hours: int = 40, opens: int = 8, closes: int = 18) -> DataFrame:
-    """Per department and month, the requests that were first completed within a target of working hours.
+def target_attainment(
+    bronze: DataFrame, targets: DataFrame, holidays: DataFrame, opens: int = 8, closes: int = 18
+) -> DataFrame:
+    """Per department and month of first completion, the requests that have a target and those that met it.
 
-    The clock runs from Monday to Friday between the hours `opens` and `closes`, and stops while a request is on hold.
+    `targets` gives the working `target_hours` of each `order_type`. The clock runs from Monday to Friday between the
+    hours `opens` and `closes`. It stops while a request is on hold and on every `holiday_date` of its `location`.
     """
-    completions = first_completions(bronze)
+
+    def working_seconds(start: Column, end: Column) -> Column:
+        def less_holiday(seconds: Column, day: Column) -> Column:
+            since = F.greatest(start, day.cast("timestamp_ntz"))
+            until = F.least(end, F.date_add(day, 1).cast("timestamp_ntz"))
+            return seconds - working_seconds_between(since, until, opens, closes)
+
+        weekday_seconds = working_seconds_between(start, end, opens, closes)
+        days_off = F.filter("days_off", lambda day: day.between(day_of(start), day_of(end)))
+        return F.coalesce(F.aggregate(days_off, weekday_seconds, less_holiday), weekday_seconds)
+
+    calendars = holidays.groupBy("location").agg(F.collect_set("holiday_date").alias("days_off"))
+    completions = first_completions(bronze, "order_type", "location").withColumn("order_type", F.trim("order_type"))
+    completions = join_on(completions, calendars.dropna(), ["location"], "left")
     holds = stays(bronze).where(F.col("current_status") == ON_HOLD)
     since, until = F.greatest("last_updated_at", "created_at"), F.least("next.last_updated_at", "completed_at")
     held = (
         join_on(holds, completions, ["request_id"])
         .where(since < until)
         .groupBy("request_id")
-        .agg(F.sum(working_seconds_between(since, until, opens, closes)).alias("held"))
+        .agg(F.sum(working_seconds(since, until)).alias("held"))
     )
-    worked = working_seconds_between("created_at", "completed_at", opens, closes) - F.col("held")
     return (
-        completions.join(held, "request_id", "left")
+        join_on(completions, targets.select("order_type", "target_hours").dropna(), ["order_type"], "left")
+        .join(held, "request_id", "left")
         .fillna(0, ["held"])
+        .withColumn("worked", working_seconds(F.col("created_at"), F.col("completed_at")) - F.col("held"))
         .groupBy(*_GROUP)
         .agg(
             F.count("*").alias("requests"),
-            F.count_if(worked <= target_hours * HOUR_SECONDS).alias("within_target"),
-            (F.avg(worked) / HOUR_SECONDS).alias("mean_working_hours"),
+            F.count("target_hours").alias("with_target"),
+            F.count_if(F.col("worked") <= F.col("target_hours") * HOUR_SECONDS).alias("within_target"),
+            (F.avg("worked") / HOUR_SECONDS).alias("mean_working_hours"),
             (F.avg("held") / HOUR_SECONDS).alias("mean_hold_hours"),
         )
     )

@@ -16,15 +16,17 @@ from ticketlake.plans import export, gold, maintenance, silver
 from ticketlake.plans.bronze import run_bronze
 from ticketlake.plans.consistency import require_consistent
 from ticketlake.plans.gold_changes import update_locations
+from ticketlake.plans.history import merge_by_name
 from ticketlake.plans.latest_state import update_latest_state
 from ticketlake.plans.medallion import run_medallion
 from ticketlake.plans.quarantine import release_mended
-from ticketlake.plans.reports import REPORTS, Inputs, publish_report
+from ticketlake.plans.reports import OUTSIDE_TABLES, REPORTS, Inputs, publish_report
 from ticketlake.plans.setup import adopt_tables, describe_environment, set_up
+from ticketlake.plans.star import publish_star
 from ticketlake.plans.text_intake import land_text_files
 from ticketlake.session import build_session
 from ticketlake.sources.text_files import read_text_files
-from ticketlake.streaming.alerts import alert_on_reopenings, alert_on_timeouts
+from ticketlake.streaming.alerts import alert_on_new_bronze, alert_on_timeouts
 from ticketlake.streaming.history import maintain_status_history
 from ticketlake.streaming.hourly import count_hourly_updates
 from ticketlake.streaming.sessions import maintain_owner_sessions
@@ -59,9 +61,14 @@ def _rule(given: Namespace) -> HistoryRule:
     return replace(silver.STATUS_HISTORY, **choices)
 
 
+def _merge(lake: Lakehouse, given: Namespace) -> None:
+    rule = replace(_rule(given), key=given.key, start=given.start)
+    merge_by_name(given.history, _source(lake, given.incoming), rule, given.clock)
+
+
 def _report(lake: Lakehouse, given: Namespace) -> None:
-    snapshot = _source(lake, given.source) if given.source else None
-    publish_report(given.report, Inputs(lake, given.clock, given.days, snapshot)).read().show(given.rows, COLUMN_WIDTH)
+    outside = {name: _source(lake, path) for name in OUTSIDE_TABLES if (path := getattr(given, name))}
+    publish_report(given.report, Inputs(lake, given.clock, given.days, outside)).read().show(given.rows, COLUMN_WIDTH)
 
 
 def _show(lake: Lakehouse, given: Namespace) -> None:
@@ -78,7 +85,7 @@ STREAMS: dict[str, Job] = {
     "status-counts": lambda lake, _: maintain_status_counts(lake, lake.landing),
     "hourly-updates": lambda lake, _: count_hourly_updates(lake, lake.landing),
     "owner-sessions": lambda lake, _: maintain_owner_sessions(lake, lake.landing),
-    "reopen-alerts": lambda lake, _: alert_on_reopenings(lake, str(lake.bronze().path)),
+    "reopen-alerts": lambda lake, _: alert_on_new_bronze(lake),
     "pending-timeouts": lambda lake, given: alert_on_timeouts(lake, lake.landing, given.clock),
 }
 
@@ -91,6 +98,10 @@ OPTIONS = {
     "report": {"choices": REPORTS, "metavar": "REPORT", "help": ", ".join(REPORTS)},
     "layer": {"choices": LAYERS},
     "table": {"help": "the table's name within its layer"},
+    "history": {"help": "the schema-qualified name of a history table in the catalog"},
+    "incoming": {"help": "the rows to merge, as a path of Parquet files or a table name"},
+    "--key": {"default": silver.STATUS_HISTORY.key, "help": "the column that identifies an entity"},
+    "--start": {"default": silver.STATUS_HISTORY.start, "help": "the column with the time from which a row holds"},
     "--raw-requests": {"metavar": "PATH", "help": "the files of an existing bronze table"},
     "--requests-scd": {"metavar": "PATH", "help": "the files of an existing silver table"},
     "--screen": {"action": "store_true", "help": "quarantine the rows that break a rule"},
@@ -98,7 +109,7 @@ OPTIONS = {
     "--sql-nulls": {"action": "store_true", "help": "let a null close and match nothing, as in a SQL MERGE"},
     "--end-from": {"choices": ("clock", "event"), "default": "clock", "help": "when a replaced version ends"},
     "--incremental": {"action": "store_true", "help": "merge only the bronze files that are new"},
-    "--source": {"help": "the source store, for the reports that read it"},
+    **{f"--{name}": {"help": f"{content}, for the reports that read it"} for name, content in OUTSIDE_TABLES.items()},
     "--days": {"type": int, "default": Inputs.days, "help": "length of trends, forecasts and held-out periods"},
     "--rows": {"type": int, "default": 5, "help": "how many rows to print"},
 }
@@ -129,6 +140,11 @@ COMMANDS = {
         lambda lake, given: silver.run_silver(lake, given.clock, _rule(given), given.incremental),
         (*_RULE_OPTIONS, "--incremental"),
     ),
+    "merge": Command(
+        "merge rows into any history table of the catalog",
+        _merge,
+        ("history", "incoming", "--key", "--start", *_RULE_OPTIONS),
+    ),
     "dry-run": Command(
         "count the versions that a silver run would close and add",
         lambda lake, given: silver.pending_changes(lake, _rule(given)).show(),
@@ -148,6 +164,7 @@ COMMANDS = {
     "backfill": Command("write the history of daily merges anew", lambda lake, _: silver.backfill_history(lake)),
     "event-history": Command("write the history in event time", lambda lake, _: silver.build_event_time_history(lake)),
     "cube": Command("replace the dashboard table", lambda lake, _: gold.publish_cube(lake)),
+    "star": Command("publish the history as facts and dimensions", lambda lake, _: publish_star(lake)),
     "update-locations": Command(
         "update the changed groups of the location table", lambda lake, given: update_locations(lake, given.clock)
     ),
@@ -180,7 +197,9 @@ COMMANDS = {
         "list the folders that no table reads", lambda lake, _: print(*maintenance.unused_folders(lake), sep="\n")
     ),
     "report": Command(
-        "publish a check, report or model as a gold table", _report, ("report", "--source", "--days", "--rows")
+        "publish a check, report or model as a gold table",
+        _report,
+        ("report", *(f"--{name}" for name in OUTSIDE_TABLES), "--days", "--rows"),
     ),
     "show": Command("print some rows of a table", _show, ("layer", "table", "--rows")),
 }

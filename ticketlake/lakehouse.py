@@ -1,13 +1,11 @@
 """Where an environment keeps its tables and progress, and what they are called in the catalog."""
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from ticketlake.sources.keyed import CHANGES_SUFFIX, KeyedTable
 from ticketlake.sources.storage import StoragePath
 from ticketlake.sources.tables import Table
 
@@ -59,10 +57,6 @@ class Lakehouse:
         """Open a table, whether or not it exists yet."""
         return Table(self.spark, f"{self.database(layer)}.{name}", f"{self.folder(layer)}/{name}")
 
-    def keyed_table(self, layer: Layer, name: str, keys: Sequence[str]) -> KeyedTable:
-        """Open a table that takes upserts, whether or not it exists yet."""
-        return KeyedTable(self.table(layer, name + CHANGES_SUFFIX), keys)
-
     def tables(self, layer: Layer) -> list[Table]:
         """The tables of a layer that storage holds, whatever the catalog knows of them."""
         opened = (self.table(layer, name) for name in StoragePath(self.spark, self.folder(layer)).names())

@@ -75,13 +75,17 @@ def latest_updates(bronze: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(clean_updates(bronze, *UPDATE_ORDER, *columns), ["request_id"])
 
 
+def silver_rows(bronze: DataFrame, clock: datetime) -> DataFrame:
+    """Every row that has an id, with the columns that silver takes in."""
+    return clean_updates(bronze, *_SILVER_VALUES).withColumn("_cleaned_at", time_literal(clock))
+
+
 def latest_requests(bronze: DataFrame, clock: datetime) -> DataFrame:
     """The latest cleaned row of each request.
 
     The latest row always survives deduplication, so it is chosen straight from bronze, which saves a shuffle.
     """
-    latest = latest_per_key(clean_updates(bronze, *_SILVER_VALUES), ["request_id"], UPDATE_ORDER)
-    return latest.withColumn("_cleaned_at", time_literal(clock))
+    return latest_per_key(silver_rows(bronze, clock), ["request_id"], UPDATE_ORDER)
 
 
 def current_requests(silver: DataFrame, *columns: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticketlake.operators.joins import join_on
 
+SORT_KEY = "_sort_key"
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Keep, whole, the row of each key that is greatest by `order` and then by the other columns from left to right.
@@ -16,10 +18,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in _ranking(rows, keys, order)])
 
 
-def running_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """`latest_per_key` as an aggregation, which a stream can carry from batch to batch. In a batch it is slower."""
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*_ranking(rows, keys, order))).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+def sort_key(key: str) -> Column:
+    """A key as text that is never null. It begins with the key's hash, since ids begin alike and so sort slowly."""
+    text = F.col(key).cast("string")
+    return F.concat_ws(":", F.hex(F.hash(text).cast("long").bitwiseAND(0xFFFFFFFF)), text)
+
+
+def latest_by_sort_key(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """`latest_per_key` with the column `SORT_KEY`, on which the result can be joined without another shuffle."""
+    same_key = Window.partitionBy(SORT_KEY).orderBy(*map(F.desc_nulls_last, _ranking(rows, [key], order)))
+    return _first_rows(rows.withColumn(SORT_KEY, sort_key(key)), same_key)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
@@ -28,8 +36,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], ordering: Sequence[Colum
     Spark applies the limit before the shuffle as well, so each task sends one row per key, however hot a key is.
     """
     # Ids begin alike, so sorting them is far quicker behind their hash.
-    same_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*ordering)
-    return rows.withColumn("_rank", F.row_number().over(same_key)).where(F.col("_rank") == 1).drop("_rank")
+    return _first_rows(rows, Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*ordering))
 
 
 def one_per_new_key(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -41,14 +48,8 @@ def one_per_new_key(rows: DataFrame, known: DataFrame) -> DataFrame:
     return latest_per_key(candidates, known.columns, ["_known"]).where(F.col("_known").isNull()).drop("_known")
 
 
-def newer_than(incoming: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The incoming rows that are greater than the known row of their key, by its other columns from left to right.
-
-    Both sides have one row per key. The known values are added as the struct `previous`, null for a new key.
-    """
-    order = [name for name in known.columns if name != key]
-    compared = join_on(incoming, known.select(key, F.struct(*order).alias("previous")), [key], "left")
-    return compared.where(F.col("previous").isNull() | (F.struct(*order) > F.col("previous")))
+def _first_rows(rows: DataFrame, ordered: WindowSpec) -> DataFrame:
+    return rows.withColumn("_rank", F.row_number().over(ordered)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def _ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:

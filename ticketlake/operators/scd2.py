@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.times import time_literal
 from ticketlake.operators.joins import join_on
+from ticketlake.operators.latest import SORT_KEY, sort_key
 
 START = "effective_start_date"
 END = "effective_end_date"
@@ -27,7 +28,9 @@ class HistoryRule:
         start: The column with the time from which an incoming row holds.
         null_safe: Whether null is an ordinary tracked value. If not, null compares as unknown, as in a SQL MERGE on
             `=` and `<>`: it closes nothing and matches nothing, so every merge adds such a row again.
-        end_from: Whether a version ends at the clock of the merge or, in event time, when its successor starts.
+        end_from: Whether a version ends at the clock of the merge or, in event time, when its successor starts. A
+            successor that is untimed, or older than the version it replaces, then starts when that one did (at the
+            clock if neither has a time), so the two always adjoin and none ends before it starts.
     """
 
     key: str
@@ -53,35 +56,43 @@ def open_versions(incoming: DataFrame, rule: HistoryRule) -> DataFrame:
     return incoming.withColumns({START: F.col(rule.start), END: time_literal(None), IS_CURRENT: F.lit(True)})
 
 
-def close_changed(current: DataFrame, incoming: DataFrame, rule: HistoryRule, clock: datetime) -> DataFrame:
-    """All of the current versions, closed where the incoming row of their key differs in a tracked column."""
-    offers = incoming.select(rule.key, F.struct(*rule.tracked, F.col(rule.start).alias("_start")).alias("_offer"))
-    offer = F.col("_offer")
-    end = F.coalesce(offer["_start"], time_literal(clock)) if rule.end_from == "event" else time_literal(clock)
-    compared = join_on(current, offers, [rule.key], "left")
-    return _close(compared, offer.isNotNull() & ~rule.agrees_with(offer), end).drop("_offer")
-
+def find_changes(current: DataFrame, incoming: DataFrame, rule: HistoryRule, clock: datetime) -> DataFrame:
+    """Of at most one incoming row per key, those that close or add a version, as input for `apply_changes`.
 
-def new_versions(current: DataFrame, incoming: DataFrame, rule: HistoryRule) -> DataFrame:
-    """The incoming rows that no current version of their key agrees with, as current versions."""
-    known = current.select(rule.key, *rule.tracked)
-    if not rule.null_safe:
-        known = known.dropna(subset=list(rule.tracked))
-    return open_versions(join_on(incoming, known.distinct(), known.columns, "left_anti"), rule)
+    Only the keys and tracked values of the current versions are shuffled. A merge leaves a key's current versions
+    with one known value between them, and equal values are combined before the shuffle, however many there are.
+    """
+    held = current.groupBy(sort_key(rule.key).alias(SORT_KEY)).agg(
+        F.collect_set(F.struct(*rule.tracked)).alias("_held"), F.max(START).alias("_held_since")
+    )
+    if SORT_KEY not in incoming.columns:
+        incoming = incoming.withColumn(SORT_KEY, sort_key(rule.key))
+    closes = F.exists("_held", lambda values: ~rule.agrees_with(values))
+    adds = ~F.exists("_held", rule.agrees_with).eqNullSafe(True)
+    start, end = F.col(START), time_literal(clock)
+    if rule.end_from == "event":
+        end = F.coalesce(F.greatest(START, "_held_since"), end)
+        start = F.when(closes, end).otherwise(start)
+    compared = open_versions(incoming, rule).join(held, SORT_KEY, "left").where(closes | adds)
+    return compared.withColumns({START: start, "_end": end, "_adds": adds}).drop(SORT_KEY, "_held", "_held_since")
 
 
-def merge(history: DataFrame, incoming: DataFrame, rule: HistoryRule, clock: datetime) -> DataFrame:
-    """The history after taking in at most one incoming row per key. Keys without one stay as they are.
+def apply_changes(history: DataFrame, changes: DataFrame, rule: HistoryRule) -> DataFrame:
+    """The history with the current versions closed that a change of their key differs from, and the new ones added.
 
     Closing and adding both look at the history as it was: a version that prevents an addition is never one that
-    gets closed. That makes the merge a single plan and a single write.
+    gets closed. That makes the merge a single write.
     """
-    current = history.where(F.col(IS_CURRENT))
-    return (
-        close_changed(current, incoming, rule, clock)
-        .unionByName(new_versions(current, incoming, rule))
-        .unionByName(_not_current(history))
-    )
+    offer = F.col("_offer")
+    offers = changes.select(rule.key, F.struct(*rule.tracked, "_end").alias("_offer"))
+    compared = join_on(history.where(F.col(IS_CURRENT)), offers, [rule.key], "left")
+    checked = _close(compared, offer.isNotNull() & ~rule.agrees_with(offer), offer["_end"]).drop("_offer")
+    return checked.unionByName(changes.where("_adds").drop("_end", "_adds")).unionByName(_not_current(history))
+
+
+def merge(history: DataFrame, incoming: DataFrame, rule: HistoryRule, clock: datetime) -> DataFrame:
+    """The history after taking in at most one incoming row per key. Keys without one stay as they are."""
+    return apply_changes(history, find_changes(history.where(F.col(IS_CURRENT)), incoming, rule, clock), rule)
 
 
 def close_missing(history: DataFrame, present: DataFrame, key: str, clock: datetime) -> DataFrame:

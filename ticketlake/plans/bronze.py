@@ -3,15 +3,15 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import to_bronze
 from ticketlake.plans.quarantine import append_screened
 from ticketlake.quality.bronze import audit_bronze
 from ticketlake.schemas import BRONZE_SCHEMA
+from ticketlake.sources.counts import running_counts
 from ticketlake.sources.landing import FILES_PER_BATCH, stream_files, with_source_file
-from ticketlake.sources.tables import Table
 from ticketlake.streaming.batches import Batch, run_batches
 
 log = logging.getLogger(__name__)
@@ -37,21 +37,10 @@ def run_bronze(lake: Lakehouse, clock: datetime, screen: bool = False, files_per
     bronze = lake.bronze()
     if not bronze.exists:
         bronze.commit([], [], BRONZE_SCHEMA)
-    audit = _running_audit(bronze)
-    log.info("%s: %s", bronze.name, audit.asDict())
-    return audit
-
-
-def _running_audit(bronze: Table) -> Row:
-    """The audit of the whole table. While folders have only been added, the last audit spares reading the others."""
-    file = bronze.path / "_audit.json"
-    paths = [folder.path for folder in bronze.folders]
-    audited, counts = file.read_json() if file.exists() else ([], {})
-    if not set(audited) <= set(paths):
-        audited, counts = [], {}
-    unread = [folder for folder in bronze.folders if folder.path not in audited]
-    if unread or not counts:
-        added = audit_bronze(bronze.read(unread)).first().asDict()
-        counts = {name: counts.get(name, 0) + rows for name, rows in added.items()}
-        file.save_json([paths, counts])
+    counts = running_counts(bronze, bronze.folders, _audit) or _audit(bronze.read())
+    log.info("%s: %s", bronze.name, counts)
     return Row(**counts)
+
+
+def _audit(rows: DataFrame) -> dict[str, int]:
+    return audit_bronze(rows).first().asDict()

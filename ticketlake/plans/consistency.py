@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.lakehouse import Lakehouse
-from ticketlake.operators.cleaning import clean_updates
+from ticketlake.operators.cleaning import latest_updates
+from ticketlake.operators.joins import join_on
 from ticketlake.plans.gold import GOLD_TABLES
 from ticketlake.plans.history import read_current
+from ticketlake.plans.silver import deleted_requests
+from ticketlake.sources.partitions import read_folders
 
 
 def check_layers(lake: Lakehouse) -> DataFrame:
     """One row per `check_name` with its number of `violations`, all 0 after runs under the default rule.
 
-    Every request in bronze must be in silver, with at most one current version, and each gold table must hold the
-    rows that a refresh would give it. A gold group with wrong counts is both a surplus and a missing row.
+    Every request in bronze must be in silver. Unless it was closed as deleted, every request in silver must have
+    exactly one current version, and that must have the status of its latest update in bronze. Each gold table must
+    hold the rows that a refresh would give it; a group with wrong counts is both a surplus and a missing row.
     """
-    silver = lake.silver()
-    current = read_current(silver)
-    delivered_ids = clean_updates(lake.bronze().read()).distinct()
+    silver, deleted = lake.silver(), deleted_requests(lake)
+    current, latest = read_current(silver), latest_updates(lake.bronze().read())
+    requests = silver.read().groupBy("request_id").agg(F.count_if("is_current").alias("current_rows"))
+    without_current = requests.where("current_rows = 0").select("request_id")
+    statuses = current.select("request_id", F.col("current_status").alias("stored")).distinct()
+    outdated = join_on(statuses, latest, ["request_id"]).where("stored IS DISTINCT FROM current_status")
     violations = {
-        "missing_from_silver": delivered_ids.subtract(silver.read().select("request_id").distinct()),
-        "several_current_versions": current.groupBy("request_id").count().where(F.col("count") > 1),
+        "missing_from_silver": latest.join(requests, "request_id", "left_anti"),
+        "no_current_version": without_current.subtract(read_folders(deleted, deleted.folders, like=without_current)),
+        "several_current_versions": requests.where("current_rows > 1"),
+        "outdated_status": outdated.select("request_id").distinct(),
     }
     for name, summary in GOLD_TABLES.items():
         published = lake.table("gold", name).read().drop("_updated_at")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from ticketlake.functions.times import time_literal
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators import summaries
 from ticketlake.plans.history import read_current
-from ticketlake.session import in_parallel
+from ticketlake.session import side_by_side
 from ticketlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -33,19 +34,21 @@ GOLD_TABLES = {
 }
 
 
-def run_gold(lake: Lakehouse, clock: datetime, tables: Iterable[str] = tuple(GOLD_TABLES)) -> None:
-    """Replace the gold tables, all from the same version of silver.
+def run_gold(lake: Lakehouse, clock: datetime, tables: Iterable[str] = tuple(GOLD_TABLES)) -> int:
+    """Replace the gold tables, all from the same version of silver, and return how many current rows that has.
 
     They are built side by side, and each scans only its few columns, which costs less than caching silver would.
     """
     current = read_current(lake.silver())
 
-    def publish(name: str) -> None:
+    def publish(name: str) -> str:
         table = lake.table("gold", name)
         table.overwrite(GOLD_TABLES[name].build(current).withColumn("_updated_at", time_literal(clock)))
-        log.info("Published %s", table.name)
+        return table.name
 
-    in_parallel(lake.spark, publish, tables)
+    *published, input_rows = side_by_side(lake.spark, *(partial(publish, name) for name in tables), current.count)
+    log.info("Published %s from %d current rows", published, input_rows)
+    return input_rows
 
 
 def read_gold(lake: Lakehouse, name: str) -> DataFrame:

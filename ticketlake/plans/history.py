@@ -1,50 +1,102 @@
 """Storing a Type 2 history, for any key and tracked columns.
 
-Current and closed versions lie in separate folders. A merge rewrites the current ones and appends those it closed,
-so its cost does not grow with the length of the history. Both become visible in the same step.
+Current versions lie in folders by id range, and closed ones apart from them. A merge first finds the keys that change,
+from a few columns. It then rewrites the current versions of only their ranges and appends those that it closed, so
+its cost follows neither the length of the history nor the quiet ranges. Everything becomes visible in the same step.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.latest import latest_per_key
-from ticketlake.operators.scd2 import IS_CURRENT, HistoryRule, merge, open_versions
+from ticketlake.functions.times import time_literal
+from ticketlake.operators.latest import latest_by_sort_key, latest_per_key
+from ticketlake.operators.scd2 import IS_CURRENT, HistoryRule, apply_changes, find_changes, open_versions
+from ticketlake.sources.catalog import replace_rows
+from ticketlake.sources.partitions import clustered, id_range, labels_of
+from ticketlake.sources.scratch import materialized
 from ticketlake.sources.tables import Folder, Table
 
-_CURRENT_PART = "current"
+_CURRENT, _CLOSED = "current-", "closed-"
 
 
-def version_part(clock: datetime) -> Column:
+def version_part(clock: datetime, key: str = "request_id") -> Column:
     """The folder label of a version that is written at the clock."""
-    return F.when(F.col(IS_CURRENT), _CURRENT_PART).otherwise(f"closed-{clock:%Y-%m}")
-
-
-def read_current(table: Table) -> DataFrame:
-    """The current versions, read without touching the folders of closed ones."""
-    return table.read(_folders_with_current(table)).where(F.col(IS_CURRENT))
-
-
-def merge_latest(table: Table, rows: DataFrame, rule: HistoryRule, clock: datetime) -> None:
-    """Merge the latest of each key's rows: that with the greatest start, then tracked values, then other columns."""
-    merge_into(table, latest_per_key(rows, [rule.key], [rule.start, *rule.tracked]), rule, clock)
-
-
-def merge_into(table: Table, incoming: DataFrame, rule: HistoryRule, clock: datetime) -> None:
-    """Merge at most one incoming row per key into a history table, creating the table on the first load."""
-    if table.exists:
-        change_current(table, lambda versions: merge(versions, incoming, rule, clock), clock)
-    else:
-        table.overwrite(open_versions(incoming, rule), _CURRENT_PART)
-
-
-def change_current(table: Table, change: Callable[[DataFrame], DataFrame], clock: datetime) -> None:
-    """Store the result of a change that alters or adds only current versions, and passes closed ones through."""
-    folders = _folders_with_current(table)
-    table.overwrite(change(table.read(folders)), version_part(clock), replacing=folders)
-
-
-def _folders_with_current(table: Table) -> list[Folder]:
-    return [folder for folder in table.folders if folder.part in (None, _CURRENT_PART)]
+    return F.when(F.col(IS_CURRENT), F.concat(F.lit(_CURRENT), id_range(key))).otherwise(f"{_CLOSED}{clock:%Y-%m}")
+
+
+def closed_folders(table: Table) -> list[Folder]:
+    """The folders that hold nothing but closed versions."""
+    return [folder for folder in table.folders if (folder.part or "").startswith(_CLOSED)]
+
+
+def open_folders(table: Table, ranges: Collection[str] | None = None) -> list[Folder]:
+    """The folders that may hold current versions of the given id ranges, or of any. Adopted ones always may."""
+
+    def may_hold(label: str) -> bool:
+        if label.startswith(_CURRENT):
+            return ranges is None or label.removeprefix(_CURRENT) in ranges
+        return not label.startswith(_CLOSED)
+
+    return [folder for folder in table.folders if may_hold(folder.part or "")]
+
+
+def read_current(table: Table, ranges: Collection[str] | None = None) -> DataFrame:
+    """The current versions, or at least those of some id ranges, read without touching any other folder."""
+    return table.read(open_folders(table, ranges)).where(F.col(IS_CURRENT))
+
+
+def merge_latest(
+    table: Table,
+    rows: DataFrame,
+    rule: HistoryRule,
+    clock: datetime,
+    order: Sequence[str] | None = None,
+    ranges: Collection[str] | None = None,
+) -> None:
+    """Merge the latest of each key's rows into a history table, creating the table on the first load.
+
+    The latest row is the greatest by `order`, which defaults to the start and the tracked values, and then by the
+    other columns. A caller that knows the id `ranges` of the rows spares reading the others. A merge that changes
+    nothing leaves the table as it is.
+    """
+    order = order or [rule.start, *rule.tracked]
+    part = version_part(clock, rule.key)
+    if not table.exists:
+        table.overwrite(clustered(open_versions(latest_per_key(rows, [rule.key], order), rule), part), part)
+        return
+    incoming = latest_by_sort_key(rows, rule.key, order)
+    with materialized(find_changes(read_current(table, ranges), incoming, rule, clock)) as changes:
+        if touched := labels_of(changes, id_range(rule.key)):
+            change_current(table, lambda versions: apply_changes(versions, changes, rule), part, touched)
+
+
+def merge_by_name(name: str, rows: DataFrame, rule: HistoryRule, clock: datetime) -> None:
+    """`merge_latest` for a table of the catalog that belongs to no environment. An unknown name is created.
+
+    An existing table keeps its columns: those that the rows lack are null in new versions, except that `_cleaned_at`
+    gets the clock, and those that it lacks are left out.
+    """
+    spark, order = rows.sparkSession, [rule.start, *rule.tracked]
+    if not spark.catalog.tableExists(name):
+        open_versions(latest_per_key(rows, [rule.key], order), rule).write.saveAsTable(name)
+        return
+    history = spark.table(name)
+    incoming = latest_by_sort_key(rows, rule.key, order)
+    if "_cleaned_at" not in rows.columns:
+        incoming = incoming.withColumn("_cleaned_at", time_literal(clock))
+    unstored = [column for column in incoming.columns if column not in history.columns]
+    with materialized(find_changes(history.where(F.col(IS_CURRENT)), incoming, rule, clock).drop(*unstored)) as changes:
+        if not changes.isEmpty():
+            lacking = {column: F.lit(None) for column in history.columns if column not in changes.columns}
+            replace_rows(name, apply_changes(history, changes.withColumns(lacking), rule))
+
+
+def change_current(
+    table: Table, change: Callable[[DataFrame], DataFrame], part: Column, ranges: Collection[str] | None = None
+) -> None:
+    """Store a change that alters or adds only current versions of the id ranges, and passes all other rows through."""
+    folders = open_folders(table, ranges)
+    table.overwrite(clustered(change(table.read(folders)), part), part, replacing=folders)

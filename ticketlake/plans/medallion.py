@@ -15,10 +15,24 @@ from ticketlake.plans.silver import STATUS_HISTORY, SilverReport, run_silver
 
 @dataclass(frozen=True)
 class RunReport:
-    """The counts of bronze and silver after a run."""
+    """What each stage of a run counted."""
 
     bronze: Row
     silver: SilverReport
+    gold_input_rows: int
+
+    def row_counts(self) -> dict[str, int]:
+        """The rows at each step from bronze to gold. An incremental run cleans only the rows that are new."""
+        return {
+            "bronze_rows": self.bronze.total_records,
+            "null_last_updated_at": self.bronze.null_last_updated_at,
+            "cleaned_rows": self.silver.stages.cleaned_rows,
+            "latest_rows": self.silver.stages.latest_rows,
+            "silver_rows": self.silver.total_records,
+            "current_rows": self.silver.current_records,
+            "history_rows": self.silver.history_records,
+            "gold_input_rows": self.gold_input_rows,
+        }
 
 
 def run_medallion(
@@ -36,5 +50,4 @@ def run_medallion(
     set_up(lake)
     bronze = run_bronze(lake, clock, screen)
     silver = run_silver(lake, clock, rule, incremental)
-    run_gold(lake, clock)
-    return RunReport(bronze, silver)
+    return RunReport(bronze, silver, run_gold(lake, clock))

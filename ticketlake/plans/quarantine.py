@@ -11,7 +11,7 @@ from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import to_bronze
 from ticketlake.quality.landing import broken_rules
 from ticketlake.schemas import TIME_COLUMNS
-from ticketlake.session import in_parallel
+from ticketlake.session import in_parallel, side_by_side
 from ticketlake.sources.tables import Marks, Table
 
 log = logging.getLogger(__name__)
@@ -32,8 +32,8 @@ def append_screened(lake: Lakehouse, landed: DataFrame, clock: datetime, marks:
     accepted = to_bronze(checked.where(F.col("reasons") == ""), lake.env, clock)
     rejected = checked.where(F.col("reasons") != "")
     day = clock.date().isoformat()
-    for_bronze, for_quarantine = in_parallel(
-        lake.spark, lambda write: write(), [lambda: bronze.stage(accepted, day), lambda: held.stage(rejected, day)]
+    for_bronze, for_quarantine = side_by_side(
+        lake.spark, lambda: bronze.stage(accepted, day), lambda: held.stage(rejected, day)
     )
     staged = [lake.spark.read.parquet(folder.path) for folder in (*for_bronze, *for_quarantine)]
     total, good, bad = in_parallel(lake.spark, DataFrame.count, [landed, *staged])

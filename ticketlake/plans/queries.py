@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import day_of, time_literal
-from ticketlake.operators.cleaning import distinct_updates, latest_updates
-from ticketlake.operators.recorded import net_changes
+from ticketlake.operators.cleaning import clean_updates, distinct_updates, latest_updates
+from ticketlake.operators.recorded import history_before, net_changes
 from ticketlake.operators.scd2 import END, IS_CURRENT, START, HistoryRule, change_set
 from ticketlake.plans import silver
 from ticketlake.plans.bronze import run_bronze
@@ -17,12 +17,13 @@ from ticketlake.plans.consistency import check_layers
 from ticketlake.plans.export import landing_table, resend, run_export, set_watermark
 from ticketlake.plans.gold import GOLD_TABLES, publish_cube, read_gold, run_gold
 from ticketlake.plans.gold_changes import rebuild_locations, update_locations
-from ticketlake.plans.history import merge_latest
+from ticketlake.plans.history import merge_by_name, merge_latest
 from ticketlake.plans.latest_state import update_latest_state
 from ticketlake.plans.maintenance import archive_superseded, compact_bronze, files_per_month
 from ticketlake.plans.medallion import run_medallion
 from ticketlake.plans.quarantine import append_screened, quarantine, release_mended
 from ticketlake.plans.setup import describe_environment, set_up
+from ticketlake.plans.star import publish_star, read_star
 from ticketlake.plans.text_intake import set_aside_files
 from ticketlake.quality.bronze import monthly_contents
 from ticketlake.quality.gold import audit_gold
@@ -31,11 +32,14 @@ from ticketlake.sandbox import FIRST_RUN, SECOND_RUN, THIRD_RUN, empty_storage,
 from ticketlake.session import in_parallel
 from ticketlake.sources.datasets import dataset_path, read_dataset, saved_watermark
 from ticketlake.sources.landing import land_exports, with_source_file
+from ticketlake.sources.scratch import scratch_folder
+from ticketlake.sources.tables import sql_text
 from ticketlake.sources.text_files import csv_requests, json_requests, unreadable_files, unsupported_files
 
 SQL_NULL_RULE = replace(silver.STATUS_HISTORY, null_safe=False)
 ADJOINING_RULE = replace(silver.STATUS_HISTORY, end_from="event")
 ASSIGNMENT_RULE = replace(silver.STATUS_HISTORY, tracked=("current_status", "owner_email", "department", "location"))
+OWNER_RULE = replace(silver.STATUS_HISTORY, tracked=("owner_email",))
 EVENT_TYPE_RULE = HistoryRule(key="user_id", tracked=("event_type",), start="ts")
 
 # Where the extracts are cut when a job is run on them in instalments.
@@ -172,7 +176,7 @@ def silver_scd2_merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def silver_scd2_merge_adjoining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after a merge that ends each version when its successor starts, rather than at the clock."""
+    """Silver after a merge whose closed versions end just when their successors start. Earlier history stays as it is."""
     return _merged_silver(spark, data_dir, ADJOINING_RULE)
 
 
@@ -204,6 +208,17 @@ def scd2_generic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("user_id", "load_no", "event_type", "event_id", START, END, IS_CURRENT)
 
 
+def scd2_merge_by_table_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An ordinary catalog table of who owned each request, after bronze was merged into it by its name alone."""
+    folder = scratch_folder(spark)
+    spark.sql(f"CREATE SCHEMA {folder.name} LOCATION {sql_text(str(folder))}")
+    name, columns = f"{folder.name}.request_owners", ["request_id", "owner_email", "_cleaned_at", START, END, IS_CURRENT]
+    read_dataset(spark, data_dir, "requests_scd").select(*columns).write.saveAsTable(name)
+    updates = clean_updates(read_dataset(spark, data_dir, "raw_requests"), "last_updated_at", "owner_email")
+    merge_by_name(name, updates, OWNER_RULE, FIRST_RUN)
+    return spark.table(name)
+
+
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's versions after two runs that each read only the newly ingested rows, and a third that finds none."""
     lake = sandbox(spark, silver_from=data_dir)
@@ -307,6 +322,17 @@ def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gold(lake, "requests_by_location")
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with their members, after a load of the early silver rows and another of all of them."""
+    lake = sandbox(spark)
+    versions = read_dataset(spark, data_dir, "requests_scd")
+    lake.silver().overwrite(versions.where(F.col("_cleaned_at") < time_literal(EARLIER_GOLD_RUN)))
+    publish_star(lake)
+    lake.silver().adopt(dataset_path(data_dir, "requests_scd"), versions.schema)
+    publish_star(lake)
+    return read_star(lake)
+
+
 def medallion_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department table after the whole job has run on the landed rows, from empty storage."""
     lake = empty_storage(spark)
@@ -323,10 +349,21 @@ def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gold(lake, "owner_workload")
 
 
-def medallion_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where bronze, silver and freshly published gold tables disagree with each other."""
+def medallion_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each stage counted while the whole job added the landed rows to existing tables."""
     lake = sandbox(spark, bronze_from=data_dir, silver_from=data_dir)
+    land_exports(read_dataset(spark, data_dir, "landed_requests"), lake.landing)
+    counts = run_medallion(lake, FIRST_RUN, SQL_NULL_RULE).row_counts()
+    return spark.range(1).select(*(F.lit(rows).cast("long").alias(name) for name, rows in counts.items()))
+
+
+def medallion_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where bronze, silver and gold disagree if gold was last refreshed in late March."""
+    lake = sandbox(spark, bronze_from=data_dir)
+    versions = read_dataset(spark, data_dir, "requests_scd")
+    lake.silver().overwrite(history_before(versions, LAST_LOCATION_REFRESH))
     run_gold(lake, FIRST_RUN)
+    lake.silver().adopt(dataset_path(data_dir, "requests_scd"), versions.schema)
     return check_layers(lake)
 
 

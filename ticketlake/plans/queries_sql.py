@@ -1,4 +1,4 @@
-"""What the batch jobs store, stated in DuckDB SQL. File paths and file counts are left out."""
+"""What the batch jobs store, stated in DuckDB SQL. File paths, file counts and surrogate keys are left out."""
 
 from ticketlake.operators.cleaning_sql import (
     CLEAN_BRONZE,
@@ -33,14 +33,13 @@ def merged(
     clock: str,
     equals: str = "IS NOT DISTINCT FROM",
     tracked: tuple[str, ...] = ("current_status",),
-    end: str = "n._cleaned_at",
 ) -> str:
     """A history after two steps in sequence: closing the changed versions `s`, then adding the new ones `n`."""
     agrees = " AND ".join(f"(s.{name} {equals} n.{name})" for name in tracked)
     return f"""(
     WITH offered AS {opened(incoming, clock)}, closed AS (
         SELECT s.* REPLACE (
-            coalesce({end}, s.effective_end_date) AS effective_end_date,
+            coalesce(n._cleaned_at, s.effective_end_date) AS effective_end_date,
             s.is_current AND n.request_id IS NULL AS is_current
         ) FROM {history} s LEFT JOIN offered n ON n.request_id = s.request_id AND s.is_current AND NOT ({agrees})
     )
@@ -61,6 +60,12 @@ def _current_before(day: str) -> str:
     return f"FROM requests_scd WHERE _cleaned_at < {cut} AND (is_current OR effective_end_date >= {cut})"
 
 
+def _by_status(current: str) -> str:
+    return f"""SELECT current_status, count(*) AS total_requests, count(DISTINCT request_id) AS unique_requests,
+        count(DISTINCT department) AS departments_affected, {FIRST_CLOCK} AS _updated_at
+    FROM {current} GROUP BY current_status ORDER BY total_requests DESC"""
+
+
 def _by_department(current: str) -> str:
     return f"""SELECT department, current_status, count(*) AS total_requests,
         count(DISTINCT order_type) AS order_types_count, {FIRST_CLOCK} AS _updated_at
@@ -150,9 +155,34 @@ SILVER_SCD2_MERGE = "FROM " + merged("requests_scd", LATEST_BRONZE, FIRST_CLOCK,
 
 SILVER_SCD2_MERGE_NULL_SAFE = "FROM " + merged("requests_scd", LATEST_BRONZE, FIRST_CLOCK)
 
-SILVER_SCD2_MERGE_ADJOINING = "FROM " + merged(
-    "requests_scd", LATEST_BRONZE, FIRST_CLOCK, end="coalesce(n.effective_start_date, n._cleaned_at)"
+SILVER_SCD2_MERGE_ADJOINING = f"""
+WITH versions AS (
+    SELECT *, _cleaned_at = {FIRST_CLOCK} AS added, effective_end_date = {FIRST_CLOCK} AS ended
+    FROM {merged("requests_scd", LATEST_BRONZE, FIRST_CLOCK)}
+), handovers AS (
+    SELECT request_id, coalesce(max(greatest(effective_start_date, n.last_updated_at)), {FIRST_CLOCK}) AS moment
+    FROM versions JOIN {LATEST_BRONZE} n USING (request_id)
+    WHERE is_current OR ended GROUP BY request_id HAVING bool_or(ended)
+)
+SELECT versions.* EXCLUDE (added, ended) REPLACE (
+    coalesce(CASE WHEN added THEN moment END, effective_start_date) AS effective_start_date,
+    CASE WHEN ended THEN moment ELSE effective_end_date END AS effective_end_date
+) FROM versions LEFT JOIN handovers USING (request_id)"""
+
+SCD2_MERGE_BY_TABLE_NAME = f"""
+WITH offered AS (
+    SELECT DISTINCT ON (request_id) request_id, owner_email, last_updated_at FROM {CLEAN_BRONZE}
+    ORDER BY last_updated_at DESC NULLS LAST, owner_email DESC NULLS LAST
 )
+SELECT s.request_id, s.owner_email, _cleaned_at, effective_start_date,
+    CASE WHEN n.request_id IS NULL THEN effective_end_date ELSE {FIRST_CLOCK} END AS effective_end_date,
+    is_current AND n.request_id IS NULL AS is_current
+FROM requests_scd s
+LEFT JOIN offered n ON n.request_id = s.request_id AND is_current AND n.owner_email IS DISTINCT FROM s.owner_email
+UNION ALL
+SELECT request_id, owner_email, {FIRST_CLOCK}, last_updated_at, NULL, true
+FROM offered n
+ANTI JOIN {_CURRENT} s ON s.request_id = n.request_id AND s.owner_email IS NOT DISTINCT FROM n.owner_email"""
 
 SILVER_SCD2_MULTI_COLUMN = "FROM " + merged(
     "requests_scd", LATEST_BRONZE, FIRST_CLOCK, tracked=("current_status", "owner_email", "department", "location")
@@ -262,10 +292,7 @@ WITH stored AS (
 )
 FROM written UNION ALL SELECT stored.*, 'kept' FROM stored ANTI JOIN written USING (request_id)"""
 
-GOLD_REQUESTS_BY_STATUS = f"""
-SELECT current_status, count(*) AS total_requests, count(DISTINCT request_id) AS unique_requests,
-    count(DISTINCT department) AS departments_affected, {FIRST_CLOCK} AS _updated_at
-FROM {_CURRENT} GROUP BY current_status ORDER BY total_requests DESC"""
+GOLD_REQUESTS_BY_STATUS = _by_status(_CURRENT)
 
 GOLD_REQUESTS_BY_DEPARTMENT = _by_department(_CURRENT)
 
@@ -301,19 +328,49 @@ SELECT * REPLACE (CASE WHEN EXISTS (
 ) THEN {FIRST_CLOCK} ELSE TIMESTAMP '2025-03-25' END AS _updated_at)
 FROM ({GOLD_REQUESTS_BY_LOCATION}) g"""
 
+GOLD_STAR_SCHEMA = """
+SELECT request_id, _cleaned_at, order_type, current_status, effective_start_date, effective_end_date, is_current,
+    owner_name, owner_email, requested_by_name, department, location
+FROM requests_scd"""
+
 MEDALLION_FIRST_RUN = _by_department(latest(PARSED_LANDED))
 
-_ALL_BRONZE = latest(f"(FROM raw_requests UNION ALL BY NAME {BRONZE_INGEST})", "_ingested_at")
-_DAILY_SILVER = merged("requests_scd", _ALL_BRONZE, FIRST_CLOCK, equals="=")
+_ALL_BRONZE = f"(FROM raw_requests UNION ALL BY NAME {BRONZE_INGEST})"
+_DAILY_SILVER = merged("requests_scd", latest(_ALL_BRONZE, "_ingested_at"), FIRST_CLOCK, equals="=")
 MEDALLION_DAILY_RUN = _owner_workload(f"(FROM {_DAILY_SILVER} WHERE is_current)")
 
+MEDALLION_RUN_REPORT = f"""
+FROM (
+    SELECT count(*) AS bronze_rows, count(*) - count(last_updated_at) AS null_last_updated_at,
+        count(DISTINCT (request_id, last_updated_at)) FILTER (request_id IS NOT NULL) AS cleaned_rows,
+        count(DISTINCT trim(request_id, ' ')) AS latest_rows
+    FROM {_ALL_BRONZE}
+) POSITIONAL JOIN (
+    SELECT count(*) AS silver_rows, count(*) FILTER (is_current) AS current_rows,
+        count(*) FILTER (NOT is_current) AS history_rows, current_rows AS gold_input_rows
+    FROM {_DAILY_SILVER}
+)"""
+
+_LATE_MARCH = f"({_current_before('2025-03-25')})"
 MEDALLION_CONSISTENCY_CHECK = f"""
 SELECT 'missing_from_silver' AS check_name, count(DISTINCT request_id) AS violations
 FROM {CLEAN_BRONZE} ANTI JOIN requests_scd USING (request_id)
+UNION ALL SELECT 'no_current_version', count(DISTINCT request_id)
+FROM requests_scd ANTI JOIN {_CURRENT} USING (request_id)
 UNION ALL SELECT 'several_current_versions', count(*)
 FROM (SELECT request_id FROM {_CURRENT} GROUP BY request_id HAVING count(*) > 1)
-UNION ALL SELECT
-    'outdated_' || unnest(['requests_by_status', 'requests_by_department', 'requests_by_location', 'owner_workload']), 0
-"""
+UNION ALL SELECT 'outdated_status', count(DISTINCT request_id)
+FROM {_CURRENT} s JOIN {LATEST_BRONZE} b USING (request_id) WHERE s.current_status IS DISTINCT FROM b.current_status
+""" + "".join(
+    f""" UNION ALL SELECT 'outdated_{name}', count(*) FROM (
+        (({summary(_CURRENT)}) EXCEPT ({summary(_LATE_MARCH)}))
+        UNION ALL (({summary(_LATE_MARCH)}) EXCEPT ({summary(_CURRENT)})))"""
+    for name, summary in {
+        "requests_by_status": _by_status,
+        "requests_by_department": _by_department,
+        "requests_by_location": _by_location,
+        "owner_workload": _owner_workload,
+    }.items()
+)
 
 SOURCE_TO_GOLD_RUN = _by_location(latest(parsed("request_tracking")))

@@ -1,7 +1,7 @@
 """Publishing any check, report or model of an environment as a gold table."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,13 @@ from ticketlake.quality import bronze, drift, landing, reconciliation, silver, s
 from ticketlake.sources.landing import read_files
 from ticketlake.sources.tables import Table
 
+# What some reports read besides the environment.
+OUTSIDE_TABLES = {
+    "source": "a snapshot of the source store",
+    "targets": "the target hours of each order type",
+    "holidays": "the holidays of each location",
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -33,7 +40,7 @@ class Inputs:
     lake: Lakehouse
     clock: datetime
     days: int = 28
-    snapshot: DataFrame | None = None
+    outside: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @property
     def since(self) -> datetime:
@@ -41,9 +48,7 @@ class Inputs:
 
     @property
     def source(self) -> DataFrame:
-        if self.snapshot is None:
-            raise ValueError("This report needs a snapshot of the source store")
-        return self.snapshot
+        return self.given("source")
 
     @property
     def landed(self) -> DataFrame:
@@ -57,6 +62,12 @@ class Inputs:
     def silver(self) -> DataFrame:
         return self.lake.silver().read()
 
+    def given(self, name: str) -> DataFrame:
+        """One of the `OUTSIDE_TABLES`."""
+        if name not in self.outside:
+            raise ValueError(f"This report needs {OUTSIDE_TABLES[name]}")
+        return self.outside[name]
+
 
 REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "column_profile": lambda of: landing.profile_columns(of.landed),
@@ -86,7 +97,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "intake_and_closure": lambda of: lifecycle.intake_and_closure(of.bronze),
     "outcome_probabilities": lambda of: lifecycle.outcome_probabilities(of.bronze),
     "resolution_hours": lambda of: service_levels.resolution_hours(of.bronze),
-    "target_attainment": lambda of: service_levels.target_attainment(of.bronze),
+    "target_attainment": lambda of: service_levels.target_attainment(of.bronze, *map(of.given, ["targets", "holidays"])),
     "survival_curves": lambda of: service_levels.survival_curves(of.bronze),
     "handoff_pairs": lambda of: handoffs.handoff_pairs(of.bronze),
     "handoff_rank": lambda of: handoffs.rank_owners(of.bronze),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ticketlake.lakehouse import LAYERS, Lakehouse, Layer
 from ticketlake.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
-from ticketlake.sources.keyed import KEYS_MARK, KeyedTable
 from ticketlake.sources.storage import StoragePath
 from ticketlake.sources.tables import sql_text
 
@@ -30,8 +29,6 @@ def set_up(lake: Lakehouse) -> list[str]:
         )
         for table in lake.tables(layer):
             table.register()
-            if keys := table.marks.get(KEYS_MARK):
-                KeyedTable(table, keys).register()
     wanted = sorted({lake.database(layer) for layer in LAYERS})
     listed = sorted(row[0] for row in lake.spark.sql(f"SHOW SCHEMAS LIKE {sql_text('|'.join(wanted))}").collect())
     if listed != wanted:

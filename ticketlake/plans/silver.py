@@ -2,24 +2,34 @@
 
 import logging
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import utc_now
 from ticketlake.functions.totals import sum_of
 from ticketlake.lakehouse import Lakehouse
-from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates, latest_requests, timed_updates
+from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates, latest_requests, silver_rows, timed_updates
 from ticketlake.operators.histories import daily_run_history, event_time_history, repaired_history
-from ticketlake.operators.latest import newer_than
+from ticketlake.operators.latest import latest_per_key
 from ticketlake.operators.recorded import history_before
 from ticketlake.operators.scd2 import IS_CURRENT, HistoryRule, change_set, close_missing
-from ticketlake.plans.history import change_current, merge_into, read_current, version_part
-from ticketlake.sources.keyed import KeyedTable
+from ticketlake.plans.history import (
+    change_current,
+    closed_folders,
+    merge_latest,
+    open_folders,
+    read_current,
+    version_part,
+)
+from ticketlake.quality.silver import stage_counts
+from ticketlake.session import side_by_side
+from ticketlake.sources.counts import running_counts
+from ticketlake.sources.partitions import clustered, id_range, labelled, labels_of, read_folders, replace_ranges
 from ticketlake.sources.scratch import materialized
-from ticketlake.sources.tables import Table
+from ticketlake.sources.tables import Folder, Table
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +38,13 @@ STATUS_HISTORY = HistoryRule(key="request_id", tracked=("current_status",), star
 
 @dataclass(frozen=True)
 class SilverReport:
-    """The size of the silver table after a run."""
+    """The size of the silver table after a run, and the `stage_counts` of the bronze rows that the run read."""
 
     total_records: int
     current_records: int
     history_records: int
     current_by_status: dict[str | None, int]
+    stages: Row | None = field(default=None, compare=False)
 
 
 def run_silver(
@@ -44,34 +55,53 @@ def run_silver(
     With `incremental`, only the bronze files that are new are read. The result is the same, but it needs the default
     rule.
     """
-    if not incremental:
-        merge_into(lake.silver(), latest_requests(lake.bronze().read(), clock), rule, clock)
-    elif rule == STATUS_HISTORY:
-        merge_new_files(lake, clock)
-    else:
+    if incremental and rule != STATUS_HISTORY:
         raise ValueError("Only the default rule can be merged incrementally")
-    return report_silver(lake.silver())
+    bronze = lake.bronze()
+    rows = bronze.read(_unmerged(bronze, _newest_merged(lake)) if incremental else None)
+
+    def merge() -> SilverReport:
+        if incremental:
+            merge_new_files(lake, clock)
+        else:
+            merge_latest(lake.silver(), silver_rows(rows, clock), rule, clock, UPDATE_ORDER)
+        return report_silver(lake.silver())
+
+    sizes, stages = side_by_side(lake.spark, merge, lambda: stage_counts(rows).first())
+    report = replace(sizes, stages=stages)
+    log.info("Silver of %s: %s", lake.env, report)
+    return report
 
 
-def merge_new_files(lake: Lakehouse, clock: datetime) -> None:
-    """Merge the bronze files that have not been merged yet.
+def merge_new_files(lake: Lakehouse, clock: datetime, streamed: DataFrame | None = None) -> None:
+    """Merge the bronze files that have not been merged yet, touching only the id ranges that occur in them.
 
     A side table holds the time and status of the latest update merged for each request, so that a late older row is
     passed over. Silver cannot tell this itself: it keeps a version's first time for as long as the status stays.
     Silver is written first. If the job stops after that, merging the same rows again changes nothing.
+
+    `streamed` rows, in the form of bronze, are merged along with the files. They come from a source that need not
+    hold a request's whole past, so silver's current versions then count as merged updates too.
     """
     bronze, silver, merged = lake.bronze(), lake.silver(), _newest_merged(lake)
-    merged_version = merged.marks.get("bronze_version", 0)
-    unread = bronze.folders_after(merged_version)
-    if unread or not silver.exists:
+    unread = _unmerged(bronze, merged)
+    if streamed is not None:
+        arrived = streamed.unionByName(read_folders(bronze, unread, like=streamed), allowMissingColumns=True)
+    elif unread or not silver.exists:
         arrived = bronze.read(unread)
-        latest = latest_requests(arrived, clock)
-        if merged_version:
-            known = merged.read(matching=clean_updates(arrived).distinct())
-            latest = newer_than(latest, known, "request_id").drop("previous")
-        with materialized(latest) as incoming:
-            merge_into(silver, incoming, STATUS_HISTORY, clock)
-            merged.apply(incoming.select("request_id", *UPDATE_ORDER), marks={"bronze_version": bronze.version})
+    else:
+        return
+    rows, update = silver_rows(arrived, clock), ["request_id", *UPDATE_ORDER]
+    ranges = labels_of(rows, id_range())
+    known = read_folders(merged, labelled(merged, ranges), like=rows).select(*update)
+    if streamed is not None and silver.exists:
+        known = known.union(read_current(silver, ranges).where(id_range().isin(*ranges)).select(*update))
+
+    # Known updates compete as rows that win ties, so one shuffle finds both what is newer and what to remember.
+    candidates = rows.unionByName(known.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    with materialized(latest_per_key(candidates, ["request_id"], [*UPDATE_ORDER, "_known"])) as latest:
+        merge_latest(silver, latest.where("_known IS NULL").drop("_known"), STATUS_HISTORY, clock, ranges=ranges)
+        replace_ranges(merged, latest.select(*update), ranges, {"bronze_version": bronze.version})
 
 
 def pending_changes(lake: Lakehouse, rule: HistoryRule = STATUS_HISTORY) -> DataFrame:
@@ -81,25 +111,33 @@ def pending_changes(lake: Lakehouse, rule: HistoryRule = STATUS_HISTORY) -> Data
 
 
 def report_silver(silver: Table) -> SilverReport:
-    """Count and log the total, current and history rows, and the current rows per status, most frequent first."""
-    counts = silver.read().groupBy(IS_CURRENT, "current_status").count().collect()
+    """Count the total, current and history rows, and the current rows per status, most frequent first."""
+    counts = silver.read(open_folders(silver)).groupBy(IS_CURRENT, "current_status").count().collect()
     current = Counter({status: rows for is_current, status, rows in counts if is_current})
-    history = sum(rows for is_current, _, rows in counts if not is_current)
-    report = SilverReport(current.total() + history, current.total(), history, dict(current.most_common()))
-    log.info("%s: %s", silver.name, report)
-    return report
+    closed = running_counts(silver, closed_folders(silver), lambda rows: {"closed": rows.count()})
+    history = closed.get("closed", 0) + sum(rows for is_current, _, rows in counts if not is_current)
+    return SilverReport(current.total() + history, current.total(), history, dict(current.most_common()))
+
+
+def deleted_requests(lake: Lakehouse) -> Table:
+    """Open the table of the ids of silver that the source store lacked when `close_deleted` last ran."""
+    return lake.table("silver", "deleted_requests")
 
 
 def close_deleted(lake: Lakehouse, source: DataFrame, clock: datetime) -> None:
-    """Close the current versions of requests that `source`, a full snapshot of the source store, no longer has."""
-    present = clean_updates(source)
-    change_current(lake.silver(), lambda versions: close_missing(versions, present, "request_id", clock), clock)
+    """Close the current versions of requests that `source`, a full snapshot of the source store, no longer has.
+
+    Their ids are recorded first, so that a check can tell them from requests that lost their current version.
+    """
+    silver, present = lake.silver(), clean_updates(source)
+    deleted_requests(lake).overwrite(silver.read().select("request_id").distinct().subtract(present.distinct()))
+    change_current(silver, lambda versions: close_missing(versions, present, "request_id", clock), version_part(clock))
 
 
 def repair_silver(lake: Lakehouse, clock: datetime) -> None:
     """Replace silver with its repaired history, once that is seen to have exactly one current row per request."""
-    silver = lake.silver()
-    staged = silver.stage(repaired_history(silver.read()), version_part(clock))
+    silver, part = lake.silver(), version_part(clock)
+    staged = silver.stage(clustered(repaired_history(silver.read()), part), part)
     current_rows = silver.read(staged).groupBy("request_id").agg(F.count_if(IS_CURRENT).alias("rows"))
     if faulty := current_rows.where(F.col("rows") != 1).count():
         raise RuntimeError(f"{faulty} requests would not have exactly one current row; silver is unchanged")
@@ -108,10 +146,10 @@ def repair_silver(lake: Lakehouse, clock: datetime) -> None:
 
 def roll_back_silver(lake: Lakehouse, before: datetime) -> None:
     """Undo the runs from `before` on, such as after a bad delivery. The next run reads all of bronze again."""
-    silver, merged = lake.silver(), _newest_merged(lake)
+    silver, merged, part = lake.silver(), _newest_merged(lake), version_part(before)
     if merged.exists:
-        merged.changes.commit([], replacing=merged.changes.folders, marks={"bronze_version": 0})
-    silver.overwrite(history_before(silver.read(), before), version_part(before))
+        merged.commit([], replacing=merged.folders, marks={"bronze_version": 0})
+    silver.overwrite(clustered(history_before(silver.read(), before), part), part)
 
 
 def backfill_history(lake: Lakehouse) -> Table:
@@ -128,5 +166,9 @@ def build_event_time_history(lake: Lakehouse) -> Table:
     return table
 
 
-def _newest_merged(lake: Lakehouse) -> KeyedTable:
-    return lake.keyed_table("silver", "newest_merged", ["request_id"])
+def _newest_merged(lake: Lakehouse) -> Table:
+    return lake.table("silver", "newest_merged")
+
+
+def _unmerged(bronze: Table, merged: Table) -> list[Folder]:
+    return bronze.folders_after(merged.marks.get("bronze_version", 0))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -50,3 +50,8 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in started]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """`in_parallel` for different actions."""
+    return in_parallel(spark, lambda action: action(), actions)

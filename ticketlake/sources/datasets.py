@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DateType, LongType
 
 from ticketlake.schemas import BRONZE_SCHEMA, DATED_LANDING_SCHEMA, LANDING_SCHEMA, SILVER_SCHEMA, TEXT, TIME, schema_of
 
@@ -13,6 +13,8 @@ SCHEMAS = {
     "raw_requests": BRONZE_SCHEMA,
     "requests_scd": SILVER_SCHEMA,
     "request_files": schema_of(file_name=TEXT, file_text=TEXT),
+    "service_targets": schema_of(order_type=TEXT, target_hours=LongType()),
+    "location_holidays": schema_of(location=TEXT, holiday_date=DateType(), holiday_name=TEXT),
     "events": schema_of(event_id=LongType(), ts=TIME, user_id=LongType(), event_type=TEXT),
 }
 

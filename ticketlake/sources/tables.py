@@ -76,10 +76,6 @@ class Table:
         paths = [folder.path for folder in (self.folders if folders is None else folders)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read_newest(self) -> DataFrame:
-        """The rows that the last write added."""
-        return self.read(self.folders_after(self.version - 1))
-
     def append(self, rows: DataFrame, part: Part = None, marks: Marks | None = None) -> None:
         """Add rows, creating the table if need be. Columns that the table lacks are added after its own."""
         self.overwrite(rows, part, marks, replacing=[])
@@ -128,10 +124,11 @@ class Table:
         marks: Marks | None = None,
     ) -> None:
         """Swap folders in one step. Fails, changing nothing, if another job wrote the table in the meantime."""
+        replaced = set(replacing)
         state = {
             "version": self.version + 1,
             "schema": (schema or self.schema).toNullable().jsonValue(),
-            "folders": [*(folder for folder in self.folders if folder not in replacing), *added],
+            "folders": [*(folder for folder in self.folders if folder not in replaced), *added],
             "marks": {**self.marks, **(marks or {})},
         }
         try:

@@ -11,97 +11,114 @@ from ticketlake.operators.cleaning import current_requests, parse_times, timed_u
 from ticketlake.operators.joins import join_on
 from ticketlake.plans.history import read_current
 from ticketlake.schemas import BRONZE_SCHEMA, FINISHED, PENDING
-from ticketlake.sources.keyed import KeyedTable
 from ticketlake.sources.landing import stream_files
+from ticketlake.sources.partitions import (
+    clustered,
+    event_date,
+    id_range,
+    labelled,
+    labels_of,
+    read_folders,
+    replace_ranges,
+)
 from ticketlake.sources.scratch import materialized
 from ticketlake.sources.tables import Table
-from ticketlake.streaming.batches import Batch, run_batches
+from ticketlake.streaming.batches import Batch, run_batches, unseen_rows
+from ticketlake.streaming.request_log import Logged, log_updates
 
 PENDING_LIMIT = timedelta(hours=72)
 
 _REOPENINGS = ("gold", "reopen_alerts")
 _TIMEOUTS = ("gold", "pending_timeouts")
+_WAITS = ("silver", "pending_waits")
+_REOPENING_KEY = ("request_id", "last_updated_at", "new_status")
 
 
 def alert_on_reopenings(lake: Lakehouse, source: str) -> Table:
     """Append one alert per update that makes a request active after silver recorded it as finished.
 
-    `source` holds files of bronze rows. Silver is read once, when the run starts.
+    `source` is a landing folder of files with bronze rows. For the bronze table itself, see `alert_on_new_bronze`.
     """
-    alert_key = ["request_id", "last_updated_at", "new_status"]
-    is_finished = F.col("current_status").isin(*FINISHED)
-    recorded = current_requests(read_current(lake.silver()), "current_status", "last_updated_at", "owner_email")
-    renamed = {"current_status": "finished_status", "last_updated_at": "finished_at"}
-    active = timed_updates(stream_files(lake.spark, source, BRONZE_SCHEMA), "current_status").where(~is_finished)
-
-    with materialized(recorded.where(is_finished).withColumnsRenamed(renamed)) as finished:
 
-        def check(batch: Batch) -> None:
-            matched = join_on(batch.rows, finished, ["request_id"])
-            alerts = matched.where(F.col("last_updated_at") > F.col("finished_at"))
-            batch.append_unseen(lake.table(*_REOPENINGS), alerts, alert_key)
+    def check(batch: Batch) -> None:
+        with materialized(_reopenings(batch.rows, lake.silver())) as alerts:
+            batch.append_unseen(lake.table(*_REOPENINGS), alerts, _REOPENING_KEY)
 
-        run_batches(active.toDF(*alert_key), lake.checkpoint(*_REOPENINGS), check)
+    run_batches(stream_files(lake.spark, source, BRONZE_SCHEMA), lake.checkpoint(*_REOPENINGS), check)
     return lake.table(*_REOPENINGS)
 
 
-def alert_on_timeouts(lake: Lakehouse, source: str, clock: datetime, limit: timedelta = PENDING_LIMIT) -> KeyedTable:
-    """Keep one alert per request that got no other status within `limit` of first being pending.
+def alert_on_new_bronze(lake: Lakehouse) -> Table:
+    """`alert_on_reopenings` for the rows that bronze has committed since the last call, wherever their files lie."""
+    bronze, table = lake.bronze(), lake.table(*_REOPENINGS)
+    if unread := bronze.folders_after(table.marks.get("bronze_version", 0)):
+        with materialized(_reopenings(bronze.read(unread), lake.silver())) as alerts:
+            unseen = clustered(unseen_rows(table, alerts, _REOPENING_KEY), event_date())
+            table.append(unseen, event_date(), {"bronze_version": bronze.version})
+    return table
 
-    Deadlines are held against the clock after every batch of the landing files under `source`, and also in a run
-    that finds no files. A late row may correct or withdraw an alert.
-    """
 
-    def open_log() -> Table:
-        return lake.table("silver", "pending_log")
+def alert_on_timeouts(lake: Lakehouse, source: str, clock: datetime, limit: timedelta = PENDING_LIMIT) -> Table:
+    """Keep one alert per request that got no other status within `limit` of first being pending.
 
-    def open_alerts() -> KeyedTable:
-        return lake.keyed_table(*_TIMEOUTS, keys=["request_id"])
+    When each request was first pending and first answered is stored by id range. Deadlines are held against the clock
+    after every batch of the landing files under `source`, and also in a run that finds no files. A late row may
+    correct or withdraw an alert.
+    """
 
     def absorb(batch: Batch) -> None:
-        log = open_log()
-        batch.append_to(log, batch.rows)
-        _check_timeouts(log, open_alerts(), clock, limit)
+        waits = lake.table(*_WAITS)
+        if not batch.is_stored_in(waits):
+            logged = log_updates(lake.table("silver", "pending_log"), batch)
+            replace_ranges(waits, _updated_waits(waits, logged), logged.ranges, batch.marks)
+        _check_timeouts(waits, lake.table(*_TIMEOUTS), clock, limit)
 
     updates = timed_updates(parse_times(stream_files(lake.spark, source)), "current_status").dropna()
     flagged = updates.select("request_id", "last_updated_at", (F.col("current_status") == PENDING).alias("is_pending"))
     run_batches(flagged, lake.checkpoint(*_TIMEOUTS), absorb)
-    log, alerts = open_log(), open_alerts()
-    if log.exists:
-        _check_timeouts(log, alerts, clock, limit)
+    alerts = lake.table(*_TIMEOUTS)
+    _check_timeouts(lake.table(*_WAITS), alerts, clock, limit)
     return alerts
 
 
-def _check_timeouts(log: Table, alerts: KeyedTable, now: datetime, limit: timedelta) -> None:
-    """Decide anew on the requests that have new rows, or a deadline that passed since the last check."""
+def _reopenings(bronze: DataFrame, silver: Table) -> DataFrame:
+    is_finished = F.col("current_status").isin(*FINISHED)
+    active = timed_updates(bronze, "current_status").where(~is_finished).toDF(*_REOPENING_KEY)
+    current = read_current(silver, labels_of(active, id_range()))
+    finished = current_requests(current, "current_status", "last_updated_at", "owner_email").where(is_finished)
+    renamed = finished.withColumnsRenamed({"current_status": "finished_status", "last_updated_at": "finished_at"})
+    return join_on(active, renamed, ["request_id"]).where(F.col("last_updated_at") > F.col("finished_at"))
+
+
+def _updated_waits(waits: Table, logged: Logged) -> DataFrame:
+    """`pending_at` and `answered_at` of all requests in the ranges of a batch.
+
+    A wait can only come to start earlier, at a time in the batch. So a stored answer still is one, and a better one
+    lies no earlier in the log than the batch does.
+    """
+    time = F.col("last_updated_at")
+    opened = logged.arrived.where("is_pending").select("request_id", time.alias("pending_at"))
+    known = read_folders(waits, labelled(waits, logged.ranges), opened.withColumn("answered_at", time_literal(None)))
+    starts = opened.union(known.drop("answered_at")).groupBy("request_id").agg(F.min("pending_at").alias("pending_at"))
+    others = known.drop("pending_at").union(logged.recent.where("NOT is_pending").select("request_id", time))
+    answers = join_on(others, starts, ["request_id"]).where("answered_at >= pending_at").groupBy("request_id")
+    return starts.join(answers.agg(F.min("answered_at").alias("answered_at")), "request_id", "left")
+
+
+def _check_timeouts(waits: Table, alerts: Table, now: datetime, limit: timedelta) -> None:
+    """Decide anew on the id ranges that have changed, or that had a deadline still to come at the last check."""
     last_check = datetime.fromisoformat(alerts.marks.get("checked_at", datetime.min.isoformat()))
-    now = max(now, last_check)
-    unread = log.folders_after(alerts.marks.get("log_version", 0))
-    if not unread and now == last_check:
+    checked_version, waiting = alerts.marks.get("waits_version", 0), set(alerts.marks.get("waiting_ranges", ()))
+    ranges = {folder.part for folder in waits.folders_after(checked_version)} | (waiting if now > last_check else set())
+    if not ranges and waits.version == checked_version:
         return
-    time, is_pending = F.col("last_updated_at"), F.col("is_pending")
-    expired = log.read().where(is_pending & (time <= time_literal(now) - F.lit(limit)))
-    withdrawn = None
-    if alerts.exists:
-        newly_expired = expired.where(time > time_literal(last_check) - F.lit(limit))
-        concerned = log.read(unread).unionByName(newly_expired).select("request_id").distinct()
-        expired = join_on(expired, concerned, ["request_id"], "left_semi")
-        withdrawn = alerts.read(matching=concerned)
-    overdue = _unanswered(expired, log.read().where(~is_pending), limit)
-    alerts.apply(overdue, withdrawn, {"log_version": log.version, "checked_at": now.isoformat()})
-
-
-def _unanswered(pending: DataFrame, others: DataFrame, limit: timedelta) -> DataFrame:
-    time = F.col("last_updated_at")
-    waiting = pending.groupBy("request_id").agg(F.min(time).alias("pending_at"))
-    answers = (
-        join_on(others, waiting, ["request_id"])
-        .where(time >= F.col("pending_at"))
-        .groupBy("request_id")
-        .agg(F.min(time).alias("answered_at"))
-    )
-    return (
-        waiting.withColumn("deadline", F.col("pending_at") + F.lit(limit))
-        .join(answers, "request_id", "left")
-        .where(F.col("answered_at").isNull() | (F.col("answered_at") > F.col("deadline")))
+    now = max(now, last_check)
+    unanswered = (
+        waits.read(labelled(waits, ranges))
+        .select("request_id", "pending_at", (F.col("pending_at") + F.lit(limit)).alias("deadline"), "answered_at")
+        .where("answered_at IS NULL OR answered_at > deadline")
     )
+    is_due = F.col("deadline") <= time_literal(now)
+    waiting = waiting - ranges | labels_of(unanswered.where(~is_due), id_range())
+    marks = {"waits_version": waits.version, "checked_at": now.isoformat(), "waiting_ranges": sorted(waiting)}
+    replace_ranges(alerts, unanswered.where(is_due), ranges, marks)

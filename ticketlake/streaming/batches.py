@@ -8,31 +8,21 @@ to one task, whereas a batch job combines them before the shuffle.
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import datetime
-from functools import cached_property
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ticketlake.functions.times import time_literal
 from ticketlake.operators.latest import one_per_new_key
 from ticketlake.session import changed_settings
 from ticketlake.sources.compaction import compact
-from ticketlake.sources.keyed import KeyedTable
+from ticketlake.sources.partitions import clustered, event_date, labelled, labels_of, read_folders
 from ticketlake.sources.storage import StoragePath
 from ticketlake.sources.tables import Marks, Table
 
+# The folders that appends pile up in each partition are combined after so many batches.
 BATCHES_PER_FOLDER = 32
 
-# State that grows with the requests must not live on the heap.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # State that grows only with the calendar needs few partitions, however large the cluster is.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
@@ -52,34 +42,34 @@ class Batch:
         """What to save with a write so that `is_stored_in` recognizes it."""
         return {self.stream_id: self.number}
 
-    @cached_property
-    def time_span(self) -> tuple[datetime | None, datetime | None]:
-        """The least and the greatest `last_updated_at` of the rows."""
-        return tuple(self.rows.agg(F.min("last_updated_at"), F.max("last_updated_at")).first())
-
-    def is_stored_in(self, table: Table | KeyedTable) -> bool:
+    def is_stored_in(self, table: Table) -> bool:
         """Whether the table took this batch before the stream was stopped."""
         return table.marks.get(self.stream_id, -1) >= self.number
 
-    def append_to(self, table: Table, rows: DataFrame) -> None:
-        """Append rows derived from this batch, once. The files of earlier batches are combined as they pile up."""
+    def append_to(self, table: Table, rows: DataFrame, label: Column | None = None) -> None:
+        """Append rows derived from this batch, once. Without a `label`, runs of batches share a partition."""
         if self.is_stored_in(table):
             return
         group, position = divmod(self.number, BATCHES_PER_FOLDER)
         if position == 0:
             compact(table)
-        table.append(rows, f"batches-{group}", self.marks)
+        if label is None:
+            table.append(rows, f"batches-{group}", self.marks)
+        else:
+            table.append(clustered(rows, label), label, self.marks)
 
     def append_unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append one of the rows for each key that the table lacks.
+        """Append `unseen_rows` by their event date, once."""
+        self.append_to(table, unseen_rows(table, rows, keys), event_date())
+
 
-        `last_updated_at` must be among the keys. Only stored rows in the batch's range of it are compared.
-        """
-        time = F.col("last_updated_at")
-        stored = rows.limit(0)
-        if table.exists:
-            stored = table.read().where(time.isNull() | time.between(*map(time_literal, self.time_span)))
-        self.append_to(table, one_per_new_key(rows, stored.select(*keys)))
+def unseen_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of the rows for each key that a table lacks which is partitioned by event date.
+
+    `last_updated_at` must be among the keys, so only the folders of the rows' own dates are read.
+    """
+    same_dates = labelled(table, labels_of(rows, event_date())) if table.folders else []
+    return one_per_new_key(rows, read_folders(table, same_dates, like=rows).select(*keys))
 
 
 def batch_writer(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None]) -> DataStreamWriter:
@@ -92,14 +82,14 @@ def batch_writer(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], N
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
 
 
-def drain(spark: SparkSession, *writers: DataStreamWriter, settings: Mapping[str, str] = LARGE_STATE) -> None:
+def drain(spark: SparkSession, *writers: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
     """Run the streams side by side until they have taken all that was waiting. The next run resumes from there.
 
     A stream copies the session's settings when it starts, so `settings` are in force only for that moment.
     """
     with ExitStack() as running:
         queries = []
-        with _STARTING, changed_settings(spark, settings):
+        with _STARTING, changed_settings(spark, settings or {}):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
                 running.callback(queries[-1].stop)
@@ -107,6 +97,6 @@ def drain(spark: SparkSession, *writers: DataStreamWriter, settings: Mapping[str
             query.awaitTermination()
 
 
-def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None], mode: str = "append") -> None:
-    """Drain a single stream into `handle`, in the given output mode."""
-    drain(stream.sparkSession, batch_writer(stream, checkpoint, handle).outputMode(mode))
+def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None]) -> None:
+    """Drain a single stream into `handle`."""
+    drain(stream.sparkSession, batch_writer(stream, checkpoint, handle))

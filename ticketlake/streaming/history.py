@@ -3,62 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import time_literal
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import parse_times, timed_updates
 from ticketlake.operators.histories import event_time_history
 from ticketlake.operators.joins import join_on
 from ticketlake.operators.scd2 import END, START
-from ticketlake.sources.keyed import KeyedTable
 from ticketlake.sources.landing import stream_files
+from ticketlake.sources.partitions import labelled, replace_ranges
 from ticketlake.sources.scratch import materialized
+from ticketlake.sources.tables import Table
 from ticketlake.streaming.batches import Batch, run_batches
+from ticketlake.streaming.request_log import log_updates
 
 _TABLE = ("silver", "live_status_history")
 
 
-def maintain_status_history(lake: Lakehouse, source: str) -> KeyedTable:
+def maintain_status_history(lake: Lakehouse, source: str) -> Table:
     """Keep the history of the landing files under `source` equal to `event_time_history` of all rows so far.
 
     A late update can bring back a status change that the history no longer shows, so id, time and status of all
     updates are logged. Each batch rebuilds only the requests in it, and only from their earliest new time on.
+    The history is stored by id range, and only the ranges of those requests are read and replaced.
     """
 
-    def open_history() -> KeyedTable:
-        return lake.keyed_table(*_TABLE, keys=["request_id", "version_no"])
-
     def absorb(batch: Batch) -> None:
-        log, history = lake.table("silver", "status_log"), open_history()
-        batch.append_to(log, batch.rows)
+        history = lake.table(*_TABLE)
         if batch.is_stored_in(history):
             return
-        arrived = log.read_newest()
+        arrived, ranges, recent = log_updates(lake.table("silver", "status_log"), batch)
         if not history.exists:
-            history.apply(event_time_history(arrived), marks=batch.marks)
+            replace_ranges(history, event_time_history(arrived), ranges, batch.marks)
             return
+        stored = history.read(labelled(history, ranges))
         with (
             materialized(arrived.groupBy("request_id").agg(F.min("last_updated_at").alias("since"))) as since,
-            materialized(_versions_in_force(history, since)) as outdated,
-            materialized(_updates_to_replay(log.read(), outdated, since)) as replayed,
+            materialized(_versions_in_force(stored, since)) as outdated,
+            materialized(_updates_to_replay(recent, outdated, since)) as replayed,
         ):
-            history.apply(_renumbered(event_time_history(replayed), outdated), deletes=outdated, marks=batch.marks)
+            staying = stored.join(outdated, ["request_id", "version_no"], "left_anti")
+            rebuilt = _renumbered(event_time_history(replayed), outdated)
+            replace_ranges(history, staying.unionByName(rebuilt), ranges, batch.marks)
 
     updates = timed_updates(parse_times(stream_files(lake.spark, source)), "current_status")
     run_batches(updates, lake.checkpoint(*_TABLE), absorb)
-    return open_history()
+    return lake.table(*_TABLE)
 
 
-def _versions_in_force(history: KeyedTable, since: DataFrame) -> DataFrame:
+def _versions_in_force(stored: DataFrame, since: DataFrame) -> DataFrame:
     """The stored versions that last until a request's `since` or longer."""
-    versions = join_on(history.read(matching=since.select("request_id")), since, ["request_id"])
-    return versions.where(F.col(END).isNull() | (F.col(END) >= F.col("since")))
+    return join_on(stored, since, ["request_id"]).where(F.col(END).isNull() | (F.col(END) >= F.col("since")))
 
 
 def _updates_to_replay(log: DataFrame, outdated: DataFrame, since: DataFrame) -> DataFrame:
     """The logged updates from a request's `since` on. A version that began before stands in for all earlier ones."""
     time = F.col("last_updated_at")
-    recent = log.where(time >= time_literal(since.agg(F.min("since")).first()[0]))
-    later = join_on(recent, since, ["request_id"]).where(time >= F.col("since"))
+    later = join_on(log, since, ["request_id"]).where(time >= F.col("since"))
     earlier = _begun_earlier(outdated).withColumnRenamed(START, "last_updated_at")
     return later.select(*log.columns).unionByName(earlier.select(*log.columns))
 

@@ -1,43 +1,56 @@
 """Work sessions: runs of an owner's updates without a long pause."""
 
-from datetime import timedelta
+import bisect
+import math
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import period_number, time_literal
+from ticketlake.functions.times import period_number
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import owned_updates, parse_times
-from ticketlake.sources.keyed import LIVE, KeyedTable
 from ticketlake.sources.landing import stream_files
+from ticketlake.sources.partitions import clustered, event_date, read_folders
+from ticketlake.sources.tables import Folder, Table
 from ticketlake.streaming.batches import Batch, run_batches
 
 _TABLE = ("gold", "owner_sessions")
 
 
-def maintain_owner_sessions(lake: Lakehouse, source: str, idle: timedelta = timedelta(minutes=30)) -> KeyedTable:
+def maintain_owner_sessions(lake: Lakehouse, source: str, idle: timedelta = timedelta(minutes=30)) -> Table:
     """Keep the sessions of the landing files under `source`; a pause of more than `idle` ends one.
 
     Distinct updates are logged so that none counts twice. The new ones are merged with the stored sessions that they
-    reach, which a late update may extend or unite. Sessions are keyed by their end, so old ones need not be read.
+    reach, which a late update may extend or unite. Sessions are stored by their first and last date, so a batch reads
+    and replaces only those that come within `idle` of one of its own dates.
     """
 
-    def open_sessions() -> KeyedTable:
-        return lake.keyed_table(*_TABLE, keys=["owner_email", "session_end"])
-
     def absorb(batch: Batch) -> None:
-        log, sessions = lake.table("silver", "owner_update_log"), open_sessions()
-        batch.append_unseen(log, batch.rows, batch.rows.columns)
+        log, sessions = lake.table("silver", "owner_update_log"), lake.table(*_TABLE)
         if batch.is_stored_in(sessions):
             return
-        spans = _spans(log.read_newest(), idle)
-        stored = spans.limit(0)
-        if sessions.exists:
-            stored = sessions.read().where(F.col("session_end") >= time_literal(batch.time_span[0]) - F.lit(idle))
-        sessions.write_changes(_session_changes(spans, stored, idle), batch.marks)
+        batch.append_unseen(log, batch.rows, batch.rows.columns)
+        added = log.folders_after(log.version - 1)
+        spans, reached = _spans(log.read(added), idle), _within_reach(sessions, added, idle)
+        united = _united(spans.unionByName(read_folders(sessions, reached, like=spans)), idle)
+        dates = F.concat_ws("_", event_date("session_start"), event_date("session_end"))
+        sessions.overwrite(clustered(united, dates), dates, batch.marks, replacing=reached)
 
     run_batches(owned_updates(parse_times(stream_files(lake.spark, source))), lake.checkpoint(*_TABLE), absorb)
-    return open_sessions()
+    return lake.table(*_TABLE)
+
+
+def _within_reach(sessions: Table, added: list[Folder], idle: timedelta) -> list[Folder]:
+    """The folders of sessions that an update on the date of one of the added folders could join."""
+    days = sorted(date.fromisoformat(folder.part).toordinal() for folder in added)
+    margin = math.ceil(idle / timedelta(days=1))
+
+    def is_reached(folder: Folder) -> bool:
+        first, last = (date.fromisoformat(text).toordinal() for text in folder.part.split("_"))
+        return bisect.bisect_left(days, first - margin) < bisect.bisect_right(days, last + margin)
+
+    return list(filter(is_reached, sessions.folders))
 
 
 def _spans(updates: DataFrame, idle: timedelta) -> DataFrame:
@@ -53,23 +66,13 @@ def _spans(updates: DataFrame, idle: timedelta) -> DataFrame:
     )
 
 
-def _session_changes(spans: DataFrame, stored: DataFrame, idle: timedelta) -> DataFrame:
-    """The sessions that the new spans are part of, and a deletion for each stored session that these swallow."""
-    start, end, is_stored = F.col("session_start"), F.col("session_end"), F.col("is_stored")
+def _united(spans: DataFrame, idle: timedelta) -> DataFrame:
+    """The sessions that an owner's spans and earlier sessions make together."""
+    start, end = F.col("session_start"), F.col("session_end")
     return (
-        spans.withColumn("is_stored", F.lit(False))
-        .unionByName(stored.withColumn("is_stored", F.lit(True)))
-        .groupBy("owner_email", F.session_window(start, _as_gap(end - start + F.lit(idle))))
-        .agg(
-            F.min(start).alias("session_start"),
-            F.max(end).alias("new_end"),
-            F.sum("updates").alias("updates"),
-            F.bool_and(is_stored).alias("is_unchanged"),
-            F.collect_list(F.when(is_stored, end)).alias("old_ends"),
-        )
-        .where(~F.col("is_unchanged"))
-        .withColumn("session_end", F.explode(F.array_union("old_ends", F.array("new_end"))))
-        .select(*spans.columns, (end == F.col("new_end")).alias(LIVE))
+        spans.groupBy("owner_email", F.session_window(start, _as_gap(end - start + F.lit(idle))))
+        .agg(F.min(start).alias("session_start"), F.max(end).alias("session_end"), F.sum("updates").alias("updates"))
+        .select(*spans.columns)
     )
 
 

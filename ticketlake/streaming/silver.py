@@ -3,15 +3,11 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from ticketlake.functions.times import time_literal, utc_now
+from ticketlake.functions.times import utc_now
 from ticketlake.lakehouse import Lakehouse
-from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates, parse_times
-from ticketlake.operators.latest import running_latest
-from ticketlake.plans.history import merge_into
-from ticketlake.plans.silver import STATUS_HISTORY
-from ticketlake.schemas import CLEAN_COLUMNS
-from ticketlake.sources.landing import stream_files
-from ticketlake.sources.scratch import materialized
+from ticketlake.operators.cleaning import to_bronze
+from ticketlake.plans.silver import merge_new_files
+from ticketlake.sources.landing import stream_files, with_source_file
 from ticketlake.sources.tables import Table
 from ticketlake.streaming.batches import Batch, run_batches
 
@@ -19,17 +15,13 @@ from ticketlake.streaming.batches import Batch, run_batches
 def merge_into_silver(lake: Lakehouse, source: str, clock: Callable[[], datetime] = utc_now) -> Table:
     """Merge each batch of the landing files under `source` into silver. `clock` is read once per batch.
 
-    The state store holds each request's latest row so far, and passes on those of the requests in a batch. So a late
-    older row never wins, and a batch that is offered again finds nothing left to change.
+    A row counts only if it is later than all that the stream, bronze and silver have of its request. So a late older
+    row never wins, whoever wrote the table before, and a batch that is offered again finds nothing left to change.
     """
 
     def merge(batch: Batch) -> None:
         now = clock()
-        stamps = {"_ingested_at": time_literal(now), "_cleaned_at": time_literal(now)}
-        with materialized(batch.rows) as latest:
-            merge_into(lake.silver(), latest.withColumns(stamps), STATUS_HISTORY, now)
+        merge_new_files(lake, now, streamed=to_bronze(batch.rows, lake.env, now))
 
-    updates = clean_updates(parse_times(stream_files(lake.spark, source)), *CLEAN_COLUMNS[1:])
-    latest_so_far = running_latest(updates, ["request_id"], UPDATE_ORDER)
-    run_batches(latest_so_far, lake.checkpoint("silver", "requests_scd"), merge, mode="update")
+    run_batches(with_source_file(stream_files(lake.spark, source)), lake.checkpoint("silver", "requests_scd"), merge)
     return lake.silver()

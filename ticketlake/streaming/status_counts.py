@@ -1,39 +1,36 @@
-"""Live request counts per status, kept by moving each changed request from its old group to its new one."""
+"""Live request counts per status, in which a request moves to another group when its status changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates, parse_times
-from ticketlake.operators.latest import latest_per_key, newer_than
+from ticketlake.operators.latest import latest_per_key
 from ticketlake.sources.landing import stream_files
+from ticketlake.sources.partitions import id_range, labelled, labels_of, read_folders, replace_ranges
 from ticketlake.sources.tables import Table
 from ticketlake.streaming.batches import Batch, run_batches
 
 _TABLE = ("gold", "live_requests_by_status")
-_CELL = ("current_status", "department")
 
 
 def maintain_status_counts(lake: Lakehouse, source: str) -> Table:
     """Keep the requests and distinct departments per latest status of the landing files under `source`.
 
-    Each request's state is stored with the one that it replaced. A side table counts requests per status and
-    department, and takes the differences from the states that a batch has stored.
+    Each request's state is stored by id range, and a small side table counts requests per range, status and
+    department. A batch updates and recounts only its own ranges. Taking a batch again changes nothing.
     """
 
     def absorb(batch: Batch) -> None:
-        states = lake.keyed_table("silver", "live_request_states", ["request_id"])
-        cells = lake.table("gold", "live_status_cells")
-        if not batch.is_stored_in(states):
-            latest = latest_per_key(batch.rows, ["request_id"])
-            ids = batch.rows.select("request_id").distinct()
-            known = states.read(matching=ids).drop("previous") if states.exists else latest.limit(0)
-            states.apply(newer_than(latest, known, "request_id"), marks=batch.marks)
-        if not batch.is_stored_in(cells):
-            differences = _differences(states.changes.read_newest())
-            counts = differences.unionByName(cells.read()) if cells.exists else differences
-            summed = counts.groupBy(*_CELL).agg(F.sum("requests").alias("requests"))
-            cells.overwrite(summed.where(F.col("requests") > 0), marks=batch.marks)
+        states, cells = lake.table("silver", "live_request_states"), lake.table("gold", "live_status_cells")
+        ranges = labels_of(batch.rows, id_range())
+        known = read_folders(states, labelled(states, ranges), like=batch.rows)
+        replace_ranges(states, latest_per_key(known.unionByName(batch.rows), ["request_id"]), ranges)
+
+        changed = states.read(labelled(states, ranges))
+        recounted = changed.groupBy(id_range().alias("ids"), "current_status", "department").count()
+        others = read_folders(cells, cells.folders, like=recounted).where(~F.col("ids").isin(*ranges))
+        cells.overwrite(others.unionByName(recounted))
         lake.table(*_TABLE).overwrite(_by_status(cells.read()))
 
     updates = clean_updates(parse_times(stream_files(lake.spark, source)), *UPDATE_ORDER, "department")
@@ -41,12 +38,7 @@ def maintain_status_counts(lake: Lakehouse, source: str) -> Table:
     return lake.table(*_TABLE)
 
 
-def _differences(moves: DataFrame) -> DataFrame:
-    left = moves.where(F.col("previous").isNotNull()).select("previous.*")
-    return moves.select(*_CELL, F.lit(1).alias("requests")).union(left.select(*_CELL, F.lit(-1)))
-
-
 def _by_status(cells: DataFrame) -> DataFrame:
     return cells.groupBy("current_status").agg(
-        F.sum("requests").alias("total_requests"), F.count("department").alias("departments_affected")
+        F.sum("count").alias("total_requests"), F.count_distinct("department").alias("departments_affected")
     )
