@@ -97,7 +97,8 @@ def test_routing_reads_the_whole_comment_and_proposes_only_departments_it_has_le
 def routed(spark, known: list[tuple[str, str | None]], comments: list[str | None]) -> list[str]:
     """The departments proposed for the comments, after learning from pairs of department and comment."""
     rows = [update("", None, None, request_created_at=day(1), department=to, latest_comment=text) for to, text in known]
-    rows += [update(str(n), None, None, request_created_at=day(9), latest_comment=text) for n, text in enumerate(comments)]
+    for number, text in enumerate(comments):
+        rows.append(update(str(number), None, None, request_created_at=day(9), latest_comment=text))
     predictions = predict_departments(landed(spark, *rows), day(5)).predictions.collect()
     return [row.predicted_department for row in sorted(predictions, key=lambda row: int(row.request_id))]
 

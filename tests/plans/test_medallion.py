@@ -71,7 +71,7 @@ def test_a_request_that_was_closed_as_deleted_needs_no_current_version(lake):
 
 @pytest.mark.parametrize(("incremental", "cleaned", "latest"), [(False, 5, 2), (True, 1, 1)])
 def test_every_stage_reports_its_rows(lake, incremental, cleaned, latest):
-    first = [update("a", "new", day(1)), update(" a", "new", day(1)), update("a", "new", None), update("b", "new", None)]
+    first = [update(name, "new", time) for name, time in (("a", day(1)), (" a", day(1)), ("a", None), ("b", None))]
     land(lake, *first, *first, update(None, "new", day(1)))
     run_medallion(lake, FIRST_RUN, incremental=incremental)
     land(lake, update("a", "done", day(2)))

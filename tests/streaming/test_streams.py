@@ -182,7 +182,8 @@ def all_folders(lake) -> set:
 
 
 @pytest.mark.parametrize(
-    "job", [merge_into_silver, maintain_status_history, maintain_status_counts, partial(alert_on_timeouts, clock=day(9))]
+    "job",
+    [merge_into_silver, maintain_status_history, maintain_status_counts, partial(alert_on_timeouts, clock=day(9))],
 )
 def test_a_small_batch_neither_reads_nor_rewrites_other_id_ranges(lake, job):
     land(lake, update(OLD_ID, "pending", day(1)), update(NEW_ID, "pending", day(1)))

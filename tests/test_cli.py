@@ -117,7 +117,8 @@ def test_rows_are_merged_into_a_table_by_its_name(spark, tmp_path):
     lake = empty_storage(spark)
     name = f"{lake.database('gold')}.site_teams"
     for number, team in enumerate(("IT", "HR"), start=1):
-        bronze(spark, update(None, None, day(number), location="Oslo", department=team)).write.parquet(f"{tmp_path}/{team}")
+        rows = bronze(spark, update(None, None, day(number), location="Oslo", department=team))
+        rows.write.parquet(f"{tmp_path}/{team}")
         run(lake, "merge", name, f"{tmp_path}/{team}", "--key", "location", "--track", "department")
     assert sorted(tuples(spark.table(name), "department", "is_current").elements()) == [("HR", True), ("IT", False)]
 

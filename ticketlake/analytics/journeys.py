@@ -50,7 +50,9 @@ def status_paths(bronze: DataFrame) -> DataFrame:
             hours_between(F.min(time), F.max(time)).alias("hours"),
         )
         .groupBy("path", "steps")
-        .agg(F.min("request_id").alias("request_id"), F.count("*").alias("requests"), F.avg("hours").alias("mean_hours"))
+        .agg(
+            F.min("request_id").alias("request_id"), F.count("*").alias("requests"), F.avg("hours").alias("mean_hours")
+        )
     )
     return join_on(steps, paths, ["request_id"]).select(
         F.col("request_id").alias("path_id"), "step_no", "current_status", "steps", "requests", "mean_hours"

@@ -47,7 +47,7 @@ def _route(requests: DataFrame, training: DataFrame) -> DataFrame:
     weighted = join_on(numbered.select("row", F.explode("terms").alias("term")), _weights(training, sizes), ["term"])
     sums = F.array(*(F.sum(F.col("weights")[place]) for place in range(len(sizes))))
     scores = (
-        F.struct((math.log(size) + F.coalesce(F.col("sums")[place], F.lit(0))).alias("score"), F.lit(name).alias("name"))
+        F.struct(math.log(size) + F.coalesce(F.col("sums")[place], F.lit(0)), F.lit(name).alias("name"))
         for place, (name, size) in enumerate(sizes.items())
     )
     scored = numbered.join(weighted.groupBy("row").agg(sums.alias("sums")), "row", "left")

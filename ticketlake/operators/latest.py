@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketlake.operators.joins import join_on
-
 SORT_KEY = "_sort_key"
 
 

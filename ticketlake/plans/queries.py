@@ -176,7 +176,7 @@ def silver_scd2_merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def silver_scd2_merge_adjoining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after a merge whose closed versions end just when their successors start. Earlier history stays as it is."""
+    """Silver after a merge whose closed versions end just when their successors start. Earlier history stays."""
     return _merged_silver(spark, data_dir, ADJOINING_RULE)
 
 
@@ -212,7 +212,8 @@ def scd2_merge_by_table_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ordinary catalog table of who owned each request, after bronze was merged into it by its name alone."""
     folder = scratch_folder(spark)
     spark.sql(f"CREATE SCHEMA {folder.name} LOCATION {sql_text(str(folder))}")
-    name, columns = f"{folder.name}.request_owners", ["request_id", "owner_email", "_cleaned_at", START, END, IS_CURRENT]
+    name = f"{folder.name}.request_owners"
+    columns = ["request_id", "owner_email", "_cleaned_at", START, END, IS_CURRENT]
     read_dataset(spark, data_dir, "requests_scd").select(*columns).write.saveAsTable(name)
     updates = clean_updates(read_dataset(spark, data_dir, "raw_requests"), "last_updated_at", "owner_email")
     merge_by_name(name, updates, OWNER_RULE, FIRST_RUN)

@@ -97,7 +97,9 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "intake_and_closure": lambda of: lifecycle.intake_and_closure(of.bronze),
     "outcome_probabilities": lambda of: lifecycle.outcome_probabilities(of.bronze),
     "resolution_hours": lambda of: service_levels.resolution_hours(of.bronze),
-    "target_attainment": lambda of: service_levels.target_attainment(of.bronze, *map(of.given, ["targets", "holidays"])),
+    "target_attainment": lambda of: service_levels.target_attainment(
+        of.bronze, of.given("targets"), of.given("holidays")
+    ),
     "survival_curves": lambda of: service_levels.survival_curves(of.bronze),
     "handoff_pairs": lambda of: handoffs.handoff_pairs(of.bronze),
     "handoff_rank": lambda of: handoffs.rank_owners(of.bronze),

@@ -48,7 +48,7 @@ def _dimension(lake: Lakehouse, name: str) -> Table:
 
 
 def _extended(lake: Lakehouse, name: str, versions: DataFrame) -> DataFrame:
-    """All members of a dimension, after the new ones got keys above all earlier keys. Tasks number them on their own."""
+    """All members of a dimension, after each task has given its new ones keys above all earlier keys."""
     table, key = _dimension(lake, name), f"{name}_key"
     members, greatest = versions.select(*DIMENSIONS[name]).distinct(), 0
     if table.exists:

@@ -31,10 +31,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a `with` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change settings of the session for the length of a `with` block.
+
+    One that has the value already is left alone, so threads that overlap never make each other's change permanent.
+    """
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name, None)) != value}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
