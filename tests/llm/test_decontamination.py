@@ -68,7 +68,8 @@ def test_a_run_is_found_at_every_position_and_in_every_index(spark):
 
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     benchmark = table_of(spark, [(1, "So. Why?\nThus."), (2, "Alone. "), (3, None)], item_id="int64", text="string")
-    assert sorted(tuples(items_from_texts(benchmark))) == [(1, "So. Why?\n", "Thus."), (2, "Alone. ", None), (3, None, None)]
+    expected = [(1, "So. Why?\n", "Thus."), (2, "Alone. ", None), (3, None, None)]
+    assert sorted(tuples(items_from_texts(benchmark))) == expected
 
 
 def test_exactly_the_documents_with_a_run_of_an_item_are_contaminated(spark, corpus_dirs):

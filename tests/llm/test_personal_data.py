@@ -63,8 +63,8 @@ def test_each_kind_is_redacted_and_its_lookalikes_are_not(spark):
 
 
 def test_odd_rows_and_texts_of_nothing_but_anchors_pass_unchanged(spark):
-    floods = [part * 50_000 for part in ("@", "a@", "999.", "9", "+1", ":", "iban ", "token=", "account-", "://", "road ")]
-    rows = [*enumerate(floods), (None, "x"), (None, "x")]
+    anchors = ["@", "a@", "999.", "9", "+1", ":", "iban ", "token=", "account-", "://", "road "]
+    rows = [*enumerate(anchor * 50_000 for anchor in anchors), (None, "x"), (None, "x")]
     result = find_personal_data(documents_of(spark, [*rows, (-1, None)]))
     assert tuples(result, "doc_id", "redacted") == {**dict.fromkeys(rows, 1), (None, "x"): 2, (-1, ""): 1}
 

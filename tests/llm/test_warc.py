@@ -27,7 +27,7 @@ def pages_of(spark, rows):
 
 @pytest.mark.parametrize("range_bytes", [37, 10**6])
 def test_records_inside_payloads_are_rejected(spark, tmp_path, range_bytes):
-    # Made-up payloads that imitate records: a whole chain, one that ends with its host, and one that runs past the file.
+    # Made-up payloads that imitate records: a whole chain, one that ends with its host, and one that is too long.
     blocks = [record(b"a") * 3, record(b"b")[:-4], record(b"c", 10**9), b"WARC/1.1\r\n" * 9, bytes(range(256)), b""]
     (tmp_path / "odd name%20.warc").write_bytes(b"".join(map(record, blocks)))
     (tmp_path / "empty.warc").touch()
@@ -45,7 +45,7 @@ def test_a_broken_chain_is_an_error_unless_it_is_allowed(spark, tmp_path):
 
 def test_only_large_enough_copies_are_revisits(spark, tmp_path):
     large = record(b"quoted").decode() + "é"
-    pages = [(3, "u3", large), (2, "u2\r\nX: y", large), (None, None, large), (4, "u", None), (5, "u", ""), (5, "u", "")]
+    pages = [(3, "u3", large), (2, "u2\r\nX: y", large), (None, None, large), (4, "u", None), *[(5, "u", "")] * 2]
     write_archives(pages_of(spark, pages), f"{tmp_path}/out", CAPTURED_AT, min_revisit_bytes=1, records_per_file=1)
     records = read_archives(spark, f"{tmp_path}/out").collect()
     assert Counter((row.page_id, row.url, row.record_type, row.payload) for row in records) == {

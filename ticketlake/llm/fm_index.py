@@ -42,7 +42,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """An index of passages of `lengths` symbols each, which are numbered from 0. Each passage has an owner from 0 on."""
+    """An index of passages of `lengths` symbols and one owner each. Symbols and owners are numbered from 0."""
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray, owners: np.ndarray):
         text = np.insert(symbols + 1, offsets_of(lengths)[1:], 0)
@@ -78,7 +78,7 @@ class FMIndex:
     def _backward_step(
         self, symbols: np.ndarray, bounds: np.ndarray, owners: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The suffixes that begin with a symbol and go on as those within bounds, and whether a smaller owner has one."""
+        """The bounds of each match with a symbol put before it, and whether a smaller owner has that longer match."""
         known = symbols < len(self._leaf_to_row)
         symbols = symbols * known
         narrowed = self._transform.leaf_positions(symbols, bounds) + self._leaf_to_row[symbols]

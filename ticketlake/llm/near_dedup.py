@@ -90,10 +90,8 @@ def near_duplicate_components(
         copies = usable.join(sets.select("digest", F.col("doc_id").alias("target")), "digest")
         links = _similar_sets(sets, texts, similarity, tile_rows, work).union(copies.select("doc_id", "target"))
         components = connected_components(links).toDF("doc_id", "component")
-    component_id = F.coalesce("component", "doc_id")
-    return signatures.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    rows = signatures.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
+    return rows.select("doc_id", "n_shingles", "component_id", F.expr("component_id <=> doc_id").alias("kept"))
 
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
@@ -193,8 +191,8 @@ def _tiles(members: DataFrame, tile_rows: int, work: Workspace) -> DataFrame:
     and two chunks of that largest component need none.
     """
     largest = F.max(F.struct("count", "component")).alias("largest")
-    buckets = members.groupBy("bucket", "component").count().groupBy("bucket").agg(F.sum("count").alias("size"), largest)
-    mixed = work.store(buckets.where("size > largest.count"))
+    buckets = members.groupBy("bucket", "component").count().groupBy("bucket")
+    mixed = work.store(buckets.agg(F.sum("count").alias("size"), largest).where("size > largest.count"))
     outer = F.ceil((F.col("size") - F.col("largest.count")) / tile_rows)
     inner = F.ceil(F.col("largest.count") / tile_rows)
     draw, is_inner = F.xxhash64("doc_id"), F.col("component") == F.col("largest.component")

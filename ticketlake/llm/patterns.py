@@ -73,7 +73,8 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
         steepest_first = rising[np.argsort(-gains[rising], kind="stable")]
         first_with_length = np.full(len(histogram), len(rising))
         np.minimum.at(first_with_length, patterns[steepest_first].ravel(), np.arange(len(rising)).repeat(3))
-        working = np.union1d(np.flatnonzero(repeats), steepest_first[first_with_length[first_with_length < len(rising)]])
+        entering = steepest_first[first_with_length[first_with_length < len(rising)]]
+        working = np.union1d(np.flatnonzero(repeats), entering)
 
         columns = np.ascontiguousarray(patterns[working].T, np.int64)
         uses = np.bincount(columns.ravel(), minlength=1)
