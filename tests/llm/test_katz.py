@@ -72,7 +72,7 @@ def test_scores_equal_the_definition_over_many_blocks_and_shards(spark, monkeypa
     monkeypatch.setattr(katz, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(paged, "KEYS_PER_SHARD", 1000)
     training = [prose(seed, 100, 300) for seed in range(40)] + ODD_TEXTS + ["always this"] * 9
-    texts = [prose(seed, 100, 600) for seed in range(35, 50)] + ODD_TEXTS + ["always that", "ALWAYS this"]
+    texts = [prose(seed, 100, 600) for seed in range(35, 140)] + ODD_TEXTS + ["always that", "ALWAYS this"]
     rows = [*enumerate(texts), (0, texts[0]), (0, "w1 w2"), (None, "w2 w1")]
     model, plain = train_katz_model(documents_of(spark, list(enumerate(training))), order), PlainKatz(training, order)
     scores = score_documents(documents_of(spark, rows), model).select("doc_id", "score").collect()

@@ -1,11 +1,13 @@
 """NumPy helpers for ragged data: many lists held as one flat array and the offsets at which they begin."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list begins, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)
 
 
 def owners_of(lengths: np.ndarray) -> np.ndarray:
@@ -21,9 +23,7 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which any column differs from the position before; the first position is one of them."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(differs)
+    return np.flatnonzero(_differs(columns))
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -37,13 +37,18 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def combined_hash(columns: list[np.ndarray] | np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of one or more 64-bit columns, which depends on the order of the columns."""
+def mixed_rows(columns: list[np.ndarray] | np.ndarray) -> np.ndarray:
+    """A quick 64-bit hash of each row of integer columns, in their order. Only its upper half is well mixed."""
     hashes = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
-        hashes += column.view(np.uint64)
+        hashes += column.view(f"u{column.itemsize}")
         hashes *= 0x9E3779B97F4A7C15
-    return scrambled(hashes)
+    return hashes
+
+
+def combined_hash(columns: list[np.ndarray] | np.ndarray) -> np.ndarray:
+    """`mixed_rows` with all bits well mixed."""
+    return scrambled(mixed_rows(columns))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -58,29 +63,43 @@ def sort_order(columns: list[np.ndarray]) -> np.ndarray:
     Values are not negative, and each fits in 63 bits together with a row number. As many columns as fit are sorted
     in one go with the row number below them, which is several times faster than `np.lexsort`.
     """
-    rows = np.arange(len(columns[0]))
-    row_bits = len(rows).bit_length()
-    digits, used = [], 63
-    for column in reversed(columns):
-        bits = int(column.max(initial=1)).bit_length()
-        if used + bits > 63:
-            digits.append(np.zeros(len(rows), np.int64))
-            used = row_bits
-        digits[-1] |= column.astype(np.int64, copy=False) << used
-        used += bits
-    order = np.sort(digits[0] | rows) & ((1 << row_bits) - 1)
-    for digit in digits[1:]:
-        order = order[np.sort(digit[order] | rows) & ((1 << row_bits) - 1)]
+    row_bits = len(columns[0]).bit_length()
+    waiting = [(column, int(column.max(initial=1)).bit_length()) for column in columns]
+    order = None
+    while waiting:
+        column, used = waiting.pop()
+        digit = column.astype(np.int64)
+        while waiting and used + waiting[-1][1] + row_bits <= 63:
+            column, bits = waiting.pop()
+            digit |= np.left_shift(column, used, dtype=np.int64)
+            used += bits
+        digit = digit if order is None else digit.take(order)
+        digit <<= row_bits
+        digit |= np.arange(len(digit))
+        digit.sort()
+        digit &= (1 << row_bits) - 1
+        order = digit if order is None else order.take(digit)
     return order
 
 
+def runs_in_order(columns: list[np.ndarray], order: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The rows in the given order without those that equal the one before, and the place of every row among them."""
+    ordered = [column.take(order) for column in columns]
+    is_start = _differs(ordered)
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(is_start, dtype=np.int32) - 1
+    starts = np.flatnonzero(is_start)
+    return [column.take(starts) for column in ordered], places
+
+
 def distinct_rows(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows in the order of `sort_order`, and the place of every row among them."""
-    order = sort_order(columns)
-    ordered = [column[order] for column in columns]
-    starts = run_starts(*ordered)
-    is_start = np.zeros(len(order), np.int32)
-    is_start[starts[1:]] = 1
-    places = np.empty(len(order), np.int32)
-    places[order] = np.cumsum(is_start, dtype=np.int32)
-    return [column[starts] for column in ordered], places
+    return runs_in_order(columns, sort_order(columns))
+
+
+def _differs(columns: Sequence[np.ndarray]) -> np.ndarray:
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for column in columns:
+        differs[1:] |= column[1:] != column[:-1]
+    return differs

@@ -14,7 +14,7 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and one
 64-bit hashes and numbered roughly by frequency, which keeps the keys of the tables short.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,26 +22,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.totals import sum_of
 from ticketlake.llm.arrays import offsets_of, owners_of
 from ticketlake.llm.paged import (
     PAGE,
-    SHARD_PAGES,
     Columns,
+    Lookup,
     PagedTable,
     map_blocks,
     map_with_lookups,
     pack,
-    partial_sums,
     shards_for,
     sum_by_key,
+    tasks_for,
     unpack,
     unpack_keys,
 )
-from ticketlake.llm.staging import Workspace, id_and_text, stored
+from ticketlake.llm.staging import Buckets, Workspace, stored
 from ticketlake.llm.texts import split_words, text_slices
 
 COUNT_UNITS = 2**16
@@ -52,9 +52,10 @@ _BEGIN, _FIRST_WORD = 1, 2
 _END_HASH = xxhash.xxh3_64_intdigest(b"")
 
 # A block is one row for many documents: an array for each of their results, and a page of their tokens.
-_RESULTS = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
-_WORD_BLOCKS = f"block long, doc_id array<long>, n_tokens array<long>, n_words long, words {PAGE}, tokens {PAGE}"
-_BLOCKS = ", ".join(["block long", *(f"{name} array<{kind}>" for name, kind in _RESULTS.items()), f"tokens {PAGE}"])
+_RESULTS = ("doc_id", "n_tokens", "n_known", "base_score", "score")
+_DOCUMENTS = "block long, doc_id array<long>, trains array<boolean>, n_tokens array<long>"
+_WORD_BLOCKS = f"{_DOCUMENTS}, sizes struct<tokens: long, trained: long, words: long>, words {PAGE}, tokens {PAGE}"
+_BLOCKS = f"{_DOCUMENTS}, n_known array<long>, base_score array<double>, score array<double>, tokens {PAGE}"
 
 
 @dataclass(frozen=True)
@@ -107,20 +108,7 @@ def good_turing_discounts(frequencies: dict[int, int], max_count: int) -> np.nda
 def train_katz_model(documents: DataFrame, order: int = 3, max_discounted_count: int = 5) -> KatzModel:
     """Count all n-grams of up to `order` tokens. Every row counts, repeated or not, and a null text is empty."""
     with Workspace(documents.sparkSession) as work:
-        word_blocks = work.store(_word_blocks(documents))
-        vocabulary = _vocabulary(word_blocks)
-        blocks = work.store(_numbered(word_blocks, vocabulary))
-        work.release(word_blocks)
-        counts = {length: _ngram_counts(blocks, length, vocabulary.tokens) for length in range(order, 0, -1)}
-
-    levels: dict[int, Level] = {}
-    frequencies = {length: _count_frequencies(table, max_discounted_count + 2) for length, table in counts.items()}
-    for length in range(1, order + 1):
-        discounts = good_turing_discounts(frequencies[length], max_discounted_count)
-        contexts = _context_sums(counts[length], discounts, levels[length - 1]) if length > 1 else None
-        levels[length] = Level(counts[length], discounts, contexts)
-    freed = sum(int(units) * frequencies[1].get(count, 0) for count, units in enumerate(levels[1].discounts))
-    return KatzModel(vocabulary, levels, *_with_spare_count(vocabulary.tokens, freed))
+        return _trained(_corpus(documents, F.lit(True), None, work), order, max_discounted_count)
 
 
 def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
@@ -131,19 +119,38 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     on nothing scores 0.
     """
     with Workspace(documents.sparkSession) as work:
-        previous = work.store(_word_blocks(documents))
-        blocks = work.store(_numbered(previous, model.vocabulary))
-        for length in sorted(model.levels, reverse=True):
-            work.release(previous)
-            with Workspace(documents.sparkSession) as answers:
-                # Every token asks for its longest n-gram; only those that back off ask again.
-                store = answers.store if length == len(model.levels) else None
-                previous, blocks = blocks, work.store(_backoff_step(blocks, model, length, store))
-        return stored(blocks.select(F.inline(F.arrays_zip(*_RESULTS))))
+        return _scores(_corpus(documents, F.lit(False), model.vocabulary, work), model, work, counted=False)
+
+
+def train_and_score(
+    documents: DataFrame, is_training: Column, order: int = 3, max_discounted_count: int = 5
+) -> tuple[KatzModel, DataFrame]:
+    """Train on the rows where `is_training` is true and score all rows, for half the cost of doing so apart.
+
+    Texts are split once, and the n-grams that are sent to be counted also serve to ask for their counts.
+    """
+    with Workspace(documents.sparkSession) as work:
+        corpus = _corpus(documents, is_training, None, work)
+        model = _trained(corpus, order, max_discounted_count)
+        return model, _scores(corpus, model, work, counted=True)
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    """Blocks whose tokens are word numbers, with the results that need only the vocabulary."""
+
+    blocks: DataFrame
+    tokens: int
+    vocabulary: Vocabulary
 
 
 def _per_document(block: pa.Table, name: str) -> np.ndarray:
-    return block[name][0].values.to_numpy()
+    return block[name][0].values.to_numpy(zero_copy_only=False)
+
+
+def _weights(block: pa.Table) -> np.ndarray:
+    """1 for each token that is trained on, else 0."""
+    return np.repeat(_per_document(block, "trains").astype(np.int64), _per_document(block, "n_tokens"))
 
 
 def _given_up(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
@@ -158,61 +165,66 @@ def _with_spare_count(total: np.ndarray | int, freed: np.ndarray | int) -> tuple
     return total + (freed == 0), freed + (freed == 0) * COUNT_UNITS
 
 
-def _word_blocks(documents: DataFrame) -> DataFrame:
+def _corpus(documents: DataFrame, is_training: Column, known: Vocabulary | None, work: Workspace) -> _Corpus:
+    """Number the words by a known vocabulary, or by that of the training rows."""
+    word_blocks = work.store(_word_blocks(documents, is_training))
+    tokens, trained, words = word_blocks.agg(*map(sum_of, ["sizes.tokens", "sizes.trained", "sizes.words"])).first()
+    vocabulary = known or _vocabulary(word_blocks, trained, shards_for(words))
+    smoothed_total = vocabulary.tokens + vocabulary.size + 1
+
+    def renumber(block: pa.Table, numbers: np.ndarray, counts: np.ndarray) -> pa.Table:
+        [codes], starts = unpack(block["tokens"]), offsets_of(_per_document(block, "n_tokens"))[:-1]
+        numbered = numbers.take(codes)
+        return pa.table(
+            {
+                **{name: block[name] for name in ("block", "doc_id", "trains", "n_tokens")},
+                "n_known": [np.add.reduceat(numbered > 0, starts)],
+                "base_score": [np.add.reduceat(np.log10((counts + 1) / smoothed_total).take(codes), starts)],
+                "score": [np.zeros(len(starts))],
+                "tokens": pack([numbered]),
+            }
+        )
+
+    lookup = Lookup(vocabulary.words.serving(words), lambda block: unpack(block["words"]), added=known is None)
+    buckets = Buckets("block", tasks_for(documents.sparkSession, shards_for(tokens)))
+    blocks = work.store(map_with_lookups(word_blocks, [lookup], renumber, _BLOCKS), buckets)
+    work.release(word_blocks)
+    return _Corpus(blocks, tokens, vocabulary)
+
+
+def _word_blocks(documents: DataFrame, is_training: Column) -> DataFrame:
     """Blocks with the halves of the hashes of their distinct `words`, and `tokens` that point at those."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, batch in enumerate(text_slices(batches, BLOCK_BYTES), TaskContext.get().partitionId() << 32):
             words = split_words(pc.ascii_lower(batch["text"]))
-            hashes, codes = words.coded()
-            hashes = np.insert(hashes, 0, _END_HASH)
+            (hashes, codes), n_tokens = words.coded(), words.counts + 1
+            hashes, trained = np.insert(hashes, 0, _END_HASH), n_tokens[np.asarray(batch["trains"])]
             yield pa.record_batch(
                 {
                     "block": [block],
-                    "doc_id": pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"]),
-                    "n_tokens": [words.counts + 1],
-                    "n_words": [len(hashes)],
+                    **{name: pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in ("doc_id", "trains")},
+                    "n_tokens": [n_tokens],
+                    "sizes": [{"tokens": n_tokens.sum(), "trained": trained.sum(), "words": len(hashes)}],
                     "words": pack([hashes >> 32, hashes & 0xFFFFFFFF]),
                     "tokens": pack([np.insert(codes + 1, words.offsets[1:], 0)]),
                 }
             )
 
-    return id_and_text(documents).mapInArrow(split, _WORD_BLOCKS)
-
+    columns = F.col("doc_id").cast("long"), F.col("text").cast("string"), is_training.eqNullSafe(True).alias("trains")
+    return documents.select(*columns).mapInArrow(split, _WORD_BLOCKS)
 
-def _vocabulary(word_blocks: DataFrame) -> Vocabulary:
-    block_tokens = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda total, count: total + count)
-    tokens, entries = word_blocks.agg(sum_of(block_tokens), sum_of(F.col("n_words"))).first()
-    shards = shards_for(entries)
 
-    def count(block: pa.Table) -> pa.Table:
-        return partial_sums(unpack(block["words"]), [np.bincount(unpack(block["tokens"])[0])], shards)
+def _vocabulary(word_blocks: DataFrame, trained_tokens: int, shards: int) -> Vocabulary:
+    def count(block: pa.Table) -> tuple[Columns, Columns]:
+        return unpack(block["words"]), [np.bincount(unpack(block["tokens"])[0], _weights(block)).astype(np.int64)]
 
     def number(shard: int, sums: Columns) -> Columns:
         ranks = np.argsort(np.argsort(-sums[0], kind="stable"))
-        return [_FIRST_WORD + ranks * shards + shard, sums[0]]
-
-    words = sum_by_key(map_blocks(word_blocks, count, SHARD_PAGES), shards, 2, number)
-    return Vocabulary(words, tokens, sum(_count_frequencies(words.only(1, 1), 1).values()))
-
-
-def _numbered(word_blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Blocks whose tokens are word numbers, with the results that need only the vocabulary."""
-    smoothed_total = vocabulary.tokens + vocabulary.size + 1
+        return [(_FIRST_WORD + ranks * shards + shard) * (sums[0] > 0), sums[0]]
 
-    def renumber(block: pa.Table, numbers: np.ndarray, counts: np.ndarray) -> pa.Table:
-        [codes], starts = unpack(block["tokens"]), offsets_of(_per_document(block, "n_tokens"))[:-1]
-        return pa.table(
-            {
-                **{name: block[name] for name in ("block", "doc_id", "n_tokens")},
-                "n_known": [np.add.reduceat(np.minimum(counts, 1)[codes], starts)],
-                "base_score": [np.add.reduceat(np.log10((counts + 1) / smoothed_total)[codes], starts)],
-                "score": [np.zeros(len(starts))],
-                "tokens": pack([numbers[codes]]),
-            }
-        )
-
-    return map_with_lookups(word_blocks, [(vocabulary.words, lambda block: unpack(block["words"]))], renumber, _BLOCKS)
+    words = sum_by_key(word_blocks, count, shards, 2, number)
+    return Vocabulary(words, trained_tokens, _count_frequencies(words.only(1, 1), 1).get(1, 0))
 
 
 def _ngrams(block: pa.Table, length: int) -> Columns:
@@ -224,14 +236,30 @@ def _ngrams(block: pa.Table, length: int) -> Columns:
     return columns
 
 
-def _ngram_counts(blocks: DataFrame, length: int, tokens: int) -> PagedTable:
-    shards = shards_for(tokens)
+def _suffixes(page: pa.Table) -> Columns:
+    return unpack_keys(page["keys"])[0][1:]
+
 
-    def count(block: pa.Table) -> pa.Table:
-        ngrams = _ngrams(block, length)
-        return partial_sums(ngrams, [np.ones_like(ngrams[0])], shards)
+def _as_blocks(table: PagedTable) -> DataFrame:
+    return table.pages.withColumnRenamed("shard", "block")
 
-    return sum_by_key(map_blocks(blocks, count, SHARD_PAGES), shards, 1)
+
+def _trained(corpus: _Corpus, order: int, max_discounted_count: int) -> KatzModel:
+    """Only the longest n-grams are counted from the texts; each shorter one is the sum of those that end in it."""
+    shards = shards_for(corpus.tokens)
+    counts = {order: sum_by_key(corpus.blocks, lambda block: (_ngrams(block, order), [_weights(block)]), shards)}
+    for length in range(order - 1, 0, -1):
+        longer = _as_blocks(counts[length + 1])
+        counts[length] = sum_by_key(longer, lambda page: (_suffixes(page), unpack(page["values"])), shards)
+
+    levels: dict[int, Level] = {}
+    frequencies = {length: _count_frequencies(table, max_discounted_count + 2) for length, table in counts.items()}
+    for length in range(1, order + 1):
+        discounts = good_turing_discounts(frequencies[length], max_discounted_count)
+        contexts = _context_sums(counts[length], discounts, levels[length - 1]) if length > 1 else None
+        levels[length] = Level(counts[length], discounts, contexts)
+    freed = sum(int(units) * frequencies[1].get(count, 0) for count, units in enumerate(levels[1].discounts))
+    return KatzModel(corpus.vocabulary, levels, *_with_spare_count(corpus.vocabulary.tokens, freed))
 
 
 def _count_frequencies(counts: PagedTable, ceiling: int) -> dict[int, int]:
@@ -246,21 +274,29 @@ def _count_frequencies(counts: PagedTable, ceiling: int) -> dict[int, int]:
 
 
 def _context_sums(counts: PagedTable, discounts: np.ndarray, lower: Level) -> PagedTable:
-    shards, lower_discounts = counts.shards, lower.discounts
+    lower_discounts = lower.discounts
 
-    def add(page: pa.Table, lower_counts: np.ndarray) -> pa.Table:
+    def sums(page: pa.Table, lower_counts: np.ndarray) -> tuple[Columns, Columns]:
         (ngrams, _), [own_counts] = unpack_keys(page["keys"]), unpack(page["values"])
-        sums = [own_counts, _given_up(own_counts, discounts), _kept(lower_counts, lower_discounts)]
-        return partial_sums(ngrams[:-1], sums, shards)
+        return ngrams[:-1], [own_counts, _given_up(own_counts, discounts), _kept(lower_counts, lower_discounts)]
+
+    def finish(_: int, columns: Columns) -> Columns:
+        total, freed, covered = columns
+        return [*_with_spare_count(total, freed), covered]
 
-    suffixes = (lower.counts, lambda page: unpack_keys(page["keys"])[0][1:])
-    partials = map_with_lookups(counts.pages.withColumnRenamed("shard", "block"), [suffixes], add, SHARD_PAGES)
-    return sum_by_key(partials, shards, 3, lambda _, sums: [*_with_spare_count(sums[0], sums[1]), sums[2]])
+    suffixes = Lookup(lower.counts, _suffixes, added=True)
+    return sum_by_key(_as_blocks(counts), sums, counts.shards, 3, finish, [suffixes], reply=False)
 
 
-def _backoff_step(
-    blocks: DataFrame, model: KatzModel, length: int, store: Callable[[DataFrame], DataFrame] | None
-) -> DataFrame:
+def _scores(corpus: _Corpus, model: KatzModel, work: Workspace, counted: bool) -> DataFrame:
+    blocks = corpus.blocks
+    for length in sorted(model.levels, reverse=True):
+        previous, blocks = blocks, work.store(_backoff_step(blocks, corpus.tokens, model, length, counted))
+        work.release(previous)
+    return stored(blocks.select(F.inline(F.arrays_zip(*_RESULTS))))
+
+
+def _backoff_step(blocks: DataFrame, tokens: int, model: KatzModel, length: int, counted: bool) -> DataFrame:
     """One level of the recursion, for all tokens that have come down to n-grams of this length.
 
     A token pays the backoff weight of the context in which it failed, and is settled if its n-gram was seen. The
@@ -274,13 +310,16 @@ def _backoff_step(
             return unpack(block["tokens"])
         return [owners_of(_per_document(block, "n_tokens")), *_ngrams(block, length)]
 
-    names, lookups = ["count"], [(level.counts, lambda block: pending(block)[-length:])]
+    def lookup(table: PagedTable, columns: slice, added: bool = False) -> Lookup:
+        return Lookup(table.serving(tokens), lambda block: pending(block)[columns], added)
+
+    names, lookups = ["count"], [lookup(level.counts, slice(-length, None), counted and not backed_off)]
     if level.contexts:
         names += ["total"]
-        lookups += [(level.contexts.only(0, 1), lambda block: pending(block)[-length:-1])]
+        lookups += [lookup(level.contexts.only(0, 1), slice(-length, -1))]
     if backed_off:
         names += ["failed_total", "freed", "covered"]
-        lookups += [(model.levels[length + 1].contexts, lambda block: pending(block)[1:-1])]
+        lookups += [lookup(model.levels[length + 1].contexts, slice(1, -1))]
 
     def settle(block: pa.Table, *columns: np.ndarray) -> pa.Table:
         found, (document, *ngrams) = dict(zip(names, columns)), pending(block)
@@ -293,7 +332,7 @@ def _backoff_step(
             factors *= np.where(found["failed_total"] > 0, left_over * units / (units - found["covered"]), 1)
         score = _per_document(block, "score")
         score = score + np.bincount(document, np.log10(factors), len(score))
-        tokens = pack([column[unseen] for column in (document, *ngrams[-length:])])
-        return block.drop(["score", "tokens"]).append_column("score", pa.array([score])).append_column("tokens", tokens)
+        left = pack([column[unseen] for column in (document, *ngrams[-length:])])
+        return block.drop(["score", "tokens"]).append_column("score", pa.array([score])).append_column("tokens", left)
 
-    return map_with_lookups(blocks, lookups, settle, _BLOCKS, store)
+    return map_with_lookups(blocks, lookups, settle, _BLOCKS)

@@ -10,41 +10,63 @@ and pages short, the cost approaches that of plain rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.arrays import combined_hash, distinct_rows, offsets_of, run_starts
-from ticketlake.llm.staging import stored_in_buckets
+from ticketlake.llm.arrays import distinct_rows, mixed_rows, offsets_of, run_starts, runs_in_order, sort_order
+from ticketlake.llm.staging import Buckets, stored
 from ticketlake.llm.texts import cut_bytes, utf8_bytes
 
 Columns = list[np.ndarray]
 
-KEYS_PER_SHARD = 500_000
+KEYS_PER_SHARD = 300_000
+SHARDS_PER_TASK = 8
 PAGE = "array<binary>"
-SHARD_PAGES = f"shard long, keys {PAGE}, values {PAGE}"
+
+_PAGES = f"shard long, block long, keys {PAGE}, values {PAGE}"
+# The `block` of a shard's own page, which lies in one table with the shard's replies to the blocks.
+_OWN_PAGE = -1
 
 
 @dataclass(frozen=True)
 class PagedTable:
-    """`width` integer values per key, stored as one row per shard and bucketed by shard."""
+    """`width` integer values per key, stored as one page per shard and bucketed by shard.
+
+    `replies` tell each block that added to the table the values of the keys that it added, in place of a lookup.
+    Lookups are spread over as many `copies` of each shard.
+    """
 
     pages: DataFrame
+    replies: DataFrame
     shards: int
     width: int
+    copies: int = 1
 
     def only(self, first: int, width: int) -> PagedTable:
         """The same keys with `width` of their values, counting from `first`."""
-        return PagedTable(self.pages.withColumn("values", F.slice("values", first + 1, width)), self.shards, width)
+        part = F.slice("values", first + 1, width)
+        pages, replies = (rows.withColumn("values", part) for rows in (self.pages, self.replies))
+        return replace(self, pages=pages, replies=replies, width=width)
+
+    def serving(self, key_count: int) -> PagedTable:
+        """The table with enough copies that no shard is asked for much more than `KEYS_PER_SHARD` of so many keys."""
+        return replace(self, copies=max(1, shards_for(key_count) // self.shards))
 
 
-Lookup = tuple[PagedTable, Callable[[pa.Table], Columns]]
+class Lookup(NamedTuple):
+    """The values of a table for the `keys_of` each block. If blocks have `added` just these keys, nothing is asked."""
+
+    table: PagedTable
+    keys_of: Callable[[pa.Table], Columns]
+    added: bool = False
 
 
 def shards_for(key_count: int) -> int:
@@ -52,6 +74,11 @@ def shards_for(key_count: int) -> int:
     return max(1, math.ceil(key_count / KEYS_PER_SHARD))
 
 
+def tasks_for(spark: SparkSession, shards: int) -> int:
+    """How many tasks share the work of so many shards: enough for all cores, if there are that many."""
+    return max(math.ceil(shards / SHARDS_PER_TASK), min(shards, 2 * spark.sparkContext.defaultParallelism))
+
+
 def pack(columns: Columns, offsets: np.ndarray | None = None) -> pa.Array:
     """Columns of integers from 0 to 2**63 - 1 as one page, or as a page from each offset to the next."""
     offsets = offsets_of([len(columns[0])]) if offsets is None else offsets
@@ -70,31 +97,50 @@ def unpack_keys(pages: pa.ChunkedArray) -> tuple[Columns, np.ndarray]:
     """The columns of pages of keys, and the offset of each page in them."""
     gaps, offsets = _decoded(pages, 0)
     sums = offsets_of(gaps)
-    first = sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
+    first = _narrowed(sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)))
     return [first, *(_decoded(pages, column)[0] for column in range(1, len(pages[0])))], offsets
 
 
-def partial_sums(keys: Columns, values: Columns, shards: int) -> pa.Table:
-    """The sums of a block's values by key, as `SHARD_PAGES`."""
-    shard, distinct, offsets, places = _dealt(keys, shards)
-    sums = pack(_sums(values, places, offsets[-1]), offsets)
-    return pa.table({"shard": shard, "keys": _pack_keys(distinct, offsets), "values": sums})
-
-
 def sum_by_key(
-    partials: DataFrame, shards: int, width: int, finish: Callable[[int, Columns], Columns] = lambda _, sums: sums
+    blocks: DataFrame,
+    keys_and_values: Callable[..., tuple[Columns, Columns]],
+    shards: int,
+    width: int = 1,
+    finish: Callable[[int, Columns], Columns] = lambda _, sums: sums,
+    lookups: Sequence[Lookup] = (),
+    reply: bool = True,
 ) -> PagedTable:
-    """Add up `partial_sums` and store them. `finish` turns the number and the sums of a shard into its values."""
+    """Store the sums by key of what a function, called as by `map_with_lookups`, gives for each block.
+
+    `finish` turns the number and the sums of a shard into its `width` values.
+    """
+
+    def send(block: pa.Table, *found: np.ndarray) -> pa.Table:
+        keys, values = keys_and_values(block, *found)
+        distinct, places = _dealt(keys, shards)
+        shard, offsets = _page_bounds(distinct, shards)
+        sums = pack(_sums(values, places, offsets[-1]), offsets)
+        return _addressed(block, shard, distinct, offsets).append_column("values", sums)
 
     def merge(pages: pa.Table) -> pa.Table:
-        shard = pages["shard"][0].as_py()
-        keys, places = distinct_rows(unpack_keys(pages["keys"])[0])
+        shard, (sent, offsets) = pages["shard"][0].as_py(), unpack_keys(pages["keys"])
+        keys, places = distinct_rows(sent)
         values = finish(shard, _sums(unpack(pages["values"]), places, len(keys[0])))
-        whole = offsets_of([len(keys[0])])
-        return pa.table({"shard": [shard], "keys": _pack_keys(keys, whole), "values": pack(values)})
-
-    merged = partials.groupBy("shard").applyInArrow(merge, SHARD_PAGES)
-    return PagedTable(stored_in_buckets(merged, "shard", shards), shards, width)
+        held = np.flatnonzero(np.logical_or.reduce(values))
+        own = {
+            "keys": _pack_keys([column.take(held) for column in keys], offsets_of([len(held)])),
+            "values": pack([column.take(held) for column in values]),
+        }
+        rows = [pa.table({"shard": [shard], "block": [_OWN_PAGE], **own})]
+        if reply:
+            replies = pack([_narrowed(column).take(places) for column in values], offsets)
+            rows.append(pages.select(["shard", "block"]).append_column("values", replies))
+        return pa.concat_tables(rows, promote_options="default")
+
+    merged = map_with_lookups(blocks, lookups, send, _PAGES).groupBy("shard").applyInArrow(merge, _PAGES)
+    rows = stored(merged, Buckets("shard", tasks_for(blocks.sparkSession, shards)))
+    is_own = F.col("block") == _OWN_PAGE
+    return PagedTable(rows.where(is_own).drop("block"), rows.where(~is_own).drop("keys"), shards, width)
 
 
 def map_blocks(blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -109,65 +155,94 @@ def map_blocks(blocks: DataFrame, function: Callable[[pa.Table], pa.Table], sche
 
 
 def map_with_lookups(
-    blocks: DataFrame,
-    lookups: list[Lookup],
-    function: Callable[..., pa.Table],
-    schema: str,
-    store: Callable[[DataFrame], DataFrame] | None = None,
+    blocks: DataFrame, lookups: Sequence[Lookup], function: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
     """Like `map_blocks`, but the function is also given the value columns of each lookup, in the order of its keys.
 
-    A lookup is a table and a function that gives the keys of a block; a key that the table lacks has zeros. Blocks
-    are told apart by their `block`. With `store`, the lookups run one after the other, which needs less disk.
+    A key that a table lacks has zeros. Blocks are told apart by their `block`.
     """
-    layouts = [(keys_of, table.shards, table.width) for table, keys_of in lookups]
+    if not lookups:
+        return map_blocks(blocks, function, schema)
+    layouts = [(keys_of, table.shards, table.width) for table, keys_of, _ in lookups]
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         values = []
         for number, (keys_of, shards, width) in enumerate(layouts):
             # Answers carry no keys: they come in the order in which the same keys were dealt.
-            *_, places = _dealt(keys_of(block), shards)
+            _, places = _dealt(keys_of(block), shards)
             pages = answers.filter(pc.equal(answers["lookup"], number)).sort_by("shard")["values"]
             found = unpack(pages) if len(pages) else [np.zeros(0, np.int64)] * width
-            values += [column[places] for column in found]
+            values += [column.take(places).astype(np.int64) for column in found]
         return function(block, *values)
 
-    answers = [_answers(blocks, *lookup).withColumn("lookup", F.lit(number)) for number, lookup in enumerate(lookups)]
-    together = reduce(DataFrame.union, map(store, answers) if store else answers)
+    def answers_to(number: int, lookup: Lookup) -> DataFrame:
+        answers = lookup.table.replies if lookup.added else _answers(blocks, lookup.table, lookup.keys_of)
+        return answers.withColumn("lookup", F.lit(number))
+
+    together = reduce(DataFrame.unionByName, (answers_to(*numbered) for numbered in enumerate(lookups)))
     return blocks.groupBy("block").cogroup(together.groupBy("block")).applyInArrow(apply, schema)
 
 
 def _answers(blocks: DataFrame, table: PagedTable, keys_of: Callable[[pa.Table], Columns]) -> DataFrame:
-    shards, width = table.shards, table.width
+    shards, width, copies, pages = table.shards, table.width, table.copies, table.pages
 
     def ask(block: pa.Table) -> pa.Table:
-        shard, distinct, offsets, _ = _dealt(keys_of(block), shards)
-        sender = np.full(len(shard), block["block"][0].as_py())
-        return pa.table({"shard": shard, "block": sender, "keys": _pack_keys(distinct, offsets)})
+        distinct, _ = _dealt(keys_of(block), shards)
+        shard, offsets = _page_bounds(distinct, shards)
+        copy = _shard_of([block["block"].to_numpy()], copies)
+        return _addressed(block, shard + copy * shards, distinct, offsets)
 
     def answer(page: pa.Table, requests: pa.Table) -> pa.Table:
-        asked, offsets = unpack_keys(requests["keys"]) if requests.num_rows else ([], offsets_of([]))
+        asked, offsets = unpack_keys(requests["keys"]) if requests.num_rows else ([], np.zeros(1, np.int64))
         found = np.zeros((width, offsets[-1]), np.int64)
         if asked and page.num_rows:
             held, (_, size) = unpack_keys(page["keys"])
             _, places = distinct_rows([np.concatenate(pair) for pair in zip(held, asked)])
             for column, values in zip(found, unpack(page["values"])):
-                by_place = np.zeros(len(places), np.int64)
+                by_place = np.zeros(len(places), values.dtype)
                 by_place[places[:size]] = values
-                column[:] = by_place[places[size:]]
-        return requests.select(["block", "shard"]).append_column("values", pack(list(found), offsets))
+                column[:] = by_place.take(places[size:])
+        return requests.select(["shard", "block"]).append_column("values", pack(list(found), offsets))
 
+    if copies > 1:
+        pages = pages.withColumn("shard", F.explode(F.sequence("shard", F.lit(copies * shards - 1), F.lit(shards))))
     requests = map_blocks(blocks, ask, f"shard long, block long, keys {PAGE}")
-    both = table.pages.groupBy("shard").cogroup(requests.groupBy("shard"))
-    return both.applyInArrow(answer, f"block long, shard long, values {PAGE}")
+    both = pages.groupBy("shard").cogroup(requests.groupBy("shard"))
+    return both.applyInArrow(answer, f"shard long, block long, values {PAGE}")
+
+
+def _shard_of(keys: Columns, shards: int) -> np.ndarray:
+    return _positions(keys, shards) >> 32
+
+
+def _positions(keys: Columns, shards: int) -> np.ndarray:
+    """Each key's shard in the upper half of a number, and more bits of its hash in the lower."""
+    positions = mixed_rows(keys)
+    positions >>= 32
+    positions *= shards
+    return positions.view(np.int64)
+
 
+def _dealt(keys: Columns, shards: int) -> tuple[Columns, np.ndarray]:
+    """The keys to send, sorted by shard and first column, and the place of every key among them.
 
-def _dealt(keys: Columns, shards: int) -> tuple[np.ndarray, Columns, np.ndarray, np.ndarray]:
-    """The shards that get keys, the distinct keys by shard, each shard's offset in them, and every key's place."""
-    shard = ((combined_hash(keys) >> 32) * shards >> 32).view(np.int64)
-    (shard, *distinct), places = distinct_rows([shard, *keys])
+    A few bits of the hash stand in for all columns but the first, so that one sort is enough. Where they collide, a
+    key may be sent more than once, which changes no result.
+    """
+    positions = _positions(keys, shards)
+    return runs_in_order(keys, sort_order([positions >> 32, keys[0], positions.astype(np.uint32) >> 22]))
+
+
+def _page_bounds(dealt: Columns, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that get any of the dealt keys, and the offset of each in them."""
+    shard = _shard_of(dealt, shards)
     starts = run_starts(shard)
-    return shard[starts], distinct, np.append(starts, len(shard)), places
+    return shard[starts], np.append(starts, len(shard))
+
+
+def _addressed(block: pa.Table, shard: np.ndarray, keys: Columns, offsets: np.ndarray) -> pa.Table:
+    sender = np.full(len(shard), block["block"][0].as_py())
+    return pa.table({"shard": shard, "block": sender, "keys": _pack_keys(keys, offsets)})
 
 
 def _sums(values: Columns, places: np.ndarray, size: int) -> Columns:
@@ -179,34 +254,40 @@ def _sums(values: Columns, places: np.ndarray, size: int) -> Columns:
 
 def _pack_keys(keys: Columns, offsets: np.ndarray) -> pa.Array:
     """Within a page keys are sorted, so the first column is kept as the gaps between its values."""
-    gaps = np.diff(keys[0], prepend=0)
-    gaps[offsets[:-1]] = keys[0][offsets[:-1]]
+    gaps, firsts = np.ediff1d(keys[0], to_begin=keys[0][:1]), offsets[offsets < offsets[-1]]
+    gaps[firsts] = keys[0][firsts]
     return pack([gaps, *keys[1:]], offsets)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.int32 if values.max(initial=0) < 2**31 else np.int64, copy=False)
+
+
 def _encoded(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Seven bits to a byte, the highest first; the top bit is set in all bytes of a value but the last."""
+    values = _narrowed(values)
+    longest = max(1, math.ceil(int(values.max(initial=0)).bit_length() / 7))
     sizes = np.ones(len(values), np.uint8)
-    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << shift
+    for size in range(1, longest):
+        sizes += values >= 1 << 7 * size
     bounds = offsets_of(sizes)
-    data = np.empty(bounds[-1], np.uint8)
-    places = bounds[1:] - 1
-    data[places] = values.astype(np.uint8) & 127
-    while len(longer := np.flatnonzero(values > 127)):
-        values, places = values[longer] >> 7, places[longer] - 1
-        data[places] = values.astype(np.uint8) | 128
-    return cut_bytes(data, bounds[offsets])
+    data = np.empty(longest + bounds[-1], np.uint8)
+    # Every value writes all its possible bytes. Those that it does not have are then overwritten by their true owners.
+    for back in reversed(range(longest)):
+        byte = (values >> 7 * back).astype(np.uint8)
+        data[longest - 1 - back :][bounds[1:]] = byte | 128 if back else byte & 127
+    return cut_bytes(data[longest:], bounds[offsets])
 
 
 def _decoded(pages: pa.ChunkedArray, column: int) -> tuple[np.ndarray, np.ndarray]:
     data, page_bounds = utf8_bytes(pc.list_element(pages, column).combine_chunks())
     ends = np.flatnonzero(data < 128)
-    values = data[ends].astype(np.int64)
-    # Before the first byte, the index wraps round to the last, which ends a value as any predecessor would.
-    longer, back = np.flatnonzero(data[ends - 1] > 127), 1
-    while len(longer):
-        places = ends[longer] - back
-        values[longer] |= (data[places] & 127).astype(np.int64) << 7 * back
-        longer, back = longer[np.flatnonzero(data[places - 1] > 127)], back + 1
+    values, goes_on = data.take(ends).astype(np.int32), np.ones(len(ends), bool)
+    for back in range(1, 9):
+        byte = np.pad(data, (back, 0)).take(ends)
+        goes_on &= byte > 127
+        if not goes_on.any():
+            break
+        values = values.astype(np.int32 if back < 4 else np.int64, copy=False)
+        values |= np.left_shift((byte & 127) * goes_on, 7 * back, dtype=values.dtype)
     return values, np.searchsorted(ends, page_bounds)

@@ -7,7 +7,7 @@ from ticketlake.functions.times import utc_now
 from ticketlake.llm.chat import format_conversations, parsed_turns, text_under_mask
 from ticketlake.llm.decontamination import find_leaks, items_from_texts
 from ticketlake.llm.exact_dedup import deduplicate_files
-from ticketlake.llm.katz import score_documents, train_katz_model
+from ticketlake.llm.katz import train_and_score
 from ticketlake.llm.language import identify_languages, train_language_model
 from ticketlake.llm.near_dedup import Similarity, near_duplicate_components
 from ticketlake.llm.packing import pack_pieces
@@ -35,9 +35,8 @@ def held_out(folds: int) -> Column:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a trigram model that has counted six sevenths of them."""
-    documents = read_table(spark, data_dir, "documents")
-    model = train_katz_model(documents.where(~held_out(7)))
-    return score_documents(documents, model).select(
+    model, scores = train_and_score(read_table(spark, data_dir, "documents"), ~held_out(7))
+    return scores.select(
         "doc_id",
         held_out(7).alias("held_out"),
         "n_tokens",

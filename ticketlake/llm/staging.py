@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.session import changed_settings
 from ticketlake.sources.scratch import scratch_folder, shared_folder
-from ticketlake.sources.storage import StoragePath, TemporaryPath
+from ticketlake.sources.storage import StoragePath, TemporaryPath, unique_name
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -25,36 +27,38 @@ _PARQUET_OPTIONS = {
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A table's partitions by the hash of a column. A join on that column shuffles only the other side."""
+
+    column: str
+    count: int
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with an operator's own. A null text is empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return documents.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
-def write_table(rows: DataFrame, path: StoragePath) -> DataFrame:
+def write_table(rows: DataFrame, path: StoragePath, buckets: Buckets | None = None) -> DataFrame:
     """Write the rows to a new folder and read them back."""
-    spark = rows.sparkSession
+    spark, writer = rows.sparkSession, rows.write.format("parquet").options(path=str(path), **_PARQUET_OPTIONS)
     with changed_settings(spark, _FREE_SHUFFLES):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(str(path))
-    return spark.read.schema(rows.schema).parquet(str(path))
+        if buckets is None:
+            writer.save()
+            return spark.read.schema(rows.schema).parquet(str(path))
+        # Only the catalog can declare buckets. The DataFrame remembers them, so the name can go at once.
+        name = f"ticketlake_{unique_name()}"
+        writer.bucketBy(min(buckets.count, _MAX_BUCKETS), buckets.column).saveAsTable(name)
+        table = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return table
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """The rows as a table on shared storage that lasts until the application ends."""
-    return write_table(rows, scratch_folder(rows.sparkSession) / "rows")
-
-
-def stored_in_buckets(rows: DataFrame, column: str, buckets: int) -> DataFrame:
-    """Like `stored`, but partitioned by the hash of a column, so that a join on it shuffles only the other side."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    writer = rows.write.format("parquet").options(**_PARQUET_OPTIONS).bucketBy(min(buckets, _MAX_BUCKETS), column)
-    with changed_settings(spark, _FREE_SHUFFLES):
-        writer.option("path", f"{folder}/rows").saveAsTable(folder.name)
-    # Only the catalog can declare buckets. The DataFrame remembers them, so the name can go at once.
-    table = spark.table(folder.name)
-    spark.sql(f"DROP TABLE {folder.name}")
-    return table
+    return write_table(rows, scratch_folder(rows.sparkSession) / "rows", buckets)
 
 
 class Workspace:
@@ -70,10 +74,10 @@ class Workspace:
     def __exit__(self, *_: object) -> None:
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Compute the rows once and cut their lineage."""
         folder = TemporaryPath(self._shared, "ticketlake_")
-        table = write_table(rows, folder)
+        table = write_table(rows, folder, buckets)
         self._folders[table] = folder
         return table
 
