@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import offsets_of, run_starts
@@ -85,6 +85,11 @@ class LanguageModel:
         return logits, np.bincount(rows, minlength=len(texts)) > 0
 
 
+def has_letter() -> Column:
+    """Whether a `text` has anything to tell a language by."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def train_language_model(
     labelled: DataFrame, max_texts_per_language: int = 4_000, optimiser: Ftrl = Ftrl()
 ) -> LanguageModel:
@@ -94,7 +99,7 @@ def train_language_model(
     language, which are chosen by their hashes. Without any usable row the model knows no language.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.where(F.col("lang").isNotNull() & has_letter())
     sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The rows name more than {MAX_LANGUAGES} languages")
@@ -121,8 +126,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([UNDETERMINED, *model.languages])
         for batch in text_slices(batches, _SLICE_BYTES):
-            logits, has_letter = model.logits(batch["text"])
-            chances = np.exp(_log_softmax(logits / model.temperature)) * has_letter[:, None]
+            logits, lettered = model.logits(batch["text"])
+            chances = np.exp(_log_softmax(logits / model.temperature)) * lettered[:, None]
             chances = np.column_stack([np.zeros(batch.num_rows), chances])
             best = {"lang_pred": names.take(chances.argmax(axis=1)), "score": chances.max(axis=1)}
             yield pa.record_batch({"doc_id": batch["doc_id"], **best})
