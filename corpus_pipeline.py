@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm.decontamination import find_leaks, items_from_texts
 from ticketlake.llm.exact_dedup import drop_exact_duplicates
-from ticketlake.llm.language import UNDETERMINED, identify_languages, train_language_model
+from ticketlake.llm.language import has_letter, identify_languages, train_language_model
 from ticketlake.llm.near_dedup import near_duplicate_components
 from ticketlake.llm.packing import pack_pieces
 from ticketlake.llm.queries import read_table
@@ -22,11 +22,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop those that are not more likely than not in one.
 
-    So texts without a letter go, and all go if none has a label. Rows without an id go too: no stage could name them.
+    Texts without a letter always go; if no text has a label, only they do. Rows without an id go too, since no later
+    stage could name them.
     """
-    predicted = identify_languages(docs, train_language_model(docs))
-    rejected = predicted.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE))
-    return without_ids(docs.where("doc_id IS NOT NULL"), rejected)
+    model, named = train_language_model(docs), docs.where("doc_id IS NOT NULL")
+    if not model.languages:
+        return named.where(has_letter())
+    return without_ids(named, identify_languages(named, model).where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
