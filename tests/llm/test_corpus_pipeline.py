@@ -1,7 +1,7 @@
 """Each stage drops what it is there for and nothing else."""
 
 import corpus_pipeline
-from tests.llm.corpus import prose, write_corpus
+from tests.llm.corpus import prose, table_of, write_corpus
 from ticketlake.llm.queries import read_table
 from ticketlake.llm.staging import stored
 
@@ -29,5 +29,11 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.offset + len(row.token_ids) // 4 <= 2048 for row in pieces)
 
 
+def test_without_labels_only_texts_without_letters_are_rejected(spark):
+    rows = [(1, "a", None), (2, "1", None), (3, None, None)]
+    docs = table_of(spark, rows, doc_id="int64", text="string", lang="string")
+    assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()] == [1]
+
+
 def test_no_documents_give_no_pieces(spark, corpus_dirs):
     assert corpus_pipeline.run(spark, corpus_dirs[-1]).isEmpty()
