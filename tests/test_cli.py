@@ -63,7 +63,6 @@ def test_each_report_is_published_under_its_name(loaded, source, odd_dir, name):
     [
         *(f"stream {name}" for name in STREAMS),
         *("gold", "latest-state", "backfill", "event-history", "cube", "star", "update-locations", "repair", "compact"),
-        "silver --track current_status owner_email --end-from event",
         *("close-deleted {source}", "archive 2025-10-02", "rollback 2025-10-02"),
     ],
 )
@@ -73,6 +72,14 @@ def test_each_job_writes_a_table(loaded, source, command):
     assert table_versions(loaded) != before
 
 
+def test_the_tracked_columns_and_the_end_of_a_version_can_be_chosen(spark, lake):
+    for number, site in enumerate(("Oslo", "Rome"), start=1):
+        lake.bronze().append(bronze(spark, update("a", "pending", day(number), location=site)))
+        run(lake, "silver", "--track", "current_status", "location", "--end-from", "event")
+    versions = tuples(lake.silver().read(), "location", "effective_end_date")
+    assert sorted(versions.elements()) == [("Oslo", day(2)), ("Rome", None)]
+
+
 def test_existing_tables_are_adopted_once_and_carried_on(spark, odd_dir):
     lake = empty_storage(spark)
     adopt(lake, odd_dir)

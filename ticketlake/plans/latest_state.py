@@ -7,6 +7,7 @@ from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates
 from ticketlake.operators.latest import latest_per_key
 from ticketlake.schemas import CLEAN_COLUMNS
+from ticketlake.sources.partitions import clustered, id_range, labelled, labels_of, replace_ranges
 from ticketlake.sources.tables import Table
 
 
@@ -33,10 +34,13 @@ def upsert_newer(state: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def update_latest_state(lake: Lakehouse) -> Table:
-    """Upsert the bronze files that are new into the table, which starts from silver if it is missing."""
+    """Upsert the new bronze files into the id ranges that they mention. A missing table starts from silver."""
     table, bronze = lake.table("silver", "latest_state"), lake.bronze()
     if not table.exists:
-        table.overwrite(starting_state(lake.silver().read()))
+        table.overwrite(clustered(starting_state(lake.silver().read()), id_range()), id_range())
     if unread := bronze.folders_after(table.marks.get("bronze_version", 0)):
-        table.overwrite(upsert_newer(table.read(), bronze.read(unread)), marks={"bronze_version": bronze.version})
+        arrived = bronze.read(unread)
+        ranges = labels_of(clean_updates(arrived), id_range())
+        upserted = upsert_newer(table.read(labelled(table, ranges)), arrived)
+        replace_ranges(table, upserted, ranges, {"bronze_version": bronze.version})
     return table
