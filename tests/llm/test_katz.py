@@ -68,14 +68,16 @@ def test_every_distribution_of_the_definition_sums_to_one():
 
 
 @pytest.mark.parametrize("order", [1, 4])
-def test_scores_equal_the_definition_over_many_blocks_and_shards(spark, monkeypatch, order):
+def test_a_saved_model_equals_the_definition_over_many_blocks_and_shards(spark, monkeypatch, tmp_path, order):
     monkeypatch.setattr(katz, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(paged, "KEYS_PER_SHARD", 1000)
     training = [prose(seed, 100, 300) for seed in range(40)] + ODD_TEXTS + ["always this"] * 9
     texts = [prose(seed, 100, 600) for seed in range(35, 140)] + ODD_TEXTS + ["always that", "ALWAYS this"]
     rows = [*enumerate(texts), (0, texts[0]), (0, "w1 w2"), (None, "w2 w1")]
     model, plain = train_katz_model(documents_of(spark, list(enumerate(training))), order), PlainKatz(training, order)
-    scores = score_documents(documents_of(spark, rows), model).select("doc_id", "score").collect()
+    katz.save_katz_model(model, f"{tmp_path}/model")
+    loaded = katz.load_katz_model(spark, f"{tmp_path}/model")
+    scores = score_documents(documents_of(spark, rows), loaded).select("doc_id", "score").collect()
     expected = [(doc_id, round(plain.score(text), 7)) for doc_id, text in rows]
     assert Counter((doc_id, round(score, 7)) for doc_id, score in scores) == Counter(expected)
 

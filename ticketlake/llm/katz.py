@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.totals import sum_of
@@ -32,9 +32,11 @@ from ticketlake.llm.paged import (
     Columns,
     Lookup,
     PagedTable,
+    load_table,
     map_blocks,
     map_with_lookups,
     pack,
+    save_table,
     shards_for,
     sum_by_key,
     tasks_for,
@@ -43,6 +45,7 @@ from ticketlake.llm.paged import (
 )
 from ticketlake.llm.staging import Buckets, Workspace, stored
 from ticketlake.llm.texts import split_words, text_slices
+from ticketlake.sources.storage import StoragePath
 
 COUNT_UNITS = 2**16
 BLOCK_BYTES = 5 * 2**20
@@ -135,6 +138,33 @@ def train_and_score(
         return model, _scores(corpus, model, work, counted=True)
 
 
+def save_katz_model(model: KatzModel, folder: str) -> None:
+    """Keep a model beyond the application, in a new folder. Its description comes last, so half a model never loads."""
+    root = StoragePath(model.vocabulary.words.pages.sparkSession, folder)
+    save_table(model.vocabulary.words, root / "words")
+    for length, level in model.levels.items():
+        save_table(level.counts, root / f"counts-{length}")
+        if level.contexts:
+            save_table(level.contexts, root / f"contexts-{length}")
+    description = {
+        "vocabulary": [model.vocabulary.tokens, model.vocabulary.size],
+        "unigrams": [model.unigram_total, model.unigram_freed],
+        "discounts": [model.levels[length].discounts.tolist() for length in sorted(model.levels)],
+    }
+    (root / "model.json").create_json(description)
+
+
+def load_katz_model(spark: SparkSession, folder: str) -> KatzModel:
+    """The model that `save_katz_model` wrote."""
+    root = StoragePath(spark, folder)
+    description, levels = (root / "model.json").read_json(), {}
+    for length, discounts in enumerate(description["discounts"], start=1):
+        contexts = load_table(spark, root / f"contexts-{length}") if length > 1 else None
+        levels[length] = Level(load_table(spark, root / f"counts-{length}"), np.array(discounts), contexts)
+    vocabulary = Vocabulary(load_table(spark, root / "words"), *description["vocabulary"])
+    return KatzModel(vocabulary, levels, *description["unigrams"])
+
+
 @dataclass(frozen=True)
 class _Corpus:
     """Blocks whose tokens are word numbers, with the results that need only the vocabulary."""

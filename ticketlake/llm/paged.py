@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import distinct_rows, mixed_rows, offsets_of, run_starts, runs_in_order, sort_order
-from ticketlake.llm.staging import Buckets, stored
+from ticketlake.llm.staging import Buckets, stored, write_table
 from ticketlake.llm.texts import cut_bytes, utf8_bytes
+from ticketlake.sources.storage import StoragePath
 
 Columns = list[np.ndarray]
 
@@ -34,6 +35,7 @@ PAGE = "array<binary>"
 _PAGES = f"shard long, block long, keys {PAGE}, values {PAGE}"
 # The `block` of a shard's own page, which lies in one table with the shard's replies to the blocks.
 _OWN_PAGE = -1
+_SHAPE_FILE = "_shape.json"
 
 
 @dataclass(frozen=True)
@@ -45,16 +47,14 @@ class PagedTable:
     """
 
     pages: DataFrame
-    replies: DataFrame
     shards: int
     width: int
+    replies: DataFrame | None = None
     copies: int = 1
 
     def only(self, first: int, width: int) -> PagedTable:
         """The same keys with `width` of their values, counting from `first`."""
-        part = F.slice("values", first + 1, width)
-        pages, replies = (rows.withColumn("values", part) for rows in (self.pages, self.replies))
-        return replace(self, pages=pages, replies=replies, width=width)
+        return PagedTable(self.pages.withColumn("values", F.slice("values", first + 1, width)), self.shards, width)
 
     def serving(self, key_count: int) -> PagedTable:
         """The table with enough copies that no shard is asked for much more than `KEYS_PER_SHARD` of so many keys."""
@@ -140,7 +140,19 @@ def sum_by_key(
     merged = map_with_lookups(blocks, lookups, send, _PAGES).groupBy("shard").applyInArrow(merge, _PAGES)
     rows = stored(merged, Buckets("shard", tasks_for(blocks.sparkSession, shards)))
     is_own = F.col("block") == _OWN_PAGE
-    return PagedTable(rows.where(is_own).drop("block"), rows.where(~is_own).drop("keys"), shards, width)
+    return PagedTable(rows.where(is_own).drop("block"), shards, width, rows.where(~is_own).drop("keys"))
+
+
+def save_table(table: PagedTable, folder: StoragePath) -> None:
+    """Write a table to a new folder."""
+    write_table(table.pages, folder)
+    (folder / _SHAPE_FILE).create_json({"shards": table.shards, "width": table.width})
+
+
+def load_table(spark: SparkSession, folder: StoragePath) -> PagedTable:
+    """Read what `save_table` wrote. Lookups then shuffle its pages too."""
+    pages = spark.read.schema(_PAGES).parquet(str(folder)).drop("block")
+    return PagedTable(pages, **(folder / _SHAPE_FILE).read_json())
 
 
 def map_blocks(blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
