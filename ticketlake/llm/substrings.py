@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.totals import sum_of
 from ticketlake.llm.arrays import offsets_of, owners_of, ranges, run_starts, window_hashes
 from ticketlake.llm.fm_index import FMIndex
-from ticketlake.llm.staging import Workspace, beside_texts, id_and_text, stored
+from ticketlake.llm.staging import Workspace, id_and_text, stored
 from ticketlake.llm.texts import split_words, text_slices
 
 _SLICE_BYTES = 2 * 2**20
@@ -47,9 +47,8 @@ def remove_repeated_windows(
     with Workspace(documents.sparkSession) as work:
         repeats = _repeats(texts.where("doc_id IS NOT NULL"), window, min(anchor_words, window), shard_words, work)
         cuts = stored(repeats.groupBy(*_TEXT).agg(F.collect_set(F.struct("start", "end")).alias("cuts")))
-    [cut_count] = cuts.agg(sum_of(F.size("cuts"))).first()
     schema = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
-    return texts.join(beside_texts(cuts, cut_count), _TEXT, "left").mapInArrow(_apply_cuts, schema)
+    return texts.join(cuts, _TEXT, "left").mapInArrow(_apply_cuts, schema)
 
 
 def _repeats(texts: DataFrame, window: int, anchor_words: int, shard_words: int, work: Workspace) -> DataFrame:
@@ -63,13 +62,13 @@ def _repeats(texts: DataFrame, window: int, anchor_words: int, shard_words: int,
 
     loads = distinct.groupBy("anchor").agg((F.sum("first.length") > shard_words // 4).alias("crowded"))
     crowded = work.store(loads.where(F.col("crowded") & F.lit(anchor_words < window)))
-    count, words = distinct.agg(F.count("*"), sum_of(F.col("first.length"))).first()
-    worded = work.store(_with_words(distinct.join(crowded, "anchor", "left"), count, texts))
+    worded = work.store(_with_words(distinct.join(crowded, "anchor", "left"), texts))
 
+    [words] = distinct.agg(sum_of("first.length")).first()
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, math.ceil(words / shard_words))))
     by_shard = worded.where("crowded IS NULL").withColumn("shard", shard).groupBy("shard")
     schema = "doc_id long, text_hash long, start long, end long"
-    matches = by_shard.applyInArrow(lambda rows: _search_shard(rows, window), schema)
+    matches = work.store(by_shard.applyInArrow(lambda rows: _search_shard(rows, window), schema))
     if not crowded.isEmpty():
         holders = F.explode(F.array_distinct(F.array("first_id", "last_id")))
         again = worded.where("crowded").select(holders, "digest", "text").toDF(*_TEXT, "text")
@@ -120,8 +119,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _with_words(distinct: DataFrame, count: int, texts: DataFrame) -> DataFrame:
-    """Fetch the `text` of each of `count` distinct passages from the first document that has it."""
+def _with_words(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the `text` of each distinct passage from the first document that has it."""
     carried = ["anchor", "digest", "last_id", "crowded"]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +134,7 @@ def _with_words(distinct: DataFrame, count: int, texts: DataFrame) -> DataFrame:
     passages = F.collect_list(F.struct("start", "length", *carried)).alias("wanted")
     by_text = distinct.select("first.*", *carried).groupBy(*_TEXT).agg(passages)
     schema = "anchor long, digest long, last_id long, crowded boolean, first_id long, text string"
-    return texts.join(beside_texts(by_text, count), _TEXT).mapInArrow(fetch, schema)
+    return texts.join(by_text, _TEXT).mapInArrow(fetch, schema)
 
 
 def _search_shard(passages: pa.Table, window: int) -> pa.Table:
