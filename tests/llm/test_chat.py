@@ -68,11 +68,13 @@ def test_any_text_and_role_survive_the_round_trip(spark):
         assert (trained, rendered.count("</s>")) == ("".join(answers), len(answers))
 
 
-def test_a_long_conversation_is_rendered_in_parts_after_one_shuffle(spark):
+def test_a_long_conversation_is_rendered_in_parts_after_one_shuffle(spark, capsys):
     log = log_of(spark, [(7, turn, turn, turn, "message", "user", str(turn)) for turn in range(5)])
     formatted = format_conversations(log, turns_per_part=2)
-    plan = formatted._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and "Python" not in plan
+    for rows in (formatted, conversation_digests(log)):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and "Python" not in plan
     assert sorted(tuples(formatted, "part", "formatted")) == [
         (0, "<s>[INST]0[/INST][INST]1[/INST]"),
         (1, "<s>[INST]2[/INST][INST]3[/INST]"),

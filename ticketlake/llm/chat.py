@@ -30,13 +30,14 @@ _CLOSERS = [closer for _, closer in TURN_MARKERS.values()] + [ROLE_CLOSER]
 _CONTROL_TAILS = "|".join(re.escape(mark[1:]) for mark in (BEGIN, ROLE_OPENER, ROLE_TEXT, *_OPENERS, *_CLOSERS))
 _OPENER_PATTERN = "|".join([*map(re.escape, _OPENERS), f"{re.escape(ROLE_OPENER)}(.*?){re.escape(ROLE_TEXT)}"])
 _PART = ["conv_id", "part"]
+_ENDLESS = 10**19
 
 
 def format_conversations(events: DataFrame, turns_per_part: int | None = 4096) -> DataFrame:
     """Fold the events and render them: `conv_id`, `part`, `formatted`, and the `loss_spans` of the assistant's texts.
 
     The log is shuffled once. Turns 0 to `turns_per_part` - 1 make part 0 and so on, which spreads an endless
-    conversation over many tasks and rows. With None, every conversation is a single row, however long.
+    conversation over many tasks and rows; a null turn is in part 0. With None, every conversation is a single row.
     """
     return render_messages(fold_events(events, turns_per_part))
 
@@ -49,10 +50,11 @@ def fold_events(events: DataFrame, turns_per_part: int | None = 4096) -> DataFra
     texts are empty, null ids and turns are values like any other, and the role is the last one given, or empty.
     """
     kind = F.coalesce(F.col("kind").cast("string"), F.lit("message"))
-    part = F.lit(0) if turns_per_part is None else F.floor(F.col("turn") / turns_per_part)
+    # A constant part would be optimised out of the windows but not out of the shuffle, and so cause a second one.
+    part = F.coalesce(F.expr(f"turn DIV {turns_per_part or _ENDLESS}"), F.lit(0))
     log = events.where(kind.isin(*EVENT_KINDS)).select(
         "conv_id",
-        part.cast("long").alias("part"),
+        part.alias("part"),
         "turn",
         "message_id",
         F.struct(
