@@ -70,6 +70,7 @@ def test_sequences_hold_exactly_the_ids_of_the_tokenizer(spark, name):
     draw = random.Random(0)
     parts = [" ", " ", "  ", "\n", "\t", " ", "the", "'s", "'", "é", "1", ".", "\U0001f600", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(500)), *["copy"] * 900]
+    texts += [""] * 9000 + ["after many empty texts"]
     packed = pack_pieces(token_pieces(documents_of(spark, list(enumerate(texts))), tokenizer_file(name), 16), 16)
     rows, ids = sorted(packed.collect()), defaultdict(list)
     for row in rows:

@@ -23,8 +23,12 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
-# Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "14m",
+}
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, path: StoragePath, buckets: Buckets | None = None) -> DataFrame:
     """Write the rows to a new folder and read them back."""
     spark, writer = rows.sparkSession, rows.write.format("parquet").options(path=str(path), **_PARQUET_OPTIONS)
-    with changed_settings(spark, _FREE_SHUFFLES):
+    with changed_settings(spark, _WHILE_WRITING):
         if buckets is None:
             writer.save()
             return spark.read.schema(rows.schema).parquet(str(path))

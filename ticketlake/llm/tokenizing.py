@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from ticketlake.llm.texts import cut_bytes, text_slices, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 12 * 2**20
+_SLICE_BYTES = 16 * 2**20
 _ENCODED_BYTES = 2**18
 _WORDS_AT_ONCE = 200
 
@@ -36,27 +37,33 @@ def token_pieces(
         encoder = None
         for batch in text_slices(batches, _SLICE_BYTES):
             encoder = encoder or _Encoder(definition)
-            ids, offsets = encoder.encode(batch["text"])
-            ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
-            counts = -(-sizes // capacity)
-            rows, piece = owners_of(counts), ranges(0, counts)
-            ends = sizes[rows] - (counts[rows] - 1 - piece) * capacity
-            lengths = np.minimum(ends, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "piece": piece.astype(np.int32),
-                    "start": ends - lengths,
-                    "length": lengths,
-                    "token_ids": cut_bytes(ids.view(np.uint8), 4 * offsets_of(lengths)).cast(pa.binary()),
-                }
-            )
+            start = 0
+            for ids, offsets in encoder.encode(batch["text"]):
+                yield _pieces(batch["doc_id"].slice(start), np.insert(ids, offsets[1:], end_id), offsets, capacity)
+                start += len(offsets) - 1
 
     return id_and_text(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
+def _pieces(doc_ids: pa.Array, ended_ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
+    sizes = np.diff(offsets) + 1
+    counts = -(-sizes // capacity)
+    rows, piece = owners_of(counts), ranges(0, counts)
+    ends = sizes[rows] - (counts[rows] - 1 - piece) * capacity
+    lengths = np.minimum(ends, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
+            "piece": piece.astype(np.int32),
+            "start": ends - lengths,
+            "length": lengths,
+            "token_ids": cut_bytes(ended_ids.astype("<u4").view(np.uint8), 4 * offsets_of(lengths)).cast(pa.binary()),
+        }
+    )
+
+
 class _Encoder:
-    """Gives the ids of texts, as one array and the offset of each text in it.
+    """Gives the ids of texts a few texts at a time, as one array and the offset of each text in it.
 
     Plain byte-level BPE never lets a token run from a printable character on into a space. Such a tokenizer is
     therefore given each distinct word of a batch only once, which yields the same ids several times faster.
@@ -73,35 +80,48 @@ class _Encoder:
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return self._whole(texts) if self._token_bytes is None else self._by_distinct_word(texts)
 
-    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            np.array(encoding.ids, np.uint32)
-            for batch in text_slices([pa.record_batch({"text": texts})], _ENCODED_BYTES)
-            for encoding in self._tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
-        ]
-        return np.concatenate([np.zeros(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
-
-    def _by_distinct_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-
-        # Many words go into one call, but only where they meet as they would in a text.
-        joined, bounds = utf8_bytes(words.dictionary)
-        before, inner = joined[bounds[1:-1] - 1], np.arange(1, len(bounds) - 1)
-        meets = (joined[bounds[1:-1]] == ord(" ")) & (before >= ord("!")) & (before <= ord("~"))
-        calls = np.delete(bounds, inner[meets & (inner % _WORDS_AT_ONCE > 0)])
-        ids, _ = self._whole(cut_bytes(joined, calls).cast(pa.string()))
-        by_word = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
-
-        in_order = by_word.take(words.indices)
-        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+    def _whole(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for few in _few_at_a_time(texts):
+            ids = [found.ids for found in self._tokenizer.encode_batch_fast(few.to_pylist(), add_special_tokens=False)]
+            yield np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+
+    def _by_distinct_word(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        words, text_offsets = [], []
+        for few in _few_at_a_time(texts):
+            data, text_bounds = utf8_bytes(few)
+            is_cut = _word_starts(data)
+            is_cut[text_bounds] = True
+            cuts = np.flatnonzero(is_cut)
+            words.append(cut_bytes(data, cuts).cast(pa.binary()))
+            text_offsets.append(np.searchsorted(cuts, text_bounds))
+        # Encoded together, all parts share one dictionary. The extra word sees to it that there is one.
+        coded = pa.chunked_array([*words, pa.array([b" "])]).dictionary_encode()
+        by_word, start = self._ids_of_words(coded.chunk(0).dictionary), 0
+        for offsets in text_offsets:
+            codes = [chunk.indices for chunk in coded.slice(start, offsets[-1]).chunks]
+            in_order, start = by_word.take(pa.concat_arrays(codes)), start + offsets[-1]
+            yield in_order.values.to_numpy(), in_order.offsets.to_numpy()[offsets]
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """Many words go into one call, but only where they meet as they would in a text."""
+        joined, bounds = utf8_bytes(words)
+        calls = bounds[~_word_starts(joined)[bounds] | (np.arange(len(bounds)) % _WORDS_AT_ONCE == 0)]
+        ids = np.concatenate([ids for ids, _ in self._whole(cut_bytes(joined, calls).cast(pa.string()))])
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
+
+
+def _few_at_a_time(texts: pa.Array) -> Iterator[pa.Array]:
+    return (batch["text"] for batch in text_slices([pa.record_batch({"text": texts})], _ENCODED_BYTES))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For every position up to the end, whether it is that of a space after a printable ASCII character."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    return starts
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
