@@ -60,16 +60,20 @@ def merge_latest(
 
     The latest row is the greatest by `order`, which defaults to the start and the tracked values, and then by the
     other columns. A caller that knows the id `ranges` of the rows spares reading the others. A merge that changes
-    nothing leaves the table as it is.
+    nothing writes nothing, except that adopted files are sorted into folders once.
     """
     order = order or [rule.start, *rule.tracked]
-    part = version_part(clock, rule.key)
+    part, ids = version_part(clock, rule.key), id_range(rule.key)
     if not table.exists:
-        table.overwrite(clustered(open_versions(latest_per_key(rows, [rule.key], order), rule), part), part)
+        first = open_versions(latest_per_key(rows, [rule.key], order), rule)
+        table.overwrite(clustered(first, part, ranges or labels_of(rows, ids)), part)
         return
     incoming = latest_by_sort_key(rows, rule.key, order)
     with materialized(find_changes(read_current(table, ranges), incoming, rule, clock)) as changes:
-        if touched := labels_of(changes, id_range(rule.key)):
+        keys = changes.select(rule.key)
+        if adopted := open_folders(table, ranges=()):
+            keys = keys.union(table.read(adopted).select(rule.key))
+        if touched := labels_of(keys, ids):
             change_current(table, lambda versions: apply_changes(versions, changes, rule), part, touched)
 
 
@@ -99,4 +103,4 @@ def change_current(
 ) -> None:
     """Store a change that alters or adds only current versions of the id ranges, and passes all other rows through."""
     folders = open_folders(table, ranges)
-    table.overwrite(clustered(change(table.read(folders)), part), part, replacing=folders)
+    table.overwrite(clustered(change(table.read(folders)), part, ranges), part, replacing=folders)

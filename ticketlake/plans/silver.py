@@ -112,9 +112,12 @@ def pending_changes(lake: Lakehouse, rule: HistoryRule = STATUS_HISTORY) -> Data
 
 def report_silver(silver: Table) -> SilverReport:
     """Count the total, current and history rows, and the current rows per status, most frequent first."""
-    counts = silver.read(open_folders(silver)).groupBy(IS_CURRENT, "current_status").count().collect()
+    counts, closed = side_by_side(
+        silver.spark,
+        silver.read(open_folders(silver)).groupBy(IS_CURRENT, "current_status").count().collect,
+        lambda: running_counts(silver, closed_folders(silver), lambda rows: {"closed": rows.count()}),
+    )
     current = Counter({status: rows for is_current, status, rows in counts if is_current})
-    closed = running_counts(silver, closed_folders(silver), lambda rows: {"closed": rows.count()})
     history = closed.get("closed", 0) + sum(rows for is_current, _, rows in counts if not is_current)
     return SilverReport(current.total() + history, current.total(), history, dict(current.most_common()))
 

@@ -41,12 +41,16 @@ def read_folders(table: Table, folders: Iterable[Folder], like: DataFrame) -> Da
     return table.read(list(folders)) if table.exists else like.limit(0)
 
 
-def clustered(rows: DataFrame, label: Column) -> DataFrame:
-    """Bring the rows of each label together, lest every task write a file to every folder. Large labels are split."""
+def clustered(rows: DataFrame, label: Column, ranges: Collection[str] | None = None) -> DataFrame:
+    """Bring the rows of each label together, lest every task write a file to every folder. Large labels are split.
+
+    Rows that are known to lie in only one of the id `ranges` need no such shuffle.
+    """
+    if ranges is not None and len(ranges) <= 1:
+        return rows
     return rows.withColumn(PART_COLUMN, label).hint("rebalance", PART_COLUMN).drop(PART_COLUMN)
 
 
 def replace_ranges(table: Table, rows: DataFrame, ranges: Collection[str], marks: Marks | None = None) -> None:
     """Make the rows the whole content of these id ranges, creating the table if need be."""
-    written = clustered(rows, id_range()) if len(ranges) > 1 else rows
-    table.overwrite(written, id_range(), marks, replacing=labelled(table, ranges))
+    table.overwrite(clustered(rows, id_range(), ranges), id_range(), marks, replacing=labelled(table, ranges))

@@ -87,7 +87,12 @@ def drain(spark: SparkSession, *writers: DataStreamWriter, settings: Mapping[str
 
     A stream copies the session's settings when it starts, so `settings` are in force only for that moment.
     """
-    with ExitStack() as running:
+    # A batch lists and writes many small folders. By default each is listed by a task, and all are written by one.
+    small_folders = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    }
+    with changed_settings(spark, small_folders), ExitStack() as running:
         queries = []
         with _STARTING, changed_settings(spark, settings or {}):
             for writer in writers:
