@@ -276,14 +276,19 @@ def _as_blocks(table: PagedTable) -> DataFrame:
 
 def _trained(corpus: _Corpus, order: int, max_discounted_count: int) -> KatzModel:
     """Only the longest n-grams are counted from the texts; each shorter one is the sum of those that end in it."""
-    shards = shards_for(corpus.tokens)
-    counts = {order: sum_by_key(corpus.blocks, lambda block: (_ngrams(block, order), [_weights(block)]), shards)}
-    for length in range(order - 1, 0, -1):
-        longer = _as_blocks(counts[length + 1])
-        counts[length] = sum_by_key(longer, lambda page: (_suffixes(page), unpack(page["values"])), shards)
-
-    levels: dict[int, Level] = {}
-    frequencies = {length: _count_frequencies(table, max_discounted_count + 2) for length, table in counts.items()}
+
+    def longest(block: pa.Table) -> tuple[Columns, Columns]:
+        return _ngrams(block, order), [_weights(block)]
+
+    def shorter(page: pa.Table) -> tuple[Columns, Columns]:
+        return _suffixes(page), unpack(page["values"])
+
+    counts, frequencies, levels = {}, {}, {}
+    blocks, ngrams, size = corpus.blocks, longest, corpus.tokens
+    for length in range(order, 0, -1):
+        counts[length] = sum_by_key(blocks, ngrams, shards_for(size))
+        frequencies[length] = _count_frequencies(counts[length], max_discounted_count + 2)
+        blocks, ngrams, size = _as_blocks(counts[length]), shorter, sum(frequencies[length].values())
     for length in range(1, order + 1):
         discounts = good_turing_discounts(frequencies[length], max_discounted_count)
         contexts = _context_sums(counts[length], discounts, levels[length - 1]) if length > 1 else None
@@ -299,7 +304,8 @@ def _count_frequencies(counts: PagedTable, ceiling: int) -> dict[int, int]:
         keys = np.bincount(np.minimum(unpack(page["values"])[0], ceiling))
         return pa.table({"times": np.arange(len(keys)), "keys": keys})
 
-    tallies = map_blocks(counts.pages.select("values"), tally, "times long, keys long")
+    pages = counts.pages.select("values").coalesce(tasks_for(counts.pages.sparkSession, counts.shards))
+    tallies = map_blocks(pages, tally, "times long, keys long")
     return dict(tallies.groupBy("times").sum("keys").collect())
 
 
@@ -315,7 +321,7 @@ def _context_sums(counts: PagedTable, discounts: np.ndarray, lower: Level) -> Pa
         return [*_with_spare_count(total, freed), covered]
 
     suffixes = Lookup(lower.counts, _suffixes, added=True)
-    return sum_by_key(_as_blocks(counts), sums, counts.shards, 3, finish, [suffixes], reply=False)
+    return sum_by_key(_as_blocks(counts), sums, lower.counts.shards, 3, finish, [suffixes], reply=False)
 
 
 def _scores(corpus: _Corpus, model: KatzModel, work: Workspace, counted: bool) -> DataFrame:

@@ -260,7 +260,8 @@ def _addressed(block: pa.Table, shard: np.ndarray, keys: Columns, offsets: np.nd
 def _sums(values: Columns, places: np.ndarray, size: int) -> Columns:
     sums = np.zeros((len(values), size), np.int64)
     for total, column in zip(sums, values):
-        np.add.at(total, places, column)
+        # With differing types, `at` is twenty times slower.
+        np.add.at(total, places, column.astype(np.int64, copy=False))
     return list(sums)
 
 
