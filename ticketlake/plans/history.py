@@ -66,7 +66,9 @@ def merge_latest(
     part, ids = version_part(clock, rule.key), id_range(rule.key)
     if not table.exists:
         first = open_versions(latest_per_key(rows, [rule.key], order), rule)
-        table.overwrite(clustered(first, part, ranges or labels_of(rows, ids)), part)
+        ranges = ranges or labels_of(rows, ids)
+        # One label for all rows spares the writer its sort.
+        table.overwrite(clustered(first, part, ranges), _CURRENT + min(ranges) if len(ranges) == 1 else part)
         return
     incoming = latest_by_sort_key(rows, rule.key, order)
     with materialized(find_changes(read_current(table, ranges), incoming, rule, clock)) as changes:
