@@ -178,8 +178,9 @@ def _hub_links(spokes: DataFrame, sketches: DataFrame, texts: DataFrame, similar
             ]
             yield pa.record_batch({"source": batch["doc_id"], "target": batch["hub"]}).filter(linked)
 
-    pairs = spokes.select("doc_id", "hub").distinct().join(sketches, "doc_id")
-    pairs = pairs.join(sketches.toDF("hub", "hub_sketch"), "hub")
+    # The join keys alternate, since Spark does not split a hot hub in a join whose partitioning the next one reuses.
+    pairs = spokes.select("doc_id", "hub").distinct().join(sketches.toDF("hub", "hub_sketch"), "hub")
+    pairs = pairs.join(sketches, "doc_id")
     likely = pairs.where(_sketches_agree("sketch", "hub_sketch", similarity)).select("doc_id", "hub")
     return likely.join(texts.toDF("hub", "hub_text"), "hub").join(texts, "doc_id").mapInArrow(confirm, _LINKS)
 
