@@ -1,11 +1,15 @@
 """Archives are read back exactly, whatever their payloads imitate and wherever the ranges fall."""
 
+import gzip
+import random
 from base64 import b32encode
 from collections import Counter
 from datetime import datetime
 from hashlib import sha1
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.comparison import tuples
 from tests.llm.corpus import rows_of, table_of
@@ -43,10 +47,53 @@ def test_a_broken_chain_is_an_error_unless_it_is_allowed(spark, tmp_path):
     assert tuples(read_archives(spark, str(tmp_path), strict=False), "payload") == {(b"good",): 1}
 
 
-def test_only_large_enough_copies_are_revisits(spark, tmp_path):
+@pytest.mark.parametrize("range_bytes", [4099, 10**6])
+def test_members_inside_payloads_are_rejected(spark, tmp_path, range_bytes):
+    # Made-up payloads that are gzipped archives themselves. At level 0 their members lie in the file unchanged.
+    inner = gzip.compress(record(b"inner"))
+    blocks = [inner * 200, inner[:-5], b"\x1f\x8b\x08" * 50, random.Random(0).randbytes(40_000), b""]
+    members = [gzip.compress(record(block), 0) for block in blocks]
+    (tmp_path / "by_record.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "whole").write_bytes(gzip.compress(b"".join(map(record, blocks))))
+    rows = read_archives(spark, str(tmp_path), range_bytes).collect()
+    offsets = [sum(map(len, members[:place])) for place in range(len(members))]
+    assert sorted((row.offset, row.payload) for row in rows if row.file.endswith(".gz")) == list(zip(offsets, blocks))
+    assert [row.payload for row in rows if row.file.endswith("whole")] == blocks
+
+
+def test_a_damaged_member_breaks_the_chain(spark, tmp_path):
+    # Made-up damage: a member that is cut short, one with a wrong checksum, and one whose record has a wrong length.
+    good = gzip.compress(record(b"good"))
+    damaged = [good[:-3], good[:-8] + bytes(4) + good[-4:] + good, gzip.compress(record(b"bad", 2)) + good]
+    for number, rest in enumerate(damaged):
+        (tmp_path / f"{number}.warc.gz").write_bytes(good + rest)
+    with pytest.raises(ValueError, match=f"at byte {len(good)}"):
+        read_archives(spark, str(tmp_path))
+    assert tuples(read_archives(spark, str(tmp_path), strict=False), "offset", "payload") == {(0, b"good"): 3}
+
+
+def test_files_of_failed_attempts_never_appear(spark, tmp_path):
+    def fail_at_end_of_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    ids = spark.range(60_000, numPartitions=2).mapInArrow(fail_at_end_of_first_attempt, "id long")
+    pages = ids.select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.col("id").alias("html"))
+    write_archives(pages, f"{tmp_path}/out", CAPTURED_AT, records_per_file=4_000, gzipped=True)
+    contents = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.warc.gz")]
+    assert sum(content.count(b"WARC-Type: response") for content in contents) == 60_000
+    assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
+    with pytest.raises(FileExistsError):
+        write_archives(pages_of(spark, []), f"{tmp_path}/out", CAPTURED_AT, gzipped=True)
+
+
+@pytest.mark.parametrize(("gzipped", "suffix"), [(False, "warc"), (True, "warc.gz")])
+def test_only_large_enough_copies_are_revisits(spark, tmp_path, gzipped, suffix):
     large = record(b"quoted").decode() + "é"
     pages = [(3, "u3", large), (2, "u2\r\nX: y", large), (None, None, large), (4, "u", None), *[(5, "u", "")] * 2]
-    write_archives(pages_of(spark, pages), f"{tmp_path}/out", CAPTURED_AT, min_revisit_bytes=1, records_per_file=1)
+    choices = {"min_revisit_bytes": 1, "records_per_file": 1, "gzipped": gzipped}
+    write_archives(pages_of(spark, pages), f"{tmp_path}/out", CAPTURED_AT, **choices)
     records = read_archives(spark, f"{tmp_path}/out").collect()
     assert Counter((row.page_id, row.url, row.record_type, row.payload) for row in records) == {
         (2, "u2%0D%0AX: y", "response", large.encode()): 1,
@@ -57,7 +104,7 @@ def test_only_large_enough_copies_are_revisits(spark, tmp_path):
     }
     original, revisit = (next(row for row in records if row.page_id == page_id) for page_id in (2, 3))
     assert (revisit.refers_to, revisit.payload_digest) == (original.record_id, original.payload_digest)
-    assert len(list(tmp_path.glob("out/*.warc"))) == len(pages)
+    assert len(list(tmp_path.glob(f"out/*.{suffix}"))) == len(pages)
 
 
 def test_every_page_comes_back_with_its_payload(spark, corpus_dirs):

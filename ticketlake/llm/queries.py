@@ -88,7 +88,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and report what is read back, with each revisit resolved to its response."""
     folder = f"{scratch_folder(spark)}/archives"
-    write_archives(read_table(spark, data_dir, "pages"), folder, utc_now())
+    write_archives(read_table(spark, data_dir, "pages"), folder, utc_now(), gzipped=True)
     size = F.octet_length("payload").cast("long").alias("payload_bytes")
     source = F.coalesce("refers_to", "record_id").alias("source")
     records = stored(read_archives(spark, folder).select("page_id", "record_type", source, size, "payload_digest"))

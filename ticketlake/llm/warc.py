@@ -1,17 +1,23 @@
-"""Writing and reading uncompressed WARC 1.1 archives, of which one file may be read by many tasks.
+"""Writing and reading WARC 1.1 archives, plain or gzipped by record, of which one file may be read by many tasks.
 
 A task that starts in the middle of a file cannot tell a record from a payload that quotes one. So tasks only propose
 candidates: each offset at which a header parses, with the offset at which its length says the next record begins.
 True records are those that can be reached from the start of the file, which pointer jumping decides for all files at
 once. A task first follows the successors within its own range, so that the jumps needed are logarithmic in the number
 of ranges of a file, not of its records.
+
+In a gzipped file the links of the chain are gzip members, and a member's successor is where inflating it ends. Their
+checksums settle nothing, since a payload that is itself an archive may be stored without compression.
 """
 
 import base64
 import hashlib
 import re
+import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketlake.llm.staging import Workspace, beside_texts, stored
-from ticketlake.sources.storage import StoragePath
+from ticketlake.sources.storage import StoragePath, TemporaryPath
 
 # The profile of ISO 28500 for a record whose payload is that of an earlier one.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -30,7 +36,13 @@ _CRLF = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)*+)\r\n")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t]*\r$")
+_RECORD_MAGIC = b"WARC/1."
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_GZIP_LEVEL = 3
 _READ_AHEAD_BYTES = 2**16
+# Deflate shrinks at most about a thousandfold, so one step yields at most 16 MiB.
+_INFLATE_BYTES = 2**14
 _CANDIDATES = pa.schema({"file": pa.string(), "size": pa.int64(), "offset": pa.int64(), "exit": pa.int64()})
 _RECORDS = pa.schema(
     {
@@ -48,13 +60,20 @@ _RECORDS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 0, records_per_file: int = 100_000
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    min_revisit_bytes: int = 0,
+    records_per_file: int = 100_000,
+    gzipped: bool = False,
 ) -> None:
     """Write a record for every row (`page_id`, `url`, `html`) to `.warc` files in a folder that must not exist.
 
     The payload is the html in UTF-8, empty for null. Of equal payloads of at least `min_revisit_bytes`, that of the
     least id (nulls last) is a response and the others are revisits of it. A row that repeats whole repeats its record.
     A null url is written as `about:blank`, and a null id leaves out the field `WARC-Page-ID`.
+
+    With `gzipped` the files are `.warc.gz` and every record is a gzip member of its own, so they can still be split.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     url = F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))
@@ -67,12 +86,9 @@ def write_archives(
     payloads = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("content")
     repeated = stored(payloads.agg(first.alias("original"), F.count("*").alias("copies")).where("copies > 1"))
     marked = rows.join(beside_texts(repeated.drop("copies"), repeated.count()), "content", "left")
-    writer = marked.select(_record(captured_at)).write.option("maxRecordsPerFile", records_per_file)
-    writer.option("compression", "none").text(folder, lineSep=_BLANK_LINE.decode())
-
-    target = StoragePath(pages.sparkSession, folder)
-    for name in target.names():
-        (target / name).move_to(target / f"{name.removesuffix('.txt')}.warc")
+    write = _write_gzipped if gzipped else _write_plain
+    records = marked.select(_record(captured_at).alias("record"))
+    write(records, StoragePath(pages.sparkSession, folder), records_per_file)
 
 
 def read_archives(spark: SparkSession, path: str, range_bytes: int = 8 * 2**20, strict: bool = True) -> DataFrame:
@@ -81,6 +97,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 8 * 2**20,
     The columns are `file`, `offset`, `record_id`, `record_type`, `page_id`, `url`, `refers_to` (a record id),
     `payload` and `payload_digest`, its SHA-1 in base 32. A revisit has an empty payload and the digest that it names.
     A file whose chain of records breaks is an error, or without `strict` gives the records before the break.
+    Gzipped files are told by their first bytes. There, `offset` is that of the record's member; a member must hold
+    whole records, and a file that is a single member is streamed by one task.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
@@ -93,7 +111,43 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 8 * 2**20,
         entries = stored(_reachable(work.store(scanned), work))
     if strict:
         _require_whole_chains(files, entries)
-    return entries.repartition(tasks).mapInArrow(_records, from_arrow_schema(_RECORDS))
+    spread = entries.repartition(tasks)
+    return spread.mapInArrow(lambda batches: _records(batches, range_bytes), from_arrow_schema(_RECORDS))
+
+
+def _write_plain(records: DataFrame, target: StoragePath, records_per_file: int) -> None:
+    writer = records.write.option("maxRecordsPerFile", records_per_file).option("compression", "none")
+    writer.text(str(target), lineSep=_BLANK_LINE.decode())
+    for name in target.names():
+        (target / name).move_to(target / f"{name.removesuffix('.txt')}.warc")
+
+
+def _write_gzipped(records: DataFrame, target: StoragePath, records_per_file: int) -> None:
+    """Every task attempt writes under new names. Only the files of those that succeed appear, all in one step."""
+    if target.exists():
+        raise FileExistsError(str(target))
+    draft = TemporaryPath(target.parent, "_draft-")
+    attempts, finished = str(draft), draft / "finished"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = (record for batch in batches for record in batch["record"].to_pylist())
+        for first in waiting:
+            name = f"part-{uuid.uuid4()}.warc.gz"
+            file_system, path = _located(f"{attempts}/{name}")
+            with file_system.open_output_stream(path, compression=None, buffer_size=2**20) as file:
+                for record in chain([first], islice(waiting, records_per_file - 1)):
+                    file.write(zlib.compress(record + _BLANK_LINE, _GZIP_LEVEL, _GZIP_FORMAT))
+            yield pa.record_batch({"name": [name]})
+
+    try:
+        finished.make_folder()
+        with Workspace(records.sparkSession) as work:
+            written = work.store(records.select(F.col("record").cast("binary")).mapInArrow(write, "name string"))
+            for [name] in written.collect():
+                (draft / name).move_to(finished / name)
+        finished.move_to(target)
+    finally:
+        draft.remove()
 
 
 def _record_id() -> Column:
@@ -133,11 +187,52 @@ def _record(captured_at: datetime) -> Column:
     return F.concat(_head("WARC/1.1", fields), block)
 
 
+def _located(file: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", file), safe="/:@"))
+
+
 def _opened(file: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", file), safe="/:@"))
+    file_system, path = _located(file)
     return file_system.open_input_file(path)
 
 
+def _is_gzipped(source: pa.NativeFile) -> bool:
+    return source.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
+
+
+class _Member:
+    """What may be a gzip member. `held` has been read from its offset on, and `end` advances as it is inflated."""
+
+    def __init__(self, source: pa.NativeFile, offset: int, held: memoryview):
+        self._source, self._held, self.end = source, held, offset
+
+    def records(self) -> Iterator[tuple[bytes, bytes]]:
+        """The header and block of each record. Raises `zlib.error` unless the member is intact and all records."""
+        inflater, pending = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+        while not inflater.eof and _RECORD_MAGIC.startswith(pending[: len(_RECORD_MAGIC)]):
+            held = self._held or memoryview(self._source.read_at(_READ_AHEAD_BYTES, self.end))
+            data, self._held = held[:_INFLATE_BYTES], held[_INFLATE_BYTES:]
+            if not data:
+                break
+            pending += inflater.decompress(data)
+            self.end += len(data) - len(inflater.unused_data)
+            while (header := _HEADER.match(pending)) and (end := _block_end(header)):
+                if not pending.startswith(_BLANK_LINE, end):
+                    break
+                yield bytes(header[1]), bytes(pending[header.end() : end])
+                del pending[: end + len(_BLANK_LINE)]
+        if pending or not inflater.eof:
+            raise zlib.error("Not a gzip member of whole WARC records")
+
+    def is_sound(self) -> bool:
+        try:
+            for _ in self.records():
+                pass
+        except zlib.error:
+            return False
+        return True
+
+
 def _block_end(header: re.Match) -> int | None:
     length = _CONTENT_LENGTH.search(header[1])
     return length and header.end() + int(length[1])
@@ -149,7 +244,11 @@ def _candidates(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator
         for file, size, start in zip(*batch.to_pydict().values()):
             exits: dict[int, int] = {}
             with _opened(file) as source:
-                for offset, successor in reversed(list(_successors(source, size, start, range_bytes))):
+                if _is_gzipped(source):
+                    successors = _member_successors(source, start, range_bytes)
+                else:
+                    successors = _successors(source, size, start, range_bytes)
+                for offset, successor in reversed(list(successors)):
                     exits[offset] = exits.get(successor, successor)
             columns = [[file] * len(exits), [size] * len(exits), list(exits), list(exits.values())]
             yield pa.record_batch(columns, schema=_CANDIDATES)
@@ -169,6 +268,15 @@ def _successors(source: pa.NativeFile, size: int, start: int, range_bytes: int)
                 yield start + header.start(), start + after
 
 
+def _member_successors(source: pa.NativeFile, start: int, range_bytes: int) -> Iterator[tuple[int, int]]:
+    """Each offset in a range at which a gzip member of records seems to begin, with the offset after that member."""
+    data = memoryview(source.read_at(range_bytes + len(_GZIP_MAGIC) - 1, start))
+    for magic in re.finditer(_GZIP_MAGIC, data):
+        member = _Member(source, start + magic.start(), data[magic.start() :])
+        if member.is_sound():
+            yield start + magic.start(), member.end
+
+
 def _reachable(candidates: DataFrame, work: Workspace) -> DataFrame:
     """The candidates at which the chain from the start of their file enters a range."""
     exits = candidates.select("file", F.explode(F.array("exit", F.lit(0))).alias("offset")).distinct()
@@ -192,20 +300,45 @@ def _require_whole_chains(files: DataFrame, entries: DataFrame) -> None:
         raise ValueError(f"{broken.path} has no valid WARC record at byte {broken.end}")
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The records of verified stretches of files, in batches of about `range_bytes` however much they inflate."""
     for batch in batches:
         for file, entry, end in zip(*batch.to_pydict().values()):
+            records, held_bytes = [], 0
             with _opened(file) as source:
-                data = source.read_at(end - entry, entry)
-            records, position = [], 0
-            while position < len(data):
-                header = _HEADER.match(data, position)
-                block = data[header.end() : _block_end(header)]
-                records.append({"file": file, "offset": entry + position, **_parsed(header[1], block)})
-                position = header.end() + len(block) + len(_BLANK_LINE)
+                if _is_gzipped(source):
+                    stretch = _gzipped_stretch(source, entry, end, range_bytes)
+                else:
+                    stretch = _plain_stretch(source, entry, end)
+                for offset, header, block in stretch:
+                    if held_bytes >= range_bytes:
+                        yield pa.RecordBatch.from_pylist(records, _RECORDS)
+                        records, held_bytes = [], 0
+                    records.append({"file": file, "offset": offset, **_parsed(header, block)})
+                    held_bytes += len(header) + len(block)
             yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
 
+def _plain_stretch(source: pa.NativeFile, entry: int, end: int) -> Iterator[tuple[int, bytes, bytes]]:
+    data, position = source.read_at(end - entry, entry), 0
+    while position < len(data):
+        header = _HEADER.match(data, position)
+        block = data[header.end() : _block_end(header)]
+        yield entry + position, header[1], block
+        position = header.end() + len(block) + len(_BLANK_LINE)
+
+
+def _gzipped_stretch(
+    source: pa.NativeFile, entry: int, end: int, range_bytes: int
+) -> Iterator[tuple[int, bytes, bytes]]:
+    data, offset = memoryview(source.read_at(min(end - entry, range_bytes), entry)), entry
+    while offset < end:
+        member = _Member(source, offset, data[offset - entry :])
+        for header, block in member.records():
+            yield offset, header, block
+        offset = member.end
+
+
 def _parsed(header: bytes, block: bytes) -> dict:
     lines = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split(_CRLF)
     fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
