@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import combined_hash, offsets_of, ranges, scrambled, window_hashes
-from ticketlake.llm.staging import Workspace, beside_texts, id_and_text, stored
+from ticketlake.llm.staging import Workspace, beside_texts, id_and_text, salted_join, stored
 from ticketlake.llm.texts import split_words, text_slices
 from ticketlake.operators.graphs import connected_components
 
@@ -154,7 +154,7 @@ def _similar_sets(
     hub = F.min_by("doc_id", F.struct(-F.col("mates"), "doc_id")).alias("hub")
     hubs = work.store(members.join(candidates, "doc_id").groupBy("bucket").agg(hub))
     spokes = work.store(members.join(hubs, "bucket").where("doc_id != hub").select("bucket", "doc_id", "hub"))
-    components = connected_components(_hub_links(spokes, sketches, texts, similarity)).toDF("doc_id", "component")
+    components = connected_components(_hub_links(spokes, sketches, texts, similarity, work)).toDF("doc_id", "component")
 
     labelled = spokes.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     tiles = work.store(_tiles(labelled.drop("hub"), tile_rows, work).join(sketches, "doc_id"))
@@ -166,7 +166,9 @@ def _similar_sets(
     return work.store(tile_links).union(components)
 
 
-def _hub_links(spokes: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _hub_links(
+    spokes: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
     """The confirmed links between the members of buckets and their hubs."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,11 +180,11 @@ def _hub_links(spokes: DataFrame, sketches: DataFrame, texts: DataFrame, similar
             ]
             yield pa.record_batch({"source": batch["doc_id"], "target": batch["hub"]}).filter(linked)
 
-    # The join keys alternate, since Spark does not split a hot hub in a join whose partitioning the next one reuses.
-    pairs = spokes.select("doc_id", "hub").distinct().join(sketches.toDF("hub", "hub_sketch"), "hub")
-    pairs = pairs.join(sketches, "doc_id")
-    likely = pairs.where(_sketches_agree("sketch", "hub_sketch", similarity)).select("doc_id", "hub")
-    return likely.join(texts.toDF("hub", "hub_text"), "hub").join(texts, "doc_id").mapInArrow(confirm, _LINKS)
+    pairs = spokes.select("doc_id", "hub").distinct()
+    pairs = salted_join(pairs, sketches.toDF("hub", "hub_sketch"), "hub", "doc_id").join(sketches, "doc_id")
+    likely = work.store(pairs.where(_sketches_agree("sketch", "hub_sketch", similarity)).select("doc_id", "hub"))
+    compared = salted_join(likely, texts.toDF("hub", "hub_text"), "hub", "doc_id").join(texts, "doc_id")
+    return compared.mapInArrow(confirm, _LINKS)
 
 
 def _tiles(members: DataFrame, tile_rows: int, work: Workspace) -> DataFrame:

@@ -15,6 +15,10 @@ MAX_BROADCAST_ROWS = 500_000
 
 _MAX_BUCKETS = 100_000
 
+# A key with a third of all rows needs a third of the partitions for each of its parts to be of ordinary size.
+_HOT_SHARE_DIVISOR = 3
+_MIN_SALTS = 16
+
 # Rows may hold megabytes. Small row groups, whose size is checked often, bound the memory of writers and readers.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -99,6 +103,18 @@ def beside_texts(narrow: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(narrow) if row_count <= MAX_BROADCAST_ROWS else narrow
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join on `key` that deals the rows of each key over many tasks, by the hash of their column `spread_by`.
+
+    Adaptive execution judges a hot key by the bytes that enter a join, so it overlooks narrow rows that each fetch a
+    whole text. Here a row of `lookup` is first copied once per salt that asks for it. `rows` is read twice.
+    """
+    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // _HOT_SHARE_DIVISOR)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not in `dropped`, with all their columns. Rows without an id stay."""
     ids = stored(dropped.select("doc_id"))
