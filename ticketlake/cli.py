@@ -15,6 +15,7 @@ from ticketlake.operators.scd2 import HistoryRule
 from ticketlake.plans import export, gold, maintenance, silver
 from ticketlake.plans.bronze import run_bronze
 from ticketlake.plans.consistency import require_consistent
+from ticketlake.plans.erasure import erase_deleted
 from ticketlake.plans.gold_changes import update_locations
 from ticketlake.plans.history import merge_by_name
 from ticketlake.plans.latest_state import update_latest_state
@@ -181,6 +182,11 @@ COMMANDS = {
         lambda lake, given: silver.close_deleted(lake, _source(lake, given.source), given.clock),
         ("source",),
     ),
+    "erase-deleted": Command(
+        "erase the requests that the source store no longer has, and list the folders that held them",
+        lambda lake, given: print(*erase_deleted(lake, _source(lake, given.source), given.clock), sep="\n"),
+        ("source",),
+    ),
     "repair": Command("repair the history of requests", lambda lake, given: silver.repair_silver(lake, given.clock)),
     "rollback": Command(
         "put silver back as it was before a time",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import to_bronze
+from ticketlake.plans.erasure import without_erased
 from ticketlake.plans.quarantine import append_screened
 from ticketlake.quality.bronze import audit_bronze
 from ticketlake.schemas import BRONZE_SCHEMA
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 def run_bronze(lake: Lakehouse, clock: datetime, screen: bool = False, files_per_batch: int = FILES_PER_BATCH) -> Row:
     """Append every landing file that this environment has not ingested yet, and return the table's audit.
 
-    With `screen`, rows that break a rule go to the quarantine instead of bronze.
+    With `screen`, rows that break a rule go to the quarantine instead of bronze. Rows of erased requests go nowhere.
     """
 
     def ingest(batch: Batch) -> None:
@@ -33,7 +34,7 @@ def run_bronze(lake: Lakehouse, clock: datetime, screen: bool = False, files_per
             bronze.append(to_bronze(batch.rows, lake.env, clock), clock.date().isoformat(), batch.marks)
 
     landed = with_source_file(stream_files(lake.spark, lake.landing, files_per_batch=files_per_batch))
-    run_batches(landed, lake.checkpoint("bronze", "raw_requests"), ingest)
+    run_batches(without_erased(lake, landed), lake.checkpoint("bronze", "raw_requests"), ingest)
     bronze = lake.bronze()
     if not bronze.exists:
         bronze.commit([], [], BRONZE_SCHEMA)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from ticketlake.operators.scd2 import END, IS_CURRENT, START, HistoryRule, chang
 from ticketlake.plans import silver
 from ticketlake.plans.bronze import run_bronze
 from ticketlake.plans.consistency import check_layers
+from ticketlake.plans.erasure import erase_deleted, erased_requests
 from ticketlake.plans.export import landing_table, resend, run_export, set_watermark
 from ticketlake.plans.gold import GOLD_TABLES, publish_cube, read_gold, run_gold
 from ticketlake.plans.gold_changes import rebuild_locations, update_locations
@@ -33,6 +35,7 @@ from ticketlake.session import in_parallel
 from ticketlake.sources.datasets import dataset_path, read_dataset, saved_watermark
 from ticketlake.sources.landing import land_exports, with_source_file
 from ticketlake.sources.scratch import scratch_folder
+from ticketlake.sources.storage import TemporaryPath
 from ticketlake.sources.tables import sql_text
 from ticketlake.sources.text_files import csv_requests, json_requests, unreadable_files, unsupported_files
 
@@ -358,6 +361,51 @@ def medallion_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.range(1).select(*(F.lit(rows).cast("long").alias(name) for name, rows in counts.items()))
 
 
+def medallion_erase_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's removed, withheld and remaining rows after the deleted ones were erased and more rows landed."""
+    lake = sandbox(spark)
+    raw, versions, landed = (
+        read_dataset(spark, data_dir, name) for name in ("raw_requests", "requests_scd", "landed_requests")
+    )
+    copies = []
+    for table, rows in ((lake.bronze(), raw), (lake.silver(), versions)):
+        copies.append(copy := TemporaryPath(table.path, "copy-"))
+        rows.write.parquet(str(copy))
+        table.adopt(str(copy), rows.schema)
+    replaced = erase_deleted(lake, read_dataset(spark, data_dir, "request_tracking"), FIRST_RUN)
+    # This run made the copies, so as their owner it deletes those that were replaced.
+    for copy in copies:
+        if str(copy) in replaced:
+            copy.remove()
+
+    spared = [lake.bronze().read(), lake.silver().read()]
+    land_exports(landed, lake.landing)
+    run_bronze(lake, SECOND_RUN)
+    counts = _rows_per_request(
+        listed=[erased_requests(lake).read()],
+        before=[raw, versions],
+        spared=spared,
+        landed=[landed],
+        bronze_rows=[lake.bronze().read()],
+        silver_rows=[lake.silver().read()],
+    )
+    return counts.selectExpr(
+        "request_id",
+        "listed > 0 AS erased",
+        "before - spared AS removed_rows",
+        "spared + landed - bronze_rows - silver_rows AS withheld_rows",
+        "bronze_rows",
+        "silver_rows",
+    )
+
+
+def _rows_per_request(**tables: list[DataFrame]) -> DataFrame:
+    """For every cleaned id, its number of rows in each named list of tables."""
+    ids = [clean_updates(rows).withColumn("origin", F.lit(name)) for name in tables for rows in tables[name]]
+    counts = [F.count_if(F.col("origin") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, ids).groupBy("request_id").agg(*counts)
+
+
 def medallion_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bronze, silver and gold disagree if gold was last refreshed in late March."""
     lake = sandbox(spark, bronze_from=data_dir)

@@ -374,3 +374,18 @@ FROM {_CURRENT} s JOIN {LATEST_BRONZE} b USING (request_id) WHERE s.current_stat
 )
 
 SOURCE_TO_GOLD_RUN = _by_location(latest(parsed("request_tracking")))
+
+MEDALLION_ERASE_DELETED = """
+    WITH ids AS (
+        SELECT trim(request_id, ' ') AS request_id, 'bronze' AS origin FROM raw_requests
+        UNION ALL SELECT trim(request_id, ' '), 'silver' FROM requests_scd
+        UNION ALL SELECT trim(request_id, ' '), 'landed' FROM landed_requests
+        UNION ALL SELECT trim(request_id, ' '), 'source' FROM request_tracking),
+    counts AS (
+        SELECT request_id, count(*) FILTER (origin = 'bronze') AS bronze, count(*) FILTER (origin = 'silver') AS silver,
+            count(*) FILTER (origin = 'landed') AS landed,
+            bronze + silver > 0 AND NOT bool_or(origin = 'source') AS erased
+        FROM ids WHERE request_id IS NOT NULL GROUP BY request_id)
+    SELECT request_id, erased, if(erased, bronze + silver, 0) AS removed_rows, if(erased, landed, 0) AS withheld_rows,
+        if(erased, 0, bronze + landed) AS bronze_rows, if(erased, 0, silver) AS silver_rows
+    FROM counts WHERE bronze + silver + landed > 0"""

@@ -9,6 +9,7 @@ from ticketlake.functions.times import time_literal
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import current_requests, parse_times, timed_updates
 from ticketlake.operators.joins import join_on
+from ticketlake.plans.erasure import without_erased
 from ticketlake.plans.history import read_current
 from ticketlake.schemas import BRONZE_SCHEMA, FINISHED, PENDING
 from ticketlake.sources.landing import stream_files
@@ -75,7 +76,7 @@ def alert_on_timeouts(lake: Lakehouse, source: str, clock: datetime, limit: time
 
     updates = timed_updates(parse_times(stream_files(lake.spark, source)), "current_status").dropna()
     flagged = updates.select("request_id", "last_updated_at", (F.col("current_status") == PENDING).alias("is_pending"))
-    run_batches(flagged, lake.checkpoint(*_TIMEOUTS), absorb)
+    run_batches(without_erased(lake, flagged), lake.checkpoint(*_TIMEOUTS), absorb)
     alerts = lake.table(*_TIMEOUTS)
     _check_timeouts(lake.table(*_WAITS), alerts, clock, limit)
     return alerts

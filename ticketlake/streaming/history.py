@@ -8,6 +8,7 @@ from ticketlake.operators.cleaning import parse_times, timed_updates
 from ticketlake.operators.histories import event_time_history
 from ticketlake.operators.joins import join_on
 from ticketlake.operators.scd2 import END, START
+from ticketlake.plans.erasure import without_erased
 from ticketlake.sources.landing import stream_files
 from ticketlake.sources.partitions import labelled, replace_ranges
 from ticketlake.sources.scratch import materialized
@@ -45,7 +46,7 @@ def maintain_status_history(lake: Lakehouse, source: str) -> Table:
             replace_ranges(history, staying.unionByName(rebuilt), ranges, batch.marks)
 
     updates = timed_updates(parse_times(stream_files(lake.spark, source)), "current_status")
-    run_batches(updates, lake.checkpoint(*_TABLE), absorb)
+    run_batches(without_erased(lake, updates), lake.checkpoint(*_TABLE), absorb)
     return lake.table(*_TABLE)
 
 

@@ -7,6 +7,7 @@ from ticketlake.functions.text import standard_status
 from ticketlake.functions.times import day_of, parse_time
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import clean_column, parse_times
+from ticketlake.plans.erasure import without_erased
 from ticketlake.schemas import DATED_LANDING_SCHEMA, FAILED
 from ticketlake.sources.landing import stream_files, with_export_date
 from ticketlake.sources.tables import Table
@@ -48,7 +49,7 @@ def count_hourly_updates(lake: Lakehouse, source: str, days_late: int = 3) -> Ta
     def set_aside(batch: Batch) -> None:
         batch.append_to(set_aside_updates(lake), batch.rows)
 
-    landed = with_export_date(stream_files(lake.spark, source, DATED_LANDING_SCHEMA))
+    landed = without_erased(lake, with_export_date(stream_files(lake.spark, source, DATED_LANDING_SCHEMA)))
     on_time = _is_on_time(days_late)
     drain(
         lake.spark,

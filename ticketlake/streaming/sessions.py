@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.times import period_number
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import owned_updates, parse_times
+from ticketlake.plans.erasure import without_erased
 from ticketlake.sources.landing import stream_files
 from ticketlake.sources.partitions import clustered, event_date, read_folders
 from ticketlake.sources.tables import Folder, Table
@@ -37,7 +38,8 @@ def maintain_owner_sessions(lake: Lakehouse, source: str, idle: timedelta = time
         dates = F.concat_ws("_", event_date("session_start"), event_date("session_end"))
         sessions.overwrite(clustered(united, dates), dates, batch.marks, replacing=reached)
 
-    run_batches(owned_updates(parse_times(stream_files(lake.spark, source))), lake.checkpoint(*_TABLE), absorb)
+    updates = owned_updates(parse_times(stream_files(lake.spark, source)))
+    run_batches(without_erased(lake, updates), lake.checkpoint(*_TABLE), absorb)
     return lake.table(*_TABLE)
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from ticketlake.functions.times import utc_now
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import to_bronze
+from ticketlake.plans.erasure import without_erased
 from ticketlake.plans.silver import merge_new_files
 from ticketlake.sources.landing import stream_files, with_source_file
 from ticketlake.sources.tables import Table
@@ -23,5 +24,6 @@ def merge_into_silver(lake: Lakehouse, source: str, clock: Callable[[], datetime
         now = clock()
         merge_new_files(lake, now, streamed=to_bronze(batch.rows, lake.env, now))
 
-    run_batches(with_source_file(stream_files(lake.spark, source)), lake.checkpoint("silver", "requests_scd"), merge)
+    landed = with_source_file(stream_files(lake.spark, source))
+    run_batches(without_erased(lake, landed), lake.checkpoint("silver", "requests_scd"), merge)
     return lake.silver()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import UPDATE_ORDER, clean_updates, parse_times
 from ticketlake.operators.latest import latest_per_key
+from ticketlake.plans.erasure import without_erased
 from ticketlake.sources.landing import stream_files
 from ticketlake.sources.partitions import id_range, labelled, labels_of, read_folders, replace_ranges
 from ticketlake.sources.tables import Table
@@ -34,7 +35,7 @@ def maintain_status_counts(lake: Lakehouse, source: str) -> Table:
         lake.table(*_TABLE).overwrite(_by_status(cells.read()))
 
     updates = clean_updates(parse_times(stream_files(lake.spark, source)), *UPDATE_ORDER, "department")
-    run_batches(updates, lake.checkpoint(*_TABLE), absorb)
+    run_batches(without_erased(lake, updates), lake.checkpoint(*_TABLE), absorb)
     return lake.table(*_TABLE)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators.cleaning import parse_times
+from ticketlake.plans.erasure import without_erased
 from ticketlake.sources.landing import stream_files
 from ticketlake.sources.tables import Table
 from ticketlake.streaming.batches import Batch, run_batches
@@ -19,5 +20,5 @@ def deduplicate_updates(lake: Lakehouse, source: str) -> Table:
         batch.append_unseen(lake.table(*_TABLE), batch.rows, _UPDATE)
 
     landed = parse_times(stream_files(lake.spark, source)).where(F.col("request_id").isNotNull())
-    run_batches(landed, lake.checkpoint(*_TABLE), absorb)
+    run_batches(without_erased(lake, landed), lake.checkpoint(*_TABLE), absorb)
     return lake.table(*_TABLE)
