@@ -1,6 +1,7 @@
 """Hot keys take another route than ordinary ones, and both must give what a plain loop gives."""
 
 from collections import Counter
+from datetime import timedelta
 from itertools import groupby
 from operator import itemgetter
 from random import Random
@@ -69,3 +70,11 @@ def test_each_row_finds_the_state_that_held_at_its_time(spark, route, points):
         expected.append((key, time, so_far[-1] if so_far else None))
     rows = spark.createDataFrame(asked, "id string, at timestamp_ntz")
     assert tuples(sequences.as_of_join(rows, spark.createDataFrame(states, SCHEMA), "id", "at")) == Counter(expected)
+
+
+def test_a_burst_within_one_hour_is_cut_into_even_slices_in_time_order(spark):
+    times = [day(1), *(day(2) + timedelta(seconds=number / 2) for number in range(2000)), day(3)]
+    rows = spark.createDataFrame([("hot", time, "a") for time in times], SCHEMA)
+    slices = [number for _, number in sorted(tuples(sequences.with_time_slices(rows, "at", 20), "at", "_slice"))]
+    assert len(slices) == len(times) and slices == sorted(slices)
+    assert max(Counter(slices).values()) <= 130

@@ -1,17 +1,19 @@
 """Looking along the rows of a key in time order, without sending a hot key to one task.
 
 A window over the key alone would sort every update of a runaway request in a single task. So keys are counted first.
-Ordinary ones get that plain window, at the cost of one shuffle. Hot ones are cut into hours: rows meet their
-neighbours within the hour, and only the edges of the hours meet in a window over the key. Both routes give the same
-rows. Keys and times must not be null.
+Ordinary ones get that plain window, at the cost of one shuffle. Hot ones are cut into slices of time, at every hour
+and more finely where their rows are dense: rows meet their neighbours within the slice, and only the edges of the
+slices meet in a window over the key. Both routes give the same rows. Keys and times must not be null.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import HOUR_SECONDS, period_number
+from ticketlake.functions.times import HOUR_SECONDS, period_number, whole_seconds
 from ticketlake.operators.joins import join_on
 from ticketlake.operators.latest import latest_per_key
 from ticketlake.sources.scratch import materialize
@@ -19,6 +21,7 @@ from ticketlake.sources.scratch import materialize
 HOT_KEY_SETTING = "spark.ticketlake.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 MAX_LISTED_KEYS = 1000
+MAX_QUANTILES = 10_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -34,18 +37,17 @@ def with_previous(rows: DataFrame, key: str, time: str, columns: Sequence[str])
         hashed, same_key = _by_hashed_key(part, key)
         return hashed.select(*rows.columns, row_before.over(same_key.orderBy(time)).alias("previous"))
 
-    def by_hour(part: DataFrame) -> DataFrame:
-        in_hour = Window.partitionBy("_hour", key).orderBy(time)
+    def by_slice(part: DataFrame) -> DataFrame:
+        in_slice = Window.partitionBy("_slice", key).orderBy(time)
         is_inner = F.col("previous").isNotNull() & F.col("_next_time").isNotNull()
-        # The first and last row of each hour lose their hour, so that they meet in the second window.
+        # The first and last row of each slice lose their slice, so that they meet in the second window.
         return (
-            part.withColumn("_hour", _hour_of(time))
-            .withColumns({"previous": row_before.over(in_hour), "_next_time": F.lead(time).over(in_hour)})
-            .withColumn("_hour", F.when(is_inner, F.col("_hour")))
-            .select(*rows.columns, F.coalesce("previous", row_before.over(in_hour)).alias("previous"))
+            part.withColumns({"previous": row_before.over(in_slice), "_next_time": F.lead(time).over(in_slice)})
+            .withColumn("_slice", F.when(is_inner, F.col("_slice")))
+            .select(*rows.columns, F.coalesce("previous", row_before.over(in_slice)).alias("previous"))
         )
 
-    return _split_hot_keys(rows, key, whole, by_hour)
+    return _split_hot_keys(rows, key, time, whole, by_slice)
 
 
 def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:
@@ -63,14 +65,14 @@ def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str) -> DataF
     def whole(part: DataFrame) -> DataFrame:
         return part.withColumn("state", latest.over(Window.partitionBy(key).orderBy(time)))
 
-    def by_hour(part: DataFrame) -> DataFrame:
-        hours = part.withColumn("_hour", _hour_of(time))
-        earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-        carried = hours.groupBy("_hour", key).agg(F.max(latest).over(earlier_hours).alias("_carried"))
-        in_hour = latest.over(Window.partitionBy("_hour", key).orderBy(time))
-        return hours.join(carried, ["_hour", key]).select(*part.columns, F.coalesce(in_hour, "_carried").alias("state"))
+    def by_slice(part: DataFrame) -> DataFrame:
+        earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = part.groupBy("_slice", key).agg(F.max(latest).over(earlier_slices).alias("_carried"))
+        in_slice = latest.over(Window.partitionBy("_slice", key).orderBy(time))
+        known = F.coalesce(in_slice, "_carried").alias("state")
+        return part.join(carried, ["_slice", key]).select(*points.columns, known)
 
-    answers = _split_hot_keys(points, key, whole, by_hour).where(F.col("_own").isNull()).drop("_own")
+    answers = _split_hot_keys(points, key, time, whole, by_slice).where(F.col("_own").isNull()).drop("_own")
     return join_on(rows, answers, [key, time], "left")
 
 
@@ -102,13 +104,13 @@ def runs(
         ordered = same_key.orderBy(time, F.desc(value))
         return starts_within(_where_changed(hashed, F.col(time), ordered), ordered)
 
-    def by_hour(part: DataFrame) -> DataFrame:
+    def by_slice(part: DataFrame) -> DataFrame:
         unique = latest_per_key(part, [key, time], [value]) if greatest_per_time else part.distinct()
-        in_hour = Window.partitionBy("_hour", key).orderBy(time, value)
-        starts = starts_within(unique.withColumn("_hour", _hour_of(time)), in_hour, "_hour")
+        in_slice = Window.partitionBy("_slice", key).orderBy(time, value)
+        starts = starts_within(unique, in_slice, "_slice")
         is_first = F.col("run_no") == 1
         return (
-            starts.join(_link_hours(starts, key, value, point), ["_hour", key])
+            starts.join(_link_slices(starts, key, value, point), ["_slice", key])
             .where(~(is_first & F.col("_continues")))
             .select(
                 *rows.columns,
@@ -118,20 +120,35 @@ def runs(
             )
         )
 
-    return _split_hot_keys(rows, key, whole, by_hour)
+    return _split_hot_keys(rows, key, time, whole, by_slice)
 
 
-def _split_hot_keys(rows: DataFrame, key: str, whole: Transform, by_hour: Transform) -> DataFrame:
-    """Apply `whole` to the ordinary keys and `by_hour` to the hot ones, or to all if too many are hot to list."""
+def with_time_slices(rows: DataFrame, time: str, parts: int) -> DataFrame:
+    """Add `_slice`, a number that rises at every hour and at the quantiles that cut the rows into `parts` parts.
+
+    Quantiles are whole seconds, so a burst is split unless it lies within one second.
+    """
+    parts = min(max(parts, 2), MAX_QUANTILES)
+    timed = rows.withColumn("_second", whole_seconds(time).cast("double"))
+    cuts = timed.approxQuantile("_second", [part / parts for part in range(1, parts)], 0.1 / parts)
+    quantiles = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_second", outputCol="_quantile")
+    # Were the slice nullable, a join on it would add a filter to one side, and Spark would shuffle the rows twice.
+    number = F.coalesce(period_number(time, HOUR_SECONDS) + F.col("_quantile").cast("long"), F.lit(0))
+    return quantiles.transform(timed).select(*rows.columns, number.alias("_slice"))
+
+
+def _split_hot_keys(rows: DataFrame, key: str, time: str, whole: Transform, by_slice: Transform) -> DataFrame:
+    """Apply `whole` to the ordinary keys and `by_slice` to the hot ones, or to all if too many are hot to list."""
     most_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     counts = rows.groupBy(key).count()
-    hot_keys = [row[key] for row in counts.where(F.col("count") > most_rows).orderBy(key).take(MAX_LISTED_KEYS + 1)]
-    if not hot_keys:
+    hot = dict(counts.where(F.col("count") > most_rows).orderBy(key).take(MAX_LISTED_KEYS + 1))
+    if not hot:
         return whole(rows)
-    if len(hot_keys) > MAX_LISTED_KEYS:
-        return by_hour(rows)
-    is_hot = F.col(key).isin(hot_keys)
-    return whole(rows.where(~is_hot)).unionByName(by_hour(rows.where(is_hot)))
+    if len(hot) > MAX_LISTED_KEYS:
+        return by_slice(with_time_slices(rows, time, MAX_QUANTILES))
+    is_hot = F.col(key).isin(list(hot))
+    sliced = with_time_slices(rows.where(is_hot), time, math.ceil(sum(hot.values()) / max(most_rows, 1)))
+    return whole(rows.where(~is_hot)).unionByName(by_slice(sliced))
 
 
 def _by_hashed_key(rows: DataFrame, key: str) -> tuple[DataFrame, WindowSpec]:
@@ -139,43 +156,38 @@ def _by_hashed_key(rows: DataFrame, key: str) -> tuple[DataFrame, WindowSpec]:
     return rows.repartition(key).withColumn("_hash", F.xxhash64(key)), Window.partitionBy("_hash", key)
 
 
-def _hour_of(time: str) -> Column:
-    # Were the hour nullable, a join on it would add a filter to one side, and Spark would shuffle the rows twice.
-    return F.coalesce(period_number(time, HOUR_SECONDS), F.lit(0))
-
-
 def _where_changed(rows: DataFrame, value: Column, ordered: WindowSpec) -> DataFrame:
     """The rows whose non-null value differs from that of the row before, which is kept as `_before`."""
     return rows.withColumn("_before", F.lag(value).over(ordered)).where(~F.col("_before").eqNullSafe(value))
 
 
-def _link_hours(starts: DataFrame, key: str, value: str, point: Column) -> DataFrame:
-    """What each hour in which a run truly starts must know of the key's other hours.
+def _link_slices(starts: DataFrame, key: str, value: str, point: Column) -> DataFrame:
+    """What each slice in which a run truly starts must know of the key's other slices.
 
-    `_continues` tells that the hour's first row only carries on the run of an earlier hour.
+    `_continues` tells that the slice's first row only carries on the run of an earlier slice.
     """
-    by_hour = Window.partitionBy(key).orderBy("_hour")
+    by_slice = Window.partitionBy(key).orderBy("_slice")
     before, continues = F.col("before"), F.col("_continues")
     own_runs = F.col("starts") - continues.cast("int")
     first_start = F.when(continues, F.col("second")).otherwise(F.col("first"))
     return (
         starts.where((F.col("run_no") == 1) | F.col("next").isNull())
-        .groupBy("_hour", key)
+        .groupBy("_slice", key)
         .agg(
             F.max("run_no").alias("starts"),
             F.min(point).alias("first"),
             F.min("next").alias("second"),
             F.max(point).alias("last"),
         )
-        .withColumn("before", F.lag("last").over(by_hour))
+        .withColumn("before", F.lag("last").over(by_slice))
         .withColumn("_continues", before.isNotNull() & before[value].eqNullSafe(F.col("first")[value]))
         .where(own_runs > 0)
         .select(
-            "_hour",
+            "_slice",
             key,
             "_continues",
             before[value].alias("_value_before"),
-            (F.sum(own_runs).over(by_hour) - F.col("starts")).alias("_offset"),
-            F.lead(first_start).over(by_hour).alias("_start_after"),
+            (F.sum(own_runs).over(by_slice) - F.col("starts")).alias("_offset"),
+            F.lead(first_start).over(by_slice).alias("_start_after"),
         )
     )
