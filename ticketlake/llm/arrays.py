@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -97,6 +98,64 @@ def distinct_rows(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarr
     return runs_in_order(columns, sort_order(columns))
 
 
+def short_hashes(columns: list[np.ndarray], seed: int = 0) -> np.ndarray:
+    """A 32-bit hash of each row of integers that are not negative, whatever their types. Far quicker than 64 bits."""
+    hashes = np.uint32(seed)
+    for column in columns:
+        hashes ^= hashes >> 15
+        hashes += column.astype(np.int32, copy=False).view(np.uint32)
+        if column.itemsize > 4:
+            hashes += (column >> 32).astype(np.uint32) * 0xC2B2AE35
+        hashes *= 0x9E3779B1
+    return hashes
+
+
+def equal_rows(columns: list[np.ndarray]) -> np.ndarray:
+    """For every row the number of the last that equals it. Nothing is sorted."""
+    equals, waiting = _slot_holders(columns, seed := 1)
+    while len(waiting):
+        holders, displaced = _slot_holders([column.take(waiting) for column in columns], seed := seed + 1)
+        equals[waiting] = waiting.take(holders)
+        waiting = waiting.take(displaced)
+    return equals
+
+
+def representatives(equals: np.ndarray) -> np.ndarray:
+    """The rows that a result of `equal_rows` names."""
+    return np.flatnonzero(equals == np.arange(len(equals), dtype=equals.dtype))
+
+
+def places_among(rows: np.ndarray, equals: np.ndarray) -> np.ndarray:
+    """For every row the place of its equal among the `representatives`, which may be given in any order."""
+    places = np.empty_like(equals)
+    places[rows] = np.arange(len(rows), dtype=places.dtype)
+    return places.take(equals)
+
+
+def counting_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of small integers that are not negative. Arrow sorts twelve bits at a time by counting."""
+    order = None
+    for shift in range(0, int(values.max(initial=1)).bit_length(), 12):
+        digits = (values if order is None else values.take(order) >> shift) & 0xFFF
+        step = pc.array_sort_indices(digits).to_numpy().view(np.int64)
+        order = step if order is None else order.take(step)
+    return order
+
+
+def _slot_holders(columns: list[np.ndarray], seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Put all rows into a hash table: the last row in the slot of each, and the rows that differ from theirs."""
+    rows = np.arange(len(columns[0]), dtype=np.int32)
+    bits = max(18, (3 * len(rows) // 2).bit_length())
+    slots, table = (short_hashes(columns, seed) >> 32 - bits).astype(np.int64), np.empty(1 << bits, np.int32)
+    table[slots] = rows
+    holders = table.take(slots, mode="wrap")
+    others = np.flatnonzero(holders != rows)
+    theirs, differs = holders.take(others).astype(np.int64), np.zeros(len(others), bool)
+    for column in columns:
+        differs |= column.take(others) != column.take(theirs)
+    return holders, others.compress(differs)
+
+
 def _differs(columns: Sequence[np.ndarray]) -> np.ndarray:
     differs = np.zeros(len(columns[0]), bool)
     differs[:1] = True

@@ -16,24 +16,23 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and one
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.totals import sum_of
-from ticketlake.llm.arrays import offsets_of, owners_of
+from ticketlake.llm.arrays import equal_rows, offsets_of, owners_of, places_among, representatives
 from ticketlake.llm.paged import (
     PAGE,
     Columns,
     Lookup,
     PagedTable,
     load_table,
-    map_blocks,
     map_with_lookups,
     pack,
     save_table,
@@ -41,7 +40,7 @@ from ticketlake.llm.paged import (
     sum_by_key,
     tasks_for,
     unpack,
-    unpack_keys,
+    whole_keys,
 )
 from ticketlake.llm.staging import Buckets, Workspace, stored
 from ticketlake.llm.texts import split_words, text_slices
@@ -52,13 +51,14 @@ BLOCK_BYTES = 5 * 2**20
 
 # Word number 0 is the unknown word. The end of a text is counted as the empty word.
 _BEGIN, _FIRST_WORD = 1, 2
-_END_HASH = xxhash.xxh3_64_intdigest(b"")
+_END_HASH = 0
 
 # A block is one row for many documents: an array for each of their results, and a page of their tokens.
 _RESULTS = ("doc_id", "n_tokens", "n_known", "base_score", "score")
 _DOCUMENTS = "block long, doc_id array<long>, trains array<boolean>, n_tokens array<long>"
 _WORD_BLOCKS = f"{_DOCUMENTS}, sizes struct<tokens: long, trained: long, words: long>, words {PAGE}, tokens {PAGE}"
-_BLOCKS = f"{_DOCUMENTS}, n_known array<long>, base_score array<double>, score array<double>, tokens {PAGE}"
+_SCORES = "n_known array<long>, base_score array<double>, score array<double>"
+_BLOCKS = f"{_DOCUMENTS}, {_SCORES}, n_pending long, tokens {PAGE}"
 
 
 @dataclass(frozen=True)
@@ -197,7 +197,8 @@ def _with_spare_count(total: np.ndarray | int, freed: np.ndarray | int) -> tuple
 
 def _corpus(documents: DataFrame, is_training: Column, known: Vocabulary | None, work: Workspace) -> _Corpus:
     """Number the words by a known vocabulary, or by that of the training rows."""
-    word_blocks = work.store(_word_blocks(documents, is_training))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    word_blocks = work.store(_word_blocks(documents, is_training), Buckets("block", partitions))
     tokens, trained, words = word_blocks.agg(*map(sum_of, ["sizes.tokens", "sizes.trained", "sizes.words"])).first()
     vocabulary = known or _vocabulary(word_blocks, trained, shards_for(words))
     smoothed_total = vocabulary.tokens + vocabulary.size + 1
@@ -211,6 +212,7 @@ def _corpus(documents: DataFrame, is_training: Column, known: Vocabulary | None,
                 "n_known": [np.add.reduceat(numbered > 0, starts)],
                 "base_score": [np.add.reduceat(np.log10((counts + 1) / smoothed_total).take(codes), starts)],
                 "score": [np.zeros(len(starts))],
+                "n_pending": [len(numbered)],
                 "tokens": pack([numbered]),
             }
         )
@@ -228,8 +230,11 @@ def _word_blocks(documents: DataFrame, is_training: Column) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, batch in enumerate(text_slices(batches, BLOCK_BYTES), TaskContext.get().partitionId() << 32):
             words = split_words(pc.ascii_lower(batch["text"]))
-            (hashes, codes), n_tokens = words.coded(), words.counts + 1
-            hashes, trained = np.insert(hashes, 0, _END_HASH), n_tokens[np.asarray(batch["trains"])]
+            hashes, n_tokens = words.chunk_hashes(), words.counts + 1
+            equals = equal_rows([hashes])
+            # Frequent words are last seen near the end, so counting from there gives them small codes.
+            distinct = representatives(equals)[::-1]
+            hashes, trained = np.insert(hashes[distinct], 0, _END_HASH), n_tokens[np.asarray(batch["trains"])]
             yield pa.record_batch(
                 {
                     "block": [block],
@@ -237,7 +242,7 @@ def _word_blocks(documents: DataFrame, is_training: Column) -> DataFrame:
                     "n_tokens": [n_tokens],
                     "sizes": [{"tokens": n_tokens.sum(), "trained": trained.sum(), "words": len(hashes)}],
                     "words": pack([hashes >> 32, hashes & 0xFFFFFFFF]),
-                    "tokens": pack([np.insert(codes + 1, words.offsets[1:], 0)]),
+                    "tokens": pack([np.insert(places_among(distinct, equals) + 1, words.offsets[1:], 0)]),
                 }
             )
 
@@ -253,8 +258,8 @@ def _vocabulary(word_blocks: DataFrame, trained_tokens: int, shards: int) -> Voc
         ranks = np.argsort(np.argsort(-sums[0], kind="stable"))
         return [(_FIRST_WORD + ranks * shards + shard) * (sums[0] > 0), sums[0]]
 
-    words = sum_by_key(word_blocks, count, shards, 2, number)
-    return Vocabulary(words, trained_tokens, _count_frequencies(words.only(1, 1), 1).get(1, 0))
+    words = sum_by_key(word_blocks, count, shards, 2, number, tally=partial(_count_frequencies, 1))
+    return Vocabulary(words, trained_tokens, words.tally().get(1, 0))
 
 
 def _ngrams(block: pa.Table, length: int) -> Columns:
@@ -266,8 +271,12 @@ def _ngrams(block: pa.Table, length: int) -> Columns:
     return columns
 
 
-def _suffixes(page: pa.Table) -> Columns:
-    return unpack_keys(page["keys"])[0][1:]
+def _held_ngrams(shards: int, page: pa.Table) -> Columns:
+    return whole_keys(page["keys"], page["block"][0].as_py(), shards)
+
+
+def _suffixes(shards: int, page: pa.Table) -> Columns:
+    return _held_ngrams(shards, page)[1:]
 
 
 def _as_blocks(table: PagedTable) -> DataFrame:
@@ -280,15 +289,17 @@ def _trained(corpus: _Corpus, order: int, max_discounted_count: int) -> KatzMode
     def longest(block: pa.Table) -> tuple[Columns, Columns]:
         return _ngrams(block, order), [_weights(block)]
 
-    def shorter(page: pa.Table) -> tuple[Columns, Columns]:
-        return _suffixes(page), unpack(page["values"])
+    def shorter(shards: int, page: pa.Table) -> tuple[Columns, Columns]:
+        return _suffixes(shards, page), unpack(page["values"])
 
     counts, frequencies, levels = {}, {}, {}
+    tally = partial(_count_frequencies, max_discounted_count + 2)
     blocks, ngrams, size = corpus.blocks, longest, corpus.tokens
     for length in range(order, 0, -1):
-        counts[length] = sum_by_key(blocks, ngrams, shards_for(size))
-        frequencies[length] = _count_frequencies(counts[length], max_discounted_count + 2)
-        blocks, ngrams, size = _as_blocks(counts[length]), shorter, sum(frequencies[length].values())
+        counts[length] = sum_by_key(blocks, ngrams, shards_for(size), tally=tally)
+        frequencies[length] = counts[length].tally()
+        blocks, ngrams = _as_blocks(counts[length]), partial(shorter, counts[length].shards)
+        size = sum(frequencies[length].values())
     for length in range(1, order + 1):
         discounts = good_turing_discounts(frequencies[length], max_discounted_count)
         contexts = _context_sums(counts[length], discounts, levels[length - 1]) if length > 1 else None
@@ -297,42 +308,35 @@ def _trained(corpus: _Corpus, order: int, max_discounted_count: int) -> KatzMode
     return KatzModel(corpus.vocabulary, levels, *_with_spare_count(corpus.vocabulary.tokens, freed))
 
 
-def _count_frequencies(counts: PagedTable, ceiling: int) -> dict[int, int]:
-    """How many keys have each count, with all counts above the ceiling taken for the ceiling."""
-
-    def tally(page: pa.Table) -> pa.Table:
-        keys = np.bincount(np.minimum(unpack(page["values"])[0], ceiling))
-        return pa.table({"times": np.arange(len(keys)), "keys": keys})
-
-    pages = counts.pages.select("values").coalesce(tasks_for(counts.pages.sparkSession, counts.shards))
-    tallies = map_blocks(pages, tally, "times long, keys long")
-    return dict(tallies.groupBy("times").sum("keys").collect())
+def _count_frequencies(ceiling: int, values: Columns) -> np.ndarray:
+    """How many keys have each count, their last value, with all counts above the ceiling taken for the ceiling."""
+    return np.bincount(np.minimum(values[-1], ceiling))
 
 
 def _context_sums(counts: PagedTable, discounts: np.ndarray, lower: Level) -> PagedTable:
-    lower_discounts = lower.discounts
+    shards, lower_discounts = counts.shards, lower.discounts
 
     def sums(page: pa.Table, lower_counts: np.ndarray) -> tuple[Columns, Columns]:
-        (ngrams, _), [own_counts] = unpack_keys(page["keys"]), unpack(page["values"])
+        ngrams, [own_counts] = _held_ngrams(shards, page), unpack(page["values"])
         return ngrams[:-1], [own_counts, _given_up(own_counts, discounts), _kept(lower_counts, lower_discounts)]
 
     def finish(_: int, columns: Columns) -> Columns:
         total, freed, covered = columns
         return [*_with_spare_count(total, freed), covered]
 
-    suffixes = Lookup(lower.counts, _suffixes, added=True)
+    suffixes = Lookup(lower.counts, partial(_suffixes, shards), added=True)
     return sum_by_key(_as_blocks(counts), sums, lower.counts.shards, 3, finish, [suffixes], reply=False)
 
 
 def _scores(corpus: _Corpus, model: KatzModel, work: Workspace, counted: bool) -> DataFrame:
     blocks = corpus.blocks
     for length in sorted(model.levels, reverse=True):
-        previous, blocks = blocks, work.store(_backoff_step(blocks, corpus.tokens, model, length, counted))
+        previous, blocks = blocks, work.store(_backoff_step(blocks, model, length, counted))
         work.release(previous)
     return stored(blocks.select(F.inline(F.arrays_zip(*_RESULTS))))
 
 
-def _backoff_step(blocks: DataFrame, tokens: int, model: KatzModel, length: int, counted: bool) -> DataFrame:
+def _backoff_step(blocks: DataFrame, model: KatzModel, length: int, counted: bool) -> DataFrame:
     """One level of the recursion, for all tokens that have come down to n-grams of this length.
 
     A token pays the backoff weight of the context in which it failed, and is settled if its n-gram was seen. The
@@ -340,11 +344,10 @@ def _backoff_step(blocks: DataFrame, tokens: int, model: KatzModel, length: int,
     """
     level, backed_off = model.levels[length], length < len(model.levels)
     discounts, unigram_total, unigram_freed = level.discounts, model.unigram_total, model.unigram_freed
+    [tokens] = blocks.agg(sum_of("n_pending")).first()
 
     def pending(block: pa.Table) -> Columns:
-        if backed_off:
-            return unpack(block["tokens"])
-        return [owners_of(_per_document(block, "n_tokens")), *_ngrams(block, length)]
+        return unpack(block["tokens"])[1:] if backed_off else _ngrams(block, length)
 
     def lookup(table: PagedTable, columns: slice, added: bool = False) -> Lookup:
         return Lookup(table.serving(tokens), lambda block: pending(block)[columns], added)
@@ -355,10 +358,11 @@ def _backoff_step(blocks: DataFrame, tokens: int, model: KatzModel, length: int,
         lookups += [lookup(level.contexts.only(0, 1), slice(-length, -1))]
     if backed_off:
         names += ["failed_total", "freed", "covered"]
-        lookups += [lookup(model.levels[length + 1].contexts, slice(1, -1))]
+        lookups += [lookup(model.levels[length + 1].contexts, slice(0, -1))]
 
     def settle(block: pa.Table, *columns: np.ndarray) -> pa.Table:
-        found, (document, *ngrams) = dict(zip(names, columns)), pending(block)
+        found, ngrams = dict(zip(names, columns)), pending(block)
+        document = unpack(block["tokens"])[0] if backed_off else owners_of(_per_document(block, "n_tokens"))
         units = np.maximum(found.get("total", unigram_total), 1) * COUNT_UNITS
         unseen = np.flatnonzero(found["count"] == 0)
         factors = _kept(found["count"], discounts) / units
@@ -369,6 +373,7 @@ def _backoff_step(blocks: DataFrame, tokens: int, model: KatzModel, length: int,
         score = _per_document(block, "score")
         score = score + np.bincount(document, np.log10(factors), len(score))
         left = pack([column[unseen] for column in (document, *ngrams[-length:])])
-        return block.drop(["score", "tokens"]).append_column("score", pa.array([score])).append_column("tokens", left)
+        changed = {"score": [score], "n_pending": [len(unseen)], "tokens": left}
+        return pa.table(dict(zip(block.column_names, block.columns)) | changed)
 
     return map_with_lookups(blocks, lookups, settle, _BLOCKS)

@@ -1,10 +1,13 @@
 """Sums and lookups over very many short integer keys, such as n-grams of word numbers.
 
 A Spark row per key would cost several times more in framing than the key itself. So keys travel in pages: a row holds
-all distinct keys that one block of input has for one shard, as a string of variable-length integers per column. Keys
-are dealt to shards by the hash of the whole key and leave a block only once, so no frequent word or phrase makes a
-shard larger than the others. Pages are cut from one buffer without any Python code per page; as shards grow many
-and pages short, the cost approaches that of plain rows.
+all distinct keys that one block of input has for one shard, as a string of packed integers per column. Keys are dealt
+to shards by a hash of the whole key and leave a block only once, so no frequent word or phrase makes a shard larger
+than the others. Pages are cut from one buffer without any Python code per page; as shards grow many and pages short,
+the cost approaches that of plain rows.
+
+Pages hold short keys, whose last column is divided by the number of shards: the remainder follows from the shard. That
+saves about as much as sorted keys and their gaps would, and sorting would take longer than all else that is done here.
 """
 
 from __future__ import annotations
@@ -21,9 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.arrays import distinct_rows, mixed_rows, offsets_of, run_starts, runs_in_order, sort_order
+from ticketlake.llm.arrays import counting_order, equal_rows, offsets_of, places_among, representatives, short_hashes
 from ticketlake.llm.staging import Buckets, stored, write_table
-from ticketlake.llm.texts import cut_bytes, utf8_bytes
+from ticketlake.llm.texts import cut_bytes
 from ticketlake.sources.storage import StoragePath
 
 Columns = list[np.ndarray]
@@ -36,6 +39,12 @@ _PAGES = f"shard long, block long, keys {PAGE}, values {PAGE}"
 # The `block` of a shard's own page, which lies in one table with the shard's replies to the blocks.
 _OWN_PAGE = -1
 _SHAPE_FILE = "_shape.json"
+# Stands for the layout of pages and the hashes behind their keys and shards, on all of which saved tables depend.
+_FORMAT = 2
+
+# A column of a page begins with its number of values, and the bytes of their low and high parts as two hex digits.
+_HEAD = np.dtype([("count", "<u4"), ("widths", "u1")])
+_WIDTHS = (1, 2, 4, 8)
 
 
 @dataclass(frozen=True)
@@ -50,8 +59,13 @@ class PagedTable:
     shards: int
     width: int
     replies: DataFrame | None = None
+    tallies: DataFrame | None = None
     copies: int = 1
 
+    def tally(self) -> dict[int, int]:
+        """The sums, place by place, of what the shards tallied when the table was made."""
+        return dict(self.tallies.select(F.posexplode("tally")).groupBy("pos").sum("col").collect())
+
     def only(self, first: int, width: int) -> PagedTable:
         """The same keys with `width` of their values, counting from `first`."""
         return PagedTable(self.pages.withColumn("values", F.slice("values", first + 1, width)), self.shards, width)
@@ -84,21 +98,22 @@ def pack(columns: Columns, offsets: np.ndarray | None = None) -> pa.Array:
     offsets = offsets_of([len(columns[0])]) if offsets is None else offsets
     pages, width = len(offsets) - 1, len(columns)
     strings = pa.concat_arrays([_encoded(column, offsets) for column in columns])
-    by_page = strings.take(np.arange(width * pages).reshape(width, pages).T.ravel())
-    return pa.ListArray.from_arrays(np.arange(pages + 1) * width, by_page.cast(pa.binary()))
+    if pages > 1 and width > 1:
+        strings = strings.take(np.arange(width * pages).reshape(width, pages).T.ravel())
+    return pa.ListArray.from_arrays(np.arange(pages + 1, dtype=np.int32) * width, strings.cast(pa.binary()))
 
 
 def unpack(pages: pa.ChunkedArray) -> Columns:
     """The columns of one or more pages, each page after the one before."""
-    return [_decoded(pages, column)[0] for column in range(len(pages[0]))]
+    return _decoded(pages)[0]
 
 
-def unpack_keys(pages: pa.ChunkedArray) -> tuple[Columns, np.ndarray]:
-    """The columns of pages of keys, and the offset of each page in them."""
-    gaps, offsets = _decoded(pages, 0)
-    sums = offsets_of(gaps)
-    first = _narrowed(sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)))
-    return [first, *(_decoded(pages, column)[0] for column in range(1, len(pages[0])))], offsets
+def whole_keys(pages: pa.ChunkedArray, shard: int, shards: int) -> Columns:
+    """The keys whose short forms are in pages of the given one of so many shards."""
+    *first, quotients = short = unpack(pages)
+    remainders = shard - _spread(short, shards)
+    remainders += (remainders < 0) * np.int32(shards)
+    return [*first, _narrowed(quotients.astype(np.int64) * shards + remainders)]
 
 
 def sum_by_key(
@@ -109,50 +124,61 @@ def sum_by_key(
     finish: Callable[[int, Columns], Columns] = lambda _, sums: sums,
     lookups: Sequence[Lookup] = (),
     reply: bool = True,
+    tally: Callable[[Columns], Sequence[int]] = lambda _: (),
 ) -> PagedTable:
     """Store the sums by key of what a function, called as by `map_with_lookups`, gives for each block.
 
-    `finish` turns the number and the sums of a shard into its `width` values.
+    `finish` turns the number and the sums of a shard into its `width` values, and `tally` those into a few numbers.
     """
 
     def send(block: pa.Table, *found: np.ndarray) -> pa.Table:
         keys, values = keys_and_values(block, *found)
-        distinct, places = _dealt(keys, shards)
-        shard, offsets = _page_bounds(distinct, shards)
-        sums = pack(_sums(values, places, offsets[-1]), offsets)
-        return _addressed(block, shard, distinct, offsets).append_column("values", sums)
+        deal = _dealt(keys, shards)
+        return _addressed(block, deal, values=_sums(values, deal.places(), len(deal.rows)))
 
     def merge(pages: pa.Table) -> pa.Table:
-        shard, (sent, offsets) = pages["shard"][0].as_py(), unpack_keys(pages["keys"])
-        keys, places = distinct_rows(sent)
-        values = finish(shard, _sums(unpack(pages["values"]), places, len(keys[0])))
-        held = np.flatnonzero(np.logical_or.reduce(values))
+        shard, (sent, offsets) = pages["shard"][0].as_py(), _decoded(pages["keys"])
+        equals = equal_rows(sent)
+        distinct = representatives(equals)
+        places = places_among(distinct, equals)
+        values = finish(shard, _sums(unpack(pages["values"]), places, len(distinct)))
+        values = list(map(_narrowed, values))
+        held = np.flatnonzero(reduce(np.bitwise_or, values) != 0)
+        # A sorted column compresses far better.
+        held = held.take(counting_order(sent[0].take(distinct.take(held))))
+        held_rows, held_values = distinct.take(held), [column.take(held) for column in values]
         own = {
-            "keys": _pack_keys([column.take(held) for column in keys], offsets_of([len(held)])),
-            "values": pack([column.take(held) for column in values]),
+            "keys": pack([column.take(held_rows) for column in sent]),
+            "values": pack(held_values),
+            "tally": pa.array([tally(held_values)], pa.list_(pa.int64())),
         }
         rows = [pa.table({"shard": [shard], "block": [_OWN_PAGE], **own})]
         if reply:
-            replies = pack([_narrowed(column).take(places) for column in values], offsets)
+            replies = pack([column.take(places) for column in values], offsets)
             rows.append(pages.select(["shard", "block"]).append_column("values", replies))
         return pa.concat_tables(rows, promote_options="default")
 
-    merged = map_with_lookups(blocks, lookups, send, _PAGES).groupBy("shard").applyInArrow(merge, _PAGES)
-    rows = stored(merged, Buckets("shard", tasks_for(blocks.sparkSession, shards)))
+    # With one task per bucket, each writes a single file instead of one for every shard.
+    buckets = Buckets("shard", tasks_for(blocks.sparkSession, shards))
+    by_shard = map_with_lookups(blocks, lookups, send, _PAGES).repartition(buckets.count, "shard").groupBy("shard")
+    rows = stored(by_shard.applyInArrow(merge, f"{_PAGES}, tally array<long>"), buckets)
     is_own = F.col("block") == _OWN_PAGE
-    return PagedTable(rows.where(is_own).drop("block"), shards, width, rows.where(~is_own).drop("keys"))
+    own_pages, reply_pages = rows.where(is_own).drop("block", "tally"), rows.where(~is_own).drop("keys", "tally")
+    return PagedTable(own_pages, shards, width, reply_pages, rows.select("tally"))
 
 
 def save_table(table: PagedTable, folder: StoragePath) -> None:
     """Write a table to a new folder."""
     write_table(table.pages, folder)
-    (folder / _SHAPE_FILE).create_json({"shards": table.shards, "width": table.width})
+    (folder / _SHAPE_FILE).create_json({"format": _FORMAT, "shards": table.shards, "width": table.width})
 
 
 def load_table(spark: SparkSession, folder: StoragePath) -> PagedTable:
     """Read what `save_table` wrote. Lookups then shuffle its pages too."""
-    pages = spark.read.schema(_PAGES).parquet(str(folder)).drop("block")
-    return PagedTable(pages, **(folder / _SHAPE_FILE).read_json())
+    shape = (folder / _SHAPE_FILE).read_json()
+    if shape.pop("format", None) != _FORMAT:
+        raise ValueError(f"{folder} was saved in another format and has to be made again")
+    return PagedTable(spark.read.schema(_PAGES).parquet(str(folder)).drop("block"), **shape)
 
 
 def map_blocks(blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -181,7 +207,7 @@ def map_with_lookups(
         values = []
         for number, (keys_of, shards, width) in enumerate(layouts):
             # Answers carry no keys: they come in the order in which the same keys were dealt.
-            _, places = _dealt(keys_of(block), shards)
+            places = _dealt(keys_of(block), shards).places()
             pages = answers.filter(pc.equal(answers["lookup"], number)).sort_by("shard")["values"]
             found = unpack(pages) if len(pages) else [np.zeros(0, np.int64)] * width
             values += [column.take(places).astype(np.int64) for column in found]
@@ -199,22 +225,21 @@ def _answers(blocks: DataFrame, table: PagedTable, keys_of: Callable[[pa.Table],
     shards, width, copies, pages = table.shards, table.width, table.copies, table.pages
 
     def ask(block: pa.Table) -> pa.Table:
-        distinct, _ = _dealt(keys_of(block), shards)
-        shard, offsets = _page_bounds(distinct, shards)
-        copy = _shard_of([block["block"].to_numpy()], copies)
-        return _addressed(block, shard + copy * shards, distinct, offsets)
+        [copy] = _spread([block["block"].to_numpy()], copies).tolist()
+        return _addressed(block, _dealt(keys_of(block), shards), copy * shards)
 
     def answer(page: pa.Table, requests: pa.Table) -> pa.Table:
-        asked, offsets = unpack_keys(requests["keys"]) if requests.num_rows else ([], np.zeros(1, np.int64))
-        found = np.zeros((width, offsets[-1]), np.int64)
+        asked, offsets = _decoded(requests["keys"]) if requests.num_rows else ([], np.zeros(1, np.int64))
+        found = [np.zeros(offsets[-1], np.int32)] * width
         if asked and page.num_rows:
-            held, (_, size) = unpack_keys(page["keys"])
-            _, places = distinct_rows([np.concatenate(pair) for pair in zip(held, asked)])
-            for column, values in zip(found, unpack(page["values"])):
-                by_place = np.zeros(len(places), values.dtype)
-                by_place[places[:size]] = values
-                column[:] = by_place.take(places[size:])
-        return requests.select(["shard", "block"]).append_column("values", pack(list(found), offsets))
+            held, (_, size) = _decoded(page["keys"])
+            equals = equal_rows([np.concatenate(pair) for pair in zip(held, asked)])
+            # A key that the page lacks leads to a zero after its values.
+            held_rows = np.full(len(equals), size, np.int32)
+            held_rows[equals[:size].astype(np.int64)] = np.arange(size, dtype=np.int32)
+            rows = held_rows.take(equals[size:])
+            found = [np.pad(values, (0, 1)).take(rows) for values in unpack(page["values"])]
+        return requests.select(["shard", "block"]).append_column("values", pack(found, offsets))
 
     if copies > 1:
         pages = pages.withColumn("shard", F.explode(F.sequence("shard", F.lit(copies * shards - 1), F.lit(shards))))
@@ -223,84 +248,131 @@ def _answers(blocks: DataFrame, table: PagedTable, keys_of: Callable[[pa.Table],
     return both.applyInArrow(answer, f"shard long, block long, values {PAGE}")
 
 
-def _shard_of(keys: Columns, shards: int) -> np.ndarray:
-    return _positions(keys, shards) >> 32
-
+class _Deal(NamedTuple):
+    """The `short` keys of a block, their `equal_rows`, the `rows` to send by shard, and their `shards`, unsorted."""
 
-def _positions(keys: Columns, shards: int) -> np.ndarray:
-    """Each key's shard in the upper half of a number, and more bits of its hash in the lower."""
-    positions = mixed_rows(keys)
-    positions >>= 32
-    positions *= shards
-    return positions.view(np.int64)
+    short: Columns
+    equals: np.ndarray
+    rows: np.ndarray
+    shards: np.ndarray
 
+    def places(self) -> np.ndarray:
+        return places_among(self.rows, self.equals)
 
-def _dealt(keys: Columns, shards: int) -> tuple[Columns, np.ndarray]:
-    """The keys to send, sorted by shard and first column, and the place of every key among them.
 
-    A few bits of the hash stand in for all columns but the first, so that one sort is enough. Where they collide, a
-    key may be sent more than once, which changes no result.
-    """
-    positions = _positions(keys, shards)
-    return runs_in_order(keys, sort_order([positions >> 32, keys[0], positions.astype(np.uint32) >> 22]))
+def _spread(columns: Columns, count: int) -> np.ndarray:
+    """A number below `count` for each row, by its hash."""
+    return ((short_hashes(columns) >> 1) // math.ceil(2**31 / count)).view(np.int32)
 
 
-def _page_bounds(dealt: Columns, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that get any of the dealt keys, and the offset of each in them."""
-    shard = _shard_of(dealt, shards)
-    starts = run_starts(shard)
-    return shard[starts], np.append(starts, len(shard))
+def _dealt(keys: Columns, shards: int) -> _Deal:
+    """A key's shard lies as many after that of its short form's hash as its remainder says."""
+    short = [*keys[:-1], keys[-1] // shards]
+    shard = _spread(short, shards) + (keys[-1] - short[-1] * shards)
+    shard -= (shard >= shards) * np.int32(shards)
+    equals = equal_rows(keys)
+    rows = representatives(equals)
+    shard = shard.take(rows)
+    return _Deal(short, equals, rows.take(counting_order(shard)), shard)
 
 
-def _addressed(block: pa.Table, shard: np.ndarray, keys: Columns, offsets: np.ndarray) -> pa.Table:
-    sender = np.full(len(shard), block["block"][0].as_py())
-    return pa.table({"shard": shard, "block": sender, "keys": _pack_keys(keys, offsets)})
+def _addressed(block: pa.Table, deal: _Deal, first_shard: int = 0, values: Columns | None = None) -> pa.Table:
+    """A row for each shard that gets any keys."""
+    sizes = np.bincount(deal.shards)
+    shard = np.flatnonzero(sizes)
+    offsets, sender = offsets_of(sizes[shard]), np.full(len(shard), block["block"][0].as_py())
+    keys = pack([column.take(deal.rows) for column in deal.short], offsets)
+    pages = pa.table({"shard": first_shard + shard, "block": sender, "keys": keys})
+    return pages.append_column("values", pack(values, offsets)) if values else pages
 
 
 def _sums(values: Columns, places: np.ndarray, size: int) -> Columns:
     sums = np.zeros((len(values), size), np.int64)
     for total, column in zip(sums, values):
-        # With differing types, `at` is twenty times slower.
-        np.add.at(total, places, column.astype(np.int64, copy=False))
+        # `at` is twenty times slower unless both types are the same object, which that of an unpickled array is not.
+        np.add.at(total, places, column.astype(np.int64, copy=False).view(total.dtype))
     return list(sums)
 
 
-def _pack_keys(keys: Columns, offsets: np.ndarray) -> pa.Array:
-    """Within a page keys are sorted, so the first column is kept as the gaps between its values."""
-    gaps, firsts = np.ediff1d(keys[0], to_begin=keys[0][:1]), offsets[offsets < offsets[-1]]
-    gaps[firsts] = keys[0][firsts]
-    return pack([gaps, *keys[1:]], offsets)
-
-
 def _narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.int32 if values.max(initial=0) < 2**31 else np.int64, copy=False)
 
 
+def _widths(values: np.ndarray) -> tuple[int, int]:
+    """The bytes of a low and of a high part. Since it takes time, a high part counts as one byte more than it has."""
+    bits = int(values.max(initial=0)).bit_length()
+    costs = {}
+    for low in _WIDTHS:
+        if bits <= 8 * low:
+            costs[low, 0] = low * len(values)
+            break
+        high = next(high for high in _WIDTHS if bits < 8 * (low + high))
+        costs[low, high] = low * len(values) + (high + 1) * np.count_nonzero(values >= _top_bit(low))
+    return min(costs, key=costs.get)
+
+
+def _top_bit(width: int) -> int:
+    return 1 << 8 * width - 1
+
+
 def _encoded(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Seven bits to a byte, the highest first; the top bit is set in all bytes of a value but the last."""
+    """Per page a head, the low part of every value, and the high parts of those whose low part has its top bit set.
+
+    All parts of a kind are equally wide, so that they are read and written whole instead of byte by byte. In a page
+    without a width for high parts, the top bit belongs to the value.
+    """
     values = _narrowed(values)
-    longest = max(1, math.ceil(int(values.max(initial=0)).bit_length() / 7))
-    sizes = np.ones(len(values), np.uint8)
-    for size in range(1, longest):
-        sizes += values >= 1 << 7 * size
-    bounds = offsets_of(sizes)
-    data = np.empty(longest + bounds[-1], np.uint8)
-    # Every value writes all its possible bytes. Those that it does not have are then overwritten by their true owners.
-    for back in reversed(range(longest)):
-        byte = (values >> 7 * back).astype(np.uint8)
-        data[longest - 1 - back :][bounds[1:]] = byte | 128 if back else byte & 127
-    return cut_bytes(data[longest:], bounds[offsets])
-
-
-def _decoded(pages: pa.ChunkedArray, column: int) -> tuple[np.ndarray, np.ndarray]:
-    data, page_bounds = utf8_bytes(pc.list_element(pages, column).combine_chunks())
-    ends = np.flatnonzero(data < 128)
-    values, goes_on = data.take(ends).astype(np.int32), np.ones(len(ends), bool)
-    for back in range(1, 9):
-        byte = np.pad(data, (back, 0)).take(ends)
-        goes_on &= byte > 127
-        if not goes_on.any():
-            break
-        values = values.astype(np.int32 if back < 4 else np.int64, copy=False)
-        values |= np.left_shift((byte & 127) * goes_on, 7 * back, dtype=values.dtype)
-    return values, np.searchsorted(ends, page_bounds)
+    low, high = _widths(values)
+    heads, lows = np.empty(len(offsets) - 1, _HEAD), values.astype(f"<u{low}")
+    heads["count"], heads["widths"] = np.diff(offsets), 16 * low + high
+    parts = [(heads, np.arange(len(offsets))), (lows, offsets)]
+    if high:
+        is_large = values >= _top_bit(low)
+        lows |= is_large.astype(lows.dtype) << 8 * low - 1
+        large = np.flatnonzero(is_large)
+        parts.append(((values.take(large) >> 8 * low - 1).astype(f"<u{high}"), np.searchsorted(large, offsets)))
+    strings = [cut_bytes(part.view(np.uint8), bounds * part.itemsize) for part, bounds in parts]
+    return pc.binary_join_element_wise(*strings, pa.scalar(b"", pa.large_binary()))
+
+
+def _decoded(pages: pa.ChunkedArray) -> tuple[Columns, np.ndarray]:
+    """The columns of pages, and the offset of each page in them."""
+    strings = pc.list_flatten(pages).cast(pa.large_binary())
+    data, bounds = _buffers(strings.chunk(0) if strings.num_chunks == 1 else strings.combine_chunks())
+    heads = data[bounds[:-1, None] + np.arange(_HEAD.itemsize)].view(_HEAD).ravel()
+    counts, widths, bodies = heads["count"].astype(np.int64), heads["widths"], bounds[:-1] + _HEAD.itemsize
+    cuts = np.column_stack([bodies, bodies + counts * (widths // 16), bounds[1:]]).ravel()
+
+    def parts(numbers: np.ndarray, width: int) -> np.ndarray:
+        if len(numbers) == 1:
+            return data[cuts[numbers[0]] : cuts[numbers[0] + 1]].copy().view(f"<u{width}")
+        return _buffers(cut_bytes(data, cuts).take(numbers))[0].view(f"<u{width}")
+
+    def alike(chosen: np.ndarray) -> np.ndarray:
+        low, high = divmod(int(widths[chosen[0]]), 16)
+        lows = parts(3 * chosen, low)
+        values = lows.astype(np.int32 if max(low, high) <= 2 else np.int64)
+        if high:
+            highs = parts(3 * chosen + 1, high).astype(values.dtype)
+            values[np.flatnonzero(lows >= _top_bit(low))] += (highs - 1) << 8 * low - 1
+        return values
+
+    def values_of(chosen: np.ndarray) -> np.ndarray:
+        kinds = [widths[chosen] == kind for kind in np.flatnonzero(np.bincount(widths[chosen]))]
+        by_kind = [alike(chosen[kind]) for kind in kinds]
+        if len(kinds) == 1:
+            return by_kind[0]
+        merged = np.empty(sum(map(len, by_kind)), np.result_type(*by_kind))
+        for kind, values in zip(kinds, by_kind):
+            merged[np.repeat(kind, counts[chosen])] = values
+        return merged
+
+    by_column = np.arange(len(strings)).reshape(len(pages), -1).T
+    return list(map(values_of, by_column)), offsets_of(counts[by_column[0]])
+
+
+def _buffers(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes behind strings that are not null, up to the end of the last, and the offset of each in them."""
+    _, bounds, data = strings.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data or b"", np.uint8)[: bounds[-1]], bounds

@@ -52,6 +52,10 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, path: StoragePath, buckets: Buckets | None = None) -> DataFrame:
     """Write the rows to a new folder and read them back."""
     spark, writer = rows.sparkSession, rows.write.format("parquet").options(path=str(path), **_PARQUET_OPTIONS)
+    for name, kind in rows.dtypes:
+        if kind == "array<binary>":
+            # Pages of packed numbers hardly ever repeat, and a dictionary would hash all their bytes to find that out.
+            writer.option(f"parquet.enable.dictionary#{name}.list.element", "false")
     with changed_settings(spark, _WHILE_WRITING):
         if buckets is None:
             writer.save()

@@ -8,13 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ticketlake.llm.arrays import offsets_of
+from ticketlake.llm.arrays import offsets_of, scrambled
 
 WHITE_SPACE = " \t\n\v\f\r"
 
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 
+_SHORT_WORD_BYTES = 40
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most `max_bytes` of `text`. A longer text is a batch of its own."""
@@ -76,6 +78,20 @@ class Words:
         distinct, codes = self.coded()
         return distinct[codes]
 
+    def chunk_hashes(self) -> np.ndarray:
+        """Another 64-bit hash of every word. It takes eight bytes of all short words at a time, and no dictionary."""
+        starts, lengths = self.edges[::2], self.edges[1::2] - self.edges[::2]
+        chunks = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=1)
+        masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+        hashes = lengths.view(np.uint64) * 0x9E3779B97F4A7C15 ^ chunks[starts] & masks.take(lengths, mode="clip")
+        longer = np.flatnonzero(lengths > 8)
+        for done in range(8, _SHORT_WORD_BYTES, 8):
+            left = lengths[longer] - done
+            hashes[longer] = scrambled(hashes[longer]) ^ chunks[starts[longer] + done] & masks.take(left, mode="clip")
+            longer = longer.compress(left > 8)
+        hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, self.values(longer).to_pylist()), np.uint64)
+        return scrambled(hashes)
+
 
 def split_words(texts: pa.Array, separators: str = WHITE_SPACE) -> Words:
     """Split texts at runs of the given ASCII characters, which include the space. A null text has no words."""
