@@ -1,11 +1,13 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -18,6 +20,15 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _SLICE_BYTES = 16 * 2**20
 _ENCODED_BYTES = 2**18
 _WORDS_AT_ONCE = 200
+# A task remembers the ids of the first words that it meets, up to so many bytes of words.
+_KNOWN_BYTES = 8 * 2**20
+
+# Latin and Cyrillic letters, on which all current versions of Unicode agree.
+_LETTER_RUN = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+$"
+
+# Byte-level BPE spells the visible bytes of Latin-1 as themselves, and the others in turn from U+0100 on.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_ALPHABET = np.array([256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte for byte in range(256)], "<u2")
 
 
 def token_pieces(
@@ -65,8 +76,8 @@ def _pieces(doc_ids: pa.Array, ended_ids: np.ndarray, offsets: np.ndarray, capac
 class _Encoder:
     """Gives the ids of texts a few texts at a time, as one array and the offset of each text in it.
 
-    Plain byte-level BPE never lets a token run from a printable character on into a space. Such a tokenizer is
-    therefore given each distinct word of a batch only once, which yields the same ids several times faster.
+    Plain byte-level BPE splits a text by a fixed pattern, and no token runs across a split. Such a tokenizer is
+    therefore given each distinct word of a batch at most once, which yields the same ids several times faster.
     """
 
     def __init__(self, definition: str):
@@ -79,49 +90,106 @@ class _Encoder:
             vocabulary = tokenizer.get_vocab()
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+            added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+            self._cuts, self._runs_stay_whole = _Cuts(added), not any(map(str.isalpha, added))
+            self._merger = Tokenizer(tokenizer.model)
+            self._merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+            # With one word from the start, even a batch of empty texts has a dictionary.
+            self._known_words = pa.array([b" "])
+            self._known_ids = self._ids_of_words(self._known_words)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return self._whole(texts) if self._token_bytes is None else self._by_distinct_word(texts)
 
     def _whole(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for few in _few_at_a_time(texts):
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(few.to_pylist(), add_special_tokens=False)]
-            yield np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+        return (_ids_and_offsets(self._tokenizer, few.to_pylist()) for few in _few_at_a_time(texts))
 
     def _by_distinct_word(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words, text_offsets = [], []
         for few in _few_at_a_time(texts):
             data, text_bounds = utf8_bytes(few)
-            is_cut = _word_starts(data)
-            is_cut[text_bounds] = True
-            cuts = np.flatnonzero(is_cut)
+            cuts = self._cuts.of_texts(data, text_bounds)
             words.append(cut_bytes(data, cuts).cast(pa.binary()))
             text_offsets.append(np.searchsorted(cuts, text_bounds))
-        # Encoded together, all parts share one dictionary. The extra word sees to it that there is one.
-        coded = pa.chunked_array([*words, pa.array([b" "])]).dictionary_encode()
-        by_word, start = self._ids_of_words(coded.chunk(0).dictionary), 0
+        # Encoded together, all parts share one dictionary, which begins with the known words.
+        coded, start = pa.chunked_array([self._known_words, *words]).dictionary_encode(), len(self._known_words)
+        distinct = coded.chunk(0).dictionary
+        by_word = pa.concat_arrays([self._known_ids, self._ids_of_words(distinct.slice(start))])
+        kept = np.searchsorted(utf8_bytes(distinct)[1], _KNOWN_BYTES, "right") - 1
+        self._known_words, self._known_ids = distinct.slice(0, kept), by_word.slice(0, kept)
         for offsets in text_offsets:
             codes = [chunk.indices for chunk in coded.slice(start, offsets[-1]).chunks]
             in_order, start = by_word.take(pa.concat_arrays(codes)), start + offsets[-1]
             yield in_order.values.to_numpy(), in_order.offsets.to_numpy()[offsets]
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        is_run = np.asarray(pc.match_substring_regex(words.view(pa.string()), _LETTER_RUN)) & self._runs_stay_whole
+        order = np.argsort(~is_run, kind="stable")
+        words, runs = words.take(order), np.count_nonzero(is_run)
+        parts = chain(self._of_letter_runs(words.slice(0, runs)), self._of_any_words(words.slice(runs)))
+        ids = np.concatenate([np.zeros(0, np.uint32), *parts])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), utf8_bytes(words)[1])
+        return pa.ListArray.from_arrays(offsets, ids).take(np.argsort(order, kind="stable"))
+
+    def _of_letter_runs(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """The pattern would not split these any further, so the model is given them in its own alphabet."""
+        for few in _few_at_a_time(words):
+            data, bounds = utf8_bytes(few)
+            spelled = np.insert(_ALPHABET.take(data), bounds[1:], ord(" ")).tobytes().decode("utf-16-le")
+            starts = (bounds + np.arange(len(bounds)))[:-1:_WORDS_AT_ONCE].tolist()
+            calls = [spelled[start:end] for start, end in pairwise([*starts, len(spelled)])]
+            yield _ids_and_offsets(self._merger, calls)[0]
+
+    def _of_any_words(self, words: pa.Array) -> Iterator[np.ndarray]:
         """Many words go into one call, but only where they meet as they would in a text."""
         joined, bounds = utf8_bytes(words)
-        calls = bounds[~_word_starts(joined)[bounds] | (np.arange(len(bounds)) % _WORDS_AT_ONCE == 0)]
-        ids = np.concatenate([ids for ids, _ in self._whole(cut_bytes(joined, calls).cast(pa.string()))])
-        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
+        calls = bounds[~self._cuts.between_bytes(joined)[bounds] | (np.arange(len(bounds)) % _WORDS_AT_ONCE == 0)]
+        return (ids for ids, _ in self._whole(cut_bytes(joined, calls).cast(pa.string())))
 
 
-def _few_at_a_time(texts: pa.Array) -> Iterator[pa.Array]:
-    return (batch["text"] for batch in text_slices([pa.record_batch({"text": texts})], _ENCODED_BYTES))
+class _Cuts:
+    """Places where the byte-level pattern splits a text, and splits both sides as it would if they stood alone."""
+
+    def __init__(self, added_tokens: list[str]):
+        def table(values: Iterable[int], but: str = "") -> bytes:
+            chosen = set(values) - set(but.encode())
+            return bytes(byte in chosen for byte in range(256))
+
+        reserved, printable = "".join(added_tokens), range(ord("!"), ord("~") + 1)
+        self._printable, self._letters = table(printable), table(ascii_letters.encode())
+        self._marks, self._breaks = table(punctuation.encode(), f"_{reserved}"), table(b"\t\n\r", reserved)
+        # All white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
+        visible = chain(printable, range(0xC3, 0xE1), range(0xE4, 0x100))
+        self._openers = table(visible, "".join(token[:1] for token in added_tokens))
+
+    def between_bytes(self, data: np.ndarray) -> np.ndarray:
+        """For every position up to the end, whether a space follows printable ASCII there, or a mark a letter."""
+        is_cut, before, after = np.zeros(len(data) + 1, bool), data[:-1], data[1:]
+        is_cut[1:-1] = _among(before, self._printable) & (after == ord(" "))
+        is_cut[1:-1] |= _among(before, self._letters) & _among(after, self._marks)
+        return is_cut
 
+    def of_texts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """All cuts. The last white space before a word is split from the rest and, unless a space, from the word."""
+        is_cut, opens = self.between_bytes(data), np.append(_among(data, self._openers), False)
+        is_cut[text_bounds], opens[text_bounds] = True, False
+        breaks = _among(data, self._breaks) & opens[1:]
+        is_cut[:-1] |= breaks | ((data == ord(" ")) & opens[1:])
+        is_cut[1:] |= breaks
+        return np.flatnonzero(is_cut)
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For every position up to the end, whether it is that of a space after a printable ASCII character."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-    return starts
+
+def _among(data: np.ndarray, table: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
+def _ids_and_offsets(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+
+
+def _few_at_a_time(texts: pa.Array) -> Iterator[pa.Array]:
+    return (batch["text"] for batch in text_slices([pa.record_batch({"text": texts})], _ENCODED_BYTES))
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
