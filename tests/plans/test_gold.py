@@ -21,6 +21,24 @@ def test_a_second_run_leaves_nothing_of_the_first(lake):
         assert tuples(published, "total_requests", "_updated_at") == Counter([(1, SECOND_RUN)])
 
 
+def test_a_table_is_built_again_only_if_silver_the_clock_or_the_table_itself_changed(lake):
+    name = "requests_by_status"
+
+    def rows_and_version(clock):
+        return run_gold(lake, clock, [name]), lake.table("gold", name).version
+
+    lake.silver().overwrite(silver(lake.spark))
+    assert rows_and_version(FIRST_RUN) == (0, 1)
+    lake.silver().overwrite(silver(lake.spark, update("a", None, None), update("a", None, None)))
+    assert rows_and_version(FIRST_RUN) == (2, 2)
+    assert rows_and_version(SECOND_RUN) == (2, 3)
+    table = lake.table("gold", name)
+    lake.spark.sql(f"DROP TABLE {table.name}")
+    assert rows_and_version(SECOND_RUN) == (2, 3)
+    table.overwrite(lake.spark.table(table.name).limit(0))
+    assert rows_and_version(SECOND_RUN) == (2, 5)
+
+
 def test_groups_are_shown_in_descending_order_with_null_last(lake):
     groups = [(None, "X"), ("HR", "X"), ("IT", "X"), ("IT", "Y"), ("IT", "Y")]
     versions = (update("a", status, None, department=team) for team, status in groups)

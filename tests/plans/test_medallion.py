@@ -2,13 +2,14 @@
 
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
 from tests.comparison import tuples
 from tests.rows import bronze, day, land, landed, silver, stopped_at, update
 from ticketlake.plans.consistency import require_consistent
-from ticketlake.plans.gold import run_gold
+from ticketlake.plans.gold import GOLD_TABLES, run_gold
 from ticketlake.plans.medallion import run_medallion
 from ticketlake.plans.setup import describe_environment, set_up
 from ticketlake.plans.silver import close_deleted
@@ -50,6 +51,20 @@ def test_a_stage_that_stops_holds_back_the_later_ones_until_the_job_is_run_again
     require_consistent(lake)
 
 
+def test_a_restart_does_only_the_unfinished_work_and_still_reports_every_stage(lake):
+    twice = [update(" a", "pending", day(1)), update("", None, "no time"), update(None, "pending", day(1))]
+    land(lake, *twice, *twice, update("a", "failed", day(2)))
+    with stopped_at("requests_by_location"):
+        run_medallion(lake, FIRST_RUN)
+    with patch("ticketlake.plans.silver.merge_latest") as merge:
+        resumed, repeated = (run_medallion(lake, FIRST_RUN).row_counts() for _ in range(2))
+    merge.assert_not_called()
+    assert [lake.table("gold", name).version for name in GOLD_TABLES] == [1, 1, 1, 1]
+    assert resumed == repeated
+    assert [resumed[f"{stage}_rows"] for stage in ("bronze", "cleaned", "silver", "gold_input")] == [7, 3, 2, 2]
+    require_consistent(lake)
+
+
 @pytest.mark.parametrize(("is_current", "fault"), [(True, "outdated_status"), (False, "no_current_version")])
 def test_a_merge_that_was_missed_or_left_half_done_is_found_until_it_is_made_up_for(lake, is_current, fault):
     lake.bronze().append(bronze(lake.spark, update("a", "pending", day(1)), update("a", "failed", day(2))))

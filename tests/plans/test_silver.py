@@ -116,6 +116,23 @@ def test_a_rollback_restores_the_earlier_table_and_lets_the_run_be_made_again(la
     assert tuples(lake.silver().read()) == tables[2]
 
 
+def test_the_same_bronze_is_merged_again_after_silver_changed_or_under_another_rule(lake):
+    ingest(lake, update("a", "x", day(1), location="Oslo"))
+    run_silver(lake, day(20))
+    ingest(lake, update("a", "x", day(2)), update("b", None, None))
+    run_silver(lake, day(21))
+    roll_back_silver(lake, day(21))
+    assert run_silver(lake, day(21)).total_records == 2
+    assert run_silver(lake, day(21), replace(STATUS_HISTORY, tracked=("location",))).total_records == 3
+
+
+@pytest.mark.parametrize("changed", [{"null_safe": False}, {"tracked": ("_cleaned_at",)}])
+def test_a_rule_that_adds_a_version_on_every_run_does_so_without_new_rows(lake, changed):
+    ingest(lake, update("a", None, day(1)))
+    rule = replace(STATUS_HISTORY, **changed)
+    assert [run_silver(lake, clock, rule).total_records for clock in (FIRST_RUN, SECOND_RUN)] == [1, 2]
+
+
 def test_sql_null_rules_cannot_be_merged_incrementally(lake):
     with pytest.raises(ValueError):
         run_silver(lake, FIRST_RUN, replace(STATUS_HISTORY, null_safe=False), incremental=True)

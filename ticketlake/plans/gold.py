Resume the daily job without redoing finished silver and gold work

Symptom: In medallion_resume_after_failure, every restart merged all of bronze again and rebuilt all four gold tables, even when those writes had already taken effect.
Evidence: On 670,795 landed rows, two merges that changed nothing read 1,677,410 rows and shuffled 111 MB, 7 of 16 gold builds repeated a finished table, and further scans only counted gold's input or the stages of a merge that failed.
Fix: Silver and gold save what they were written from with each write and skip a write that is already in place; SQL null rules still merge every time. Stages are counted once the merge has succeeded, and gold takes its row count from a published summary.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1089 -> 952 s, shuffle 4.41 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.33 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3622 -> 2958 s, shuffle 26.61 -> 18.37 GB, spill 0.00 -> 0.00 GB, read 21.94 -> 15.62 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1058 -> 932 s, shuffle 4.03 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.25 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import time_literal
+from ticketlake.functions.totals import sum_of
 from ticketlake.lakehouse import Lakehouse
 from ticketlake.operators import summaries
 from ticketlake.plans.history import read_current
@@ -38,16 +39,25 @@ def run_gold(lake: Lakehouse, clock: datetime, tables: Iterable[str] = tuple(GOL
     """Replace the gold tables, all from the same version of silver, and return how many current rows that has.
 
     They are built side by side, and each scans only its few columns, which costs less than caching silver would.
+    A table that was published from this version at this clock is finished, so a restart builds only the others.
     """
-    current = read_current(lake.silver())
+    silver = lake.silver()
+    current, inputs = read_current(silver), [silver.snapshot_id, str(clock)]
 
-    def publish(name: str) -> str:
+    def publish(name: str) -> Table:
         table = lake.table("gold", name)
-        table.overwrite(GOLD_TABLES[name].build(current).withColumn("_updated_at", time_literal(clock)))
-        return table.name
-
-    *published, input_rows = side_by_side(lake.spark, *(partial(publish, name) for name in tables), current.count)
-    log.info("Published %s from %d current rows", published, input_rows)
+        if table.is_written_from(inputs):
+            # The stop may have come between the write and the catalog's update.
+            table.register()
+        else:
+            summary = GOLD_TABLES[name].build(current).withColumn("_updated_at", time_literal(clock))
+            table.overwrite(summary, marks=table.marks_for(inputs))
+        return table
+
+    published = side_by_side(lake.spark, *(partial(publish, name) for name in tables))
+    # Every summary counts each current row once, which spares another scan of silver.
+    input_rows = published[0].read().agg(sum_of("total_requests")).first()[0] if published else current.count()
+    log.info("Published %s from %d current rows", [table.name for table in published], input_rows)
     return input_rows
 
 

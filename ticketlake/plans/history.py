@@ -17,7 +17,7 @@ from ticketlake.operators.scd2 import IS_CURRENT, HistoryRule, apply_changes, fi
 from ticketlake.sources.catalog import replace_rows
 from ticketlake.sources.partitions import clustered, id_range, labels_of
 from ticketlake.sources.scratch import materialized
-from ticketlake.sources.tables import Folder, Table
+from ticketlake.sources.tables import Folder, Marks, Table
 
 _CURRENT, _CLOSED = "current-", "closed-"
 
@@ -55,12 +55,13 @@ def merge_latest(
     clock: datetime,
     order: Sequence[str] | None = None,
     ranges: Collection[str] | None = None,
+    marks: Marks | None = None,
 ) -> None:
     """Merge the latest of each key's rows into a history table, creating the table on the first load.
 
     The latest row is the greatest by `order`, which defaults to the start and the tracked values, and then by the
     other columns. A caller that knows the id `ranges` of the rows spares reading the others. A merge that changes
-    nothing writes nothing, except that adopted files are sorted into folders once.
+    nothing writes nothing, except that adopted files are sorted into folders once. `marks` are saved with the write.
     """
     order = order or [rule.start, *rule.tracked]
     part, ids = version_part(clock, rule.key), id_range(rule.key)
@@ -68,7 +69,7 @@ def merge_latest(
         first = open_versions(latest_per_key(rows, [rule.key], order), rule)
         ranges = ranges or labels_of(rows, ids)
         # One label for all rows spares the writer its sort.
-        table.overwrite(clustered(first, part, ranges), _CURRENT + min(ranges) if len(ranges) == 1 else part)
+        table.overwrite(clustered(first, part, ranges), _CURRENT + min(ranges) if len(ranges) == 1 else part, marks)
         return
     incoming = latest_by_sort_key(rows, rule.key, order)
     with materialized(find_changes(read_current(table, ranges), incoming, rule, clock)) as changes:
@@ -76,7 +77,7 @@ def merge_latest(
         if adopted := open_folders(table, ranges=()):
             keys = keys.union(table.read(adopted).select(rule.key))
         if touched := labels_of(keys, ids):
-            change_current(table, lambda versions: apply_changes(versions, changes, rule), part, touched)
+            change_current(table, lambda versions: apply_changes(versions, changes, rule), part, touched, marks)
 
 
 def merge_by_name(name: str, rows: DataFrame, rule: HistoryRule, clock: datetime) -> None:
@@ -101,8 +102,12 @@ def merge_by_name(name: str, rows: DataFrame, rule: HistoryRule, clock: datetime
 
 
 def change_current(
-    table: Table, change: Callable[[DataFrame], DataFrame], part: Column, ranges: Collection[str] | None = None
+    table: Table,
+    change: Callable[[DataFrame], DataFrame],
+    part: Column,
+    ranges: Collection[str] | None = None,
+    marks: Marks | None = None,
 ) -> None:
     """Store a change that alters or adds only current versions of the id ranges, and passes all other rows through."""
     folders = open_folders(table, ranges)
-    table.overwrite(clustered(change(table.read(folders)), part, ranges), part, replacing=folders)
+    table.overwrite(clustered(change(table.read(folders)), part, ranges), part, marks, replacing=folders)

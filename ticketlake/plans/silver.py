@@ -53,21 +53,19 @@ def run_silver(
     """Merge the latest state of every request in bronze into silver, creating the table if it is missing.
 
     With `incremental`, only the bronze files that are new are read. The result is the same, but it needs the default
-    rule.
+    rule. A full merge that silver holds already, such as after a stop in gold, is not made again.
     """
     if incremental and rule != STATUS_HISTORY:
         raise ValueError("Only the default rule can be merged incrementally")
-    bronze = lake.bronze()
+    bronze, silver = lake.bronze(), lake.silver()
     rows = bronze.read(_unmerged(bronze, _newest_merged(lake)) if incremental else None)
+    inputs = [bronze.snapshot_id, repr(rule)]
+    if incremental:
+        merge_new_files(lake, clock)
+    elif not (_is_idempotent(rule) and silver.is_written_from(inputs)):
+        merge_latest(silver, silver_rows(rows, clock), rule, clock, UPDATE_ORDER, marks=silver.marks_for(inputs))
 
-    def merge() -> SilverReport:
-        if incremental:
-            merge_new_files(lake, clock)
-        else:
-            merge_latest(lake.silver(), silver_rows(rows, clock), rule, clock, UPDATE_ORDER)
-        return report_silver(lake.silver())
-
-    sizes, stages = side_by_side(lake.spark, merge, lambda: stage_counts(rows).first())
+    sizes, stages = side_by_side(lake.spark, lambda: report_silver(lake.silver()), lambda: stage_counts(rows).first())
     report = replace(sizes, stages=stages)
     log.info("Silver of %s: %s", lake.env, report)
     return report
@@ -169,6 +167,11 @@ def build_event_time_history(lake: Lakehouse) -> Table:
     return table
 
 
+def _is_idempotent(rule: HistoryRule) -> bool:
+    """Whether merging the same rows again changes nothing, at any clock. SQL's null rules add null values each time."""
+    return rule.null_safe and "_cleaned_at" not in (rule.key, *rule.tracked)
+
+
 def _newest_merged(lake: Lakehouse) -> Table:
     return lake.table("silver", "newest_merged")
 

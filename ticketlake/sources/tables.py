@@ -5,6 +5,8 @@ So every write goes to a new folder, and a small numbered JSON file then lists t
 Until that file exists, readers see the earlier table. Nothing is ever rewritten in place or removed.
 """
 
+import hashlib
+import json
 import os.path
 import re
 from collections.abc import Collection, Mapping, Sequence
@@ -65,6 +67,19 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def snapshot_id(self) -> str:
+        """Names this version of the table. Unlike its number, it does not recur in a table that is built anew."""
+        return hashlib.sha256(json.dumps([self.version, self.folders]).encode()).hexdigest()
+
+    def marks_for(self, inputs: Sequence[str]) -> Marks:
+        """What to save with the next write so that `is_written_from` recognizes it."""
+        return {"written_from": [self.version + 1, *inputs]}
+
+    def is_written_from(self, inputs: Sequence[str]) -> bool:
+        """Whether the table was written from these inputs, and nothing has changed it since."""
+        return self.marks.get("written_from") == [self.version, *inputs]
+
     def folders_after(self, version: int) -> list[Folder]:
         """The folders with rows that arrived after the given table version."""
         return [folder for folder in self.folders if folder.version > version]
