@@ -2,11 +2,11 @@
 
 from collections import Counter
 
-from tests.comparison import tuples
+from tests.comparison import assert_matches_sql, tuples
 from tests.rows import NEW_ID, OLD_ID, day, land, landed, stopped_at, update
-from ticketlake.plans import queries
+from ticketlake.plans import queries, queries_sql
 from ticketlake.plans.consistency import require_consistent
-from ticketlake.plans.erasure import erase_deleted, erased_requests
+from ticketlake.plans.erasure import _folders_holding, erase_deleted, erased_requests
 from ticketlake.plans.history import open_folders
 from ticketlake.plans.maintenance import unused_folders
 from ticketlake.plans.medallion import run_medallion
@@ -61,3 +61,22 @@ def test_no_file_of_the_sandbox_tables_keeps_an_erased_row(spark, lake, data_dir
     files = spark.read.schema("request_id string").parquet(*folders, recursiveFileLookup=True)
     stored = tuples(files.selectExpr("trim(request_id)"))
     assert erased and stored and stored.keys().isdisjoint(erased)
+
+
+def test_the_counts_per_request_scan_each_stored_row_once_however_odd(spark, odd_dir, capsys):
+    counts = queries.medallion_erase_deleted(spark, odd_dir)
+    counts.explain()
+    # Three extracts, the erased ids, silver, and the earlier and the new folders of bronze.
+    assert capsys.readouterr().out.count("FileScan") == 7
+    assert_matches_sql(counts, odd_dir, queries_sql.MEDALLION_ERASE_DELETED)
+
+
+def test_a_table_of_one_folder_is_searched_only_up_to_its_first_erased_row(lake, tmp_path):
+    rows = landed(lake.spark, *(update(name, None, None) for name in (None, " gone", " gone")))
+    rows.write.parquet(str(tmp_path / "rows"))
+    table = lake.bronze()
+    table.adopt(str(tmp_path / "rows"), rows.schema)
+    assert _folders_holding(table, lake.spark.sql("SELECT 'GONE'")) == []
+    # Corrupt content, made up for the test. Spark reads the smallest file last, and would fail on it.
+    (tmp_path / "rows" / "smallest.parquet").write_text("not Parquet")
+    assert _folders_holding(table, lake.spark.sql("SELECT 'gone'")) == table.folders

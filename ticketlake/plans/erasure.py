@@ -77,6 +77,9 @@ def _folders_holding(table: Table, ids: DataFrame) -> list[Folder]:
     """Found by one scan of the id column. An adopted folder may be a single file, or have folders within it."""
     if not table.folders:
         return []
+    if len(table.folders) == 1:
+        # With no other folder to tell it from, the scan can end at the first match.
+        return table.folders if _matched(table.read().select("request_id"), ids, "left_semi").take(1) else []
     rows = table.read().select("request_id", "_metadata.file_path")
     places = set()
     for [file] in _matched(rows, ids, "left_semi").select("file_path").distinct().collect():

@@ -378,23 +378,25 @@ def medallion_erase_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
         if str(copy) in replaced:
             copy.remove()
 
-    spared = [lake.bronze().read(), lake.silver().read()]
+    spared = lake.bronze()
     land_exports(landed, lake.landing)
     run_bronze(lake, SECOND_RUN)
+    # An ingest only adds folders to bronze, so each stored folder needs to be counted once.
+    bronze = lake.bronze()
     counts = _rows_per_request(
         listed=[erased_requests(lake).read()],
         before=[raw, versions],
-        spared=spared,
+        spared=[spared.read()],
         landed=[landed],
-        bronze_rows=[lake.bronze().read()],
+        ingested=[bronze.read(bronze.folders_after(spared.version))],
         silver_rows=[lake.silver().read()],
     )
     return counts.selectExpr(
         "request_id",
         "listed > 0 AS erased",
-        "before - spared AS removed_rows",
-        "spared + landed - bronze_rows - silver_rows AS withheld_rows",
-        "bronze_rows",
+        "before - spared - silver_rows AS removed_rows",
+        "landed - ingested AS withheld_rows",
+        "spared + ingested AS bronze_rows",
         "silver_rows",
     )
 
