@@ -1,9 +1,10 @@
 """Erased requests leave every table and stay out."""
 
 from collections import Counter
+from unittest.mock import patch
 
 from tests.comparison import assert_matches_sql, tuples
-from tests.rows import NEW_ID, OLD_ID, day, land, landed, stopped_at, update
+from tests.rows import NEW_ID, OLD_ID, bronze, day, land, landed, stopped_at, update
 from ticketlake.plans import queries, queries_sql
 from ticketlake.plans.consistency import require_consistent
 from ticketlake.plans.erasure import _folders_holding, erase_deleted, erased_requests
@@ -12,6 +13,7 @@ from ticketlake.plans.maintenance import unused_folders
 from ticketlake.plans.medallion import run_medallion
 from ticketlake.plans.quarantine import quarantine
 from ticketlake.sandbox import FIRST_RUN, SECOND_RUN, THIRD_RUN
+from ticketlake.sources.tables import Table
 from ticketlake.streaming.silver import merge_into_silver
 from ticketlake.streaming.updates import deduplicate_updates
 
@@ -80,3 +82,16 @@ def test_a_table_of_one_folder_is_searched_only_up_to_its_first_erased_row(lake,
     # Corrupt content, made up for the test. Spark reads the smallest file last, and would fail on it.
     (tmp_path / "rows" / "smallest.parquet").write_text("not Parquet")
     assert _folders_holding(table, lake.spark.sql("SELECT 'gone'")) == table.folders
+
+
+def test_deleted_ids_are_found_by_one_shuffle_and_listed_once(lake, capsys):
+    held = (None, None, "", " ", "gone", " gone", "gone", "Kept", "kept\t", "kept", "kept")
+    lake.bronze().append(bronze(lake.spark, *(update(name, None, None) for name in held)))
+    source = landed(lake.spark, *(update(name, None, None) for name in (None, "kept ", "kept ", "new")))
+    with patch.object(Table, "append", autospec=True, side_effect=Table.append) as append:
+        erase_deleted(lake, source, FIRST_RUN)
+    assert ids_in(erased_requests(lake)) == {"": 1, "gone": 1, "Kept": 1, "kept\t": 1}
+    assert ids_in(lake.bronze()) == {None: 2, "kept": 2}
+    _, deleted_ids = append.call_args.args
+    deleted_ids.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

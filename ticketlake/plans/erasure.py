@@ -46,7 +46,7 @@ def erase_deleted(lake: Lakehouse, source: DataFrame, clock: datetime) -> list[s
     if not held:
         return []
     settled = clean_updates(source).union(erased.read()) if erased.exists else clean_updates(source)
-    erased.append(reduce(DataFrame.union, held).distinct().subtract(settled.distinct()))
+    erased.append(_ids_missing_from(settled, reduce(DataFrame.union, held)))
 
     tables = [table for layer in LAYERS for table in lake.tables(layer)]
     keyed = [table for table in tables if "request_id" in table.schema.names and table.name != erased.name]
@@ -57,6 +57,12 @@ def erase_deleted(lake: Lakehouse, source: DataFrame, clock: datetime) -> list[s
     return replaced
 
 
+def _ids_missing_from(known: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each of the ids that is not known, once. One shuffle removes both the repeats and the known ones."""
+    marked = ids.withColumn("_known", F.lit(False)).union(known.withColumn("_known", F.lit(True)))
+    return marked.groupBy("request_id").agg(F.bool_or("_known").alias("_known")).where("NOT _known").drop("_known")
+
+
 def _matched(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return rows.join(ids.toDF("_erased_id"), F.trim("request_id") == F.col("_erased_id"), how)
 
