@@ -1,16 +1,24 @@
 """Upkeep of bronze never loses a row or changes what silver would find."""
 
+from collections import Counter
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from tests.comparison import tuples
-from tests.rows import stopped_at
+from tests.rows import bronze, stopped_at, update
 from ticketlake.operators.cleaning import latest_requests
 from ticketlake.plans.maintenance import archive_superseded, bronze_archive, compact_bronze, unused_folders
 from ticketlake.plans.queries import bronze_compaction
 from ticketlake.sandbox import FIRST_RUN, sandbox
+from ticketlake.session import changed_settings
 from ticketlake.sources.datasets import read_dataset
+from ticketlake.sources.storage import TemporaryPath
+from ticketlake.sources.tables import Table
 
 CUT = datetime(2025, 6, 15, 0, 30)
 
@@ -47,3 +55,82 @@ def test_a_month_of_small_daily_files_becomes_one_file(spark, odd_dir):
     for month in bronze_compaction(spark, odd_dir).collect():
         assert month.files_before >= sum(date.replace(day=1) == month.ingest_month for date in dates)
         assert month.files_after == 1
+
+
+def test_compaction_does_not_go_back_to_the_old_files_once_it_has_rewritten_them(lake):
+    table = lake.bronze()
+    rows = bronze(lake.spark, *(update(name, None, None) for name in (None, None, "", "a", "a")))
+    old = TemporaryPath(table.path, "old-")
+    rows.write.parquet(str(old))
+    table.adopt(str(old), rows.schema)
+    stage = Table.stage
+
+    def stage_and_lose_the_old_files(*args):
+        staged = stage(*args)
+        old.remove()
+        return staged
+
+    with patch.object(Table, "stage", stage_and_lose_the_old_files):
+        compact_bronze(lake)
+    assert not old.exists()
+    assert tuples(lake.bronze().read()) == tuples(rows)
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        pytest.param(lambda rows: rows.distinct(), id="copy lost"),
+        pytest.param(lambda rows: rows.union(bronze(rows.sparkSession, update("a", None, None))), id="copy added"),
+        pytest.param(lambda rows: rows.fillna(""), id="null made blank"),
+    ],
+)
+def test_damage_to_one_of_several_months_stops_the_whole_compaction(lake, damage):
+    for label in ("2025-07-31", "2025-08-31"):
+        lake.bronze().append(bronze(lake.spark, update("a", None, None), update("a", None, None)), label)
+    folders, stage = lake.bronze().folders, Table.stage
+
+    def faulty_stage(table, rows, part):
+        return stage(table, damage(rows) if part == "2025-08" else rows, part)
+
+    with patch.object(Table, "stage", faulty_stage), pytest.raises(RuntimeError, match="do not hold the rows"):
+        compact_bronze(lake)
+    assert lake.bronze().folders == folders
+
+
+def test_folders_without_rows_or_without_files_are_compacted_too(lake, tmp_path):
+    nothing = bronze(lake.spark)
+    lake.bronze().adopt(str(tmp_path), nothing.schema)
+    compact_bronze(lake)
+    assert lake.bronze().folders == []
+    for label in (None, "2025-08-30", "2025-08-31"):
+        lake.bronze().append(nothing, label)
+    compact_bronze(lake)
+    assert ([folder.part for folder in lake.bronze().folders], tuples(lake.bronze().read())) == (["2025-08"], Counter())
+
+
+def test_a_rewrite_whose_task_is_retried_counts_each_row_once(lake):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    def shaky_stage(table, rows, part):
+        return stage(table, rows.mapInArrow(fail_on_first_attempt, rows.schema), part)
+
+    rows, stage = bronze(lake.spark, update("a", None, None), update(None, None, None)), Table.stage
+    lake.bronze().append(rows, "2025-08-31")
+    with patch.object(Table, "stage", shaky_stage):
+        compact_bronze(lake)
+    assert [folder.part for folder in lake.bronze().folders] == ["2025-08"]
+    assert tuples(lake.bronze().read()) == tuples(rows)
+
+
+def test_compaction_obeys_the_sessions_settings_and_leaves_it_fit_for_models(lake):
+    lake.bronze().append(bronze(lake.spark, update("a", None, None)), "2025-08-31")
+    with changed_settings(lake.spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        compact_bronze(lake)
+    [file] = lake.bronze().read().inputFiles()
+    assert file.endswith(".gz.parquet")
+    numbers = lake.spark.range(4).selectExpr("id", "id % 2 AS label")
+    examples = VectorAssembler(inputCols=["id"], outputCol="features").transform(numbers)
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 4

@@ -29,6 +29,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A new session on the same cluster and with the same settings, for work that must leave this one as it is."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        # Fixed settings come with the cluster. Those outside Spark's own names are for Parquet and the file system.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a `with` block.

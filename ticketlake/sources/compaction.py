@@ -3,11 +3,13 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ticketlake.session import in_parallel
+from ticketlake.functions.totals import sum_of
+from ticketlake.session import in_parallel, separate_session
 from ticketlake.sources.storage import StoragePath
 from ticketlake.sources.tables import Folder, Table, rewritten_from
 
@@ -29,7 +31,7 @@ def compact(
 
     Labels are first mapped through `relabel`, such as from a day to its month. Rows of folders without a label are
     labelled by `split_unlabelled`, if given. The new files replace the old in one step, once they are known to hold
-    the same rows.
+    the same rows. The old files are read once: their checksum is taken while they are rewritten.
     """
     groups: dict[str | None, list[Folder]] = defaultdict(list)
     for folder in table.folders:
@@ -39,23 +41,32 @@ def compact(
         must_split = label is None and split_unlabelled is not None
         return must_split or [folder.part for folder in groups[label]] != [label]
 
-    def rewrite(label: str | None) -> list[Folder]:
+    def rewrite(source: Table, label: str | None) -> tuple[list[Folder], Observation]:
         old = groups[label]
         sizes = file_sizes(table, old)
         files = max(1, min(len(sizes), math.ceil(sum(sizes) / file_bytes)))
-        rows = table.read(old)
-        new = table.stage(rows.coalesce(files), label or split_unlabelled)
-        _require_same_rows(rows, table.read(new))
-        return rewritten_from(old, new)
+        rows, checksum = source.read(old).coalesce(files), Observation()
+        new = table.stage(rows.observe(checksum, *_checksum_of(rows)), label or split_unlabelled)
+        return rewritten_from(old, new), checksum
 
     if due := [label for label in groups if needs_rewrite(label)]:
-        added = [folder for folders in in_parallel(table.spark, rewrite, due) for folder in folders]
+        # In Spark 4.1 a session that has observed rows can no longer be serialized, which MLlib's models need.
+        source = Table(separate_session(table.spark), table.name, str(table.path))
+        rewritten, checksums = zip(*in_parallel(table.spark, partial(rewrite, source), due))
+        added = [folder for folders in rewritten for folder in folders]
+        _require_same_rows(checksums, table.read(added))
         table.commit(added, replacing=[folder for label in due for folder in groups[label]])
 
 
-def _require_same_rows(before: DataFrame, after: DataFrame) -> None:
-    """Compare the row counts and the sums of row hashes, which needs no shuffle of the rows."""
-    row_hash = F.xxhash64(*before.columns, *map(F.isnull, before.columns)).cast("decimal(28,0)")
-    signed = before.select(F.lit(1), row_hash).union(after.select(F.lit(-1), -row_hash)).toDF("rows", "hashes")
-    if any(signed.agg(F.sum("rows"), F.sum("hashes")).first()):
+def _checksum_of(rows: DataFrame) -> list[Column]:
+    """The row count and the sum of row hashes, which need no shuffle of the rows and add up over parts of a table."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    return [F.count("*").alias("rows"), sum_of(row_hash).alias("hashes")]
+
+
+def _require_same_rows(before: Sequence[Observation], after: DataFrame) -> None:
+    """Read the new files back in one scan and compare their checksum with the total of the old ones'."""
+    expected = [checksum.get for checksum in before]
+    found = after.agg(*_checksum_of(after)).first().asDict()
+    if any(total != sum(int(part[name]) for part in expected) for name, total in found.items()):
         raise RuntimeError("The rewritten files do not hold the rows of the old ones; the table is unchanged")
